@@ -1,0 +1,42 @@
+"""The saved positions of reader groups, and where a group starts reading."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from millrace.operators.grouping import latest, summarize
+from millrace.operators.joins import lookup
+from millrace.operators.offsets import extents
+from millrace.schemas import PARTITION
+
+GROUP_PARTITION = ("group_id", *PARTITION)
+
+
+def effective_commits(group_offsets: DataFrame) -> DataFrame:
+    """The commits that carry an offset; of several at one instant, the highest."""
+    carrying = group_offsets.where("next_offset IS NOT NULL")
+    return summarize(carrying, [*GROUP_PARTITION, "committed_at"], next_offset="max(next_offset)")
+
+
+def last_commits(group_offsets: DataFrame) -> DataFrame:
+    """Each group's latest commit with an offset, per partition."""
+    return latest(group_offsets.where("next_offset IS NOT NULL"), GROUP_PARTITION, ["committed_at", "next_offset"])
+
+
+def start_positions(messages: DataFrame, group_offsets: DataFrame, group_id: str | None = None) -> DataFrame:
+    """Where groups start in each partition: at the saved offset if the log still holds it, otherwise at the end.
+
+    Covers the named group in every partition, or else each group in the topics that it has ever committed to.
+    start_rule tells which case applies: saved, missing, expired or ahead.
+    """
+    if group_id is None:
+        subscribed = extents(messages).join(group_offsets.select("group_id", "topic").distinct(), "topic")
+    else:
+        subscribed = extents(messages).withColumn("group_id", F.lit(group_id))
+    saved = last_commits(group_offsets).selectExpr(*GROUP_PARTITION, "next_offset AS saved_offset")
+    rule = """CASE WHEN saved_offset IS NULL THEN 'missing' WHEN saved_offset < first_offset THEN 'expired'
+                   WHEN saved_offset > end_offset THEN 'ahead' ELSE 'saved' END"""
+    return (
+        lookup(subscribed, saved, GROUP_PARTITION)
+        .selectExpr("*", f"{rule} AS start_rule")
+        .selectExpr("*", "IF(start_rule = 'saved', saved_offset, end_offset) AS start_offset")
+    )
