@@ -2,9 +2,9 @@
 
 `from_json` alone is too forgiving for a loader, in three ways that this module closes:
 
-* It stops after the first value and ignores the rest. A text is therefore parsed inside a frame,
-  `{"G":[<text>,{"G":1}]}`, where G is a random name that no producer can know. The frame comes out with two
-  elements, the second its own, only if the text is exactly one value.
+* It stops after the first value and ignores the rest. So a guard, a random name that no producer can know, is put
+  at the very end of the text: as the last member of an object, or as the second element of an array around any other
+  value. The parser arrives there, at the right depth, only if the text is exactly one value.
 * It prints fractions through a double, so 12345678.90 becomes 1.23456789E7. The rare values affected are read again
   with their fractions in quotes.
 * It returns the string `"{}"` and the object `{}` alike. Where that matters, the text's `skeleton` tells them apart.
@@ -16,7 +16,10 @@ from collections.abc import Sequence
 from millrace.functions.sql import identifier, literal
 
 _GUARD = "g" + secrets.token_hex(5)
-_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'broken')"
+_BROKEN = f"{_GUARD}_broken"
+_STRICT = f"""map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
+    'columnNameOfCorruptRecord', '{_BROKEN}')"""
+_SPACE = r"' \t\r\n'"
 
 # Possessive quantifiers keep the patterns linear, and free of recursion, on texts of any length.
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
@@ -25,6 +28,7 @@ _NUMBER = r"[-\d][-+.\deE]*+"
 _NAME_OR_STRING = rf'({_STRING})\s*+(:)|("){_STRING_BODY}(")|\s++'
 _UP_TO_NUMBER = rf'\G((?:{_STRING}|[^-"\d]++)*+){_NUMBER}'
 _UP_TO_FRACTION = rf'\G((?:{_STRING}|[^-"\d]++|-?\d++(?![.eE]))*+)({_NUMBER})'
+_EMPTY_OBJECT = r"^[ \t\r\n]*+\{[ \t\r\n]*+}[ \t\r\n]*+\z"
 _REPRINTED_FRACTION = r'^(?=[-\d\[{"])(?s:.*)(?:\d\.\d|Infinity)'
 
 
@@ -35,30 +39,33 @@ def utf8_text(value: str) -> str:
 
 def is_json(text: str) -> str:
     """Whether a text is exactly one JSON value."""
-    intact = f"""frame.broken IS NULL AND size(frame.{_GUARD}) = 2 AND frame.{_GUARD}[1] = '{{"{_GUARD}":1}}'"""
-    return f"exists(array({_parse_framed(text, 'STRING')}), frame -> coalesce({intact}, false))"
+    guarded = f"""concat('{{"{_GUARD}":[', {text}, ',"{_GUARD}"]}}')"""
+    parsed = f"from_json({guarded}, '{_GUARD} ARRAY<STRING>, {_BROKEN} STRING', {_STRICT})"
+    intact = f"parsed.{_BROKEN} IS NULL AND get(parsed.{_GUARD}, 1) <=> '{_GUARD}'"
+    return f"exists(array({parsed}), parsed -> {intact})"
+
+
+def is_object(value: str) -> str:
+    """Whether bytes or text are exactly one JSON object."""
+    return f"{_parse_object(value, ())}[0] IS NOT NULL"
 
 
 def json_kind(value: str) -> str:
     """What bytes hold: 'absent', 'invalid', or the type of their one JSON value."""
-    text = utf8_text(value)
-    return rf"""CASE WHEN {value} IS NULL THEN 'absent' WHEN NOT {is_json(text)} THEN 'invalid' ELSE
-        CASE left(trim(LEADING ' \t\r\n' FROM {text}), 1)
-            WHEN '{{' THEN 'object' WHEN '[' THEN 'array' WHEN '"' THEN 'string'
-            WHEN 't' THEN 'boolean' WHEN 'f' THEN 'boolean' WHEN 'n' THEN 'null' ELSE 'number' END END"""
+    return f"""CASE WHEN {value} IS NULL THEN 'absent' WHEN {is_object(value)} THEN 'object'
+        WHEN NOT {is_json(utf8_text(value))} THEN 'invalid'
+        ELSE CASE left(trim(LEADING {_SPACE} FROM CAST({value} AS STRING)), 1)
+            WHEN '[' THEN 'array' WHEN '"' THEN 'string' WHEN 't' THEN 'boolean' WHEN 'f' THEN 'boolean'
+            WHEN 'n' THEN 'null' ELSE 'number' END END"""
 
 
-def object_members(text: str, names: Sequence[str]) -> str:
+def object_members(value: str, names: Sequence[str]) -> str:
     """A generator of one struct per row, with the named members as strings m0, m1, ...; null for a non-object.
 
     A generator, because Catalyst copies an ordinary expression into every filter that uses its result, which would
     parse each message several times.
     """
-    by_name = ", ".join(f"{identifier(name)}: STRING" for name in (*names, _GUARD))
-    by_number = ", ".join(f"m{number}: STRING" for number in range(len(names) + 1))
-    intact = f"frame.broken IS NULL AND size(frame.{_GUARD}) = 2 AND frame.{_GUARD}[1].{_GUARD} IS NOT NULL"
-    return f"""explode(transform(array({_parse_framed(text, f"STRUCT<{by_name}>")}),
-        frame -> IF({intact}, CAST(frame.{_GUARD}[0] AS STRUCT<{by_number}>), NULL)))"""
+    return f"explode({_parse_object(value, names)})"
 
 
 def member_text(member: str, text: str, name: str) -> str:
@@ -96,9 +103,17 @@ def string_content(text: str) -> str:
     return f"from_json(concat('[', {text}, ']'), 'ARRAY<STRING>')[0]"
 
 
-def _parse_framed(text: str, element_type: str) -> str:
-    framed = f"""concat('{{"{_GUARD}":[', {text}, ',{{"{_GUARD}":1}}]}}')"""
-    return f"from_json({framed}, {literal(f'{_GUARD} ARRAY<{element_type}>, broken STRING')}, {_STRICT})"
+def _parse_object(value: str, names: Sequence[str]) -> str:
+    raw, text = f"CAST({value} AS BINARY)", f"CAST({value} AS STRING)"
+    trimmed = f"trim(TRAILING {_SPACE} FROM {utf8_text(value)})"
+    last_byte = f"IF(endswith({text}, '}}'), length({raw}), octet_length({trimmed}))"
+    guarded = utf8_text(f"""overlay({raw} PLACING CAST(',"{_GUARD}":""' AS BINARY) FROM {last_byte} FOR 0)""")
+    fields = [*names, _GUARD, _BROKEN]
+    by_name = ", ".join(f"{identifier(name)} STRING" for name in fields)
+    by_number = ", ".join(f"m{number}: STRING" for number in range(len(fields)))
+    intact = f"parsed.{_BROKEN} IS NULL AND parsed.{_GUARD} IS NOT NULL OR {text} RLIKE {literal(_EMPTY_OBJECT)}"
+    return f"""transform(array(from_json({guarded}, {literal(by_name)}, {_STRICT})),
+        parsed -> IF({intact}, CAST(parsed AS STRUCT<{by_number}>), NULL))"""
 
 
 def _quote_fractions(text: str) -> str:

@@ -2,7 +2,7 @@
 
 Where a chunk ends depends on where the one before it ended, so packing is sequential. A sliced series is still
 packed in parallel: each slice works out what it would leave behind for every way in which it can be entered, a small
-pass per series chains these tables, and every slice then knows the state to start from.
+pass per series chains these outcomes, and every slice then knows the state to start from.
 """
 
 from bisect import bisect_right
@@ -13,30 +13,30 @@ from itertools import accumulate
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from millrace.operators.joins import lookup
 from millrace.operators.ordered import Order
+from millrace.operators.series import in_sequence, map_series
 from millrace.schemas import as_struct
 
+_OUTCOMES = "head_sizes ARRAY<BIGINT>, chunks_opened ARRAY<BIGINT>, left_open ARRAY<BIGINT>"
+
 
 def number_chunks(rows: DataFrame, order: Order, size: str, limit: int) -> DataFrame:
     """Add chunk_no, from 0 per series. A row joins the open chunk unless that would take its size over the limit."""
     if order.slice:
-        piece = [*order.keys, order.slice]
-        entered = rows.join(_entry_states(rows, order, size, limit), piece)
+        entered = lookup(rows, _entry_states(rows, order, size, limit), order.group)
     else:
-        piece = list(order.keys)
         entered = rows.selectExpr("*", "-1L AS open_chunk", f"{limit + 1}L AS open_size")
-    is_first = f"row_number() OVER (PARTITION BY {', '.join(piece)} ORDER BY {', '.join(order.by)}) = 1 AS is_first"
-    in_sequence = entered.selectExpr("*", is_first).sortWithinPartitions(*piece, *order.by)
     pack = partial(_pack, columns=rows.columns, size=size, limit=limit)
-    return in_sequence.mapInArrow(pack, as_struct(rows.schema, "chunk_no BIGINT"))
+    return in_sequence(entered, order.group, order.by).mapInArrow(pack, as_struct(rows.schema, "chunk_no BIGINT"))
 
 
 def _pack(batches: Iterator[pa.RecordBatch], columns: list[str], size: str, limit: int) -> Iterator[pa.RecordBatch]:
     chunk = filled = 0
     for batch in batches:
         numbers = []
-        inputs = (batch[name].to_numpy(False).tolist() for name in ("is_first", "open_chunk", "open_size", size))
-        for is_first, open_chunk, open_size, row_size in zip(*inputs):
+        inputs = batch.select(["is_first", "open_chunk", "open_size", size]).columns
+        for is_first, open_chunk, open_size, row_size in zip(*(c.to_numpy(zero_copy_only=False).tolist() for c in inputs)):
             if is_first:
                 chunk, filled = open_chunk, open_size
             if filled + row_size > limit:
@@ -48,38 +48,31 @@ def _pack(batches: Iterator[pa.RecordBatch], columns: list[str], size: str, limi
 
 def _entry_states(rows: DataFrame, order: Order, size: str, limit: int) -> DataFrame:
     """For each slice, the number and the size of the chunk that is open when it begins."""
-    piece = [*order.keys, order.slice]
-    piece_schema = rows.select(*piece).schema
-    sort_keys = [(column, "ascending") for column in order.by]
+    group = order.group
 
-    def outcomes(rows: pa.Table) -> pa.Table:
-        table = _outcomes(rows.sort_by(sort_keys)[size].to_pylist(), limit)
-        return pa.table({**{name: rows[name][:1] for name in piece}, **{name: [v] for name, v in table.items()}})
+    def describe(piece: pa.Table) -> pa.Table:
+        outcomes = _outcomes(piece[size].to_numpy().tolist(), limit)
+        return pa.table({name: piece[name][:1] for name in group} | {name: [row] for name, row in outcomes.items()})
 
     def chain(slices: pa.Table) -> pa.Table:
-        slices = slices.sort_by(piece[-1])
         chunk, filled = -1, limit + 1
         states = {"open_chunk": [], "open_size": []}
-        for outcome in slices.drop_columns(piece).to_pylist():
+        for outcomes in slices.drop_columns(group).to_pylist():
             states["open_chunk"].append(chunk)
             states["open_size"].append(filled)
-            fitting = bisect_right(outcome["head_sizes"], limit - filled)
-            if outcome["chunks_opened"][fitting]:
-                chunk, filled = chunk + outcome["chunks_opened"][fitting], outcome["left_open"][fitting]
+            fitting = bisect_right(outcomes["head_sizes"], limit - filled)
+            if opened := outcomes["chunks_opened"][fitting]:
+                chunk, filled = chunk + opened, outcomes["left_open"][fitting]
             else:
-                filled += outcome["head_sizes"][-1]
-        return pa.table({**{name: slices[name] for name in piece}, **states})
+                filled += outcomes["head_sizes"][-1]
+        return pa.table({name: slices[name] for name in group} | states)
 
-    tables = "head_sizes ARRAY<BIGINT>, chunks_opened ARRAY<BIGINT>, left_open ARRAY<BIGINT>"
-    return (
-        rows.groupBy(*piece)
-        .applyInArrow(outcomes, as_struct(piece_schema, tables))
-        .groupBy(*order.keys)
-        .applyInArrow(chain, as_struct(piece_schema, "open_chunk BIGINT, open_size BIGINT"))
-    )
+    named = rows.select(*group).schema
+    described = map_series(rows, group, order.by, describe, as_struct(named, _OUTCOMES))
+    return map_series(described, order.keys, [order.slice], chain, as_struct(named, "open_chunk BIGINT, open_size BIGINT"))
 
 
-def _outcomes(sizes: list[int], limit: int) -> dict[str, pa.Array]:
+def _outcomes(sizes: list[int], limit: int) -> dict[str, list[int]]:
     """What packing leaves behind if the first k rows join the open chunk, for every k that can fit into one."""
     before = [0, *accumulate(sizes)]
     end = len(sizes)
@@ -89,5 +82,4 @@ def _outcomes(sizes: list[int], limit: int) -> dict[str, pa.Array]:
         opened[start] = opened[following] + 1
         left_open[start] = left_open[following] if following < end else before[end] - before[start]
     entries = bisect_right(before, limit)
-    table = {"head_sizes": before[1:entries], "chunks_opened": opened[:entries], "left_open": left_open[:entries]}
-    return {name: pa.array(values, pa.int64()) for name, values in table.items()}
+    return {"head_sizes": before[1:entries], "chunks_opened": opened[:entries], "left_open": left_open[:entries]}

@@ -38,7 +38,7 @@ def decode(messages: DataFrame, schema: Schema, column: str = "msg_value") -> Da
     field_name  the first field that does not fit
     """
     fields = as_struct(schema).fields
-    text = json_text.utf8_text(column)
+    text = f"CAST({column} AS STRING)"
     members = [f"members.m{number}" for number in range(len(fields))]
     values = [typed_member(member, text, field) for member, field in zip(members, fields)]
     record = ", ".join(f"{literal(field.name)}, {value}" for field, value in zip(fields, values))
@@ -50,7 +50,7 @@ def decode(messages: DataFrame, schema: Schema, column: str = "msg_value") -> Da
     first_unfit = f"coalesce({', '.join([*unfit, 'CAST(NULL AS STRING)'])})"
     reason = rejection_reason(column)
     return (
-        messages.selectExpr("*", f"{json_text.object_members(text, [field.name for field in fields])} AS members")
+        messages.selectExpr("*", f"{json_text.object_members(column, [field.name for field in fields])} AS members")
         .selectExpr("*", f"named_struct({record}) AS record", f"{first_unfit} AS field_name")
         .selectExpr("* EXCEPT (members)", "members IS NOT NULL AND field_name IS NULL AS valid", f"{reason} AS reason")
     )

@@ -16,7 +16,7 @@ from millrace.operators.codec import typed_member
 
 _INTEGER_TYPES = {"INTEGER": IntegerType(), "BIGINT": LongType()}
 _MAX_COLUMNS = 10_000
-_TEXT = json_text.utf8_text("msg_value")
+_TEXT = "CAST(msg_value AS STRING)"
 
 
 class SinkColumn(NamedTuple):
@@ -54,7 +54,7 @@ class TopicMapping:
 
     def parse(self, messages: DataFrame) -> DataFrame:
         """Add `members`, which `per_column` works on. It is null unless the value is one JSON object."""
-        return messages.selectExpr("*", f"{json_text.object_members(_TEXT, self._names())} AS members")
+        return messages.selectExpr("*", f"{json_text.object_members('msg_value', self._names())} AS members")
 
     def per_column(self, element: Callable[[SinkColumn, str, str], str], element_type: str) -> str:
         """SQL for an array with one element per column of a message's topic; null if the topic is not mapped.

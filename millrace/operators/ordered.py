@@ -44,6 +44,11 @@ class Order:
         """Series of distinct times, in slices of a fixed duration."""
         return cls(keys, [column], floor_time(column, slice_seconds))
 
+    @property
+    def group(self) -> list[str]:
+        """What the rows that go to one task have in common."""
+        return [*self.keys, self.slice] if self.slice else list(self.keys)
+
     def reversed(self) -> Order:
         """The same series from the other end."""
         return replace(self, descending=not self.descending)

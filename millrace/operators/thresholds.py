@@ -8,16 +8,15 @@ from pyspark.sql import DataFrame
 from millrace.operators.grouping import summarize
 from millrace.operators.joins import lookup
 from millrace.operators.ordered import Order, totals_as_of
+from millrace.operators.series import map_series
 from millrace.runtime import materialize
 
 
 def first_reaching(rows: DataFrame, order: Order, value: str, goal: str) -> DataFrame:
     """The rows that have a goal, each with reached_at: the first later point whose value is at least that goal."""
     (point,) = order.by
-    piece = [*order.keys, order.slice] if order.slice else list(order.keys)
 
     def scan(series: pa.Table) -> pa.Table:
-        series = series.sort_by(point)
         reached: list[int | None] = [None] * len(series)
         waiting: list[tuple[int, int]] = []
         for row, (level, wanted) in enumerate(zip(series[value].to_pylist(), series[goal].to_pylist())):
@@ -28,7 +27,7 @@ def first_reaching(rows: DataFrame, order: Order, value: str, goal: str) -> Data
         answered = series.append_column("reached_at", series[point].take(pa.array(reached, pa.int64())))
         return answered.filter(series[goal].is_valid())
 
-    scanned = rows.groupBy(*piece).applyInArrow(scan, rows.selectExpr("*", f"nullif({point}, {point}) AS reached_at").schema)
+    scanned = map_series(rows, order.group, order.by, scan, rows.selectExpr("*", f"{point} AS reached_at").schema)
     if not order.slice:
         return scanned
     scanned = materialize(scanned)
@@ -38,12 +37,11 @@ def first_reaching(rows: DataFrame, order: Order, value: str, goal: str) -> Data
 
 def _in_later_slices(goals: DataFrame, rows: DataFrame, order: Order, value: str, goal: str) -> DataFrame:
     """Send each open goal to the first later slice that is high enough; any point there is late enough."""
-    piece = [*order.keys, order.slice]
-    peaks = summarize(
-        summarize(rows, piece, peak=f"max({value})"), order.keys, peaks=f"collect_list(struct({order.slice} AS no, peak))"
-    )
+    slices = summarize(rows, order.group, peak=f"max({value})")
+    peaks = summarize(slices, order.keys, peaks=f"collect_list(struct({order.slice} AS no, peak))")
     first_high_enough = f"array_min(filter(peaks, other -> other.no > {order.slice} AND other.peak >= {goal}).no)"
     moved = lookup(goals, peaks, order.keys).selectExpr(
         f"* EXCEPT (peaks, {order.slice})", f"{first_high_enough} AS {order.slice}"
     )
-    return totals_as_of(moved, goal, rows, Order.by_number(piece, value).reversed(), reached_at=("min", order.by[0]))
+    downwards = Order.by_number(order.group, value).reversed()
+    return totals_as_of(moved, goal, rows, downwards, reached_at=("min", order.by[0]))

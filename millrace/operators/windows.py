@@ -10,6 +10,7 @@ from millrace.functions.time import WINDOW_SECONDS, floor_time
 from millrace.operators.grouping import summarize
 from millrace.operators.hot_keys import in_order
 from millrace.operators.ordered import Order
+from millrace.operators.series import map_series
 from millrace.schemas import LOG_ORDER, Schema
 
 _PAGE_BITS = 12
@@ -46,11 +47,8 @@ def apply_to_windows(
     DataFrames as `when_hot`; windows that prove too large go there instead, in slices.
     """
 
-    def in_log_order(window: pa.Table) -> pa.Table:
-        return function(window.sort_by([(column, "ascending") for column in LOG_ORDER]))
-
     def whole(windowed: DataFrame) -> DataFrame:
-        return windowed.groupBy("window_start").applyInArrow(in_log_order, schema)
+        return map_series(windowed, ["window_start"], LOG_ORDER, function, schema)
 
     def by_size(windowed: DataFrame, order: Order) -> DataFrame:
         return when_hot(windowed, order) if order.slice else whole(windowed)

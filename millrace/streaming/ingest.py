@@ -1,5 +1,6 @@
 """The main job: JSON messages from a log, through tumbling windows, into a table, each exactly once."""
 
+import uuid
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -58,9 +59,6 @@ class Ingest(StreamJob):
     def writes(self, batch: MicroBatch) -> Writes:
         return self._load(batch.rows, batch.name)
 
-    def check(self, store: Store) -> None:
-        """Raise if the load needs an operator. This one never does: a bad message stops nothing."""
-
     def _load(self, rows: DataFrame, name: Batch) -> Writes:
         valid = rows.where("valid")
         lineage = [*POSITION, "log_time", "window_start", *(F.lit(v).alias(k) for k, v in name._asdict().items())]
@@ -122,10 +120,10 @@ class StrictIngest(Ingest):
         if halt := store.read(HALTS).orderBy(*PARTITION).first():
             raise PartitionHalted(*halt)
 
-    def release(self, store: Store, name: Batch) -> None:
+    def release(self, store: Store) -> None:
         """Lift all halts while the job is stopped: load the valid blocked messages and quarantine the others."""
         record = struct_of(*map(identifier, as_struct(self.schema).names))
-        blocked = store.read(self.blocked)
+        blocked, name = store.read(self.blocked), Batch(f"release-{uuid.uuid4()}", 0)
         writes = self._load(blocked.selectExpr("*", "reason IS NULL AS valid", f"{record} AS record"), name)
         cleared = {replace(self.blocked, mode=Mode.REPLACE): blocked.limit(0), HALTS: store.read(HALTS).limit(0)}
         store.commit({**writes, **cleared}, name)

@@ -47,6 +47,9 @@ class StreamJob(ABC):
     def writes(self, batch: MicroBatch) -> Writes:
         """What a non-empty batch of prepared rows writes to the store."""
 
+    def check(self, store: Store) -> None:
+        """Raise if what the job has stored needs an operator. Most jobs never do."""
+
     def start(
         self, messages: DataFrame, store: Store, checkpoint: str, every_seconds: float = COMMIT_SECONDS
     ) -> StreamingQuery:
