@@ -44,7 +44,7 @@ class HourlyBackfill:
             messages = messages.where(F.col("log_time") >= start)
         if end:
             messages = messages.where(F.col("log_time") < end)
-        rows = materialize(distinct_messages(triage(messages, self.schema)))
+        rows = materialize(triage(distinct_messages(messages.drop("msg_key", "time_type")), self.schema))
         hour = f"{utc_hour_label('log_time')} AS log_hour"
         self.store.commit(
             {

@@ -5,9 +5,10 @@ from pyspark.sql import DataFrame
 from millrace.functions.sql import struct_of
 from millrace.operators.batches import attempts, expired_ranges, with_commit_time
 from millrace.operators.grouping import summarize
-from millrace.operators.intervals import least_covering
-from millrace.operators.joins import lookup
-from millrace.operators.messages import valid_records
+from millrace.operators.intervals import block_covers, least_covering
+from millrace.operators.joins import broadcast_if_small, lookup
+from millrace.operators.messages import distinct_messages, valid_records
+from millrace.operators.offsets import BLOCK, with_block
 from millrace.runtime import materialize
 from millrace.schemas import ATTEMPT, BATCH, EMPLOYEE, EMPLOYEE_FIELDS, LEDGER_ENTRY, POSITION, POSITION_SCHEMA
 from millrace.sinks.store import MAIN_TABLE, Batch, Mode, Store, Table
@@ -32,11 +33,14 @@ def replay_uncommitted(store: Store, messages: DataFrame, ranges: DataFrame) ->
     Uncommitted batches that start below what the log still holds cannot be completed; they are listed in
     `expired_batches`.
     """
-    ranges = materialize(with_commit_time(ranges, store.read(LEDGER)))
+    ranges = with_commit_time(ranges, store.read(LEDGER))
     # A committed batch sorts before any other, so one lookup tells both whether a message is loaded and whose it is.
     claim = "struct(committed_at IS NULL AS uncommitted, planned_at, query_id, batch_id)"
-    missed = least_covering(messages, messages, ranges, claim, "claim").where("claim.uncommitted")
-    rows = materialize(valid_records(missed, EMPLOYEE, "claim.query_id", "claim.batch_id"))
+    covers = materialize(block_covers(messages, ranges, claim).where("exists(covers, part -> part.value.uncommitted)"))
+    # Few blocks have an uncommitted batch, and the payloads of all others should not be shuffled.
+    nearby = lookup(with_block(messages), broadcast_if_small(covers.select(*BLOCK)), BLOCK, "left_semi")
+    missed = least_covering(nearby.drop("offset_block"), covers, "claim").where("claim.uncommitted")
+    rows = materialize(valid_records(distinct_messages(missed), EMPLOYEE, "claim.query_id", "claim.batch_id"))
     expired = expired_ranges(ranges.where("committed_at IS NULL"), messages)
     store.commit(
         {

@@ -1,8 +1,8 @@
 """Score messages by how unusual they are for their topic, with no schema and no labels.
 
-This is the histogram-based outlier score (Goldstein and Dengel, 2012). A message has a few coarse traits: its shape,
-its size, and the kind and magnitude of each top-level value. The model counts each topic's traits, and a trait's
-surprise is the number of bits by which it is rarer than the commonest alternative.
+This is the histogram-based outlier score (Goldstein and Dengel, 2012). A message has a few coarse traits: its member
+names, its size, and the kind and magnitude of each top-level value. The model counts each topic's traits, and a
+trait's surprise is the number of bits by which it is rarer than the commonest alternative.
 """
 
 from pyspark.sql import DataFrame
@@ -18,24 +18,24 @@ MODEL = Table("trait_model", "topic STRING, aspect STRING, member STRING, bucket
 
 _ASPECTS = ("shape", "size", "value")
 _FEATURE = ["topic", "aspect", "member"]
-_TEXT = "CAST(msg_value AS STRING)"
+_NUMBER = "^-?[0-9]{1,40}([.][0-9]+)?(E-?[0-9]{1,2})?$"
 
 
 def describe(messages: DataFrame) -> DataFrame:
     """Each message's position and traits: a list of (aspect, member, bucket)."""
-    number = "try_cast(entry.value AS DOUBLE)"
-    value_bucket = f"""CASE WHEN entry.value IS NULL THEN 'null'
-        WHEN entry.value RLIKE '^-?[0-9]+([.][0-9]+)?(E-?[0-9]+)?$'
-            THEN concat(IF({number} < 0, 'negative ', ''), 'number below 4^', floor(log(4, greatest(abs({number}), 0.5))) + 1)
-        ELSE concat('text shorter than 2^', floor(log2(greatest(char_length(entry.value), 0.5))) + 1) END"""
-    values = f"""transform(map_entries(from_json({_TEXT}, 'MAP<STRING, STRING>')),
-        entry -> {_trait("value", "entry.key", value_bucket)})"""
-    shape = _trait("shape", "''", f"IF(kind = 'object', hex(xxhash64({json_text.skeleton(_TEXT)})), kind)")
-    size = _trait("size", "''", "concat('below 2^', floor(log2(greatest(octet_length(msg_value), 0.5))) + 1)")
+    entries = "IF(kind = 'object', map_entries(from_json(CAST(msg_value AS STRING), 'MAP<STRING, STRING>')), array())"
+    value = f"""CASE WHEN entry.value IS NULL THEN 'null'
+        WHEN entry.value RLIKE '{_NUMBER}' THEN concat(
+            IF(startswith(entry.value, '-'), 'negative ', 'number '), {_magnitude("abs(double(entry.value))", 4)})
+        ELSE concat('length ', {_magnitude("char_length(entry.value)", 2)}) END"""
+    shape = _trait("shape", "''", "concat(kind, ' ', hex(xxhash64(entries.key)))")
+    size = _trait("size", "''", _magnitude("octet_length(msg_value)", 2))
+    traits = f"concat(array({shape}, {size}), transform(entries, entry -> {_trait('value', 'entry.key', value)}))"
     return (
         distinct_messages(messages.select(*POSITION, "msg_value"))
         .selectExpr("*", f"{json_text.json_kind('msg_value')} AS kind")
-        .selectExpr(*POSITION, f"concat(array({shape}, {size}), IF(kind = 'object', {values}, array())) AS traits")
+        .selectExpr("*", f"{entries} AS entries")
+        .selectExpr(*POSITION, f"{traits} AS traits")
     )
 
 
@@ -57,3 +57,7 @@ def score(described: DataFrame, model: DataFrame, unseen_surprise: float = 32.0)
 
 def _trait(aspect: str, member: str, bucket: str) -> str:
     return f"named_struct('aspect', '{aspect}', 'member', {member}, 'bucket', {bucket})"
+
+
+def _magnitude(number: str, base: int) -> str:
+    return f"concat('below {base}^', floor(log({base}, greatest({number}, 0.5D))) + 1)"

@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.operators.grouping import summarize
-from millrace.operators.joins import lookup
+from millrace.operators.joins import broadcast_if_small, lookup
 from millrace.operators.ordered import Order
 from millrace.runtime import materialize
 
@@ -29,7 +29,7 @@ def in_order(
     if largest <= limit:
         return work(rows, Order(keys, by))
 
-    hot_keys = materialize(sizes.where(f"key_rows > {limit}").select(*keys))
+    hot_keys = broadcast_if_small(materialize(sizes.where(f"key_rows > {limit}").select(*keys)), total // limit)
     ranges = lookup(rows, hot_keys, keys, "left_semi").repartitionByRange(*keys, *by)
     sliced = materialize(ranges.selectExpr("*", "spark_partition_id() AS slice_no"))
     ordinary = work(lookup(rows, hot_keys, keys, "left_anti"), Order(keys, by))

@@ -5,24 +5,22 @@ from pyspark.sql import functions as F
 
 from millrace.operators.grouping import summarize
 from millrace.operators.joins import lookup
-from millrace.operators.offsets import BLOCK, BLOCK_BITS, BLOCK_MASK, block_of
+from millrace.operators.offsets import BLOCK, BLOCK_BITS, BLOCK_MASK, block_of, with_block
 from millrace.schemas import PARTITION
 
 _LEVELS = f"explode(sequence(0, 60, {BLOCK_BITS})) AS level"
 _NODE = [*PARTITION, "level", "node"]
 
 
-def least_covering(messages: DataFrame, positions: DataFrame, ranges: DataFrame, value: str, name: str) -> DataFrame:
-    """Add to each message the least value among the ranges [from_offset, until_offset) that cover it, or null.
-
-    `positions` is any cheap superset of the messages' positions, such as the undecoded log.
+def block_covers(messages: DataFrame, ranges: DataFrame, value: str) -> DataFrame:
+    """For each block of offsets that has messages, the parts of ranges [from_offset, until_offset) that lie in it.
 
     The ranges are laid into a segment tree with 64 children per node. A range of any length becomes at most two pieces
     per level, and equal pieces keep only their least value, so a node holds at most 64 * 65 / 2 pieces however many
-    ranges overlap. Each occupied block of offsets gathers the pieces above it, and each message joins one such row.
+    ranges overlap. Each block gathers the pieces above it into `covers`, a list of (low, high, value).
     """
-    blocks = positions.selectExpr(*PARTITION, f"{block_of('log_offset')} AS offset_block").distinct()
-    block_start = f"shiftleft(offset_block, {BLOCK_BITS})"
+    blocks = with_block(messages).select(*BLOCK).distinct()
+    start = f"shiftleft(offset_block, {BLOCK_BITS})"
     pieces = _tree_pieces(ranges, value)
     # There are eleven levels at most, and short ranges use only the first one or two.
     levels_in_use = F.broadcast(pieces.select("level").distinct())
@@ -31,15 +29,16 @@ def least_covering(messages: DataFrame, positions: DataFrame, ranges: DataFrame,
         .join(levels_in_use, "level", "left_semi")
         .selectExpr("*", "shiftright(offset_block, level) AS node")
         .join(pieces, _NODE)
-        .selectExpr(
-            *BLOCK, "value", f"greatest(low, {block_start}) AS low", f"least(high, {block_start} + {BLOCK_MASK}) AS high"
-        )
+        .selectExpr(*BLOCK, "value", f"greatest(low, {start}) AS low", f"least(high, {start} + {BLOCK_MASK}) AS high")
         .where("low <= high")
     )
-    covers = summarize(overlaps, BLOCK, covers="collect_list(struct(low, high, value))")
+    return summarize(overlaps, BLOCK, covers="collect_list(struct(low, high, value))")
+
+
+def least_covering(messages: DataFrame, covers: DataFrame, name: str) -> DataFrame:
+    """Add to each message the least value among the `block_covers` that hold it, or null."""
     least = "array_min(transform(covers, cover -> IF(log_offset BETWEEN cover.low AND cover.high, cover.value, NULL)))"
-    located = messages.selectExpr("*", f"{block_of('log_offset')} AS offset_block")
-    return lookup(located, covers, BLOCK).selectExpr(*messages.columns, f"{least} AS {name}")
+    return lookup(with_block(messages), covers, BLOCK).selectExpr(*messages.columns, f"{least} AS {name}")
 
 
 def _tree_pieces(ranges: DataFrame, value: str) -> DataFrame:

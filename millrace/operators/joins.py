@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+BROADCAST_ROWS = 500_000
+
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Join rows to a table that has one row per key. A null key matches a null key.
@@ -16,3 +18,11 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     renamed = {key: f"lookup_{key}" for key in on}
     matches = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in renamed.items()))
     return rows.join(table.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
+
+
+def broadcast_if_small(table: DataFrame, row_count: int | None = None) -> DataFrame:
+    """Mark a table of narrow rows for broadcast if it has few enough; it is counted unless a bound is given.
+
+    Left alone, adaptive execution finds out that a computed table is small only after shuffling the other side.
+    """
+    return F.broadcast(table) if (table.count() if row_count is None else row_count) <= BROADCAST_ROWS else table

@@ -1,4 +1,8 @@
-"""From the rows that a log delivers to its distinct messages and their records."""
+"""From the rows that a log delivers to its distinct messages and their records.
+
+Dropping repeats takes a shuffle. A job that needs only a field or two decodes first, so that no payload is moved; one
+that needs whole records drops repeats first, since records are no smaller than payloads.
+"""
 
 from pyspark.sql import DataFrame
 
@@ -13,22 +17,12 @@ def distinct_messages(rows: DataFrame) -> DataFrame:
 
 
 def valid_records(messages: DataFrame, schema: Schema, *extra: str) -> DataFrame:
-    """One row per valid message: its position, time and fields, and any extra SQL expressions.
-
-    Decoding comes before the shuffle, so only the columns that the caller goes on to use are moved.
-    """
-    decoded = decode(messages, schema).where("valid")
-    return distinct_messages(decoded.selectExpr(*POSITION, "log_time", "record.*", *extra))
+    """The position, time and fields of the valid messages, and any extra SQL expressions."""
+    return decode(messages, schema).where("valid").selectExpr(*POSITION, "log_time", "record.*", *extra)
 
 
 def triage(messages: DataFrame, schema: Schema) -> DataFrame:
     """Decode messages for loading: a valid one keeps only its record, an invalid one only its bytes."""
     return decode(messages, schema).selectExpr(
-        *POSITION,
-        "log_time",
-        "valid",
-        "reason",
-        "field_name",
-        "IF(valid, record, NULL) AS record",
-        "IF(valid, NULL, msg_value) AS msg_value",
+        "* EXCEPT (record, msg_value)", "IF(valid, record, NULL) AS record", "IF(valid, NULL, msg_value) AS msg_value"
     )

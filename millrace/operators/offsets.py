@@ -25,14 +25,14 @@ def bit_of(offset: str) -> str:
     return f"shiftleft(1L, CAST({offset} & {BLOCK_MASK} AS INT))"
 
 
+def with_block(messages: DataFrame) -> DataFrame:
+    """Add each message's offset_block."""
+    return messages.selectExpr("*", f"{block_of('log_offset')} AS offset_block")
+
+
 def bitmaps(messages: DataFrame, *keys: str, **aggregates: str) -> DataFrame:
     """The positions of messages as offset_block and offset_bits, per partition and any further keys."""
-    return summarize(
-        messages,
-        [*PARTITION, *keys, f"{block_of('log_offset')} AS offset_block"],
-        offset_bits=f"bit_or({bit_of('log_offset')})",
-        **aggregates,
-    )
+    return summarize(with_block(messages), [*BLOCK, *keys], offset_bits=f"bit_or({bit_of('log_offset')})", **aggregates)
 
 
 def count_between(ranges: DataFrame, start: str, end: str, messages: DataFrame, name: str) -> DataFrame:

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from millrace.operators.grouping import summarize
-from millrace.operators.joins import lookup
+from millrace.operators.joins import broadcast_if_small, lookup
+from millrace.runtime import materialize
 
 
 def values_at_ranks(rows: DataFrame, keys: Sequence[str], value: str, bucket_bits: int, /, **ranks: str) -> DataFrame:
@@ -24,7 +25,9 @@ def values_at_ranks(rows: DataFrame, keys: Sequence[str], value: str, bucket_bit
         f"sum(size) OVER (PARTITION BY {key_list}) AS n",
     )
     wanted = buckets.where(" OR ".join(f"({rank}) BETWEEN below + 1 AND below + size" for rank in ranks.values()))
-    counted = summarize(
-        lookup(values, wanted, [*keys, "bucket"], "inner"), [*keys, "bucket", "below", "n", "value"], size="count(*)"
-    ).selectExpr("*", f"below + sum(size) OVER (PARTITION BY {key_list}, bucket ORDER BY value) AS reached")
-    return summarize(counted, keys, **{name: f"min(IF(reached >= {rank}, value, NULL))" for name, rank in ranks.items()})
+    nearby = lookup(values, broadcast_if_small(materialize(wanted)), [*keys, "bucket"], "inner")
+    counted = summarize(nearby, [*keys, "bucket", "below", "n", "value"], size="count(*)").selectExpr(
+        "*", f"below + sum(size) OVER (PARTITION BY {key_list}, bucket ORDER BY value) AS reached"
+    )
+    picks = {name: f"min(IF(reached >= {rank}, value, NULL))" for name, rank in ranks.items()}
+    return summarize(counted, keys, **picks)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from millrace.jobs.history import HISTORY, versions
 from millrace.jobs.table_upkeep import DEDUPLICATED, MERGED, deduplicate, link_accounts, merge_feed
-from millrace.operators.messages import valid_records
+from millrace.operators.messages import distinct_messages, valid_records
 from millrace.plans.wiring import TOPIC, message_log, new_store, run_stream, stored
 from millrace.schemas import EMPLOYEE
 from millrace.sources.tables import read_table
@@ -36,7 +36,8 @@ def classify_incoming(spark: SparkSession, data: str) -> DataFrame:
 
 def employee_history(spark: SparkSession, data: str) -> DataFrame:
     """Write every version of each employee, with the period in which it held."""
-    return stored(HISTORY, versions(valid_records(message_log(spark, data).read(TOPIC), EMPLOYEE)))
+    records = valid_records(distinct_messages(message_log(spark, data).read(TOPIC)), EMPLOYEE)
+    return stored(HISTORY, versions(records))
 
 
 def merge_feed_into_target(spark: SparkSession, data: str) -> DataFrame:

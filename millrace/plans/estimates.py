@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from millrace.models import anomalies, forecast, id_filter, salary, sketches
 from millrace.models.commit_time import fit_commit_times
-from millrace.operators.messages import valid_records
+from millrace.operators.messages import distinct_messages, valid_records
 from millrace.plans.wiring import TOPIC, message_log, stored
 from millrace.runtime import materialize, new_folder
 from millrace.schemas import EMPLOYEE
@@ -13,7 +13,7 @@ from millrace.sources.tables import read_table
 
 def approx_distinct_employees(spark: SparkSession, data: str) -> DataFrame:
     """Store a sketch of the ids of each minute, and estimate from those the employees per minute, hour and day."""
-    records = valid_records(message_log(spark, data).read(TOPIC), EMPLOYEE)
+    records = distinct_messages(valid_records(message_log(spark, data).read(TOPIC), EMPLOYEE))
     return sketches.distinct_ids(stored(sketches.ID_SKETCHES, sketches.sketch_ids(records)))
 
 

@@ -19,7 +19,7 @@ def decode_envelopes(spark: SparkSession, data: str) -> DataFrame:
 
 def decode_records(spark: SparkSession, data: str) -> DataFrame:
     """The typed record of every valid employee message, with its position and window."""
-    records = assign_windows(valid_records(message_log(spark, data).read(TOPIC), EMPLOYEE))
+    records = assign_windows(valid_records(distinct_messages(message_log(spark, data).read(TOPIC)), EMPLOYEE))
     return records.select("log_partition", "log_offset", "log_time", "window_start", *EMPLOYEE_FIELDS)
 
 

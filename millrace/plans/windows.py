@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.operators.envelopes import unwrap
-from millrace.operators.messages import valid_records
+from millrace.operators.messages import distinct_messages, valid_records
 from millrace.plans.wiring import TOPIC, message_log, run_stream
 from millrace.reports.window_contents import insert_chunks, profile_windows
 from millrace.runtime import new_folder
@@ -50,7 +50,7 @@ def window_flatten(spark: SparkSession, data: str) -> DataFrame:
 
 def window_apply(spark: SparkSession, data: str) -> DataFrame:
     """Run a function over each whole window: every record's place in it, and its distance from the median salary."""
-    return profile_windows(valid_records(message_log(spark, data).read(TOPIC), EMPLOYEE))
+    return profile_windows(distinct_messages(valid_records(message_log(spark, data).read(TOPIC), EMPLOYEE)))
 
 
 def window_insert_chunks(spark: SparkSession, data: str) -> DataFrame:

@@ -8,8 +8,8 @@ from millrace.operators.batches import expired_ranges, with_commit_time
 from millrace.operators.codec import decode
 from millrace.operators.grouping import add_up, summarize
 from millrace.operators.groups import last_commits
-from millrace.operators.intervals import least_covering
-from millrace.operators.joins import lookup
+from millrace.operators.intervals import block_covers, least_covering
+from millrace.operators.joins import broadcast_if_small, lookup
 from millrace.operators.messages import distinct_messages, valid_records
 from millrace.operators.offsets import count_between
 from millrace.operators.ordered import Order, number_runs, running
@@ -26,7 +26,8 @@ def reconcile(messages: DataFrame, group_offsets: DataFrame, group_id: str, targ
     finding is missing, unexplained, too_few or too_many, said of the target.
     """
     saved = last_commits(group_offsets.where(F.col("group_id") == group_id)).select(*PARTITION, "next_offset")
-    expected = valid_records(lookup(messages, saved, PARTITION, "inner").where("log_offset < next_offset"), target.schema)
+    read = lookup(messages, broadcast_if_small(materialize(saved)), PARTITION).where("log_offset < next_offset")
+    expected = valid_records(distinct_messages(read), target.schema)
     sides = expected.selectExpr(*target.columns, "1 AS log_count", "0 AS target_count").union(
         target.selectExpr("*", "0", "1")
     )
@@ -99,8 +100,9 @@ def audit_coverage(messages: DataFrame, ranges: DataFrame, ledger: DataFrame) ->
 def commit_latency(messages: DataFrame, ranges: DataFrame, ledger: DataFrame) -> DataFrame:
     """Per minute, the exact median, 99th percentile and maximum of the time from a message to its first commit."""
     times = distinct_messages(messages.select(*POSITION, "log_time"))
+    covers = block_covers(messages, _committed(ranges, ledger), "committed_at")
     delays = materialize(
-        least_covering(times, messages, _committed(ranges, ledger), "committed_at", "visible_at").selectExpr(
+        least_covering(times, covers, "visible_at").selectExpr(
             f"{floor_time('log_time', MINUTE)} AS minute_start", f"{micros_between('log_time', 'visible_at')} AS delay"
         )
     )

@@ -24,7 +24,7 @@ def schema_drift(messages: DataFrame, sink_columns: DataFrame) -> DataFrame:
 
     Messages are first counted by their skeleton. Producers use few shapes, and only those are walked in Python.
     """
-    shaped = messages.where(f"{json_text.json_kind('msg_value')} = 'object'").selectExpr(
+    shaped = messages.where(json_text.is_object("msg_value")).selectExpr(
         *POSITION, "log_time", f"{json_text.skeleton(_TEXT)} AS shape"
     )
     seen = {"first_seen": "min(first_seen)", "last_seen": "max(last_seen)"}

@@ -10,7 +10,7 @@ from millrace.operators.chunks import number_chunks
 from millrace.operators.grouping import summarize
 from millrace.operators.hot_keys import in_order
 from millrace.operators.joins import lookup
-from millrace.operators.messages import valid_records
+from millrace.operators.messages import distinct_messages, valid_records
 from millrace.operators.ordered import Order, running
 from millrace.operators.ranks import values_at_ranks
 from millrace.operators.windows import apply_to_windows, assign_windows
@@ -29,9 +29,9 @@ def insert_chunks(
     messages: DataFrame, schema: Schema, limit_bytes: int, window_seconds: float = WINDOW_SECONDS
 ) -> DataFrame:
     """Each window's valid messages as chunks within a size limit; a message above the limit is a chunk by itself."""
-    sized = assign_windows(valid_records(messages, schema, "octet_length(msg_value) AS value_bytes"), window_seconds)
+    sized = distinct_messages(valid_records(messages, schema, "octet_length(msg_value) AS value_bytes"))
     numbered = in_order(
-        sized.select(*_WINDOW, *LOG_ORDER, "value_bytes"),
+        assign_windows(sized, window_seconds).select(*_WINDOW, *LOG_ORDER, "value_bytes"),
         _WINDOW,
         LOG_ORDER,
         lambda rows, order: number_chunks(rows, order, "value_bytes", limit_bytes),

@@ -7,12 +7,13 @@ import re
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
+from urllib.parse import urlparse
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 from pyspark.sql.types import DataType
 
-from millrace.runtime import local_scratch
+from millrace.runtime import local_scratch, shared_folder
 
 SETTING_PREFIX = "spark.millrace.jdbc."
 USER_VARIABLE = "MILLRACE_JDBC_USER"
@@ -175,5 +176,7 @@ def _embedded_url(spark: SparkSession) -> str:
             f"Set {SETTING_PREFIX}url to a database that every executor can reach. "
             "The embedded database is visible to one process only."
         )
+    shared = urlparse(shared_folder(spark))
+    folder = shared.path if shared.scheme in ("", "file") else local_scratch()
     spark._jvm.java.lang.System.getProperties().putIfAbsent("derby.stream.error.file", f"{local_scratch()}/derby.log")
-    return f"jdbc:derby:{local_scratch()}/database;create=true"
+    return f"jdbc:derby:{folder}/database-{spark.sparkContext.applicationId};create=true"

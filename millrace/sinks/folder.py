@@ -39,19 +39,18 @@ class FolderStore(Store):
     def holds(self, table: Table) -> bool:
         return table.name in self._state["tables"]
 
-    def read(self, table: Table) -> DataFrame:
-        folders = self.folders(table)
-        rows = self._scan(table, folders)
-        return table.merge(rows).to(rows.schema) if table.merge and len(folders) > 1 else rows
-
     def folders(self, table: Table) -> list[str]:
         """The folders that hold the table's rows, oldest first. Its other folders are superseded."""
-        folders = [f"{self._commit_folder(number)}/table={table.name}" for number in self._commits_of(table)]
+        commits = [self._commit_folder(number) for number in self._commits_of(table)]
         if table.mode is not Mode.REPLACE_PARTITIONS:
-            return folders
-        depth = len(table.partition_by)
-        versions = (path for folder in folders for path in self._files.glob(folder + "/*=*" * depth))
-        return list({tuple(path.split("/")[-depth:]): path for path in versions}.values())
+            return [f"{commit}/table={table.name}" for commit in commits]
+        levels = "/".join(f"{column}=*" for column in table.partition_by)
+        newest = {
+            "/".join(path.split("/")[-len(table.partition_by) :]): commit
+            for commit in commits
+            for path in self._files.glob(f"{commit}/table=*/{levels}")
+        }
+        return list(filter(self._files.exists, (f"{commit}/table={table.name}/{part}" for part, commit in newest.items())))
 
     def pattern(self, table: Table) -> str:
         """A path pattern for all present and future commits of a table that is only added to."""
@@ -62,7 +61,7 @@ class FolderStore(Store):
 
     def _stage(self, attempt: str, table: Table, rows: DataFrame) -> None:
         if folded := self._commits_to_fold(table):
-            rows = table.merge(rows.unionByName(self._scan(table, self.folders(table)[-folded:]))).to(rows.schema)
+            rows = table.merge(rows.unionByName(self._scan_folders(table, self.folders(table)[-folded:]))).to(rows.schema)
         if table.partition_by:
             rows = rows.hint("rebalance", *table.partition_by)
         rows.write.partitionBy(*table.partition_by).parquet(f"{self._staging_folder(attempt)}/table={table.name}")
@@ -112,7 +111,13 @@ class FolderStore(Store):
     def _commits_of(self, table: Table) -> list[int]:
         return [number for first, last in self._entry(table)["spans"] for number in range(first, last + 1)]
 
-    def _scan(self, table: Table, folders: list[str]) -> DataFrame:
+    def _is_merged(self, table: Table) -> bool:
+        return len(self._commits_of(table)) <= 1
+
+    def _scan(self, table: Table) -> DataFrame:
+        return self._scan_folders(table, self.folders(table))
+
+    def _scan_folders(self, table: Table, folders: list[str]) -> DataFrame:
         if not folders:
             return self._empty(table)
         schema = as_struct(table.schema).toNullable()

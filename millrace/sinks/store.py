@@ -14,13 +14,17 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.operators.joins import broadcast_if_small, lookup
 from millrace.schemas import Schema, as_struct
 
 MAIN_TABLE = "records"
 
 
 class Mode(Enum):
-    """What a commit does to the rows that a table already has."""
+    """What a commit does to the rows that a table already has.
+
+    Tables that replace partitions do so together: a partition that a commit writes in one of them ends in all.
+    """
 
     ADD = auto()
     REPLACE = auto()
@@ -89,9 +93,20 @@ class Store(ABC):
             self._discard(attempt)
         return True
 
-    @abstractmethod
     def read(self, table: Table) -> DataFrame:
         """The table's committed rows; none if it was never written."""
+        return self._merged(table, self._scan(table))
+
+    def read_matching(self, table: Table, rows: DataFrame) -> DataFrame:
+        """The committed rows that share a merge key with the given ones. The others are dropped as they are scanned."""
+        if not self.holds(table):
+            return self._empty(table)
+        key = table.merge_key
+        keys = rows.select(key).distinct()
+        # Through Arrow, because `first` would return a time in the local zone, where it can be ambiguous.
+        ((low, high, count),) = map(dict.values, keys.agg(F.min(key), F.max(key), F.count(key)).toArrow().to_pylist())
+        in_range = self._scan(table).where(F.col(key).between(low, high))
+        return self._merged(table, lookup(in_range, broadcast_if_small(keys, count), [key], "left_semi"))
 
     @abstractmethod
     def holds(self, table: Table) -> bool:
@@ -109,6 +124,14 @@ class Store(ABC):
     def abandoned(self) -> list[str]:
         """Staged data of writers that are still at work or were killed. Readers never see it."""
 
+    @abstractmethod
+    def _scan(self, table: Table) -> DataFrame:
+        """The table's committed rows as they are stored."""
+
+    @abstractmethod
+    def _is_merged(self, table: Table) -> bool:
+        """Whether the stored rows are folded already."""
+
     @abstractmethod
     def _stage(self, attempt: str, table: Table, rows: DataFrame) -> None:
         """Write rows, in parallel, out of sight."""
@@ -121,6 +144,9 @@ class Store(ABC):
     def _discard(self, attempt: str) -> None:
         """Remove whatever this attempt still has staged."""
 
+    def _merged(self, table: Table, rows: DataFrame) -> DataFrame:
+        return table.merge(rows).to(rows.schema) if table.merge and not self._is_merged(table) else rows
+
     def _empty(self, table: Table) -> DataFrame:
         row = F.lit(None).cast(as_struct(table.schema)).alias("row")
         return self.spark.range(1).select(row).select("row.*").limit(0)

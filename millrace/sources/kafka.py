@@ -34,6 +34,8 @@ class KafkaLog:
         return {
             "kafka.bootstrap.servers": self.servers,
             "kafka.isolation.level": "read_committed",
+            # Lets several tasks share a partition that is much busier than the rest.
+            "minPartitions": str(self.spark.sparkContext.defaultParallelism),
             **({"subscribePattern": "(?!__).*"} if topic is None else {"subscribe": topic}),
             "startingOffsets": "earliest" if start is None else _starting_offsets(start),
             **self.options,

@@ -7,8 +7,9 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.functions.sql import literal
 from millrace.operators.grouping import add_up, summarize
-from millrace.operators.joins import lookup
+from millrace.operators.joins import broadcast_if_small, lookup
 from millrace.operators.ordered import Order, running
 from millrace.runtime import materialize
 from millrace.schemas import MESSAGE, PARTITION
@@ -68,22 +69,26 @@ class FolderLog:
     def publish(self, messages: DataFrame, topic: str) -> None:
         """Append messages (msg_key, msg_value), all or none, continuing each partition's offsets without a gap.
 
-        Equal keys share a partition and unkeyed messages take turns. Offsets are numbered in slices, so a partition
-        is written by many tasks.
+        Equal keys share a partition and unkeyed messages take turns. No payload is shuffled: each task sorts its own
+        messages into one run per partition, and learns from the lengths of all runs at which offset its own start.
         """
-        store = FolderStore(self.spark, self.root)
-        sent = materialize(messages.selectExpr("msg_key", "msg_value", "monotonically_increasing_id() AS send_no"))
-        placed = sent.withColumn("topic", F.lit(topic)).selectExpr(
-            "*", f"CAST(pmod(nvl2(msg_key, xxhash64(msg_key), send_no), {self.partitions}) AS INT) AS log_partition"
+        store, run = FolderStore(self.spark, self.root), [*PARTITION, "task_no"]
+        partition = f"CAST(pmod(nvl2(msg_key, xxhash64(msg_key), send_no), {self.partitions}) AS INT)"
+        placed = materialize(
+            messages.selectExpr("msg_key", "msg_value", "monotonically_increasing_id() + spark_partition_id() AS send_no")
+            .selectExpr("*", f"{literal(topic)} AS topic", f"{partition} AS log_partition")
+            .sortWithinPartitions("log_partition", "send_no")
+            .selectExpr("*", "spark_partition_id() AS task_no", "monotonically_increasing_id() AS row_no")
         )
-        numbered = running(placed, Order.by_number(PARTITION, "send_no", slice_bits=18), earlier=("sum", "1"))
-        appended = lookup(numbered, store.read(_LENGTHS), PARTITION).selectExpr(
-            "*",
-            "coalesce(length, 0) + coalesce(earlier, 0) AS log_offset",
-            "current_timestamp() AS log_time",
-            "1 AS time_type",
+        runs = materialize(summarize(placed, run, first_row="min(row_no)", size="count(*)"))
+        stacked = running(runs, Order(PARTITION, ["task_no"]), earlier=("sum", "size"))
+        shifts = lookup(stacked, store.read(_LENGTHS), PARTITION).selectExpr(
+            *run, "coalesce(length, 0) + coalesce(earlier, 0) - first_row AS shift"
         )
-        store.commit({_MESSAGES: appended, _LENGTHS: summarize(placed, PARTITION, length="count(*)")})
+        appended = lookup(placed, broadcast_if_small(shifts, runs.count()), run).selectExpr(
+            "*", "row_no + shift AS log_offset", "current_timestamp() AS log_time", "1 AS time_type"
+        )
+        store.commit({_MESSAGES: appended, _LENGTHS: summarize(runs, PARTITION, length="sum(size)")})
 
 
 def _of_topic(messages: DataFrame, topic: str | None) -> DataFrame:

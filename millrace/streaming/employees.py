@@ -46,9 +46,9 @@ VERDICTS = Table("verdicts", f"{POSITION_SCHEMA}, id BIGINT, target_rows BIGINT,
 class UpsertLatest(StreamJob):
     """Keep one row per id: its last record in log order, so that an old message that comes late changes nothing."""
 
-    def prepare(self, messages: DataFrame) -> DataFrame:
+    def expand(self, rows: DataFrame) -> DataFrame:
         usable = "(valid AND record.id IS NOT NULL)"
-        return decode(messages, EMPLOYEE).selectExpr(
+        return decode(rows, EMPLOYEE).selectExpr(
             *POSITION,
             "log_time",
             "record",
@@ -85,7 +85,7 @@ class LiveDepartmentTotals(StreamJob):
             )
 
         arrived = batch.keep(_latest_per_id(batch.rows))
-        before = batch.keep(lookup(batch.store.read(PLACEMENTS), arrived.select("id"), ["id"], "left_semi"))
+        before = batch.keep(batch.store.read_matching(PLACEMENTS, arrived))
         after = _latest_per_id(arrived.unionByName(before))
         changes = batch.store.read(DEPARTMENT_TOTALS).unionByName(counted(before, -1)).unionByName(counted(after, 1))
         return {PLACEMENTS: arrived, DEPARTMENT_TOTALS: add_up(changes, ["department"]).where("headcount > 0")}

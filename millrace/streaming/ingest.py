@@ -11,7 +11,7 @@ from millrace.functions.sql import identifier, struct_of
 from millrace.functions.time import WINDOW_SECONDS
 from millrace.operators.grouping import add_up, summarize
 from millrace.operators.groups import last_commits, start_positions
-from millrace.operators.joins import lookup
+from millrace.operators.joins import broadcast_if_small, lookup
 from millrace.operators.messages import triage
 from millrace.operators.windows import assign_windows
 from millrace.schemas import EMPLOYEE, GROUP_OFFSET, PARTITION, POSITION, POSITION_SCHEMA, Schema, as_struct
@@ -54,7 +54,10 @@ class Ingest(StreamJob):
 
     def prepare(self, messages: DataFrame) -> DataFrame:
         time = "current_timestamp()" if self.wall_clock else "log_time"
-        return assign_windows(triage(messages, self.schema), self.window_seconds, time)
+        return assign_windows(super().prepare(messages), self.window_seconds, time)
+
+    def expand(self, rows: DataFrame) -> DataFrame:
+        return triage(rows, self.schema)
 
     def writes(self, batch: MicroBatch) -> Writes:
         return self._load(batch.rows, batch.name)
@@ -108,7 +111,7 @@ class StrictIngest(Ingest):
         halts = batch.keep(
             summarize(invalid.unionByName(batch.store.read(HALTS)), PARTITION, halt_offset="min(halt_offset)")
         )
-        rows = lookup(batch.rows, halts, PARTITION)
+        rows = lookup(batch.rows, broadcast_if_small(halts), PARTITION)
         return {
             **self._load(rows.where("halt_offset IS NULL OR log_offset < halt_offset"), batch.name),
             self.blocked: rows.where("log_offset >= halt_offset").selectExpr("* EXCEPT (record, valid)", "record.*"),

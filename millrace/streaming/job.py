@@ -12,9 +12,17 @@ from millrace.functions.time import COMMIT_SECONDS
 from millrace.operators.messages import distinct_messages
 from millrace.operators.offsets import bitmaps
 from millrace.runtime import cached
+from millrace.schemas import POSITION
 from millrace.sinks.store import Batch, Store, Writes
 from millrace.streaming.seen import SEEN, unseen
 
+# For the query's private session: size a cached batch's partitions by its bytes, so that a small batch makes few
+# files, but not so coarsely that decoding it leaves cores idle.
+_BATCH_SETTINGS = {
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+}
+
 
 @dataclass(frozen=True)
 class MicroBatch:
@@ -39,13 +47,17 @@ class StreamJob(ABC):
     repeats_are_harmless: ClassVar[bool] = False
     """Set by a job whose writes come out the same for repeated rows, which spares it the record of seen positions."""
 
-    @abstractmethod
     def prepare(self, messages: DataFrame) -> DataFrame:
-        """The stateless part, run on the stream. It keeps the log position, and as little else as it can."""
+        """Work on the stream, before repeats are dropped by a shuffle. Keep the log position and little else."""
+        return messages.select(*POSITION, "log_time", "msg_value")
+
+    def expand(self, rows: DataFrame) -> DataFrame:
+        """Work on each new row that would not have made the shuffle smaller, such as decoding a whole record."""
+        return rows
 
     @abstractmethod
     def writes(self, batch: MicroBatch) -> Writes:
-        """What a non-empty batch of prepared rows writes to the store."""
+        """What a non-empty batch of new rows writes to the store."""
 
     def check(self, store: Store) -> None:
         """Raise if what the job has stored needs an operator. Most jobs never do."""
@@ -71,9 +83,11 @@ class StreamJob(ABC):
         if store.has(name):
             return
         with ExitStack() as scope:
-            rows = scope.enter_context(cached(rows if self.repeats_are_harmless else distinct_messages(rows)))
-            if store.holds(SEEN):
-                rows = scope.enter_context(cached(unseen(rows, store)))
+            if not self.repeats_are_harmless:
+                rows = distinct_messages(rows)
+                if store.holds(SEEN):
+                    rows = unseen(scope.enter_context(cached(rows)), store)
+            rows = scope.enter_context(cached(self.expand(rows)))
             if rows.count():
                 seen = {} if self.repeats_are_harmless else {SEEN: bitmaps(rows)}
                 store.commit({**self.writes(MicroBatch(name, rows, store, scope)), **seen}, name)
@@ -81,8 +95,8 @@ class StreamJob(ABC):
     def _writer(self, messages: DataFrame, store: Store, checkpoint: str) -> DataStreamWriter:
         def on_batch(rows: DataFrame, batch_id: int) -> None:
             session = rows.sparkSession
-            # The session is the query's own. This lets a small batch be cached and written as few files.
-            session.conf.set("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true")
+            for setting, value in _BATCH_SETTINGS.items():
+                session.conf.set(setting, value)
             self.apply(rows, store, Batch(session.sparkContext.getLocalProperty("sql.streaming.queryId"), batch_id))
 
         store.refresh()

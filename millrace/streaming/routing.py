@@ -29,7 +29,7 @@ class RouteTopics(StreamJob):
         suffix = "" if name == topic else f"_{zlib.crc32(topic.encode()):08x}"
         return Table(f"topic_{name}{suffix}", as_struct("log_partition INT, log_offset BIGINT", self._columns(topic)))
 
-    def prepare(self, messages: DataFrame) -> DataFrame:
+    def expand(self, rows: DataFrame) -> DataFrame:
         values = self.mapping.per_column(lambda column, member, value: f"CAST({value} AS STRING)", "STRING")
         unfit = self.mapping.per_column(
             lambda column, member, value: (
@@ -39,7 +39,7 @@ class RouteTopics(StreamJob):
         )
         reason = f"IF(field_values IS NULL, 'unmapped', {rejection_reason('msg_value')})"
         return (
-            self.mapping.parse(messages)
+            self.mapping.parse(rows)
             .selectExpr("*", f"{values} AS field_values", f"get(array_compact({unfit}), 0) AS field_name")
             .selectExpr(*POSITION, "log_time", "field_values", "field_name", "msg_value", f"{reason} AS reason")
             .selectExpr("* EXCEPT (msg_value)", "reason IS NULL AS valid", "nvl2(reason, msg_value, NULL) AS msg_value")

@@ -7,11 +7,11 @@ needs no watermark, outlives the checkpoint, takes one bit per offset and occupi
 
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from millrace.operators.grouping import summarize
-from millrace.operators.joins import lookup
-from millrace.operators.offsets import BLOCK, bit_of, block_of
+from millrace.operators.joins import broadcast_if_small, lookup
+from millrace.operators.offsets import BLOCK, bit_of, with_block
 from millrace.sinks.store import Store, Table
 
 _FILTER_TERMS = 32
@@ -26,17 +26,18 @@ SEEN = Table(
 
 def unseen(messages: DataFrame, store: Store) -> DataFrame:
     """The messages that the store has not taken in yet."""
-    located = messages.selectExpr("*", f"{block_of('log_offset')} AS offset_block")
-    marked = lookup(located, store.read(SEEN).where(_spanned_by(located)), BLOCK)
+    located = with_block(messages)
+    # One row per partition number: as much as a broker source keeps about every batch.
+    spans = sorted(summarize(located, ["log_partition"], low="min(offset_block)", high="max(offset_block)").collect())
+    marked = lookup(located, broadcast_if_small(store.read(SEEN).where(_within(spans))), BLOCK)
     return marked.where(f"coalesce(offset_bits, 0) & {bit_of('log_offset')} = 0").drop("offset_block", "offset_bits")
 
 
-def _spanned_by(located: DataFrame) -> str:
+def _within(spans: list[Row]) -> str:
     """A filter for the blocks that a batch can touch, so that file statistics or an index skip the history.
 
-    It is built from one row per partition number, and neighbours share a term so that it stays short.
+    Neighbouring partitions share a term where that is needed to keep the filter short.
     """
-    spans = sorted(summarize(located, ["log_partition"], low="min(offset_block)", high="max(offset_block)").collect())
     size = max(1, ceil(len(spans) / _FILTER_TERMS))
     terms = [
         f"(log_partition BETWEEN {group[0].log_partition} AND {group[-1].log_partition} AND "

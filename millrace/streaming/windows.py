@@ -56,8 +56,8 @@ class CollectWindows(StreamJob):
         item = as_struct("log_time TIMESTAMP, log_partition INT, log_offset BIGINT", self.schema)
         return Table("window_pages", as_struct("window_start TIMESTAMP").add("items", ArrayType(item)))
 
-    def prepare(self, messages: DataFrame) -> DataFrame:
-        return decode(messages, self.schema).where("valid").selectExpr(*POSITION, "log_time", "record")
+    def expand(self, rows: DataFrame) -> DataFrame:
+        return decode(rows, self.schema).where("valid").selectExpr(*POSITION, "log_time", "record")
 
     def writes(self, batch: MicroBatch) -> Writes:
         return {self.pages: collect_pages(assign_windows(batch.rows, self.window_seconds), ["record.*"])}

@@ -9,7 +9,7 @@ import pytest
 from millrace.operators.chunks import number_chunks
 from millrace.operators.components import connected_components
 from millrace.operators.hot_keys import in_order
-from millrace.operators.intervals import least_covering
+from millrace.operators.intervals import block_covers, least_covering
 from millrace.operators.offsets import count_between
 from millrace.operators.ordered import Order, number_runs, running, totals_as_of
 from millrace.operators.ranks import values_at_ranks
@@ -125,7 +125,7 @@ def offsets_and_ranges():
 def test_each_message_finds_the_least_of_the_ranges_that_cover_it(spark, offsets_and_ranges):
     offsets, ranges = offsets_and_ranges
     messages = frame(spark, [("t", partition, offset) for offset in offsets for partition in (0, 1)], POSITION_SCHEMA)
-    found = least_covering(messages, messages, frame(spark, ranges, RANGE), "label", "least")
+    found = least_covering(messages, block_covers(messages, frame(spark, ranges, RANGE), "label"), "least")
     expected = [
         ("t", 0, offset, min((label for *_, low, high, label in ranges if low <= offset < high), default=None))
         for offset in offsets
