@@ -96,7 +96,8 @@ def _stream(spark: SparkSession, options: Namespace) -> None:
 
 def _insert(spark: SparkSession, options: Namespace) -> None:
     """Insert the rows of a Parquet table, all or none."""
-    insert_rows(_store(spark, options), spark.read.parquet(options.input), Batch(options.once, 0) if options.once else None)
+    batch = Batch(options.once, 0) if options.once else None
+    insert_rows(_store(spark, options), spark.read.parquet(options.input), batch)
 
 
 def _backfill(spark: SparkSession, options: Namespace) -> None:
@@ -209,7 +210,9 @@ def _parser() -> ArgumentParser:
     publish.add_argument("--input", required=True)
     publish.add_argument("--key", nargs="+", default=[], help="the columns that make up the key (default: no key)")
 
-    ingest = command(_ingest, _log_options, _topic_option, _target_options, _stream_options, _schema_option, _lineage_option)
+    ingest = command(
+        _ingest, _log_options, _topic_option, _target_options, _stream_options, _schema_option, _lineage_option
+    )
     ingest.add_argument("--strict", action="store_true", help="halt a partition at an invalid message, and fail")
     ingest.add_argument("--group", help="start at this group's saved offsets, else at the end (default: the earliest)")
     ingest.add_argument("--group-offsets", metavar="PATH", help="a Parquet table of the offsets saved so far")

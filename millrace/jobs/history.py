@@ -19,7 +19,8 @@ HISTORY = Table(
 
 def versions(records: DataFrame) -> DataFrame:
     """One row per run of equal records of an id, in log order. A version holds until the next one starts."""
-    identified = records.where("id IS NOT NULL").selectExpr("id", *LOG_ORDER, f"{struct_of(*EMPLOYEE_FIELDS[1:])} AS state")
+    state = struct_of(*EMPLOYEE_FIELDS[1:])
+    identified = records.where("id IS NOT NULL").selectExpr("id", *LOG_ORDER, f"{state} AS state")
     return in_order(identified, ["id"], LOG_ORDER, _versions)
 
 

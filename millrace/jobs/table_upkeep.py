@@ -32,12 +32,13 @@ def merge_feed(store: Store, existing: DataFrame, feed: DataFrame) -> None:
     agreed = records.where("id_variants = 1")
     known_ids = existing.select("id").distinct().selectExpr("id", "'replaced' AS merge_action")
     merged = lookup(agreed, known_ids, ["id"]).selectExpr(*EMPLOYEE_FIELDS, "coalesce(merge_action, 'inserted')")
-    kept = lookup(existing, agreed.select("id"), ["id"], "left_anti").selectExpr(*EMPLOYEE_FIELDS, "'kept' AS merge_action")
+    untouched = lookup(existing, agreed.select("id"), ["id"], "left_anti")
+    kept = untouched.selectExpr(*EMPLOYEE_FIELDS, "'kept' AS merge_action")
     store.commit({MERGED: kept.union(merged), CONFLICTS: records.where("id_variants IS DISTINCT FROM 1")})
 
 
 def change_messages(existing: DataFrame, feed: DataFrame) -> DataFrame:
-    """Messages, keyed by id, for the feed records that the table lacks, and with no value for ids gone from the feed."""
+    """Messages keyed by id: each feed record that the table lacks, and a null for each id that the feed lacks."""
     key = f"{json_bytes(['id'])} AS msg_key"
     upserts = _only_in(feed, existing, EMPLOYEE_FIELDS).selectExpr(key, f"{json_bytes(EMPLOYEE_FIELDS)} AS msg_value")
     return upserts.union(_only_in(existing.where("id IS NOT NULL"), feed, ("id",)).selectExpr(key, "NULL"))

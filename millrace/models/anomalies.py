@@ -43,14 +43,16 @@ def fit(described: DataFrame) -> DataFrame:
     """The model: the surprise of each trait that occurs in a topic."""
     counts = summarize(described.selectExpr("topic", "inline(traits)"), [*_FEATURE, "bucket"], occurrences="count(*)")
     commonest = summarize(counts, _FEATURE, commonest="max(occurrences)")
-    return lookup(counts, commonest, _FEATURE).selectExpr(*_FEATURE, "bucket", "log2(commonest / occurrences) AS surprise")
+    surprise = "log2(commonest / occurrences) AS surprise"
+    return lookup(counts, commonest, _FEATURE).selectExpr(*_FEATURE, "bucket", surprise)
 
 
 def score(described: DataFrame, model: DataFrame, unseen_surprise: float = 32.0) -> DataFrame:
     """Per message, the greatest surprise of each aspect, their sum as anomaly_score, and the trait that stands out."""
     traits = lookup(described.selectExpr(*POSITION, "inline(traits)"), model, [*_FEATURE, "bucket"])
     scores = {f"{aspect}_score": f"round(max(IF(aspect = '{aspect}', surprise, 0D)), 4)" for aspect in _ASPECTS}
-    oddest = "max(IF(surprise > 0, struct(surprise, concat_ws(' of ', aspect, nullif(member, '')) AS trait), NULL)).trait"
+    label = "concat_ws(' of ', aspect, nullif(member, ''))"
+    oddest = f"max(IF(surprise > 0, struct(surprise, {label} AS label), NULL)).label"
     messages = summarize(traits.fillna({"surprise": unseen_surprise}), POSITION[::-1], **scores, most_unusual=oddest)
     return messages.selectExpr(*POSITION, f"round({' + '.join(scores)}, 4) AS anomaly_score", *scores, "most_unusual")
 

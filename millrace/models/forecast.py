@@ -87,7 +87,8 @@ def predict(windows: DataFrame, weights: Weights) -> DataFrame:
 
 def save(spark: SparkSession, weights: Weights, path: str) -> None:
     """Write the weights to a new folder, as one line of JSON."""
-    spark.range(1, numPartitions=1).selectExpr(*(f"{weight}D AS {name}" for name, weight in weights.items())).write.json(path)
+    columns = [f"{weight}D AS {name}" for name, weight in weights.items()]
+    spark.range(1, numPartitions=1).selectExpr(*columns).write.json(path)
 
 
 def load(spark: SparkSession, path: str) -> Weights:

@@ -36,7 +36,8 @@ def fit(training: DataFrame) -> DataFrame:
     moments = (
         departments.selectExpr("*", "false AS is_default")
         .unionByName(everyone.selectExpr("*", "true AS is_default"), allowMissingColumns=True)
-        .selectExpr("*", "x / n AS mean_x", "y / n AS mean_y", "xx - x / n * x AS spread", "xy - x / n * y AS co_spread")
+        .selectExpr("*", "x / n AS mean_x", "y / n AS mean_y")
+        .selectExpr("*", "xx - mean_x * x AS spread", "xy - mean_x * y AS co_spread")
     )
     (relative_raise,) = (
         moments.where("NOT is_default")
@@ -44,7 +45,8 @@ def fit(training: DataFrame) -> DataFrame:
         .first()
     )
     slope = f"(co_spread + {_SHARED_SLOPE_WEIGHT} * {relative_raise}D * mean_y) / (spread + {_SHARED_SLOPE_WEIGHT})"
-    return moments.selectExpr("department", "is_default", f"mean_y - {slope} * mean_x AS intercept", f"{slope} AS slope")
+    line = [f"mean_y - {slope} * mean_x AS intercept", f"{slope} AS slope"]
+    return moments.selectExpr("department", "is_default", *line)
 
 
 def impute(rows: DataFrame, model: DataFrame) -> DataFrame:

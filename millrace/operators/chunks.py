@@ -18,6 +18,7 @@ from millrace.operators.ordered import Order
 from millrace.operators.series import in_sequence, map_series
 from millrace.schemas import as_struct
 
+_ENTRY_STATE = "open_chunk BIGINT, open_size BIGINT"
 _OUTCOMES = "head_sizes ARRAY<BIGINT>, chunks_opened ARRAY<BIGINT>, left_open ARRAY<BIGINT>"
 
 
@@ -36,7 +37,8 @@ def _pack(batches: Iterator[pa.RecordBatch], columns: list[str], size: str, limi
     for batch in batches:
         numbers = []
         inputs = batch.select(["is_first", "open_chunk", "open_size", size]).columns
-        for is_first, open_chunk, open_size, row_size in zip(*(c.to_numpy(zero_copy_only=False).tolist() for c in inputs)):
+        values = [column.to_numpy(zero_copy_only=False).tolist() for column in inputs]
+        for is_first, open_chunk, open_size, row_size in zip(*values):
             if is_first:
                 chunk, filled = open_chunk, open_size
             if filled + row_size > limit:
@@ -69,7 +71,7 @@ def _entry_states(rows: DataFrame, order: Order, size: str, limit: int) -> DataF
 
     named = rows.select(*group).schema
     described = map_series(rows, group, order.by, describe, as_struct(named, _OUTCOMES))
-    return map_series(described, order.keys, [order.slice], chain, as_struct(named, "open_chunk BIGINT, open_size BIGINT"))
+    return map_series(described, order.keys, [order.slice], chain, as_struct(named, _ENTRY_STATE))
 
 
 def _outcomes(sizes: list[int], limit: int) -> dict[str, list[int]]:

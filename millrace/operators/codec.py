@@ -9,8 +9,9 @@ from millrace.functions import json_text
 from millrace.functions.sql import identifier, literal, struct_of
 from millrace.schemas import Schema, as_struct
 
-_JSON_FORMAT = """map('ignoreNullFields', 'true', 'timeZone', 'UTC',
-    'timestampFormat', 'yyyy-MM-dd\\'T\\'HH:mm:ss.SSSSSSXXX', 'timestampNTZFormat', 'yyyy-MM-dd\\'T\\'HH:mm:ss.SSSSSS')"""
+_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+_JSON_FORMAT = f"""map('ignoreNullFields', 'true', 'timeZone', 'UTC',
+    'timestampFormat', {literal(_TIME_FORMAT + "XXX")}, 'timestampNTZFormat', {literal(_TIME_FORMAT)})"""
 _REPORT_BROKEN = "map('columnNameOfCorruptRecord', 'broken')"
 _INTEGER = r"^-?[0-9]+\z"
 

@@ -123,6 +123,7 @@ def totals_as_of(probes: DataFrame, at: str, facts: DataFrame, order: Order, /,
         [point, *order.keys],
         **{f"{name}_here": f"{function}({name})" for name, (function, _) in totals.items()},
     )
-    answers = running(points, order, inclusive=True, **{name: (total[0], f"{name}_here") for name, total in totals.items()})
+    of_points = {name: (function, f"{name}_here") for name, (function, _) in totals.items()}
+    answers = running(points, order, inclusive=True, **of_points)
     answers = answers.where(f"asked_at = {point}").selectExpr(*order.keys, *totals)
     return lookup(probes, answers, [*order.keys, "asked_at"]).drop("asked_at")

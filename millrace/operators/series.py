@@ -31,7 +31,8 @@ def map_series(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in _whole_series(batches):
             results = [function(series).select(fields.names) for series in group]
-            yield from pa.concat_tables(results, promote_options="permissive").combine_chunks().cast(fields).to_batches()
+            together = pa.concat_tables(results, promote_options="permissive").combine_chunks()
+            yield from together.cast(fields).to_batches()
 
     return in_sequence(rows, keys, by).mapInArrow(run, struct)
 

@@ -15,9 +15,11 @@ from millrace.plans import (
     windows,
 )
 
+_MODULES = (loading, publishing, payloads, windows, recovery, employees, audits, log_reports, monitors, estimates)
+
 PLANS = {
     name: plan
-    for module in (loading, publishing, payloads, windows, recovery, employees, audits, log_reports, monitors, estimates)
+    for module in _MODULES
     for name, plan in vars(module).items()
     if inspect.isfunction(plan) and plan.__module__ == module.__name__ and not name.startswith("_")
 }

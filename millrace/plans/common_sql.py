@@ -65,7 +65,8 @@ COMMITS = """commits AS (
     SELECT group_id, topic, log_partition, committed_at, max(next_offset) AS next_offset
     FROM group_offsets WHERE next_offset IS NOT NULL GROUP BY ALL),
 saved AS (
-    SELECT group_id, topic, log_partition, arg_max(next_offset, committed_at) AS saved_offset FROM commits GROUP BY ALL)"""
+    SELECT group_id, topic, log_partition, arg_max(next_offset, committed_at) AS saved_offset
+    FROM commits GROUP BY ALL)"""
 
 COVERS = """covers AS (
     SELECT m.topic, m.log_partition, m.log_offset, r.query_id, r.batch_id, r.planned_at, l.committed_at

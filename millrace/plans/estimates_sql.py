@@ -4,7 +4,8 @@ from millrace.plans.common_sql import ATTEMPTS
 
 COMMIT_TIME_MODEL_SQL = f"""
 WITH {ATTEMPTS},
-samples AS (SELECT query_id, rows_written AS x, (epoch_us(commit_time) - epoch_us(begin_time)) / 1000 AS y FROM attempts)
+samples AS (
+    SELECT query_id, rows_written AS x, (epoch_us(commit_time) - epoch_us(begin_time)) / 1000 AS y FROM attempts)
 SELECT query_id, count(*) AS sample_count, if(count(DISTINCT x) > 1, regr_intercept(y, x), NULL) AS base_ms,
        if(count(DISTINCT x) > 1, regr_slope(y, x), NULL) AS ms_per_row,
        if(ms_per_row > 0.001, (10000 - base_ms) / ms_per_row, NULL) AS rows_per_interval

@@ -28,7 +28,8 @@ QUARANTINE_BAD_MESSAGES_SQL = f"""
 WITH {EMPLOYEES}
 SELECT log_partition, log_offset, log_time,
        CASE WHEN msg_value IS NULL THEN 'null_value' WHEN text IS NULL THEN 'bad_encoding'
-            WHEN kind = 'invalid' THEN 'bad_json' WHEN kind != 'object' THEN 'not_object' ELSE 'bad_field' END AS reason,
+            WHEN kind = 'invalid' THEN 'bad_json' WHEN kind != 'object' THEN 'not_object'
+            ELSE 'bad_field' END AS reason,
        field_name, msg_value
 FROM employees WHERE NOT valid
 """

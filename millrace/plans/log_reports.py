@@ -37,6 +37,11 @@ def log_start_positions(spark: SparkSession, data: str) -> DataFrame:
     return readers.backlogs(message_log(spark, data).read(), read_table(spark, data, "group_offsets"))
 
 
+def retention_floors(spark: SparkSession, data: str) -> DataFrame:
+    """How far each partition can be trimmed before a reader group would lose its place and skip to the end."""
+    return readers.retention_floors(message_log(spark, data).read(), read_table(spark, data, "group_offsets"))
+
+
 def consumer_lag_history(spark: SparkSession, data: str) -> DataFrame:
     """How far each group was behind the log at every commit, in offsets and in time."""
     return readers.lag_history(message_log(spark, data).read(), read_table(spark, data, "group_offsets"))

@@ -41,7 +41,8 @@ LATENESS_LOSS_CURVE_SQL = f"""
 WITH {MESSAGES},
 trailing_by AS (
     SELECT topic, window_start,
-           epoch_us(max(log_time) OVER (PARTITION BY topic, log_partition ORDER BY log_offset)) - epoch_us(log_time) AS lag
+           epoch_us(max(log_time) OVER (PARTITION BY topic, log_partition ORDER BY log_offset))
+           - epoch_us(log_time) AS lag
     FROM messages)
 SELECT topic, wait_seconds, count(*) AS message_count, count(*) FILTER (is_late) AS late_count,
        late_count / message_count AS late_share, count(DISTINCT window_start) FILTER (is_late) AS windows_affected
@@ -63,6 +64,19 @@ LEFT JOIN saved USING (group_id, topic, log_partition)
 GROUP BY group_id, topic, log_partition, saved_offset
 """
 
+RETENTION_FLOORS_SQL = f"""
+WITH {MESSAGES},
+slowest AS (
+    SELECT topic, log_partition, min(saved_offset) AS floor_offset, count(*) AS readers,
+           first(group_id ORDER BY saved_offset, group_id) AS slowest_group
+    FROM ({LOG_START_POSITIONS_SQL}) WHERE start_rule = 'saved' GROUP BY ALL)
+SELECT topic, log_partition, min(log_offset) AS first_offset, coalesce(floor_offset, first_offset) AS keep_from_offset,
+       coalesce(readers, 0) AS reader_count, slowest_group,
+       count(*) FILTER (log_offset < floor_offset) AS trimmable_count
+FROM messages LEFT JOIN slowest USING (topic, log_partition)
+GROUP BY topic, log_partition, floor_offset, readers, slowest_group
+"""
+
 CONSUMER_LAG_HISTORY_SQL = f"""
 WITH {MESSAGES}, {COMMITS},
 ends AS (

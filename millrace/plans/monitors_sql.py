@@ -16,7 +16,8 @@ minutes AS (
            message_count >= 20 AND 20 * invalid_count > message_count AS is_alert
     FROM employees GROUP BY minute_start),
 numbered AS (
-    SELECT *, epoch_us(minute_start) // 60000000 - row_number() OVER (PARTITION BY is_alert ORDER BY minute_start) AS run
+    SELECT *, epoch_us(minute_start) // 60000000
+              - row_number() OVER (PARTITION BY is_alert ORDER BY minute_start) AS run
     FROM minutes)
 SELECT * EXCLUDE (run), if(is_alert, min(minute_start) OVER (PARTITION BY is_alert, run), NULL) AS incident_start
 FROM numbered
@@ -25,7 +26,8 @@ FROM numbered
 KEY_SESSIONS_SQL = f"""
 WITH {MESSAGES},
 marked AS (
-    SELECT *, log_time > lag(log_time) OVER (PARTITION BY topic, msg_key ORDER BY log_time) + INTERVAL 30 SECOND AS opens
+    SELECT *, lag(log_time) OVER (PARTITION BY topic, msg_key ORDER BY log_time) AS time_before,
+           log_time > time_before + INTERVAL 30 SECOND AS opens
     FROM messages WHERE msg_key IS NOT NULL),
 numbered AS (
     SELECT *, count(*) FILTER (opens) OVER (PARTITION BY topic, msg_key ORDER BY log_time) AS session_no FROM marked)
@@ -43,7 +45,8 @@ marked AS (
 numbered AS (
     SELECT *, count(*) FILTER (is_original) OVER (PARTITION BY topic, msg_value ORDER BY {LOG_ORDER}) AS burst
     FROM marked)
-SELECT topic, log_partition, log_offset, log_time, count(*) OVER (PARTITION BY topic, msg_value, burst) - 1 AS retry_count
+SELECT topic, log_partition, log_offset, log_time,
+       count(*) OVER (PARTITION BY topic, msg_value, burst) - 1 AS retry_count
 FROM numbered QUALIFY is_original
 """
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from millrace.operators.envelopes import unwrap
 from millrace.operators.messages import distinct_messages, valid_records
 from millrace.plans.wiring import TOPIC, message_log, run_stream
-from millrace.reports.window_contents import insert_chunks, profile_windows
+from millrace.reports.window_contents import envelope_lists, insert_chunks, profile_windows
 from millrace.runtime import new_folder
 from millrace.schemas import EMPLOYEE
 from millrace.sources.tables import read_table
@@ -40,6 +40,11 @@ def window_collect(spark: SparkSession, data: str) -> DataFrame:
     return job.lists(run_stream(job, message_log(spark, data).stream(TOPIC)))
 
 
+def window_envelope_pages(spark: SparkSession, data: str) -> DataFrame:
+    """Each window's envelopes in order of arrival, with no schema needed, in lists of at most 100."""
+    return envelope_lists(message_log(spark, data).read(TOPIC), page_size=100)
+
+
 def window_flatten(spark: SparkSession, data: str) -> DataFrame:
     """Stored window lists back as rows: one per envelope, with its status and record."""
     items = read_table(spark, data, "spooled_windows").selectExpr(

@@ -1,6 +1,7 @@
 """What the plans in `windows` return, in DuckDB SQL."""
 
 from millrace.plans.common_sql import EMPLOYEES, LOG_ORDER, MESSAGES, SIX_FIELDS, decoded, parsed
+from millrace.plans.payloads_sql import DECODE_ENVELOPES_SQL
 
 WINDOW_COUNTS_SQL = f"""
 WITH {MESSAGES}
@@ -17,7 +18,8 @@ WINDOW_COUNTS_WITH_CUTOFF_SQL = f"""
 WITH {MESSAGES},
 judged AS (
     SELECT window_start,
-           max(log_time) OVER (PARTITION BY log_partition ORDER BY log_offset) >= window_start + INTERVAL 15 SECOND AS late
+           max(log_time) OVER (PARTITION BY log_partition ORDER BY log_offset) AS newest,
+           newest >= window_start + INTERVAL 15 SECOND AS late
     FROM messages WHERE topic = 'employees')
 SELECT window_start, count(*) FILTER (NOT late) AS on_time_count, count(*) FILTER (late) AS late_count
 FROM judged GROUP BY ALL
@@ -30,9 +32,18 @@ SELECT window_start, count(*) AS record_count,
 FROM records GROUP BY ALL
 """
 
+WINDOW_ENVELOPE_PAGES_SQL = f"""
+WITH {MESSAGES},
+items AS (
+    SELECT window_start, envelope, row_number() OVER (PARTITION BY window_start ORDER BY {LOG_ORDER}) - 1 AS item_no
+    FROM messages JOIN ({DECODE_ENVELOPES_SQL}) USING (topic, log_partition, log_offset) WHERE topic = 'employees')
+SELECT window_start, item_no // 100 AS page_no, list(envelope ORDER BY item_no) AS envelopes FROM items GROUP BY ALL
+"""
+
 WINDOW_FLATTEN_SQL = f"""
 WITH items AS (
-    SELECT spool_id, window_start, (generate_subscripts(envelopes, 1) - 1)::INTEGER AS item_no, unnest(envelopes) AS text
+    SELECT spool_id, window_start, (generate_subscripts(envelopes, 1) - 1)::INTEGER AS item_no,
+           unnest(envelopes) AS text
     FROM spooled_windows),
 opened AS (
     SELECT spool_id, window_start, item_no, kind AS envelope_kind,

@@ -7,13 +7,13 @@ from millrace.functions.time import MINUTE, floor_time, micros_between
 from millrace.operators.batches import expired_ranges, with_commit_time
 from millrace.operators.codec import decode
 from millrace.operators.grouping import add_up, summarize
-from millrace.operators.groups import last_commits
 from millrace.operators.intervals import block_covers, least_covering
 from millrace.operators.joins import broadcast_if_small, lookup
 from millrace.operators.messages import distinct_messages, valid_records
 from millrace.operators.offsets import count_between
 from millrace.operators.ordered import Order, number_runs, running
 from millrace.operators.ranks import values_at_ranks
+from millrace.operators.reader_groups import last_commits
 from millrace.runtime import materialize
 from millrace.schemas import BATCH, EMPLOYEE, PARTITION, POSITION, Schema
 
@@ -36,7 +36,9 @@ def reconcile(messages: DataFrame, group_offsets: DataFrame, group_id: str, targ
     return add_up(sides, target.columns).where("log_count != target_count").selectExpr("*", f"{finding} AS finding")
 
 
-def audit_ledger_counts(messages: DataFrame, ranges: DataFrame, ledger: DataFrame, schema: Schema = EMPLOYEE) -> DataFrame:
+def audit_ledger_counts(
+    messages: DataFrame, ranges: DataFrame, ledger: DataFrame, schema: Schema = EMPLOYEE
+) -> DataFrame:
     """Each batch's row count in the ledger against the valid messages in its ranges.
 
     verdict is the first that applies of unplanned, uncommitted, expired, short, over and ok.
@@ -64,7 +66,10 @@ def audit_coverage(messages: DataFrame, ranges: DataFrame, ledger: DataFrame) ->
         *PARTITION, "stack(2, from_offset, 1, until_offset, -1) AS (log_offset, step)", "false AS is_message"
     )
     points = summarize(
-        edges.union(messages.selectExpr(*POSITION, "0", "true")), POSITION, step="sum(step)", is_message="bool_or(is_message)"
+        edges.union(messages.selectExpr(*POSITION, "0", "true")),
+        POSITION,
+        step="sum(step)",
+        is_message="bool_or(is_message)",
     )
     swept = running(
         materialize(points),
@@ -108,7 +113,9 @@ def commit_latency(messages: DataFrame, ranges: DataFrame, ledger: DataFrame) ->
     )
     minute = ["minute_start"]
     ranks = {f"p{percent}_micros": f"({percent} * n + 99) DIV 100" for percent in (50, 99)}
-    totals = summarize(delays, minute, message_count="count(*)", committed_count="count(delay)", max_micros="max(delay)")
+    totals = summarize(
+        delays, minute, message_count="count(*)", committed_count="count(delay)", max_micros="max(delay)"
+    )
     return lookup(totals, values_at_ranks(delays, minute, "delay", _DELAY_BUCKET_BITS, **ranks), minute).select(
         *minute, "message_count", "committed_count", *ranks, "max_micros"
     )

@@ -106,9 +106,10 @@ def offsets_for_times(rows: DataFrame) -> DataFrame:
     )
     # A partition has one row per minute whatever its volume, so one task can order them.
     from_the_end = Order(PARTITION, ["minute_start"], descending=True)
-    onwards = running(index, from_the_end, inclusive=True, lowest=("min", "low"), newer=("sum", "coalesce(messages, 0)"))
+    onwards = running(index, from_the_end, inclusive=True, lowest=("min", "low"), newer=("sum", "messages"))
+    seek_offset = "coalesce(lowest, end_offset) AS seek_offset"
     seeks = materialize(
-        onwards.selectExpr(*PARTITION, "minute_start", "end_offset", "newer", "coalesce(lowest, end_offset) AS seek_offset")
+        onwards.selectExpr(*PARTITION, "minute_start", "end_offset", "coalesce(newer, 0) AS newer", seek_offset)
     )
     return count_between(seeks, "seek_offset", "end_offset", rows, "to_read").selectExpr(
         *PARTITION, "minute_start", "seek_offset", "to_read - newer AS older_count"

@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame
 
 from millrace.functions.time import MINUTE, micros_between
-from millrace.operators.groups import GROUP_PARTITION, effective_commits, start_positions
+from millrace.operators.grouping import summarize
 from millrace.operators.hot_keys import in_order
-from millrace.operators.offsets import count_between
+from millrace.operators.joins import lookup
+from millrace.operators.offsets import count_between, extents
 from millrace.operators.ordered import Order, running, totals_as_of
+from millrace.operators.reader_groups import GROUP_PARTITION, effective_commits, start_positions
 from millrace.operators.thresholds import first_reaching
 from millrace.runtime import materialize
 from millrace.schemas import PARTITION
@@ -28,12 +30,31 @@ def backlogs(messages: DataFrame, group_offsets: DataFrame) -> DataFrame:
     )
 
 
+def retention_floors(messages: DataFrame, group_offsets: DataFrame) -> DataFrame:
+    """How far each partition can be trimmed without a group losing its place, and which group holds it back.
+
+    Only groups whose saved offset is still in the log count. Where there is none, nothing is known to be read, and
+    nothing is offered for trimming.
+    """
+    placed = start_positions(messages, group_offsets).where("start_rule = 'saved'")
+    slowest = summarize(placed, PARTITION, reader_count="count(*)", slowest="min(struct(start_offset, group_id))")
+    floors = lookup(extents(messages), slowest, PARTITION).selectExpr(
+        *PARTITION,
+        "first_offset",
+        "coalesce(slowest.start_offset, first_offset) AS keep_from_offset",
+        "coalesce(reader_count, 0) AS reader_count",
+        "slowest.group_id AS slowest_group",
+    )
+    return count_between(materialize(floors), "first_offset", "keep_from_offset", messages, "trimmable_count")
+
+
 def lag_history(messages: DataFrame, group_offsets: DataFrame) -> DataFrame:
     """At each commit, how many offsets the group was behind the log's end, and how old its next message was."""
     by_time = Order.by_time(PARTITION, "log_time", MINUTE)
     downwards = Order.by_number(PARTITION, "log_offset").reversed()
     commits = materialize(effective_commits(group_offsets))
-    commits = materialize(totals_as_of(commits, "committed_at", messages, by_time, end_offset=("max", "log_offset + 1")))
+    commits = totals_as_of(commits, "committed_at", messages, by_time, end_offset=("max", "log_offset + 1"))
+    commits = materialize(commits)
     commits = totals_as_of(commits, "next_offset", messages, downwards, unread=("min", "struct(log_offset, log_time)"))
     return commits.selectExpr(
         *GROUP_PARTITION,

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from millrace.functions.sql import struct_of
 from millrace.functions.time import WINDOW_SECONDS, micros_between
 from millrace.operators.chunks import number_chunks
+from millrace.operators.envelopes import wrap
 from millrace.operators.grouping import summarize
 from millrace.operators.hot_keys import in_order
 from millrace.operators.joins import lookup
@@ -48,6 +49,21 @@ def insert_chunks(
     )
 
 
+def envelope_lists(messages: DataFrame, page_size: int, window_seconds: float = WINDOW_SECONDS) -> DataFrame:
+    """Each window's envelopes in log order, as lists of at most `page_size`, numbered from 0.
+
+    A message whose key or value is not JSON keeps its place, as a null.
+    """
+
+    def paged(rows: DataFrame, order: Order) -> DataFrame:
+        page_no = f"coalesce(earlier, 0) DIV {page_size} AS page_no"
+        envelopes = "sort_array(collect_list(struct(earlier, envelope))).envelope"
+        return summarize(running(rows, order, earlier=("sum", "1")), [*_WINDOW, page_no], envelopes=envelopes)
+
+    wrapped = assign_windows(wrap(distinct_messages(messages)), window_seconds)
+    return in_order(wrapped.select(*_WINDOW, *LOG_ORDER, "envelope"), _WINDOW, LOG_ORDER, paged)
+
+
 def profile_windows(records: DataFrame, window_seconds: float = WINDOW_SECONDS) -> DataFrame:
     """Per record: its place in its window, the time since the one before, and its salary less the window's median."""
     salaries = records.select(*LOG_ORDER, "salary")

@@ -50,7 +50,8 @@ class FolderStore(Store):
             for commit in commits
             for path in self._files.glob(f"{commit}/table=*/{levels}")
         }
-        return list(filter(self._files.exists, (f"{commit}/table={table.name}/{part}" for part, commit in newest.items())))
+        folders = [f"{commit}/table={table.name}/{partition}" for partition, commit in newest.items()]
+        return list(filter(self._files.exists, folders))
 
     def pattern(self, table: Table) -> str:
         """A path pattern for all present and future commits of a table that is only added to."""
@@ -61,7 +62,8 @@ class FolderStore(Store):
 
     def _stage(self, attempt: str, table: Table, rows: DataFrame) -> None:
         if folded := self._commits_to_fold(table):
-            rows = table.merge(rows.unionByName(self._scan_folders(table, self.folders(table)[-folded:]))).to(rows.schema)
+            earlier = self._scan_folders(table, self.folders(table)[-folded:])
+            rows = table.merge(rows.unionByName(earlier)).to(rows.schema)
         if table.partition_by:
             rows = rows.hint("rebalance", *table.partition_by)
         rows.write.partitionBy(*table.partition_by).parquet(f"{self._staging_folder(attempt)}/table={table.name}")

@@ -75,7 +75,8 @@ class FolderLog:
         store, run = FolderStore(self.spark, self.root), [*PARTITION, "task_no"]
         partition = f"CAST(pmod(nvl2(msg_key, xxhash64(msg_key), send_no), {self.partitions}) AS INT)"
         placed = materialize(
-            messages.selectExpr("msg_key", "msg_value", "monotonically_increasing_id() + spark_partition_id() AS send_no")
+            messages.select("msg_key", "msg_value")
+            .selectExpr("*", "monotonically_increasing_id() + spark_partition_id() AS send_no")
             .selectExpr("*", f"{literal(topic)} AS topic", f"{partition} AS log_partition")
             .sortWithinPartitions("log_partition", "send_no")
             .selectExpr("*", "spark_partition_id() AS task_no", "monotonically_increasing_id() AS row_no")

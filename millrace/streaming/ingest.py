@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from millrace.functions.sql import identifier, struct_of
 from millrace.functions.time import WINDOW_SECONDS
 from millrace.operators.grouping import add_up, summarize
-from millrace.operators.groups import last_commits, start_positions
 from millrace.operators.joins import broadcast_if_small, lookup
 from millrace.operators.messages import triage
+from millrace.operators.reader_groups import last_commits, start_positions
 from millrace.operators.windows import assign_windows
 from millrace.schemas import EMPLOYEE, GROUP_OFFSET, PARTITION, POSITION, POSITION_SCHEMA, Schema, as_struct
 from millrace.sinks.quarantine import QUARANTINE, rejected
@@ -21,9 +21,7 @@ from millrace.streaming.job import MicroBatch, StreamJob
 
 _PLACE = f"{POSITION_SCHEMA}, log_time TIMESTAMP, window_start TIMESTAMP"
 
-WINDOWS = Table(
-    "windows", "window_start TIMESTAMP, row_count BIGINT", merge=partial(add_up, keys=["window_start"])
-)
+WINDOWS = Table("windows", "window_start TIMESTAMP, row_count BIGINT", merge=partial(add_up, keys=["window_start"]))
 OFFSETS = Table("offsets", GROUP_OFFSET, merge=last_commits)
 START_OFFSETS = Table("start_offsets", "topic STRING, log_partition INT, start_offset BIGINT")
 HALTS = Table("halts", "topic STRING, log_partition INT, halt_offset BIGINT", Mode.REPLACE)
@@ -134,6 +132,8 @@ class StrictIngest(Ingest):
     def report(self, store: Store) -> DataFrame:
         """Per partition: where it halted, the rows in the target and the messages held up. Needs `lineage`."""
         loaded = summarize(store.read(self.target), PARTITION, rows_loaded="count(*)")
-        blocked = summarize(store.read(self.blocked), PARTITION, blocked_count="count(*)", invalid_count="count(reason)")
+        blocked = summarize(
+            store.read(self.blocked), PARTITION, blocked_count="count(*)", invalid_count="count(reason)"
+        )
         counts = add_up(loaded.unionByName(blocked, allowMissingColumns=True), PARTITION).fillna(0)
         return lookup(counts, store.read(HALTS), PARTITION)

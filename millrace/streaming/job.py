@@ -79,7 +79,7 @@ class StreamJob(ABC):
         return query
 
     def apply(self, rows: DataFrame, store: Store, name: Batch) -> None:
-        """Commit one batch of prepared rows. A batch that is committed already, or holds nothing new, writes nothing."""
+        """Commit one batch of prepared rows, unless it is committed already or holds nothing new."""
         if store.has(name):
             return
         with ExitStack() as scope:

@@ -92,7 +92,8 @@ class RejectRateAlerts(StreamJob):
 
     def minutes(self, store: Store) -> DataFrame:
         """Each minute with is_alert and incident_start, the first of its unbroken run of alerting minutes."""
-        is_alert = f"message_count >= {self.min_messages} AND 100 * invalid_count > {self.max_invalid_percent} * message_count"
+        too_many = f"100 * invalid_count > {self.max_invalid_percent} * message_count"
+        is_alert = f"message_count >= {self.min_messages} AND {too_many}"
         opens = f"is_alert AND NOT {micros_between('last_alert', 'minute_start')} <=> {micros(MINUTE)}"
         # A topic has one row per minute whatever its volume, half a million a year, so one task can order them.
         order = Order(["topic"], ["minute_start"])

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from millrace.functions.sql import identifier, literal
 from millrace.operators.codec import rejection_reason
-from millrace.operators.mapping import TopicMapping
+from millrace.operators.mapping import SinkColumn, TopicMapping
 from millrace.schemas import POSITION, as_struct
 from millrace.sinks.quarantine import QUARANTINE, rejected
 from millrace.sinks.store import Store, Table, Writes
@@ -31,12 +31,7 @@ class RouteTopics(StreamJob):
 
     def expand(self, rows: DataFrame) -> DataFrame:
         values = self.mapping.per_column(lambda column, member, value: f"CAST({value} AS STRING)", "STRING")
-        unfit = self.mapping.per_column(
-            lambda column, member, value: (
-                "NULL" if column.is_text else f"IF({member} IS NOT NULL AND {value} IS NULL, {literal(column.name)}, NULL)"
-            ),
-            "STRING",
-        )
+        unfit = self.mapping.per_column(_name_if_unfit, "STRING")
         reason = f"IF(field_values IS NULL, 'unmapped', {rejection_reason('msg_value')})"
         return (
             self.mapping.parse(rows)
@@ -83,3 +78,7 @@ class RouteTopics(StreamJob):
             taken.add(name.lower())
             columns.add(name, column.field.dataType)
         return columns
+
+
+def _name_if_unfit(column: SinkColumn, member: str, value: str) -> str:
+    return "NULL" if column.is_text else f"IF({member} IS NOT NULL AND {value} IS NULL, {literal(column.name)}, NULL)"

@@ -67,7 +67,9 @@ class CollectWindows(StreamJob):
         names = ["log_partition", "log_offset", *as_struct(self.schema).names]
         record = struct_of(*(f"item.{identifier(name)} AS {identifier(name)}" for name in names))
         return join_pages(store.read(self.pages)).selectExpr(
-            "window_start", "CAST(size(items) AS BIGINT) AS record_count", f"transform(items, item -> {record}) AS records"
+            "window_start",
+            "CAST(size(items) AS BIGINT) AS record_count",
+            f"transform(items, item -> {record}) AS records",
         )
 
 

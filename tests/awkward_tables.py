@@ -129,7 +129,8 @@ def build(seed=1):
     def event(number):
         time = draw.choice([None, datetime(2024, 3, 10, 2, 30, 0, 1), datetime(1969, 12, 31, 23, 59, 59, 999_999)])
         amount = draw.choice([None, math.nan, math.inf, -math.inf, 0.1, 1e300, 5e-324, 12345678.9])
-        return number % 20, time, draw.choice([None, 1]), draw.choice(TEXTS), amount, draw.choice(['{"k": 1.50}', *TEXTS])
+        props = draw.choice(['{"k": 1.50}', *TEXTS])
+        return number % 20, time, draw.choice([None, 1]), draw.choice(TEXTS), amount, props
 
     batches = [(query, number) for query in ("a", "B", "é") for number in draw.sample(range(30), 14)]
     attempts = [(*batch, number) for batch in batches for number in draw.sample(range(1, 5), draw.randint(1, 3))]
@@ -143,10 +144,12 @@ def build(seed=1):
             [(*key, draw.choice([None, *[near(key[1:])] * 9]), at(seconds())) for key in groups for _ in range(14)]
         ),
         "batch_ranges": [planned(batch, partition) for batch in batches for partition in draw.sample(PARTITIONS, 3)],
-        "load_ledger": [(*batch, draw.randrange(12), at(seconds())) for batch in [*draw.sample(batches, 20), ("hand", 0)]],
+        "load_ledger": [
+            (*batch, draw.randrange(12), at(seconds())) for batch in [*draw.sample(batches, 20), ("hand", 0)]
+        ],
         "txn_events": with_repeats([txn_event(attempt) for attempt in attempts for _ in range(draw.randint(1, 7))]),
         "staged_rows": with_repeats(
-            [(*attempt, "employees", 0, offset, *record()) for attempt in attempts for offset in draw.sample(range(25), 2)]
+            [(*name, "employees", 0, offset, *record()) for name in attempts for offset in draw.sample(range(25), 2)]
         ),
         "spooled_windows": [
             (number, at(number % 3 * 5), draw.choice([None, [], *[[envelope() for _ in range(12)]] * 6]))

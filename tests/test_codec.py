@@ -140,9 +140,9 @@ def test_other_types_come_back_unchanged(spark):
 
 
 @pytest.mark.parametrize(
-    "schema, member",
-    [("x BOOLEAN", '"yes"'), ("x DATE", '"soon"'), ("x DOUBLE", "[]"), ("x ARRAY<INT>", '["a"]'), ("x ARRAY<INT>", '"a"')],
+    "sql_type, member",
+    [("BOOLEAN", '"yes"'), ("DATE", '"soon"'), ("DOUBLE", "[]"), ("ARRAY<INT>", '["a"]'), ("ARRAY<INT>", '"a"')],
 )
-def test_a_member_of_the_wrong_type_is_a_bad_field(spark, schema, member):
-    row = decode(frame(spark, [(f'{{"x":{member}}}'.encode(),)], "msg_value BINARY"), schema).first()
+def test_a_member_of_the_wrong_type_is_a_bad_field(spark, sql_type, member):
+    row = decode(frame(spark, [(f'{{"x":{member}}}'.encode(),)], "msg_value BINARY"), f"x {sql_type}").first()
     assert (row.reason, row.field_name) == ("bad_field", "x")

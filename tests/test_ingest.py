@@ -35,7 +35,8 @@ def test_each_message_is_loaded_once_however_it_is_delivered(log, store, checkpo
 
 def test_a_resumed_job_reads_only_what_is_new(log, folder_store, checkpoint):
     def rows_read():
-        return sum(batch.numInputRows for batch in JOB.catch_up(log.source.stream(), folder_store, checkpoint).recentProgress)
+        query = JOB.catch_up(log.source.stream(), folder_store, checkpoint)
+        return sum(batch.numInputRows for batch in query.recentProgress)
 
     log.deliver(message(0, {"id": 0}), message(1, {"id": 1}))
     assert (rows_read(), rows_read()) == (2, 0)
@@ -44,7 +45,7 @@ def test_a_resumed_job_reads_only_what_is_new(log, folder_store, checkpoint):
 
 
 @pytest.mark.parametrize("step, completes", [("_stage", True), ("_publish", False), ("_publish", True)])
-def test_a_crash_at_any_point_of_a_commit_loses_and_doubles_nothing(log, store, checkpoint, monkeypatch, step, completes):
+def test_a_crash_during_a_commit_loses_and_doubles_nothing(log, store, checkpoint, monkeypatch, step, completes):
     messages = log.deliver(message(0, {"id": 1}), message(1, {"id": 1}), message(2, BROKEN)).stream()
     perform = getattr(store, step)
 

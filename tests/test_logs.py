@@ -72,7 +72,9 @@ def test_later_publishes_continue_the_offsets_and_keys_keep_their_partition(spar
 
 
 def test_kafka_rows_and_start_offsets_are_translated(spark):
-    source = "key BINARY, value BINARY, topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP, timestampType INT"
+    source = (
+        "key BINARY, value BINARY, topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP, timestampType INT"
+    )
     assert as_messages(frame(spark, [message(1, {})], source)).schema == frame(spark, [], MESSAGE).schema
 
     log = KafkaLog(spark, "broker.invalid:9092", {"maxOffsetsPerTrigger": "5"})

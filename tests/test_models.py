@@ -62,7 +62,8 @@ def test_frequent_keys_of_a_log(spark, data):
 
 
 def test_frequent_keys_among_many_more_keys_than_counters(spark):
-    key = "CASE WHEN id % 3 = 0 THEN 'third' WHEN id % 64 = 1 THEN 'over' WHEN id % 140 = 2 THEN 'under' ELSE hex(id) END"
+    key = """CASE WHEN id % 3 = 0 THEN 'third' WHEN id % 64 = 1 THEN 'just over' WHEN id % 140 = 2 THEN 'just under'
+                  ELSE hex(id) END"""
     rows = spark.range(200_000).selectExpr("'t' AS topic", f"CAST({key} AS BINARY) AS msg_key")
     assert_reports_frequent_keys(frequent_keys(rows).collect(), bag(rows))
 

@@ -1,6 +1,7 @@
 """The distributed operators against plain loops over the same rows."""
 
 import random
+from functools import partial
 from itertools import groupby
 
 import pyarrow as pa
@@ -49,7 +50,7 @@ def test_running_totals_carry_across_slices(spark, descending, inclusive):
 @pytest.mark.usefixtures("hot_keys")
 def test_runs_are_numbered_across_the_slices_of_a_hot_key(spark):
     rows = series([None, 1, 1, 1])
-    found = in_order(frame(spark, rows, SERIES), ["key"], ["point"], lambda part, order: number_runs(part, order, "value"))
+    found = in_order(frame(spark, rows, SERIES), ["key"], ["point"], partial(number_runs, value="value"))
     expected = [
         (*row, run_no)
         for key in {row[0] for row in rows}
@@ -73,9 +74,13 @@ def test_as_of_totals_include_the_point_itself(spark):
     probes = [(key, point) for key in ("hot", None, "unknown") for point in (-999, *range(-20, 20), 0, 0, 999)]
     order = Order.by_number(["key"], "point", slice_bits=4)
     found = totals_as_of(
-        frame(spark, probes, "key STRING, moment BIGINT"), "moment", frame(spark, facts, SERIES), order, total=("sum", "value")
+        frame(spark, probes, "key STRING, moment BIGINT"),
+        "moment",
+        frame(spark, facts, SERIES),
+        order,
+        total=("sum", "value"),
     )
-    expected = [(key, moment, sum(v for k, p, v in facts if k == key and p <= moment) or None) for key, moment in probes]
+    expected = [(key, end, sum(v for k, p, v in facts if k == key and p <= end) or None) for key, end in probes]
     assert bag(found) == bag(expected)
 
 
@@ -85,7 +90,7 @@ def test_chunks_do_not_depend_on_slices_or_arrow_batches(spark, limit):
     rows = series([0, 1, 4, 5, 10, 11, 50])
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 7}):
         found = bag(
-            in_order(frame(spark, rows, SERIES), ["key"], ["point"], lambda part, order: number_chunks(part, order, "value", limit))
+            in_order(frame(spark, rows, SERIES), ["key"], ["point"], partial(number_chunks, size="value", limit=limit))
         )
     chunks, expected = {}, []
     for key, point, size in rows:

@@ -32,7 +32,15 @@ def test_on_sample_tables(spark, sample_data, name):
 
 @pytest.mark.usefixtures("hot_keys")
 @pytest.mark.parametrize(
-    "name", ["employee_history", "loader_outages", "offset_rewinds", "window_apply", "window_insert_chunks"]
+    "name",
+    [
+        "employee_history",
+        "loader_outages",
+        "offset_rewinds",
+        "window_apply",
+        "window_envelope_pages",
+        "window_insert_chunks",
+    ],
 )
 def test_with_hot_keys_in_slices(spark, awkward_data, name):
     assert_matches_sql(PLANS[name](spark, awkward_data), awkward_data, STATEMENTS[name])
