@@ -14,6 +14,7 @@ from millrace.runtime import materialize
 _IDS_PER_WORD = 4
 _BITS_PER_ID = 6
 _MIN_WORDS = 64
+_MIN_WORDS_PER_FILE = 20_000
 
 
 def save_filter(rows: DataFrame, path: str) -> None:
@@ -21,6 +22,7 @@ def save_filter(rows: DataFrame, path: str) -> None:
     ids = materialize(rows.select("id").dropna().distinct())
     word_count = max(_MIN_WORDS, ids.count() // _IDS_PER_WORD)
     words = summarize(_placed(ids, word_count), ["word_no"], word="bit_or(id_bits)")
+    words = words.coalesce(max(1, word_count // _MIN_WORDS_PER_FILE))
     # Sorted word numbers shrink to a few bits each under the delta encoding of Parquet's second version.
     stored = words.sortWithinPartitions("word_no").selectExpr("*", f"{word_count}L AS word_count")
     stored.write.option("parquet.writer.version", "v2").option("parquet.enable.dictionary", "false").parquet(path)

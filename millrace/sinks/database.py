@@ -11,7 +11,7 @@ from urllib.parse import urlparse
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
-from pyspark.sql.types import DataType
+from pyspark.sql.types import AtomicType, DataType
 
 from millrace.runtime import local_scratch, shared_folder
 
@@ -93,6 +93,8 @@ class Database:
     def column_type(self, data_type: DataType) -> str:
         """The type with which a column is created."""
         name = data_type.simpleString()
+        if not isinstance(data_type, AtomicType):
+            raise ValueError(f"A database column cannot hold {name}; write this table to a folder.")
         return (_STANDARD_TYPES | _VENDOR_TYPES.get(self.url.split(":")[1], {})).get(name, name.upper())
 
     @contextmanager

@@ -14,7 +14,6 @@ from itertools import groupby
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.files import Files
-from millrace.schemas import as_struct
 from millrace.sinks.store import Batch, ConcurrentCommit, Mode, Store, Table
 
 _FOLD_EVERY = 8
@@ -40,7 +39,7 @@ class FolderStore(Store):
         return table.name in self._state["tables"]
 
     def folders(self, table: Table) -> list[str]:
-        """The folders that hold the table's rows, oldest first. Its other folders are superseded."""
+        """The folders that hold the table's rows, oldest first."""
         commits = [self._commit_folder(number) for number in self._commits_of(table)]
         if table.mode is not Mode.REPLACE_PARTITIONS:
             return [f"{commit}/table={table.name}" for commit in commits]
@@ -53,6 +52,18 @@ class FolderStore(Store):
         folders = [f"{commit}/table={table.name}/{partition}" for partition, commit in newest.items()]
         return list(filter(self._files.exists, folders))
 
+    def superseded(self, table: Table) -> list[str]:
+        """The table's folders that later commits have replaced or folded in. Only older readers still use them."""
+        written = self._files.glob(self.pattern(table) + "/*=*" * len(table.partition_by))
+        # The file system returns full addresses; from the commit's name on, they compare with this store's own paths.
+        paths = [f"{self.root}/{'/'.join(path.split('/')[-2 - len(table.partition_by) :])}" for path in written]
+        current, unknown = set(self.folders(table)), self._commit_folder(self._next_commit)
+        return [
+            path
+            for path in paths
+            if path < unknown and current.isdisjoint({path, path.rsplit("/", len(table.partition_by))[0]})
+        ]
+
     def pattern(self, table: Table) -> str:
         """A path pattern for all present and future commits of a table that is only added to."""
         return f"{self.root}/commit=*/table={table.name}"
@@ -62,8 +73,7 @@ class FolderStore(Store):
 
     def _stage(self, attempt: str, table: Table, rows: DataFrame) -> None:
         if folded := self._commits_to_fold(table):
-            earlier = self._scan_folders(table, self.folders(table)[-folded:])
-            rows = table.merge(rows.unionByName(earlier)).to(rows.schema)
+            rows = table.fold(rows, self._scan_folders(table, self.folders(table)[-folded:]))
         if table.partition_by:
             rows = rows.hint("rebalance", *table.partition_by)
         rows.write.partitionBy(*table.partition_by).parquet(f"{self._staging_folder(attempt)}/table={table.name}")
@@ -122,9 +132,8 @@ class FolderStore(Store):
     def _scan_folders(self, table: Table, folders: list[str]) -> DataFrame:
         if not folders:
             return self._empty(table)
-        schema = as_struct(table.schema).toNullable()
         options = {"basePath": self.root} if table.partition_by else {}
-        return self.spark.read.schema(schema).options(**options).parquet(*folders).to(schema)
+        return self.spark.read.schema(table.struct).options(**options).parquet(*folders).to(table.struct)
 
     def _read_state(self, number: int) -> dict:
         return json.loads(self._files.read_text(f"{self._commit_folder(number)}/_commit.json"))

@@ -8,11 +8,13 @@ from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from enum import Enum, auto
+from functools import cached_property, reduce
 from typing import NamedTuple
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from millrace.operators.joins import broadcast_if_small, lookup
 from millrace.schemas import Schema, as_struct
@@ -51,6 +53,15 @@ class Table:
     index: str | None = None
     partition_by: tuple[str, ...] = ()
 
+    @cached_property
+    def struct(self) -> StructType:
+        """The schema as it is stored, with every column nullable."""
+        return as_struct(self.schema).toNullable()
+
+    def fold(self, *parts: DataFrame) -> DataFrame:
+        """The rows of all parts, merged."""
+        return self.merge(reduce(DataFrame.unionByName, parts)).to(self.struct)
+
 
 class Batch(NamedTuple):
     """The name of a commit. A writer numbers its batches in rising order."""
@@ -83,7 +94,7 @@ class Store(ABC):
 
         @inheritable_thread_target(self.spark)
         def stage(table: Table) -> None:
-            self._stage(attempt, table, writes[table].to(as_struct(table.schema).toNullable()))
+            self._stage(attempt, table, writes[table].to(table.struct))
 
         try:
             with ThreadPoolExecutor() as pool:
@@ -145,8 +156,8 @@ class Store(ABC):
         """Remove whatever this attempt still has staged."""
 
     def _merged(self, table: Table, rows: DataFrame) -> DataFrame:
-        return table.merge(rows).to(rows.schema) if table.merge and not self._is_merged(table) else rows
+        return table.fold(rows) if table.merge and not self._is_merged(table) else rows
 
     def _empty(self, table: Table) -> DataFrame:
-        row = F.lit(None).cast(as_struct(table.schema)).alias("row")
+        row = F.lit(None).cast(table.struct).alias("row")
         return self.spark.range(1).select(row).select("row.*").limit(0)

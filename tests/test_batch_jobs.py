@@ -69,11 +69,14 @@ def test_redoing_an_hour_replaces_that_hour_only(spark, folder_store):
     backfill = HourlyBackfill(folder_store, "id BIGINT")
     broken = message(9, b"{", seconds=3600)
     backfill.run(frame(spark, [broken, *(message(n, {"id": 1}, seconds=n * 3600) for n in range(3))], MESSAGE))
-    corrected = frame(spark, [broken, *(message(n, {"id": 2}, seconds=n * 3600) for n in range(3))], MESSAGE)
+    assert folder_store.read(backfill.quarantine).count() == 1
+    corrected = frame(spark, [message(n, {"id": 2}, seconds=n * 3600) for n in range(3)], MESSAGE)
     backfill.run(corrected, at(3600), at(7200))
     hours = [("2024-03-01T00", 1), ("2024-03-01T01", 2), ("2024-03-01T02", 1)]
     assert bag(folder_store.read(backfill.target).select("log_hour", "id")) == bag(hours)
-    assert folder_store.read(backfill.quarantine).count() == 1
+    assert folder_store.read(backfill.quarantine).count() == 0
+    (superseded,) = folder_store.superseded(backfill.target)
+    assert superseded.endswith("commit=000000000/table=records/log_hour=2024-03-01T01")
     with pytest.raises(ValueError, match="full UTC hour"):
         backfill.run(corrected, at(1800))
 

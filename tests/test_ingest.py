@@ -65,6 +65,18 @@ def test_a_crash_during_a_commit_loses_and_doubles_nothing(log, store, checkpoin
     assert (ids(store), quarantined(store), store.abandoned()) == ([1, 1], [2], [])
 
 
+def test_a_batch_survives_the_loss_of_its_cached_rows(spark, log, folder_store, checkpoint):
+    class LosesItsCache(Ingest):
+        def writes(self, batch):
+            spark.catalog.clearCache()
+            return super().writes(batch)
+
+    for offsets in ([0, 1, 1], [1, 2, 2]):
+        messages = log.deliver(*(message(offset, {"id": offset}) for offset in offsets)).stream()
+        LosesItsCache("id BIGINT").catch_up(messages, folder_store, checkpoint)
+    assert ids(folder_store) == [0, 1, 2]
+
+
 def test_a_group_starts_at_its_saved_offsets_or_else_at_the_end(spark, log, folder_store, checkpoint):
     job = Ingest("id BIGINT", group_id="g")
     saved = frame(spark, [("g", "employees", 0, 11, at(0)), ("g", "employees", 1, 3, at(0))], GROUP_OFFSET)

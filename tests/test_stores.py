@@ -6,6 +6,7 @@ from functools import partial
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark import TaskContext
 
 from millrace.jobs.insert import insert_rows
 from millrace.operators.grouping import add_up
@@ -60,6 +61,17 @@ def test_a_failed_write_leaves_nothing_in_any_table(store, pairs):
     assert bag(store.read(ROWS)) == bag([(1, 1)])
 
 
+def test_a_task_that_dies_halfway_and_runs_again_writes_its_rows_once(spark, store):
+    def die_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("planned failure")
+
+    rows = spark.range(100, numPartitions=2).selectExpr("id", "id AS amount")
+    store.commit({ROWS: rows.mapInArrow(die_once, rows.schema)})
+    assert bag(store.read(ROWS)) == bag(rows)
+
+
 def test_what_a_killed_writer_staged_is_reported_and_never_read(store, pairs):
     store._stage("0123456789ab", ROWS, pairs((9, 9)))
     store.commit({ROWS: pairs((1, 1))})
@@ -91,6 +103,7 @@ def test_a_merged_table_keeps_few_folders(folder_store, pairs, monkeypatch):
     for number in range(1, 10):
         folder_store.commit({SUMS: pairs((0, 1), (number, 1))})
         assert len(folder_store.folders(SUMS)) == number.bit_count()
+        assert len(folder_store.superseded(SUMS)) == number - number.bit_count()
     folder_store.refresh()
     assert bag(folder_store.read(SUMS)) == bag([(0, 9), *((number, 1) for number in range(1, 10))])
 

@@ -1,5 +1,7 @@
 """A stream job that is stopped and resumed between deliveries ends with the result for the whole log."""
 
+from dataclasses import replace
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -31,11 +33,14 @@ from tests import awkward_tables
 from tests.support import arrow_table, at, bag, message, run_sql
 
 TABLES = awkward_tables.build()
-SHUFFLED = [TABLES["message_log"][start::2] for start in range(2)]
+SHUFFLED = [TABLES["message_log"][start::3] for start in range(3)]
 
 
 @pytest.fixture
-def resume(log, folder_store, checkpoint):
+def resume(log, folder_store, checkpoint, monkeypatch):
+    # Of three deliveries, the second is then folded into the first as it is written, and the third as it is read.
+    monkeypatch.setattr("millrace.sinks.folder._FOLD_EVERY", 2)
+
     def run(job, topic=None, deliveries=SHUFFLED, store=folder_store):
         for rows in deliveries:
             job.catch_up(log.deliver(*rows).stream(topic), store, checkpoint)
@@ -68,6 +73,15 @@ def test_late_and_repeated_messages_correct_the_result(resume, assert_whole, job
     assert_whole(result(job, resume(job, topic)), sql)
 
 
+def test_counts_stay_right_over_many_batches(log, store, checkpoint):
+    for offset in range(9):
+        log.deliver(message(offset, {}), message(offset // 2, {}))
+    job = CountWindows()
+    query = job.catch_up(replace(log.source, batch_bytes=1).stream(), store, checkpoint)
+    assert query.lastProgress.batchId == 8
+    assert bag(job.counts(store)) == bag([(at(0), at(5), 9)])
+
+
 def test_a_late_message_joins_two_sessions(resume, assert_whole):
     job = KeySessions()
     assert_whole(resume(job).read(job.sessions), monitors_sql.KEY_SESSIONS_SQL)
@@ -120,7 +134,7 @@ def test_messages_and_commits_may_interleave(spark, log, folder_store, checkpoin
     events = job.events(log.source.stream("employees"), stream_parquet(spark, str(commits), GROUP_OFFSET))
     for number, rows in enumerate([*SHUFFLED, []]):
         log.deliver(*rows)
-        pq.write_table(arrow_table(TABLES["group_offsets"][number::3], GROUP_OFFSET), commits / f"{number}.parquet")
+        pq.write_table(arrow_table(TABLES["group_offsets"][number::4], GROUP_OFFSET), commits / f"{number}.parquet")
         job.catch_up(events, folder_store, checkpoint)
     assert_whole(folder_store.read(DEADLINE_MISSES), monitors_sql.COMMIT_DEADLINE_MISSES_SQL)
 
