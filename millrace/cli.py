@@ -27,6 +27,7 @@ from millrace.sinks.store import Batch, Store
 from millrace.sources.generator import DEFAULT_COUNT, DEFAULT_SEED, generate_employees
 from millrace.sources.kafka import KafkaLog
 from millrace.sources.log import FolderLog, ParquetLog
+from millrace.sources.tables import BATCH_BYTES
 from millrace.streaming.archive import Archive
 from millrace.streaming.employees import IngestWithTotals, LiveDepartmentTotals, UpsertLatest
 from millrace.streaming.ingest import OFFSETS, Ingest, PartitionHalted, StrictIngest, pin_start_offsets
@@ -72,14 +73,14 @@ def _publish(spark: SparkSession, options: Namespace) -> None:
 
 def _ingest(spark: SparkSession, options: Namespace) -> None:
     """Insert a topic's records into a table, each exactly once."""
-    log, store, start = _log(spark, options), _store(spark, options), None
+    job = (StrictIngest if options.strict else Ingest)(
+        options.schema, options.lineage, options.window_seconds, options.wall_clock, options.group
+    )
+    log, store, start = _log(spark, options, job.needs_offset_order), _store(spark, options), None
     if options.group:
         path = options.group_offsets
         saved = spark.read.schema(GROUP_OFFSET).parquet(path) if path else store.read(OFFSETS)
         start = pin_start_offsets(store, log.read(options.topic), saved, options.group)
-    job = (StrictIngest if options.strict else Ingest)(
-        options.schema, options.lineage, options.window_seconds, options.wall_clock, options.group
-    )
     _follow(job, log.stream(options.topic, start), store, options)
 
 
@@ -91,7 +92,8 @@ def _route(spark: SparkSession, options: Namespace) -> None:
 
 def _stream(spark: SparkSession, options: Namespace) -> None:
     """Run one of the other stream jobs."""
-    _follow(_STREAM_JOBS[options.job](), _log(spark, options).stream(options.topic), _store(spark, options), options)
+    job = _STREAM_JOBS[options.job]()
+    _follow(job, _log(spark, options, job.needs_offset_order).stream(options.topic), _store(spark, options), options)
 
 
 def _insert(spark: SparkSession, options: Namespace) -> None:
@@ -138,10 +140,14 @@ def _follow(job: StreamJob, messages: DataFrame, store: Store, options: Namespac
     job.check(store)
 
 
-def _log(spark: SparkSession, options: Namespace) -> KafkaLog | FolderLog | ParquetLog:
+def _log(spark: SparkSession, options: Namespace, in_offset_order: bool = False) -> KafkaLog | FolderLog | ParquetLog:
     if options.kafka:
         return KafkaLog(spark, options.kafka, dict(option.split("=", 1) for option in options.kafka_option))
-    return FolderLog(spark, options.log) if options.log else ParquetLog(spark, options.parquet_log)
+    # Files that wait at the same time have no order among them, so offset order means taking them in one batch.
+    batch_bytes = None if in_offset_order else BATCH_BYTES
+    if options.log:
+        return FolderLog(spark, options.log, batch_bytes=batch_bytes)
+    return ParquetLog(spark, options.parquet_log, batch_bytes)
 
 
 def _store(spark: SparkSession, options: Namespace) -> Store:

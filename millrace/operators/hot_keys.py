@@ -1,8 +1,9 @@
 """Ordered work per key, where a few keys may be far too large for one task."""
 
 from collections.abc import Callable, Sequence
+from math import ceil
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from millrace.operators.grouping import summarize
 from millrace.operators.joins import broadcast_if_small, lookup
@@ -11,7 +12,7 @@ from millrace.runtime import materialize
 
 HOT_KEY_SETTING = "spark.millrace.hotKeyRows"
 _NEVER_HOT_ROWS = 20_000
-_ALWAYS_HOT_ROWS = 2_000_000
+_MAX_TASK_ROWS = 2_000_000
 
 
 def in_order(
@@ -19,24 +20,20 @@ def in_order(
 ) -> DataFrame:
     """Run `work` over each key's rows and return its results together.
 
-    Ordinary keys get an unsliced order, which costs one shuffle. Hot keys, if there are any, get a second call in
-    which column slice_no cuts them into even ranges, however their rows are spread over time.
+    Ordinary keys get an unsliced order, which costs one shuffle. A key with more than one task's even share of the
+    rows is hot. If there are such keys, they get a second call, in which column slice_no cuts them into even ranges,
+    however their rows are spread over time.
     """
-    rows = materialize(rows)
+    rows, settings = materialize(rows), rows.sparkSession.conf
     sizes = summarize(rows, keys, key_rows="count(*)")
     total, largest = sizes.selectExpr("coalesce(sum(key_rows), 0)", "coalesce(max(key_rows), 0)").first()
-    limit = _hot_key_rows(rows.sparkSession, total)
+    tasks = max(int(settings.get("spark.sql.shuffle.partitions")), ceil(total / _MAX_TASK_ROWS))
+    limit = int(settings.get(HOT_KEY_SETTING, None) or max(total // tasks, _NEVER_HOT_ROWS))
     if largest <= limit:
         return work(rows, Order(keys, by))
 
     hot_keys = broadcast_if_small(materialize(sizes.where(f"key_rows > {limit}").select(*keys)), total // limit)
-    ranges = lookup(rows, hot_keys, keys, "left_semi").repartitionByRange(*keys, *by)
+    ranges = lookup(rows, hot_keys, keys, "left_semi").repartitionByRange(tasks, *keys, *by)
     sliced = materialize(ranges.selectExpr("*", "spark_partition_id() AS slice_no"))
     ordinary = work(lookup(rows, hot_keys, keys, "left_anti"), Order(keys, by))
     return ordinary.unionByName(work(sliced, Order(keys, by, "slice_no")).drop("slice_no"))
-
-
-def _hot_key_rows(spark: SparkSession, total_rows: int) -> int:
-    """Unless the session sets a limit, a key is hot if it holds more than one task's even share of a shuffle."""
-    even_share = total_rows // int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return int(spark.conf.get(HOT_KEY_SETTING, None) or min(max(even_share, _NEVER_HOT_ROWS), _ALWAYS_HOT_ROWS))

@@ -15,10 +15,15 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    # Split the hot keys of joins, and keep all cores busy on small inputs, since decoding is costly per byte.
     "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Every micro-batch runs the same plans, so their compiled code is kept, and shared between streams.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Unlike the default, this type has file statistics, so filters on time can skip data.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -115,7 +115,7 @@ class Store(ABC):
         key = table.merge_key
         keys = rows.select(key).distinct()
         # Through Arrow, because `first` would return a time in the local zone, where it can be ambiguous.
-        ((low, high, count),) = map(dict.values, keys.agg(F.min(key), F.max(key), F.count(key)).toArrow().to_pylist())
+        low, high, count = keys.agg(F.min(key), F.max(key), F.count(key)).toArrow().to_pylist()[0].values()
         in_range = self._scan(table).where(F.col(key).between(low, high))
         return self._merged(table, lookup(in_range, broadcast_if_small(keys, count), [key], "left_semi"))
 

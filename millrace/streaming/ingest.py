@@ -97,9 +97,11 @@ class StrictIngest(Ingest):
     """Halt each partition at its first invalid message, while the other partitions go on loading.
 
     The message and all after it wait in the `blocked` table, so they do not expire from the log while someone looks
-    into it. Later batches must not bring lower offsets than earlier ones, other than repeats; a broker never does.
+    into it.
     """
 
+    needs_offset_order = True
+
     @property
     def blocked(self) -> Table:
         return Table("blocked", as_struct(f"{_PLACE}, reason STRING, field_name STRING, msg_value BINARY", self.schema))

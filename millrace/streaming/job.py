@@ -47,6 +47,9 @@ class StreamJob(ABC):
     repeats_are_harmless: ClassVar[bool] = False
     """Set by a job whose writes come out the same for repeated rows, which spares it the record of seen positions."""
 
+    needs_offset_order: ClassVar[bool] = False
+    """Set by a job whose later batches must not bring lower offsets than earlier ones, other than repeats."""
+
     def prepare(self, messages: DataFrame) -> DataFrame:
         """Work on the stream, before repeats are dropped by a shuffle. Keep the log position and little else."""
         return messages.select(*POSITION, "log_time", "msg_value")
@@ -84,9 +87,8 @@ class StreamJob(ABC):
             return
         with ExitStack() as scope:
             if not self.repeats_are_harmless:
-                rows = distinct_messages(rows)
-                if store.holds(SEEN):
-                    rows = unseen(scope.enter_context(cached(rows)), store)
+                is_first = not store.holds(SEEN)
+                rows = distinct_messages(rows) if is_first else unseen(scope.enter_context(cached(rows)), store)
             rows = scope.enter_context(cached(self.expand(rows)))
             if rows.count():
                 seen = {} if self.repeats_are_harmless else {SEEN: bitmaps(rows)}

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, Row
 
 from millrace.operators.grouping import summarize
 from millrace.operators.joins import broadcast_if_small, lookup
-from millrace.operators.offsets import BLOCK, bit_of, with_block
+from millrace.operators.messages import distinct_messages
+from millrace.operators.offsets import BLOCK, bit_of, bitmaps, with_block
 from millrace.sinks.store import Store, Table
 
 _FILTER_TERMS = 32
@@ -24,13 +25,23 @@ SEEN = Table(
 )
 
 
-def unseen(messages: DataFrame, store: Store) -> DataFrame:
-    """The messages that the store has not taken in yet."""
-    located = with_block(messages)
+def unseen(rows: DataFrame, store: Store) -> DataFrame:
+    """One row for each message that the store has not taken in yet. The rows are read twice.
+
+    A batch from a broker repeats nothing within itself and touches few seen blocks. It passes without a shuffle.
+    """
+    partitions = summarize(
+        bitmaps(rows, deliveries="count(*)"),
+        ["log_partition"],
+        low="min(offset_block)",
+        high="max(offset_block)",
+        has_repeats="bool_or(deliveries > bit_count(offset_bits))",
+    )
     # One row per partition number: as much as a broker source keeps about every batch.
-    spans = sorted(summarize(located, ["log_partition"], low="min(offset_block)", high="max(offset_block)").collect())
-    marked = lookup(located, broadcast_if_small(store.read(SEEN).where(_within(spans))), BLOCK)
-    return marked.where(f"coalesce(offset_bits, 0) & {bit_of('log_offset')} = 0").drop("offset_block", "offset_bits")
+    spans = sorted(partitions.collect())
+    marked = lookup(with_block(rows), broadcast_if_small(store.read(SEEN).where(_within(spans))), BLOCK)
+    new = marked.where(f"coalesce(offset_bits, 0) & {bit_of('log_offset')} = 0").drop("offset_block", "offset_bits")
+    return distinct_messages(new) if any(span.has_repeats for span in spans) else new
 
 
 def _within(spans: list[Row]) -> str:

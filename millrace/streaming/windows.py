@@ -85,6 +85,8 @@ class CountWindowsWithCutoff(StreamJob):
     window_seconds: float = WINDOW_SECONDS
     grace_seconds: float = COMMIT_SECONDS
 
+    needs_offset_order = True
+
     def prepare(self, messages: DataFrame) -> DataFrame:
         return messages.drop("time_type")
 

@@ -20,6 +20,7 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:InitialRAMPercentage=6",
             # A zone that is not a whole hour off UTC shows up any result that depends on the session's zone.
             "spark.sql.session.timeZone": "Asia/Kathmandu",
             SHARED_FOLDER_SETTING: str(tmp_path_factory.mktemp("shared")),
@@ -66,6 +67,6 @@ def checkpoint(tmp_path):
 
 @pytest.fixture
 def hot_keys(spark):
-    """Treat keys with more than a few rows as hot, and keep their slices from being merged for being small."""
-    with settings(spark, {HOT_KEY_SETTING: 6, "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    """Treat keys with more than a few rows as hot."""
+    with settings(spark, {HOT_KEY_SETTING: 6}):
         yield

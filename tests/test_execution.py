@@ -44,10 +44,11 @@ def test_a_lookup_into_an_aggregate_splits_a_hot_key(spark):
         assert "skew=true" in executed_plan(lookup(rows, summarize(rows, ["key"], size="count(*)"), ["key"]))
 
 
-def test_a_batch_looks_up_only_the_seen_positions_near_its_own(log, folder_store, checkpoint):
+def test_a_batch_without_repeats_is_checked_against_nearby_positions_unshuffled(log, folder_store, checkpoint):
     CountWindows().catch_up(log.deliver(message(0, {}), message(640, {})).stream(), folder_store, checkpoint)
     batch = log.deliver(message(641, {})).read().where("log_offset > 0")
-    assert "GreaterThanOrEqual(offset_block,10)" in executed_plan(unseen(batch, folder_store))
+    plan = executed_plan(unseen(batch, folder_store))
+    assert "GreaterThanOrEqual(offset_block,10)" in plan and "hashpartitioning" not in plan
 
 
 def test_a_cluster_gets_no_machine_local_defaults():
