@@ -47,10 +47,10 @@ def count_between(ranges: DataFrame, start: str, end: str, messages: DataFrame,
         bitmaps(messages),
         Order.by_number(PARTITION, "offset_block"),
         through_block=("sum", "bit_count(offset_bits)"),
-        nearest=("max", "struct(offset_block, offset_bits)"),
+        last_block=("max", "offset_block"),
+        last_bits=("last", "offset_bits"),
     )
-    from_edge = f"IF(nearest.offset_block = {block_of('edge')}, bit_count(nearest.offset_bits >>> edge_bit), 0)"
-    ranked = ranked.selectExpr("*", f"CAST(edge & {BLOCK_MASK} AS INT) AS edge_bit")
+    from_edge = f"IF(last_block = {block_of('edge')}, bit_count(last_bits >>> CAST(edge & {BLOCK_MASK} AS INT)), 0)"
     return summarize(ranked, ranges.columns, **{name: f"sum(edge_sign * (coalesce(through_block, 0) - {from_edge}))"})
 
 

@@ -19,7 +19,7 @@ from millrace.operators.joins import lookup
 from millrace.runtime import materialize
 
 Total = tuple[str, str]
-"""An aggregate (sum, min, max or last) and the SQL expression that it is taken of."""
+"""An aggregate (sum, min, max or last) and the SQL expression that it is taken of. All of them skip nulls."""
 
 
 @dataclass(frozen=True)
@@ -46,7 +46,7 @@ class Order:
 
     @property
     def group(self) -> list[str]:
-        """What the rows that go to one task have in common."""
+        """The expressions in which the rows that go to one task agree."""
         return [*self.keys, self.slice] if self.slice else list(self.keys)
 
     def reversed(self) -> Order:
@@ -65,7 +65,7 @@ class Order:
 def running(rows: DataFrame, order: Order, /, inclusive: bool = False, **totals: Total) -> DataFrame:
     """Add totals over the earlier rows of each series, null where there are none.
 
-    With `inclusive`, a row counts towards its own totals. `last` gives the value of the previous row.
+    With `inclusive`, a row counts towards its own totals.
     """
     direction = "DESC" if order.descending else "ASC"
     keys = ", ".join(order.keys)
@@ -74,26 +74,21 @@ def running(rows: DataFrame, order: Order, /, inclusive: bool = False, **totals:
     def accumulated(partition: str, sort: str, inclusive: bool) -> list[str]:
         frame = f"ROWS BETWEEN UNBOUNDED PRECEDING AND {'CURRENT ROW' if inclusive else '1 PRECEDING'}"
         window = f"OVER (PARTITION BY {partition} ORDER BY {sort} {frame})"
-        return [f"{function}({name}) {window} AS {name}" for name, (function, _) in totals.items()]
+        results = [f"{_aggregate(function, name)} {window} AS {name}" for name, (function, _) in totals.items()]
+        return [f"* EXCEPT ({', '.join(totals)})", *results]
 
-    def slice_total(name: str, function: str) -> str:
-        if function == "last":
-            return f"{'min_by' if order.descending else 'max_by'}({name}, {struct_of(*order.by)})"
-        return f"{function}({name})"
-
-    others = f"* EXCEPT ({', '.join(totals)})"
     inputs = rows.selectExpr("*", *(f"{value} AS {name}" for name, (_, value) in totals.items()))
     if not order.slice:
-        return inputs.selectExpr(others, *accumulated(keys, sort, inclusive))
+        return inputs.selectExpr(*accumulated(keys, sort, inclusive))
 
     inputs = inputs.selectExpr("*", f"{order.slice} AS slice_key")
-    slices = summarize(
-        inputs, ["slice_key", *order.keys], **{name: slice_total(name, total[0]) for name, total in totals.items()}
+    per_slice = {name: _slice_total(function, name, order) for name, (function, _) in totals.items()}
+    carried = summarize(inputs, ["slice_key", *order.keys], **per_slice).selectExpr(
+        *accumulated(keys, f"slice_key {direction}", inclusive=False), "true AS carried"
     )
-    carried = slices.selectExpr(others, "true AS carried", *accumulated(keys, f"slice_key {direction}", False))
     return (
         inputs.unionByName(carried, allowMissingColumns=True)
-        .selectExpr(others, *accumulated(f"slice_key, {keys}", f"carried NULLS LAST, {sort}", inclusive))
+        .selectExpr(*accumulated(f"slice_key, {keys}", f"carried NULLS LAST, {sort}", inclusive))
         .where("carried IS NULL")
         .drop("slice_key", "carried")
     )
@@ -109,21 +104,34 @@ def number_runs(rows: DataFrame, order: Order, value: str) -> DataFrame:
 
 
 def totals_as_of(probes: DataFrame, at: str, facts: DataFrame, order: Order, /, **totals: Total) -> DataFrame:
-    """As-of join: add to each probe the sum, min or max of its series' facts up to and including the point `at`.
+    """As-of join: add to each probe the totals of its series' facts up to and including the point `at`.
 
     Facts and probes are first reduced to one row per point, so no number of them at one point makes a large group.
+    For `last`, the facts at one point must agree.
     """
     (point,) = order.by
     probes = probes.selectExpr("*", f"{at} AS asked_at")
+    # Marking the probes' points by one more total lets both passes of `running` share a single shuffle.
     totals = {**totals, "asked_at": ("min" if order.descending else "max", "NULL")}
     given = facts.selectExpr(*order.keys, point, *(f"{value} AS {name}" for name, (_, value) in totals.items()))
     asked = probes.selectExpr(*order.keys, f"asked_at AS {point}", "asked_at")
     points = summarize(
         given.unionByName(asked, allowMissingColumns=True),
         [point, *order.keys],
-        **{f"{name}_here": f"{function}({name})" for name, (function, _) in totals.items()},
+        **{f"{name}_here": _aggregate(function, name) for name, (function, _) in totals.items()},
     )
     of_points = {name: (function, f"{name}_here") for name, (function, _) in totals.items()}
-    answers = running(points, order, inclusive=True, **of_points)
-    answers = answers.where(f"asked_at = {point}").selectExpr(*order.keys, *totals)
-    return lookup(probes, answers, [*order.keys, "asked_at"]).drop("asked_at")
+    answers = running(points, order, inclusive=True, **of_points).where(f"asked_at = {point}")
+    return lookup(probes, answers.select(*order.keys, *totals), [*order.keys, "asked_at"]).drop("asked_at")
+
+
+def _aggregate(function: str, column: str) -> str:
+    return f"last({column}) IGNORE NULLS" if function == "last" else f"{function}({column})"
+
+
+def _slice_total(function: str, column: str, order: Order) -> str:
+    """The total of a whole slice, whose rows an aggregate meets in no particular order."""
+    if function != "last":
+        return _aggregate(function, column)
+    place = order.by[0] if len(order.by) == 1 else struct_of(*order.by)
+    return f"{'min_by' if order.descending else 'max_by'}({column}, {place}) FILTER (WHERE {column} IS NOT NULL)"

@@ -50,10 +50,11 @@ LINKED_EMPLOYEE_IDS_SQL = """
 WITH RECURSIVE logins AS (
     SELECT DISTINCT id, translate(trim(name, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS login
     FROM (FROM employee_feed UNION ALL FROM employee_target) WHERE id IS NOT NULL),
-links AS (SELECT DISTINCT a.id, b.id AS other FROM logins a JOIN logins b USING (login) WHERE login != ''),
-reachable AS (
-    SELECT id, id AS other FROM logins
+spokes AS (SELECT id, min(id) OVER (PARTITION BY login) AS hub FROM logins WHERE login != ''),
+links AS (SELECT id, hub AS other FROM spokes UNION SELECT hub, id FROM spokes),
+reached AS (
+    SELECT id, id AS origin FROM logins ANTI JOIN (FROM spokes WHERE hub < id) USING (id)
     UNION
-    SELECT r.id, l.other FROM reachable r JOIN links l ON l.id = r.other)
-SELECT id, min(other) AS account_id, count(*) AS account_size FROM reachable GROUP BY id
+    SELECT other, origin FROM reached JOIN links USING (id) WHERE other > origin)
+SELECT id, min(origin) AS account_id, count(*) OVER (PARTITION BY min(origin)) AS account_size FROM reached GROUP BY id
 """

@@ -55,14 +55,14 @@ def lag_history(messages: DataFrame, group_offsets: DataFrame) -> DataFrame:
     commits = materialize(effective_commits(group_offsets))
     commits = totals_as_of(commits, "committed_at", messages, by_time, end_offset=("max", "log_offset + 1"))
     commits = materialize(commits)
-    commits = totals_as_of(commits, "next_offset", messages, downwards, unread=("min", "struct(log_offset, log_time)"))
+    commits = totals_as_of(commits, "next_offset", messages, downwards, next_time=("last", "log_time"))
     return commits.selectExpr(
         *GROUP_PARTITION,
         "committed_at",
         "next_offset",
         "end_offset",
         "end_offset - least(next_offset, end_offset) AS lag_offsets",
-        f"greatest({micros_between('unread.log_time', 'committed_at')}, 0) AS lag_micros",
+        f"greatest({micros_between('next_time', 'committed_at')}, 0) AS lag_micros",
     )
 
 

@@ -9,6 +9,7 @@ changed or deleted, so a reader keeps a consistent view for as long as it likes.
 """
 
 import json
+from dataclasses import replace
 from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,8 +25,8 @@ class FolderStore(Store):
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark)
-        self.root = root.rstrip("/")
         self._files = Files(spark, root)
+        self.root = self._files.qualified(root)
         self.refresh()
 
     def refresh(self) -> None:
@@ -43,26 +44,23 @@ class FolderStore(Store):
         commits = [self._commit_folder(number) for number in self._commits_of(table)]
         if table.mode is not Mode.REPLACE_PARTITIONS:
             return [f"{commit}/table={table.name}" for commit in commits]
-        levels = "/".join(f"{column}=*" for column in table.partition_by)
         newest = {
-            "/".join(path.split("/")[-len(table.partition_by) :]): commit
+            path.removeprefix(commit).split("/", 2)[2]: commit
             for commit in commits
-            for path in self._files.glob(f"{commit}/table=*/{levels}")
+            for path in self._files.glob(f"{commit}/table=*{_replaced_levels(table)}")
         }
         folders = [f"{commit}/table={table.name}/{partition}" for partition, commit in newest.items()]
         return list(filter(self._files.exists, folders))
 
     def superseded(self, table: Table) -> list[str]:
         """The table's folders that later commits have replaced or folded in. Only older readers still use them."""
-        written = self._files.glob(self.pattern(table) + "/*=*" * len(table.partition_by))
-        # The file system returns full addresses; from the commit's name on, they compare with this store's own paths.
-        paths = [f"{self.root}/{'/'.join(path.split('/')[-2 - len(table.partition_by) :])}" for path in written]
-        current, unknown = set(self.folders(table)), self._commit_folder(self._next_commit)
-        return [
-            path
-            for path in paths
-            if path < unknown and current.isdisjoint({path, path.rsplit("/", len(table.partition_by))[0]})
-        ]
+        current, first_unknown = set(self.folders(table)), self._commit_folder(self._next_commit)
+        written = self._files.glob(self.pattern(table) + _replaced_levels(table))
+        return [folder for folder in written if folder < first_unknown and folder not in current]
+
+    def compact(self, table: Table) -> None:
+        """Rewrite a table that many small commits have added to as one folder of well-sized files."""
+        self.commit({replace(table, mode=Mode.REPLACE): self.read(table).hint("rebalance")})
 
     def pattern(self, table: Table) -> str:
         """A path pattern for all present and future commits of a table that is only added to."""
@@ -145,6 +143,11 @@ class FolderStore(Store):
         return f"{self.root}/_staging-{attempt}"
 
 
+def _replaced_levels(table: Table) -> str:
+    """A path pattern for the folders, below a table's own, that are replaced one by one."""
+    return "".join(f"/{column}=*" for column in table.partition_by) if table.mode is Mode.REPLACE_PARTITIONS else ""
+
+
 def _spans(numbers: list[int]) -> list[tuple[int, int]]:
     """Rising numbers as the first and last of each unbroken run."""
     runs = (list(run) for _, run in groupby(enumerate(numbers), lambda pair: pair[1] - pair[0]))

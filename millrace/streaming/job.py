@@ -82,17 +82,19 @@ class StreamJob(ABC):
         return query
 
     def apply(self, rows: DataFrame, store: Store, name: Batch) -> None:
-        """Commit one batch of prepared rows, unless it is committed already or holds nothing new."""
-        if store.has(name):
-            return
+        """Commit what is new in one batch of prepared rows; if nothing is, there is no commit."""
         with ExitStack() as scope:
             if not self.repeats_are_harmless:
                 is_first = not store.holds(SEEN)
                 rows = distinct_messages(rows) if is_first else unseen(scope.enter_context(cached(rows)), store)
             rows = scope.enter_context(cached(self.expand(rows)))
-            if rows.count():
-                seen = {} if self.repeats_are_harmless else {SEEN: bitmaps(rows)}
-                store.commit({**self.writes(MicroBatch(name, rows, store, scope)), **seen}, name)
+            if not rows.count():
+                return
+            writes = dict(self.writes(MicroBatch(name, rows, store, scope)))
+            if not self.repeats_are_harmless:
+                writes[SEEN] = bitmaps(rows)
+            # Positions decide what is new, not names: a checkpoint from a backup reuses names for other messages.
+            store.commit(writes, None if store.has(name) else name)
 
     def _writer(self, messages: DataFrame, store: Store, checkpoint: str) -> DataStreamWriter:
         def on_batch(rows: DataFrame, batch_id: int) -> None:

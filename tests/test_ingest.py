@@ -1,5 +1,6 @@
 """The ingest job through stops, crashes and lost checkpoints. The broken payloads are made up for the tests."""
 
+import shutil
 import time
 
 import pytest
@@ -44,6 +45,14 @@ def test_a_resumed_job_reads_only_what_is_new(log, folder_store, checkpoint):
     assert rows_read() == 1
 
 
+def test_a_checkpoint_from_a_backup_loses_nothing(log, store, checkpoint, tmp_path):
+    JOB.catch_up(log.deliver(message(0, {"id": 0})).stream(), store, checkpoint)
+    backup = shutil.copytree(checkpoint, tmp_path / "backup")
+    JOB.catch_up(log.deliver(message(1, {"id": 1})).stream(), store, checkpoint)
+    JOB.catch_up(log.deliver(message(2, {"id": 2})).stream(), store, str(backup))
+    assert ids(store) == [0, 1, 2]
+
+
 @pytest.mark.parametrize("step, completes", [("_stage", True), ("_publish", False), ("_publish", True)])
 def test_a_crash_during_a_commit_loses_and_doubles_nothing(log, store, checkpoint, monkeypatch, step, completes):
     messages = log.deliver(message(0, {"id": 1}), message(1, {"id": 1}), message(2, BROKEN)).stream()

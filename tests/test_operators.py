@@ -42,8 +42,8 @@ def test_running_totals_carry_across_slices(spark, descending, inclusive):
     for number, row in enumerate(rows):
         earlier = [other[2] for other in rows[: number + inclusive] if other[0] == row[0]]
         known = [value for value in earlier if value is not None]
-        folded = (sum(known), min(known), max(known)) if known else (None,) * 3
-        expected.append((*row, *folded, earlier[-1] if earlier else None))
+        folded = (sum(known), min(known), max(known), known[-1]) if known else (None,) * 4
+        expected.append((*row, *folded))
     assert bag(found) == bag(expected)
 
 

@@ -108,6 +108,14 @@ def test_a_merged_table_keeps_few_folders(folder_store, pairs, monkeypatch):
     assert bag(folder_store.read(SUMS)) == bag([(0, 9), *((number, 1) for number in range(1, 10))])
 
 
+def test_compacting_a_table_keeps_its_rows(folder_store, pairs):
+    for _ in range(2):
+        folder_store.commit({ROWS: pairs((1, 1))})
+    folder_store.compact(ROWS)
+    assert (len(folder_store.folders(ROWS)), len(folder_store.superseded(ROWS))) == (1, 2)
+    assert bag(folder_store.read(ROWS)) == bag([(1, 1), (1, 1)])
+
+
 @pytest.mark.parametrize("connections, batch_size", [(1, 1), (3, 4)])
 def test_an_existing_table_keeps_its_definition(spark, jdbc_store, connections, batch_size):
     execute(jdbc_store, f"CREATE TABLE {jdbc_store.name} (extra INT DEFAULT 7, name VARCHAR(9), id INT)")
