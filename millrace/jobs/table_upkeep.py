@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from millrace.operators.codec import decode, json_bytes
 from millrace.operators.components import connected_components
 from millrace.operators.grouping import summarize
-from millrace.operators.joins import lookup
+from millrace.operators.joins import lookup, salted_lookup
 from millrace.runtime import materialize
 from millrace.schemas import EMPLOYEE, EMPLOYEE_FIELDS
 from millrace.sinks.store import MAIN_TABLE, Mode, Store, Table
@@ -20,7 +20,7 @@ DEDUPLICATED = Table(MAIN_TABLE, f"{EMPLOYEE}, copy_count BIGINT, id_variants BI
 def deduplicate(rows: DataFrame) -> DataFrame:
     """Each distinct record with its copy_count, and id_variants, the number of distinct records that share its id."""
     records = materialize(summarize(rows, EMPLOYEE_FIELDS, copy_count="count(*)"))
-    return lookup(records, summarize(records.where("id IS NOT NULL"), ["id"], id_variants="count(*)"), ["id"])
+    return salted_lookup(records, summarize(records.where("id IS NOT NULL"), ["id"], id_variants="count(*)"), ["id"])
 
 
 def merge_feed(store: Store, existing: DataFrame, feed: DataFrame) -> None:
@@ -32,7 +32,7 @@ def merge_feed(store: Store, existing: DataFrame, feed: DataFrame) -> None:
     agreed = records.where("id_variants = 1")
     known_ids = existing.select("id").distinct().selectExpr("id", "'replaced' AS merge_action")
     merged = lookup(agreed, known_ids, ["id"]).selectExpr(*EMPLOYEE_FIELDS, "coalesce(merge_action, 'inserted')")
-    untouched = lookup(existing, agreed.select("id"), ["id"], "left_anti")
+    untouched = salted_lookup(existing, agreed.select("id"), ["id"], "left_anti")
     kept = untouched.selectExpr(*EMPLOYEE_FIELDS, "'kept' AS merge_action")
     store.commit({MERGED: kept.union(merged), CONFLICTS: records.where("id_variants IS DISTINCT FROM 1")})
 
@@ -48,8 +48,8 @@ def read_changes(messages: DataFrame, existing: DataFrame) -> DataFrame:
     """Change messages as the table would apply them: change_kind (insert, update or delete) and the record."""
     keyed = decode(messages, "id BIGINT", "msg_key").selectExpr("record.id", "msg_value")
     known_ids = existing.select("id").distinct().selectExpr("id", "true AS known")
-    changes = decode(keyed, EMPLOYEE).selectExpr("id", "record", "msg_value IS NULL AS deleted")
-    return lookup(changes, known_ids, ["id"]).selectExpr(
+    changes = materialize(decode(keyed, EMPLOYEE).selectExpr("id", "record", "msg_value IS NULL AS deleted"))
+    return salted_lookup(changes, known_ids, ["id"]).selectExpr(
         "CASE WHEN deleted THEN 'delete' WHEN known THEN 'update' ELSE 'insert' END AS change_kind",
         "id",
         *(f"record.{field}" for field in EMPLOYEE_FIELDS[1:]),
@@ -66,9 +66,9 @@ def link_accounts(rows: DataFrame) -> DataFrame:
     logins = materialize(rows.where("id IS NOT NULL").selectExpr("id", login).distinct())
     named = logins.where("login IS NOT NULL")
     shared = summarize(named, ["login"], a="min(id)", ids="count(*)").where("ids > 1")
-    labels = connected_components(lookup(named, shared, ["login"], "inner").selectExpr("a", "id AS b"))
+    labels = connected_components(salted_lookup(named, shared, ["login"], "inner").selectExpr("a", "id AS b"))
     accounts = summarize(labels, ["component"], account_id="min(node)", account_size="count(*)")
-    members = lookup(labels, accounts, ["component"]).selectExpr("node AS id", "account_id", "account_size")
+    members = salted_lookup(labels, accounts, ["component"]).selectExpr("node AS id", "account_id", "account_size")
     everyone = members.union(logins.selectExpr("id", "id", "1L"))
     return summarize(everyone, ["id"], account_id="min(account_id)", account_size="max(account_size)")
 

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 BROADCAST_ROWS = 500_000
 
+_SALTED_KEYS = 200
+
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Join rows to a table that has one row per key. A null key matches a null key.
@@ -20,6 +22,26 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     return rows.join(table.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def salted_lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+    """A `lookup` that deals the rows of hot keys out to all tasks. The rows are read twice.
+
+    Adaptive execution judges skew by compressed bytes, and so overlooks a key whose rows are much alike. Here a sketch
+    finds the commonest keys, and the table's row for each one that exceeds a task's even share is copied to every task.
+    """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Hashed as text, so that an INT key on one side and a BIGINT key on the other agree.
+    key_hash = f"xxhash64({', '.join(f'string({key})' for key in on)})"
+    total, commonest = rows.selectExpr("count(*)", f"approx_top_k({key_hash}, {_SALTED_KEYS})").first()
+    hot_hashes = [f"{item}L" for item, count in commonest if count * tasks > total]
+    if not hot_hashes:
+        return lookup(rows, table, on, how)
+    is_hot = f"{key_hash} IN ({', '.join(hot_hashes)})"
+    # The salt must not depend on the order of rows, which can differ when a lost task runs again.
+    salted = rows.selectExpr("*", f"IF({is_hot}, pmod(xxhash64(*, spark_partition_id()), {tasks}), 0) AS salt")
+    copied = table.selectExpr("*", f"explode(sequence(0L, IF({is_hot}, {tasks - 1}, 0))) AS salt")
+    return lookup(salted, copied, [*on, "salt"], how).drop("salt")
+
+
 def broadcast_if_small(table: DataFrame, row_count: int | None = None) -> DataFrame:
     """Mark a table of narrow rows for broadcast if it has few enough; it is counted unless a bound is given.
 

@@ -1,12 +1,11 @@
 """Stream jobs that keep employees' current records, and totals per department."""
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 
 from millrace.operators.codec import decode
 from millrace.operators.grouping import add_up, latest, summarize
-from millrace.operators.joins import lookup
+from millrace.operators.joins import salted_lookup
+from millrace.operators.messages import valid_records
 from millrace.runtime import materialize
 from millrace.schemas import EMPLOYEE, EMPLOYEE_FIELDS, LOG_ORDER, POSITION, POSITION_SCHEMA
 from millrace.sinks.quarantine import QUARANTINE, rejected
@@ -113,22 +112,20 @@ class IngestWithTotals(Ingest):
         )
 
 
-@dataclass(frozen=True)
 class ClassifyIncoming(StreamJob):
     """Judge each valid record against a fixed table: no_id, new, same or changed."""
 
-    existing: DataFrame
-
-    def prepare(self, messages: DataFrame) -> DataFrame:
+    def __init__(self, existing: DataFrame) -> None:
         # The table is reduced once, to one row per record and one per id, so a frequent id multiplies nothing.
-        records = materialize(summarize(self.existing.where("id IS NOT NULL"), EMPLOYEE_FIELDS, copies="count(*)"))
-        ids = materialize(summarize(records, ["id"], id_rows="sum(copies)"))
-        incoming = decode(messages, EMPLOYEE).where("valid").selectExpr(*POSITION, "record.*")
-        verdict = """CASE WHEN id IS NULL THEN 'no_id' WHEN id_rows IS NULL THEN 'new'
-                          WHEN copies IS NULL THEN 'changed' ELSE 'same' END"""
-        return lookup(lookup(incoming, records, EMPLOYEE_FIELDS), ids, ["id"]).selectExpr(
-            *POSITION, "id", "coalesce(id_rows, 0) AS target_rows", f"{verdict} AS verdict"
-        )
+        self._records = materialize(summarize(existing.where("id IS NOT NULL"), EMPLOYEE_FIELDS, copies="count(*)"))
+        self._ids = materialize(summarize(self._records, ["id"], id_rows="sum(copies)"))
+
+    def expand(self, rows: DataFrame) -> DataFrame:
+        return valid_records(rows, EMPLOYEE)
 
     def writes(self, batch: MicroBatch) -> Writes:
-        return {VERDICTS: batch.rows}
+        compared = salted_lookup(batch.rows, self._records, EMPLOYEE_FIELDS).select(*POSITION, "id", "copies")
+        verdict = """CASE WHEN id IS NULL THEN 'no_id' WHEN id_rows IS NULL THEN 'new'
+                          WHEN copies IS NULL THEN 'changed' ELSE 'same' END"""
+        counted = salted_lookup(batch.keep(compared), self._ids, ["id"])
+        return {VERDICTS: counted.selectExpr("*", "coalesce(id_rows, 0) AS target_rows", f"{verdict} AS verdict")}

@@ -5,14 +5,14 @@ from types import SimpleNamespace
 import pytest
 
 from millrace.operators.grouping import summarize
-from millrace.operators.joins import lookup
+from millrace.operators.joins import lookup, salted_lookup
 from millrace.plans.log_reports import offset_gaps
 from millrace.plans.payloads import decode_records
 from millrace.runtime import SHARED_FOLDER_SETTING, shared_folder
 from millrace.sinks.database import Database
 from millrace.streaming.seen import unseen
 from millrace.streaming.windows import CountWindows
-from tests.support import message, settings
+from tests.support import bag, message, settings
 
 
 def executed_plan(rows):
@@ -44,6 +44,17 @@ def test_a_lookup_into_an_aggregate_splits_a_hot_key(spark):
         assert "skew=true" in executed_plan(lookup(rows, summarize(rows, ["key"], size="count(*)"), ["key"]))
 
 
+@pytest.mark.parametrize("how", ["left", "inner", "left_anti"])
+def test_salting_spreads_hot_keys_and_changes_no_result(spark, how):
+    rows = spark.range(9000).selectExpr("CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN NULL ELSE id END AS key", "id")
+    table = spark.range(0, 9000, 2).selectExpr("id AS key", "-id AS found")
+    shuffled = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": "false"}
+    with settings(spark, shuffled):
+        joined = salted_lookup(rows, table, ["key"], how)
+        assert bag(joined) == bag(rows.join(table, "key", how))
+        assert max(bag(joined.selectExpr("key", "spark_partition_id()")).values()) < 1600
+
+
 def test_a_batch_without_repeats_is_checked_against_nearby_positions_unshuffled(log, folder_store, checkpoint):
     CountWindows().catch_up(log.deliver(message(0, {}), message(640, {})).stream(), folder_store, checkpoint)
     batch = log.deliver(message(641, {})).read().where("log_offset > 0")

@@ -15,6 +15,8 @@ from millrace.streaming.archive import ARCHIVE, Archive
 from millrace.streaming.employees import (
     DEPARTMENT_TOTALS,
     LATEST_RECORDS,
+    VERDICTS,
+    ClassifyIncoming,
     IngestWithTotals,
     LiveDepartmentTotals,
     UpsertLatest,
@@ -103,6 +105,11 @@ def test_an_older_record_never_overwrites_a_newer_one(resume, assert_whole, stor
     assert {("no_id",), ("bad_json",)} <= set(bag(store.read(QUARANTINE).select("reason")))
 
 
+def test_each_message_gets_one_verdict(spark, awkward_data, resume, assert_whole):
+    job = ClassifyIncoming(read_table(spark, awkward_data, "employee_target"))
+    assert_whole(resume(job, "employees").read(VERDICTS), employees_sql.CLASSIFY_INCOMING_SQL)
+
+
 def test_totals_follow_people_who_move(resume, assert_whole):
     store = resume(LiveDepartmentTotals(), "employees", [*SHUFFLED, SHUFFLED[0]])
     assert_whole(store.read(DEPARTMENT_TOTALS), employees_sql.LIVE_DEPARTMENT_TOTALS_SQL)
