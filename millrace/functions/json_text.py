@@ -104,6 +104,7 @@ def string_content(text: str) -> str:
 
 
 def _parse_object(value: str, names: Sequence[str]) -> str:
+    """An array of one struct. The guard goes in before the closing brace, which leaves only `{}` as a special case."""
     raw, text = f"CAST({value} AS BINARY)", f"CAST({value} AS STRING)"
     trimmed = f"trim(TRAILING {_SPACE} FROM {utf8_text(value)})"
     last_byte = f"IF(endswith({text}, '}}'), length({raw}), octet_length({trimmed}))"

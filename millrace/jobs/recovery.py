@@ -6,7 +6,7 @@ from millrace.functions.sql import struct_of
 from millrace.operators.batches import attempts, expired_ranges, with_commit_time
 from millrace.operators.grouping import summarize
 from millrace.operators.intervals import block_covers, least_covering
-from millrace.operators.joins import broadcast_if_small, lookup
+from millrace.operators.joins import broadcast_if_small, lookup, salted_lookup
 from millrace.operators.messages import distinct_messages, valid_records
 from millrace.operators.offsets import BLOCK, with_block
 from millrace.runtime import materialize
@@ -39,8 +39,8 @@ def replay_uncommitted(store: Store, messages: DataFrame, ranges: DataFrame) ->
     covers = materialize(block_covers(messages, ranges, claim).where("exists(covers, part -> part.value.uncommitted)"))
     # Few blocks have an uncommitted batch, and the payloads of all others should not be shuffled.
     nearby = lookup(with_block(messages), broadcast_if_small(covers.select(*BLOCK)), BLOCK, "left_semi")
-    missed = least_covering(nearby.drop("offset_block"), covers, "claim").where("claim.uncommitted")
-    rows = materialize(valid_records(distinct_messages(missed), EMPLOYEE, "claim.query_id", "claim.batch_id"))
+    missed = least_covering(distinct_messages(nearby.drop("offset_block")), covers, "claim").where("claim.uncommitted")
+    rows = materialize(valid_records(missed, EMPLOYEE, "claim.query_id", "claim.batch_id"))
     expired = expired_ranges(ranges.where("committed_at IS NULL"), messages)
     store.commit(
         {
@@ -69,7 +69,8 @@ def recover_prepared(store: Store, staged_rows: DataFrame, txn_events: DataFrame
     recoverable = judged.where("reason IS NULL").select(*ATTEMPT)
 
     first_claim = f"min_by({struct_of(*ATTEMPT, *EMPLOYEE_FIELDS)}, {struct_of(*BATCH)})"
-    claimed = summarize(lookup(staged_rows, recoverable, ATTEMPT, "left_semi"), POSITION[::-1], claim=first_claim)
+    prepared_rows = salted_lookup(staged_rows, recoverable, ATTEMPT, "left_semi")
+    claimed = summarize(prepared_rows, POSITION[::-1], claim=first_claim)
     rows = materialize(claimed.selectExpr(*POSITION, "claim.*"))
     entries = summarize(
         rows.unionByName(recoverable, allowMissingColumns=True),

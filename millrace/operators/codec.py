@@ -74,6 +74,8 @@ def typed_member(member: str, text: str, field: T.StructField) -> str:
     match field.dataType:
         case T.StringType():
             return exact
+        case T.VarcharType(length=length):
+            return f"IF(char_length({exact}) <= {length}, {exact}, NULL)"
         case T.IntegralType():
             return f"IF({member} RLIKE {literal(_INTEGER)}, try_cast({member} AS {type_sql}), NULL)"
         case T.BooleanType():

@@ -14,7 +14,7 @@ from typing import NamedTuple
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType, VarcharType
 
 from millrace.operators.joins import broadcast_if_small, lookup
 from millrace.schemas import Schema, as_struct
@@ -55,8 +55,11 @@ class Table:
 
     @cached_property
     def struct(self) -> StructType:
-        """The schema as it is stored, with every column nullable."""
-        return as_struct(self.schema).toNullable()
+        """The schema as it is stored: every column nullable, and text of any length."""
+        stored = StructType()
+        for field in as_struct(self.schema).toNullable():
+            stored.add(field.name, StringType() if isinstance(field.dataType, VarcharType) else field.dataType)
+        return stored
 
     def fold(self, *parts: DataFrame) -> DataFrame:
         """The rows of all parts, merged."""

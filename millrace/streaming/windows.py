@@ -12,6 +12,7 @@ from millrace.functions.time import COMMIT_SECONDS, WINDOW_SECONDS, add_seconds
 from millrace.operators.codec import decode
 from millrace.operators.grouping import add_up, summarize
 from millrace.operators.joins import lookup
+from millrace.operators.offsets import bitmaps
 from millrace.operators.ordered import Order, running
 from millrace.operators.windows import assign_windows, collect_pages, join_pages
 from millrace.schemas import EMPLOYEE, PARTITION, POSITION, POSITION_SCHEMA, Schema, as_struct
@@ -122,11 +123,8 @@ def count_until_closed(
     A window is emitted once the newest message is `wait_seconds` past its end. Open windows live in Spark's state
     store and come back from the checkpoint; the watermark bounds that state, and drops what arrives behind it.
     """
-    return (
-        messages.select(*POSITION, "log_time")
-        .withWatermark("log_time", f"{wait_seconds} seconds")
-        .dropDuplicates()
-        .groupBy(F.window("log_time", f"{window_seconds} seconds"))
-        .count()
-        .selectExpr("window.start AS window_start", "window.end AS window_end", "count AS message_count")
-    )
+    timed = messages.withWatermark("log_time", f"{wait_seconds} seconds")
+    # Bitmaps absorb repeated deliveries with far less state than `dropDuplicates` would keep.
+    blocks = bitmaps(timed.withColumn("window", F.window("log_time", f"{window_seconds} seconds")), "window")
+    counts = summarize(blocks, ["window"], message_count="sum(bit_count(offset_bits))")
+    return counts.selectExpr("window.start AS window_start", "window.end AS window_end", "message_count")

@@ -105,6 +105,15 @@ def test_long_values_are_read_whole(spark):
     assert json.loads(shape) == {"note": [0] * 50_000, "name": "", "password": 0}
 
 
+def test_values_beyond_the_limits_of_the_parser_are_rejected_without_an_error(spark):
+    def nested(depth):
+        return b'{"name":' * depth + b"1.5" + b"}" * depth
+
+    values = [nested(900), nested(5000), b"[" * 100_000, b'{"id":' + b"9" * 5000 + b"}"]
+    decoded = decode(frame(spark, [(value,) for value in values], "msg_value BINARY"), EMPLOYEE)
+    assert [row.reason for row in decoded.collect()] == [None, "bad_json", "bad_json", "bad_json"]
+
+
 def test_encoding_is_compact_sorted_and_leaves_out_nulls(spark):
     record = (1, 'a"\\/\b\f\n\r\t\x1f\x7f😀', "", 31, None, "技术部")
     key, value = encode(frame(spark, [record], EMPLOYEE), ["id"]).first()

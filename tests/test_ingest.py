@@ -86,6 +86,16 @@ def test_a_batch_survives_the_loss_of_its_cached_rows(spark, log, folder_store,
     assert ids(folder_store) == [0, 1, 2]
 
 
+def test_what_an_existing_table_would_refuse_is_quarantined(spark, log, jdbc_store, checkpoint):
+    columns = "id INT, name VARCHAR(3)"
+    with jdbc_store.database.transaction(spark) as transaction:
+        transaction.execute(f"CREATE TABLE {jdbc_store.name} ({columns})")
+    job, values = Ingest(columns), [{"id": 1, "name": "技术部"}, {"id": 2, "name": "long"}, {"id": 2**31}]
+    job.catch_up(log.deliver(*(message(*numbered) for numbered in enumerate(values))).stream(), jdbc_store, checkpoint)
+    assert bag(jdbc_store.read(job.target)) == bag([(1, "技术部")])
+    assert bag(jdbc_store.read(QUARANTINE).select("log_offset", "field_name")) == bag([(1, "name"), (2, "id")])
+
+
 def test_a_group_starts_at_its_saved_offsets_or_else_at_the_end(spark, log, folder_store, checkpoint):
     job = Ingest("id BIGINT", group_id="g")
     saved = frame(spark, [("g", "employees", 0, 11, at(0)), ("g", "employees", 1, 3, at(0))], GROUP_OFFSET)
