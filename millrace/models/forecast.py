@@ -92,6 +92,7 @@ def save(spark: SparkSession, weights: Weights, path: str) -> None:
 
 
 def load(spark: SparkSession, path: str) -> Weights:
+    """Read the weights that `save` wrote."""
     return spark.read.schema(", ".join(f"{name} DOUBLE" for name in _FEATURES)).json(path).first().asDict()
 
 

@@ -4,7 +4,9 @@ A repeated delivery sets a bit that is already set, and each task folds its own
 of distinct messages therefore move up to 64 times fewer rows than a `distinct` does.
 """
 
-from pyspark.sql import DataFrame
+from math import ceil
+
+from pyspark.sql import DataFrame, Row
 
 from millrace.operators.grouping import summarize
 from millrace.operators.ordered import Order, totals_as_of
@@ -13,6 +15,9 @@ from millrace.schemas import PARTITION
 BLOCK_BITS = 6
 BLOCK_MASK = (1 << BLOCK_BITS) - 1
 BLOCK = (*PARTITION, "offset_block")
+MAX_OFFSET = 2**63 - 1
+
+_FILTER_TERMS = 32
 
 
 def block_of(offset: str) -> str:
@@ -57,3 +62,18 @@ def count_between(ranges: DataFrame, start: str, end: str, messages: DataFrame,
 def extents(messages: DataFrame) -> DataFrame:
     """Each partition's first_offset, and its end_offset, which is one past its last message."""
     return summarize(messages, PARTITION, first_offset="min(log_offset)", end_offset="max(log_offset) + 1")
+
+
+def within(spans: list[Row], column: str) -> str:
+    """A filter that keeps at least each span (log_partition, low, high) of a column, in a form that is pushed down.
+
+    File statistics or an index can then skip a table's history. Neighbouring partitions share a term where that is
+    needed to keep the filter short.
+    """
+    spans, size = sorted(spans), max(1, ceil(len(spans) / _FILTER_TERMS))
+    terms = [
+        f"(log_partition BETWEEN {group[0].log_partition} AND {group[-1].log_partition} AND "
+        f"{column} BETWEEN {min(span.low for span in group)}L AND {max(span.high for span in group)}L)"
+        for group in (spans[start : start + size] for start in range(0, len(spans), size))
+    ]
+    return " OR ".join(terms) or "false"

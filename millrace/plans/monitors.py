@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from millrace.plans.wiring import LOADER_GROUP, TOPIC, message_log, run_stream
 from millrace.schemas import GROUP_OFFSET
 from millrace.sources.tables import stream_parquet, table_path
-from millrace.streaming.monitors import DEADLINE_MISSES, DeadlineMisses, RejectRateAlerts, SlidingThroughput
+from millrace.streaming.monitors import DeadlineMisses, RejectRateAlerts, SlidingThroughput
 from millrace.streaming.sessions import DropRetries, KeySessions
 
 
@@ -38,4 +38,4 @@ def commit_deadline_misses(spark: SparkSession, data: str) -> DataFrame:
     job = DeadlineMisses(LOADER_GROUP)
     commits = stream_parquet(spark, table_path(data, "group_offsets"), GROUP_OFFSET)
     events = job.events(message_log(spark, data).stream(TOPIC), commits)
-    return run_stream(job, events).read(DEADLINE_MISSES).drop("topic")
+    return job.misses(run_stream(job, events)).drop("topic")

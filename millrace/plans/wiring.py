@@ -23,10 +23,12 @@ def message_log(spark: SparkSession, data: str, in_offset_order: bool = False) -
 
 
 def new_store(spark: SparkSession) -> FolderStore:
+    """An empty store in the shared folder."""
     return FolderStore(spark, new_folder(spark, "store"))
 
 
 def new_database_store(spark: SparkSession) -> JdbcStore:
+    """An empty store in the configured database."""
     return JdbcStore(spark, Database.from_settings(spark), f"employees_{uuid.uuid4().hex[:8]}")
 
 

@@ -19,6 +19,9 @@ SETTING_PREFIX = "spark.millrace.jdbc."
 USER_VARIABLE = "MILLRACE_JDBC_USER"
 PASSWORD_VARIABLE = "MILLRACE_JDBC_PASSWORD"
 
+# Writers to one embedded table mostly wait for each other, so more of them gain nothing.
+_EMBEDDED_CONNECTIONS = 4
+
 # Column types that hold a Spark type without loss: in standard SQL, and where a database differs from it.
 _STANDARD_TYPES = {
     "tinyint": "SMALLINT",
@@ -72,7 +75,7 @@ class Database:
             user=setting("user", os.environ.get(USER_VARIABLE)),
             password=setting("password", os.environ.get(PASSWORD_VARIABLE)),
             driver_class=setting("driverClass"),
-            connections=int(setting("connections", cls.connections if url else 4)),
+            connections=int(setting("connections", cls.connections if url else _EMBEDDED_CONNECTIONS)),
             batch_size=int(setting("batchSize", cls.batch_size)),
             timeout_seconds=int(setting("timeoutSeconds", cls.timeout_seconds)),
         )

@@ -30,7 +30,10 @@ class KafkaLog:
         messages.selectExpr("msg_key AS key", "msg_value AS value").write.format("kafka").options(**options).save()
 
     def source_options(self, topic: str | None, start: DataFrame | None = None) -> dict[str, str]:
-        """Options that read a topic, or all but the brokers' own, from `start` or else from the earliest offsets."""
+        """Options that read a topic, or all but the brokers' own, from `start` or else from the earliest offsets.
+
+        Spark's source refuses a `start` that leaves out one of the topic's partitions.
+        """
         return {
             "kafka.bootstrap.servers": self.servers,
             "kafka.isolation.level": "read_committed",

@@ -28,6 +28,7 @@ SCHEMAS = {
 
 
 def table_path(folder: str, name: str) -> str:
+    """Where a table lies: one Parquet file, or a folder of them."""
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 

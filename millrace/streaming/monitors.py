@@ -16,6 +16,7 @@ from millrace.functions.time import (
 )
 from millrace.operators.codec import decode
 from millrace.operators.grouping import add_up, summarize
+from millrace.operators.offsets import MAX_OFFSET, within
 from millrace.operators.ordered import Order, running
 from millrace.schemas import EMPLOYEE, PARTITION, POSITION, POSITION_SCHEMA, Schema
 from millrace.sinks.store import Mode, Store, Table, Writes
@@ -39,10 +40,10 @@ ACKNOWLEDGEMENTS = Table(
     "acknowledgements",
     f"{POSITION_SCHEMA}, committed_at TIMESTAMP",
     merge=lambda rows: summarize(rows, POSITION, committed_at="min(committed_at)"),
+    index="log_offset",
 )
-DEADLINE_MISSES = Table(
-    "deadline_misses", f"{POSITION_SCHEMA}, log_time TIMESTAMP, acknowledged_at TIMESTAMP", Mode.REPLACE
-)
+UNACKNOWLEDGED = Table("unacknowledged", f"{POSITION_SCHEMA}, log_time TIMESTAMP", Mode.REPLACE)
+OVERDUE = Table("overdue", f"{POSITION_SCHEMA}, log_time TIMESTAMP")
 
 
 @dataclass(frozen=True)
@@ -105,10 +106,11 @@ class RejectRateAlerts(StreamJob):
 
 @dataclass(frozen=True)
 class DeadlineMisses(StreamJob):
-    """Keep the messages that a reader group has not acknowledged, or acknowledged only after the deadline.
+    """Find the messages that a reader group has not acknowledged, or acknowledged only after the deadline.
 
-    More commits can only make an acknowledgement earlier. A message that is in time once is therefore settled and
-    forgotten, and each batch looks again at just the open cases, so the two streams may interleave in any way.
+    More commits can only make an acknowledgement earlier, so a message that is in time once is forgotten. A batch looks
+    again at just the unacknowledged messages, and `misses` checks the overdue ones against every commit received.
+    The two streams may therefore interleave in any way.
     """
 
     group_id: str
@@ -126,14 +128,27 @@ class DeadlineMisses(StreamJob):
         return messages.select(*POSITION, "log_time", "committed_at")
 
     def writes(self, batch: MicroBatch) -> Writes:
-        known = batch.rows
-        for table in (ACKNOWLEDGEMENTS, DEADLINE_MISSES):
-            known = known.unionByName(batch.store.read(table), allowMissingColumns=True)
-        offsets = summarize(known, POSITION, log_time="min(log_time)", committed_at="min(committed_at)")
-        from_the_end = Order.by_number(PARTITION, "log_offset").reversed()
-        resolved = running(batch.keep(offsets), from_the_end, inclusive=True, acknowledged_at=("min", "committed_at"))
-        in_time = f"{micros_between('log_time', 'acknowledged_at')} <= {micros(self.deadline_seconds)}"
+        store, known = batch.store, batch.rows
+        if store.holds(ACKNOWLEDGEMENTS):
+            known = known.unionByName(store.read(UNACKNOWLEDGED), allowMissingColumns=True)
+            spans = summarize(known, ["log_partition"], low="min(log_offset)", high=f"{MAX_OFFSET}L").collect()
+            recent = store.read(ACKNOWLEDGEMENTS).where(within(spans, "log_offset"))
+            known = known.unionByName(recent, allowMissingColumns=True)
+        missed = batch.keep(self._missed(known))
         return {
             ACKNOWLEDGEMENTS: ACKNOWLEDGEMENTS.merge(batch.rows.where("committed_at IS NOT NULL")),
-            DEADLINE_MISSES: resolved.where(f"log_time IS NOT NULL AND ({in_time}) IS NOT TRUE"),
+            UNACKNOWLEDGED: missed.where("acknowledged_at IS NULL"),
+            OVERDUE: missed.where("acknowledged_at IS NOT NULL"),
         }
+
+    def misses(self, store: Store) -> DataFrame:
+        """Each missed message's position and log_time, and acknowledged_at, which is null if it never was."""
+        suspects = store.read(UNACKNOWLEDGED).union(store.read(OVERDUE))
+        return self._missed(suspects.unionByName(store.read(ACKNOWLEDGEMENTS), allowMissingColumns=True))
+
+    def _missed(self, events: DataFrame) -> DataFrame:
+        offsets = summarize(events, POSITION, log_time="min(log_time)", committed_at="min(committed_at)")
+        from_the_end = Order.by_number(PARTITION, "log_offset").reversed()
+        resolved = running(offsets, from_the_end, inclusive=True, acknowledged_at=("min", "committed_at"))
+        in_time = f"{micros_between('log_time', 'acknowledged_at')} <= {micros(self.deadline_seconds)}"
+        return resolved.where(f"log_time IS NOT NULL AND ({in_time}) IS NOT TRUE").drop("committed_at")

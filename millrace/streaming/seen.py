@@ -5,18 +5,14 @@ after a crash or a restart without a checkpoint, finds it here. Unlike the state
 needs no watermark, outlives the checkpoint, takes one bit per offset and occupies no executor memory.
 """
 
-from math import ceil
-
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 
 from millrace.operators.grouping import summarize
 from millrace.operators.joins import broadcast_if_small, lookup
 from millrace.operators.messages import distinct_messages
-from millrace.operators.offsets import BLOCK, bit_of, bitmaps, with_block
+from millrace.operators.offsets import BLOCK, bit_of, bitmaps, with_block, within
 from millrace.sinks.store import Store, Table
 
-_FILTER_TERMS = 32
-
 SEEN = Table(
     "seen",
     "topic STRING, log_partition INT, offset_block BIGINT, offset_bits BIGINT",
@@ -38,21 +34,8 @@ def unseen(rows: DataFrame, store: Store) -> DataFrame:
         has_repeats="bool_or(deliveries > bit_count(offset_bits))",
     )
     # One row per partition number: as much as a broker source keeps about every batch.
-    spans = sorted(partitions.collect())
-    marked = lookup(with_block(rows), broadcast_if_small(store.read(SEEN).where(_within(spans))), BLOCK)
+    spans = partitions.collect()
+    nearby = store.read(SEEN).where(within(spans, "offset_block"))
+    marked = lookup(with_block(rows), broadcast_if_small(nearby), BLOCK)
     new = marked.where(f"coalesce(offset_bits, 0) & {bit_of('log_offset')} = 0").drop("offset_block", "offset_bits")
     return distinct_messages(new) if any(span.has_repeats for span in spans) else new
-
-
-def _within(spans: list[Row]) -> str:
-    """A filter for the blocks that a batch can touch, so that file statistics or an index skip the history.
-
-    Neighbouring partitions share a term where that is needed to keep the filter short.
-    """
-    size = max(1, ceil(len(spans) / _FILTER_TERMS))
-    terms = [
-        f"(log_partition BETWEEN {group[0].log_partition} AND {group[-1].log_partition} AND "
-        f"offset_block BETWEEN {min(span.low for span in group)}L AND {max(span.high for span in group)}L)"
-        for group in (spans[start : start + size] for start in range(0, len(spans), size))
-    ]
-    return " OR ".join(terms) or "false"

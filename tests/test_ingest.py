@@ -34,6 +34,13 @@ def test_each_message_is_loaded_once_however_it_is_delivered(log, store, checkpo
     assert bag(store.read(WINDOWS)) == bag([(at(0), 3), (at(10), 1)])
 
 
+def test_repeats_are_found_in_every_one_of_many_partitions(log, folder_store, checkpoint):
+    rows = [message(partition % 7 * 1000, {"id": partition}, partition) for partition in range(100)]
+    JOB.catch_up(log.deliver(*rows[:90]).stream(), folder_store, checkpoint)
+    JOB.catch_up(log.deliver(*rows).stream(), folder_store, checkpoint)
+    assert ids(folder_store) == list(range(100))
+
+
 def test_a_resumed_job_reads_only_what_is_new(log, folder_store, checkpoint):
     def rows_read():
         query = JOB.catch_up(log.source.stream(), folder_store, checkpoint)

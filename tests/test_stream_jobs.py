@@ -21,7 +21,7 @@ from millrace.streaming.employees import (
     LiveDepartmentTotals,
     UpsertLatest,
 )
-from millrace.streaming.monitors import DEADLINE_MISSES, DeadlineMisses, RejectRateAlerts, SlidingThroughput
+from millrace.streaming.monitors import DeadlineMisses, RejectRateAlerts, SlidingThroughput
 from millrace.streaming.routing import RouteTopics
 from millrace.streaming.sessions import DropRetries, KeySessions
 from millrace.streaming.windows import (
@@ -143,7 +143,7 @@ def test_messages_and_commits_may_interleave(spark, log, folder_store, checkpoin
         log.deliver(*rows)
         pq.write_table(arrow_table(TABLES["group_offsets"][number::4], GROUP_OFFSET), commits / f"{number}.parquet")
         job.catch_up(events, folder_store, checkpoint)
-    assert_whole(folder_store.read(DEADLINE_MISSES), monitors_sql.COMMIT_DEADLINE_MISSES_SQL)
+    assert_whole(job.misses(folder_store), monitors_sql.COMMIT_DEADLINE_MISSES_SQL)
 
 
 def test_open_windows_come_back_from_the_checkpoint(spark, log, checkpoint, tmp_path):
