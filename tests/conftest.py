@@ -12,6 +12,15 @@ from millrace.sinks.jdbc import JdbcStore
 from tests import awkward_tables
 from tests.support import GrowingLog, settings
 
+# Tests run many small queries once each, which never repays the JVM's optimising compiler or its concurrent collector.
+JVM_OPTIONS = [
+    "-XX:TieredStopAtLevel=1",
+    "-XX:ReservedCodeCacheSize=512m",
+    "-XX:+UseParallelGC",
+    "-XX:+UseTransparentHugePages",
+    "-XX:InitialRAMPercentage=6",
+]
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -20,8 +29,9 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
-            # Tests run many small queries once each, which never repays the JVM's optimising compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": " ".join(JVM_OPTIONS),
+            "spark.sql.leafNodeDefaultParallelism": "3",
+            "spark.sql.ui.explainMode": "simple",
             # A zone that is not a whole hour off UTC shows up any result that depends on the session's zone.
             "spark.sql.session.timeZone": "Asia/Kathmandu",
             SHARED_FOLDER_SETTING: str(tmp_path_factory.mktemp("shared")),
