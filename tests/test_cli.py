@@ -5,7 +5,7 @@ import pytest
 from millrace.cli import main
 from millrace.jobs.backfill import HourlyBackfill
 from millrace.sources.generator import generate_employees
-from millrace.streaming.ingest import Ingest
+from millrace.streaming.ingest import OFFSETS, Ingest
 from millrace.streaming.windows import CountWindows
 from tests.support import bag, message
 
@@ -36,6 +36,25 @@ def test_a_strict_ingest_ends_in_an_error_until_it_is_released(log, folder_store
     assert bag(folder_store.read(Ingest().target).select("id")) == bag([(4,), (6,)])
 
 
+def test_a_group_without_saved_offsets_starts_at_the_end(log, jdbc_store, checkpoint):
+    target = f"--target {jdbc_store.database.url} --table {jdbc_store.name} --checkpoint {checkpoint}"
+    for offset in range(2):
+        log.deliver(message(offset, {"id": offset}))
+        run(f"ingest --parquet-log {log.folder} --topic employees {target} --group loader --catch-up")
+    jdbc_store.refresh()
+    assert bag(jdbc_store.read(Ingest().target).select("id")) == bag([(1,)])
+    assert bag(jdbc_store.read(OFFSETS).select("group_id", "next_offset")) == bag([("loader", 2)])
+
+
+def test_routed_messages_can_be_redriven(spark, awkward_data, log, folder_store, checkpoint):
+    log.deliver(message(0, {"id": 1}), message(1, [{"id": 2}]))
+    target, mapping = f"--target {folder_store.root}", f"--mapping {awkward_data}/sink_columns.parquet"
+    run(f"route --parquet-log {log.folder} {mapping} {target} --checkpoint {checkpoint} --catch-up")
+    run(f"redrive {target}")
+    for table, number in (("topic_employees", 1), ("redriven", 2)):
+        assert bag(spark.read.parquet(f"{folder_store.root}/*/table={table}").select("id")) == bag([(number,)])
+
+
 def test_a_published_table_can_be_counted_and_backfilled(spark, folder_store, tmp_path, checkpoint):
     spark.range(5).write.parquet(str(tmp_path / "input"))
     log = f"--log {tmp_path}/log --topic numbers"
