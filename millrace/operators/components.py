@@ -1,55 +1,38 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from millrace.operators.grouping import summarize
-from millrace.operators.joins import lookup
+from millrace.operators.joins import hot_hashes, salted_lookup
 from millrace.runtime import materialize
 
 
-def connected_components(edges: DataFrame, task_edges: int = 100_000) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label the nodes of the BIGINT edges (a, b) as (node, component). Nodes linked only to themselves are left out.
 
-    In each pass every node joins the neighbour with the lowest hash, which shrinks any graph by a constant factor, so
-    long chains take logarithmically many passes. Once at most `task_edges` edges are left, one task finishes them.
+    In each pass every node joins its lowest neighbour, until no edge is left. The first pass compares the nodes
+    themselves, which finishes a star around the lowest at once. The others compare hashes, which shrinks any graph by
+    a constant factor, so long chains take logarithmically many passes. The edges of hubs are salted in every join.
     """
-    passes: list[DataFrame] = []
+    passes: list[tuple[DataFrame, list[int]]] = []
     edges = _simplified(edges)
-    while edges.count() > task_edges:
+    while not edges.isEmpty():
+        hubs = hot_hashes(edges.selectExpr("explode(array(a, b)) AS node"), ["node"])
         neighbours = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, neighbour)")
-        leaders = materialize(
-            summarize(neighbours, ["node"], leader=f"min_by(neighbour, xxhash64({len(passes)}, neighbour))")
-        )
+        lowest = f"min_by(neighbour, xxhash64({len(passes)}, neighbour))" if passes else "min(neighbour)"
+        leaders = materialize(summarize(neighbours, ["node"], leader=lowest))
         for end in ("a", "b"):
-            edges = lookup(edges, leaders.toDF(end, "leader"), [end]).drop(end).withColumnRenamed("leader", end)
+            led = salted_lookup(edges, leaders.toDF(end, "leader"), [end], hot=hubs)
+            edges = led.drop(end).withColumnRenamed("leader", end)
         edges = _simplified(edges)
-        passes.append(leaders)
+        passes.append((leaders, hubs))
 
-    labels = edges.coalesce(1).mapInArrow(_union_find, "node BIGINT, component BIGINT")
-    for leaders in reversed(passes):
-        known = lookup(leaders, materialize(labels).toDF("leader", "component"), ["leader"])
-        labels = known.selectExpr("node", "coalesce(component, leader) AS component")
-    return materialize(labels)
+    labels = (passes.pop()[0] if passes else edges).toDF("node", "component")
+    for leaders, hubs in reversed(passes):
+        known = salted_lookup(leaders, labels.toDF("leader", "component"), ["leader"], hot=hubs)
+        labels = materialize(known.selectExpr("node", "coalesce(component, leader) AS component"))
+    return labels
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
     return materialize(edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
-
-
-def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parents: dict[int, int] = {}
-
-    def root(node: int) -> int:
-        while parents.setdefault(node, node) != node:
-            parents[node] = parents[parents[node]]
-            node = parents[node]
-        return node
-
-    for batch in batches:
-        for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-            parents[root(a)] = root(b)
-    nodes = list(parents)
-    yield pa.record_batch({"node": pa.array(nodes, pa.int64()), "component": pa.array(map(root, nodes), pa.int64())})

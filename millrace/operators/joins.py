@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from millrace.runtime import shuffle_tasks
+
 BROADCAST_ROWS = 500_000
 
 _SALTED_KEYS = 200
@@ -22,29 +24,40 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     return rows.join(table.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
-def salted_lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
-    """A `lookup` that deals the rows of hot keys out to all tasks. The rows are read twice.
+def salted_lookup(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left", hot: Sequence[int] | None = None
+) -> DataFrame:
+    """A `lookup` that deals the rows of hot keys out to all tasks, and copies the table's row for each to every task.
 
-    Adaptive execution judges skew by compressed bytes, and so overlooks a key whose rows are much alike. Here a sketch
-    finds the commonest keys, and the table's row for each one that exceeds a task's even share is copied to every task.
+    Adaptive execution judges skew by compressed bytes, and so overlooks a key whose rows are much alike. Unless the
+    `hot_hashes` are given, the rows are read twice to find them.
     """
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # Hashed as text, so that an INT key on one side and a BIGINT key on the other agree.
-    key_hash = f"xxhash64({', '.join(f'string({key})' for key in on)})"
-    total, commonest = rows.selectExpr("count(*)", f"approx_top_k({key_hash}, {_SALTED_KEYS})").first()
-    hot_hashes = [f"{item}L" for item, count in commonest if count * tasks > total]
-    if not hot_hashes:
+    hot = hot_hashes(rows, on) if hot is None else hot
+    if not hot:
         return lookup(rows, table, on, how)
-    is_hot = f"{key_hash} IN ({', '.join(hot_hashes)})"
+    tasks = shuffle_tasks(rows.sparkSession)
+    is_hot = f"{_key_hash(on)} IN ({', '.join(f'{key}L' for key in hot)})"
     # The salt must not depend on the order of rows, which can differ when a lost task runs again.
     salted = rows.selectExpr("*", f"IF({is_hot}, pmod(xxhash64(*, spark_partition_id()), {tasks}), 0) AS salt")
     copied = table.selectExpr("*", f"explode(sequence(0L, IF({is_hot}, {tasks - 1}, 0))) AS salt")
     return lookup(salted, copied, [*on, "salt"], how).drop("salt")
 
 
+def hot_hashes(rows: DataFrame, on: Sequence[str]) -> list[int]:
+    """The hashes of the keys with more than one task's even share of the rows and enough rows to deal out."""
+    tasks = shuffle_tasks(rows.sparkSession)
+    total, commonest = rows.selectExpr("count(*)", f"approx_top_k({_key_hash(on)}, {_SALTED_KEYS})").first()
+    return [key for key, count in commonest if count > max(total / tasks, tasks)]
+
+
 def broadcast_if_small(table: DataFrame, row_count: int | None = None) -> DataFrame:
     """Mark a table of narrow rows for broadcast if it has few enough; it is counted unless a bound is given.
 
     Left alone, adaptive execution finds out that a computed table is small only after shuffling the other side.
     """
     return F.broadcast(table) if (table.count() if row_count is None else row_count) <= BROADCAST_ROWS else table
+
+
+def _key_hash(on: Sequence[str]) -> str:
+    """Keys are hashed as text, so that an INT on one side and a BIGINT on the other agree."""
+    return f"xxhash64({', '.join(f'string({key})' for key in on)})"

@@ -45,6 +45,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return spark
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The number of partitions that the session gives a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @functools.cache
 def local_scratch() -> Path:
     """A temporary folder for a session that runs on one machine, removed when the process ends."""

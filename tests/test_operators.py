@@ -152,12 +152,11 @@ def test_ranks_are_exact(spark):
     assert bag(found) == bag([(key, v[0], v[(len(v) - 1) // 2], v[-1]) for key, v in ordered.items()])
 
 
-@pytest.mark.parametrize("task_edges", [60, 10_000])
-def test_components_of_a_long_chain_a_star_and_pairs(spark, task_edges):
+def test_components_of_a_long_chain_a_star_and_pairs(spark):
     chain = random.Random(1).sample(range(1000), 300)
-    groups = [chain, list(range(2000, 2100)), [-1, -2], [5000, 5001]]
+    groups = [chain, list(range(2000, 3000)), [-1, -2], [5000, 5001]]
     edges = [*zip(chain, chain[1:]), *((2000, node) for node in groups[1]), (-1, -2), (-2, -1), (5000, 5001), (-9, -9)]
-    labels = connected_components(frame(spark, edges, "a BIGINT, b BIGINT"), task_edges)
+    labels = connected_components(frame(spark, edges, "a BIGINT, b BIGINT"))
     found = labels.groupBy("component").agg({"node": "collect_list"}).collect()
     assert sorted(sorted(nodes) for _, nodes in found) == sorted(map(sorted, groups))
 
