@@ -27,7 +27,7 @@ from millrace.llm.arrays import find, offsets_of, owners_of, starts_run
 from millrace.llm.frames import in_slices, per_text
 from millrace.llm.words import Words, hashes_of
 from millrace.operators.grouping import add_up, summarize
-from millrace.operators.joins import broadcast_if_small
+from millrace.operators.joins import broadcast_if_small, lookup
 from millrace.runtime import materialize
 
 _CLASSES = ("ordinary", "toxic")
@@ -38,6 +38,9 @@ _TEXT_START = 0
 _PAIR, _FOLLOWS, _LEADS = range(3)
 """The kinds of count: of a pair, of all pairs that end in a token, and of all that begin with it."""
 _LOG_ODDS_BETWEEN_CLASSES = 16
+_EVIDENCE = """2 * (IF(ordinary > 0, ordinary * ln(ordinary / ((ordinary + toxic) * (1 - share))), 0)
+    + IF(toxic > 0, toxic * ln(toxic / ((ordinary + toxic) * share)), 0))"""
+"""The G statistic of an expression's two counts."""
 
 
 @dataclass(frozen=True)
@@ -67,19 +70,21 @@ class ToxicityModel:
         An expression keeps counts of its own if it is `min_ratio` times as frequent in one class and the G statistic
         of that reaches `min_evidence`. `max_expressions`, the strongest first, bounds what is collected and broadcast.
         """
+        rates = "ordinary / (1 - share), toxic / share"
+        is_telling = f"greatest({rates}) >= {min_ratio} * least({rates}) AND {_EVIDENCE} >= {min_evidence}"
         labels = summarize(labels.where("toxic IS NOT NULL"), ["doc_id"], is_toxic="max(int(toxic)) > 0")
         labelled, toxic = labels.selectExpr("count(*)", "count_if(is_toxic)").first()
-        examples = docs.selectExpr("doc_id", "string(text) AS text").join(broadcast_if_small(labels, labelled), "doc_id")
-        sizes = dict(summarize(examples, ["is_toxic"], size="coalesce(sum(octet_length(text)), 0)").collect())
-        toxic_share = (sizes.get(True, 0) + 1) / (sum(sizes.values()) + 2)
-
-        counts = materialize(_counts(examples, _telling(toxic_share, min_evidence, min_ratio)))
-        *totals, vocabulary = counts.where(f"kind = {_FOLLOWS}").selectExpr(
-            *(f"coalesce(sum({name}), 0)" for name in _CLASSES), "count(*)"
-        ).first()
-        toxic_share = (totals[1] + 1) / (sum(totals) + 2)
-        telling = counts.where(f"kind != {_LEADS} AND {_telling(toxic_share, min_evidence, min_ratio)}")
-        kept = telling.orderBy(F.expr(_evidence(toxic_share)).desc(), "kind", "key").limit(max_expressions).toArrow()
+        texts = docs.selectExpr("doc_id", "string(text) AS text")
+        counts = materialize(_counts(texts.join(broadcast_if_small(labels, labelled), "doc_id"), is_telling))
+        sums = (f"coalesce(sum({name}), 0)" for name in _CLASSES)
+        *totals, vocabulary = counts.where(f"kind = {_FOLLOWS}").selectExpr(*sums, "count(*)").first()
+
+        # A token is judged against all tokens, and a pair against those that begin alike.
+        contexts = counts.where(f"kind = {_LEADS}").selectExpr("key AS context", _share("ordinary", "toxic"))
+        pairs = counts.where(f"kind = {_PAIR}").selectExpr("*", f"key >> {_TOKEN_BITS} AS context")
+        singles = counts.where(f"kind = {_FOLLOWS}").selectExpr("*", _share(*totals))
+        telling = singles.union(lookup(pairs, contexts, ["context"]).drop("context")).where(is_telling)
+        kept = telling.orderBy(F.expr(_EVIDENCE).desc(), "kind", "key").limit(max_expressions).toArrow()
         keys = kept["key"].to_numpy()
         tokens = np.union1d(keys >> _TOKEN_BITS, keys & _TOKEN_MASK)
         listed = F.broadcast(docs.sparkSession.createDataFrame(pa.table({"key": tokens})))
@@ -146,34 +151,27 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return scored.selectExpr("doc_id", "prediction.*", "int(prediction.score >= 0.5) AS predicted")
 
 
-def _counts(examples: DataFrame, telling: str) -> DataFrame:
-    """(kind, key, ordinary, toxic) for every token, and for the pairs that meet the condition `telling`."""
+def _counts(examples: DataFrame, is_telling: str) -> DataFrame:
+    """(kind, key, ordinary, toxic) for every token, and for the pairs that are telling against all text."""
+    sizes = dict(summarize(examples, ["is_toxic"], size="coalesce(sum(octet_length(text)), 0)").collect())
     fields = ", ".join(f"{name}_uses BIGINT, {name}_contexts BIGINT" for name in _CLASSES)
     seen = examples.select("text", "is_toxic").mapInArrow(_pair_uses, f"pair BIGINT, {fields}")
 
     def distinct_contexts(name: str) -> str:
-        """Linear counting on a 64-bit set. A pair with contexts enough to fill it is no mere copy, and counts in full."""
+        """Linear counting on a 64-bit set. A pair whose contexts fill it is no mere copy, and counts in full."""
         unset = f"(64 - bit_count(bit_or({name}_contexts)))"
         return f"least(sum({name}_uses), bigint(round(-64 * ln(nullif({unset}, 0) / 64))))"
 
     pairs = summarize(seen, ["pair"], **{name: distinct_contexts(name) for name in _CLASSES})
-    roles = f"{_PAIR}, IF({telling}, pair, NULL), {_FOLLOWS}, pair & {_TOKEN_MASK}, {_LEADS}, pair >> {_TOKEN_BITS}"
+    pairs = pairs.selectExpr("*", _share(sizes.get(False, 0), sizes.get(True, 0)))
+    roles = f"{_PAIR}, IF({is_telling}, pair, NULL), {_FOLLOWS}, pair & {_TOKEN_MASK}, {_LEADS}, pair >> {_TOKEN_BITS}"
     entries = pairs.selectExpr(f"stack(3, {roles}) AS (kind, key)", *_CLASSES)
     return add_up(entries.where("key IS NOT NULL"), ["kind", "key"])
 
 
-def _evidence(toxic_share: float) -> str:
-    """The G statistic of the counts in columns ordinary and toxic, against the classes' shares of all text."""
-    terms = (
-        f"IF({name} > 0, {name} * ln({name} / ((ordinary + toxic) * {share}D)), 0)"
-        for name, share in zip(_CLASSES, (1 - toxic_share, toxic_share))
-    )
-    return f"2 * ({' + '.join(terms)})"
-
-
-def _telling(toxic_share: float, min_evidence: float, min_ratio: float) -> str:
-    rates = f"ordinary / {1 - toxic_share}D, toxic / {toxic_share}D"
-    return f"greatest({rates}) >= {min_ratio} * least({rates}) AND {_evidence(toxic_share)} >= {min_evidence}"
+def _share(ordinary: int | str, toxic: int | str) -> str:
+    """The share of an expression's uses that would be toxic if it told nothing, kept off 0 and 1."""
+    return f"({toxic} + 0.5D) / ({ordinary} + 1D + {toxic}) AS share"
 
 
 def _matrix(counts: pa.Table, kind: int, keys: np.ndarray) -> np.ndarray:
