@@ -3,13 +3,17 @@
 `from_json` alone is too forgiving for a loader, in three ways that this module closes:
 
 * It stops after the first value and ignores the rest. So a guard, a random name that no producer can know, is put
-  at the very end of the text: as the last member of an object, or as the second element of an array around any other
-  value. The parser arrives there, at the right depth, only if the text is exactly one value.
+  at the very end of the text: as the last member of an object, or of an object around any other value. The parser
+  arrives there, at the right depth, only if the text is exactly one value.
 * It prints fractions through a double, so 12345678.90 becomes 1.23456789E7. The rare values affected are read again
   with their fractions in quotes.
 * It returns the string `"{}"` and the object `{}` alike. Where that matters, the text's `skeleton` tells them apart.
+
+It is also too strict about size. Options lift its limits on numbers, strings and the depth that it reads. Two limits
+have no option, the length of a name and the depth that it prints, so the rare texts beyond them are rewritten first.
 """
 
+import json
 import secrets
 from collections.abc import Sequence
 
@@ -17,8 +21,12 @@ from millrace.functions.sql import identifier, literal
 
 _GUARD = "g" + secrets.token_hex(5)
 _BROKEN = f"{_GUARD}_broken"
-_STRICT = f"""map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
-    'columnNameOfCorruptRecord', '{_BROKEN}')"""
+_NAME_MARK = "n" + secrets.token_hex(5)
+_BEFORE_NAME, _AFTER_NAME = f'"{_NAME_MARK}a":', f',"{_NAME_MARK}b"'
+_PARSER_NAME_BYTES = 50_000
+_PRINTER_DEPTH = 1000
+_ANY_SIZE = dict.fromkeys(("maxNestingDepth", "maxNumLen", "maxStringLen"), 2**31 - 1)
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": _BROKEN}
 _SPACE = r"' \t\r\n'"
 
 # Possessive quantifiers keep the patterns linear, and free of recursion, on texts of any length.
@@ -28,6 +36,9 @@ _NUMBER = r"[-\d][-+.\deE]*+"
 _NAME_OR_STRING = rf'({_STRING})\s*+(:)|("){_STRING_BODY}(")|\s++'
 _UP_TO_NUMBER = rf'\G((?:{_STRING}|[^-"\d]++)*+){_NUMBER}'
 _UP_TO_FRACTION = rf'\G((?:{_STRING}|[^-"\d]++|-?\d++(?![.eE]))*+)({_NUMBER})'
+_LONG_NAME = rf'"(?:[^"\\]|\\.){{{_PARSER_NAME_BYTES // 4}}}+{_STRING_BODY}"\s*+:'
+_UP_TO_LONG_NAME = rf'\G((?:[^"]++|(?!{_LONG_NAME}){_STRING})*+)({_STRING})'
+_BRACKET_OR_BETWEEN = rf'[\[\]{{}}]|(?:{_STRING}|[^"\[\]{{}}\s]++)++'
 _EMPTY_OBJECT = r"^[ \t\r\n]*+\{[ \t\r\n]*+}[ \t\r\n]*+\z"
 _REPRINTED_FRACTION = r'^(?=[-\d\[{"])(?s:.*)(?:\d\.\d|Infinity)'
 
@@ -37,12 +48,26 @@ def utf8_text(value: str) -> str:
     return f"try_validate_utf8(CAST({value} AS STRING))"
 
 
+def parse(text: str, schema: str, source: str | None = None, **options: str) -> str:
+    """`from_json` for values and names of any size. `source` is a cheaper expression that is about as long as the text.
+
+    An overlong name is read as the string value of one marker member, and its value as that of another.
+    """
+    moved = f"regexp_replace({text}, {literal(_UP_TO_LONG_NAME)}, '$1{_BEFORE_NAME}$2{_AFTER_NAME}')"
+    readable = f"IF(octet_length({source or text}) > {_PARSER_NAME_BYTES}, {moved}, {text})"
+    settings = ", ".join(f"'{name}', '{value}'" for name, value in (_ANY_SIZE | options).items())
+    return f"from_json({readable}, {literal(schema)}, map({settings}))"
+
+
 def is_json(text: str) -> str:
-    """Whether a text is exactly one JSON value."""
-    guarded = f"""concat('{{"{_GUARD}":[', {text}, ',"{_GUARD}"]}}')"""
-    parsed = f"from_json({guarded}, '{_GUARD} ARRAY<STRING>, {_BROKEN} STRING', {_STRICT})"
-    intact = f"parsed.{_BROKEN} IS NULL AND get(parsed.{_GUARD}, 1) <=> '{_GUARD}'"
-    return f"exists(array({parsed}), parsed -> {intact})"
+    """Whether a text is exactly one JSON value: nothing else is valid both as a member's value and in an array."""
+
+    def fits(before: str, after: str) -> str:
+        guarded = f"""concat('{{"":{before}', {text}, '{after},"{_GUARD}":""}}')"""
+        parsed = parse(guarded, f"{_GUARD} STRING, {_BROKEN} STRING", text, **_STRICT)
+        return f"exists(array({parsed}), parsed -> parsed.{_BROKEN} IS NULL AND parsed.{_GUARD} IS NOT NULL)"
+
+    return f"({fits('', '')} AND {fits('[', ']')})"
 
 
 def is_object(value: str) -> str:
@@ -65,21 +90,28 @@ def object_members(value: str, names: Sequence[str]) -> str:
     A generator, because Catalyst copies an ordinary expression into every filter that uses its result, which would
     parse each message several times.
     """
-    return f"explode({_parse_object(value, names)})"
+    too_deep = f"found IS NULL AND octet_length({value}) > {2 * _PRINTER_DEPTH} AND {is_object(value)}"
+    flat = _quote_containers(f"CAST({value} AS STRING)")
+    reread = f"transform(array({flat}), flat -> {_parse_object('flat', names)}[0])[0]"
+    return f"explode(transform({_parse_object(value, names)}, found -> IF({too_deep}, {reread}, found)))"
+
+
+def is_null_member(text: str, name: str) -> str:
+    """Whether an object that gives no value for a name has it as null. If not, a value put in front survives."""
+    preceded = f"""concat({literal("{" + json.dumps(name) + ":0,")}, substr({text}, instr({text}, '{{') + 1))"""
+    return f"(NOT {text} RLIKE {literal(_EMPTY_OBJECT)} AND {_member(preceded, name, text)} IS NULL)"
 
 
 def member_text(member: str, text: str, name: str) -> str:
     """A member from `object_members` as a string's content, or as compact JSON with numbers as they were written."""
-    field = identifier(name)
-    reread = f"from_json({_quote_fractions(text)}, {literal(f'{field} STRING')}).{field}"
-    return f"IF({member} RLIKE {literal(_REPRINTED_FRACTION)}, {_unquote_fractions(reread)}, {member})"
+    reread = _unquote_fractions(_member(_quote_fractions(text), name, text))
+    return _restore_names(f"coalesce(IF({member} RLIKE {literal(_REPRINTED_FRACTION)}, {reread}, NULL), {member})")
 
 
 def member_holds_quoted_object(member: str, text: str, name: str) -> str:
     """Whether a member from `object_members` that reads as an object is in fact a string."""
-    field = identifier(name)
     possible = rf"""contains({text}, '"{{') OR contains({text}, '" ') OR contains({text}, '"\\')"""
-    is_string = f"from_json({skeleton(text)}, {literal(f'{field} STRING')}).{field} <=> ''"
+    is_string = f"{_member(skeleton(text), name, text)} <=> ''"
     return f"IF({member} IS NOT NULL AND ({possible}), {is_string}, false)"
 
 
@@ -92,15 +124,15 @@ def skeleton(text: str) -> str:
 def array_elements(text: str) -> str:
     """The JSON text of each element of a valid JSON array."""
     return f"""zip_with(
-        from_json({_quote_fractions(text)}, 'ARRAY<STRING>'), from_json({skeleton(text)}, 'ARRAY<STRING>'),
+        {parse(_quote_fractions(text), "ARRAY<STRING>", text)}, {parse(skeleton(text), "ARRAY<STRING>", text)},
         (element, shape) -> CASE WHEN element IS NULL THEN 'null'
                                  WHEN shape = '' THEN trim(BOTH '[]' FROM to_json(array(element)))
-                                 ELSE {_unquote_fractions("element")} END)"""
+                                 ELSE {_restore_names(_unquote_fractions("element"))} END)"""
 
 
 def string_content(text: str) -> str:
     """The content of a valid JSON string."""
-    return f"from_json(concat('[', {text}, ']'), 'ARRAY<STRING>')[0]"
+    return parse(f"concat('[', {text}, ']')", "ARRAY<STRING>", text) + "[0]"
 
 
 def _parse_object(value: str, names: Sequence[str]) -> str:
@@ -113,10 +145,29 @@ def _parse_object(value: str, names: Sequence[str]) -> str:
     by_name = ", ".join(f"{identifier(name)} STRING" for name in fields)
     by_number = ", ".join(f"m{number}: STRING" for number in range(len(fields)))
     intact = f"parsed.{_BROKEN} IS NULL AND parsed.{_GUARD} IS NOT NULL OR {text} RLIKE {literal(_EMPTY_OBJECT)}"
-    return f"""transform(array(from_json({guarded}, {literal(by_name)}, {_STRICT})),
+    return f"""transform(array({parse(guarded, by_name, value, **_STRICT)}),
         parsed -> IF({intact}, CAST(parsed AS STRUCT<{by_number}>), NULL))"""
 
 
+def _member(text: str, name: str, source: str) -> str:
+    return f"{parse(text, f'{identifier(name)} STRING', source)}.{identifier(name)}"
+
+
+def _restore_names(text: str) -> str:
+    return f"replace(replace({text}, '{_BEFORE_NAME}'), '{_AFTER_NAME}')"
+
+
+def _quote_containers(text: str) -> str:
+    """A valid object in which every member that is an object or an array has become a string of its compact text."""
+    opens, closes = "piece IN ('[', '{')", "piece IN (']', '}')"
+    quoted = rf"""CASE WHEN done.depth = 1 AND {opens} THEN concat('"', piece)
+        WHEN done.depth = 2 AND {closes} THEN concat(piece, '"')
+        WHEN done.depth > 1 THEN replace(replace(piece, '\\', '\\\\'), '"', '\\"') ELSE piece END"""
+    step = f"named_struct('depth', done.depth + int({opens}) - int({closes}), 'text', concat(done.text, {quoted}))"
+    pieces = f"regexp_extract_all({text}, {literal(_BRACKET_OR_BETWEEN)}, 0)"
+    return f"aggregate({pieces}, named_struct('depth', 0, 'text', ''), (done, piece) -> {step}).text"
+
+
 def _quote_fractions(text: str) -> str:
     return f"""regexp_replace({text}, {literal(_UP_TO_FRACTION)}, '$1"{_GUARD}$2"')"""
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from millrace.functions import json_text
 from millrace.operators.grouping import summarize
-from millrace.operators.joins import lookup
+from millrace.operators.joins import lookup, salted_lookup
 from millrace.operators.messages import distinct_messages
 from millrace.schemas import POSITION
 from millrace.sinks.store import Mode, Table
@@ -23,7 +23,8 @@ _NUMBER = "^-?[0-9]{1,40}([.][0-9]+)?(E-?[0-9]{1,2})?$"
 
 def describe(messages: DataFrame) -> DataFrame:
     """Each message's position and traits: a list of (aspect, member, bucket)."""
-    entries = "IF(kind = 'object', map_entries(from_json(CAST(msg_value AS STRING), 'MAP<STRING, STRING>')), array())"
+    members = json_text.parse("CAST(msg_value AS STRING)", "MAP<STRING, STRING>")
+    entries = f"coalesce(IF(kind = 'object', map_entries({members}), NULL), array())"
     value = f"""CASE WHEN entry.value IS NULL THEN 'null'
         WHEN entry.value RLIKE '{_NUMBER}' THEN concat(
             IF(startswith(entry.value, '-'), 'negative ', 'number '), {_magnitude("abs(double(entry.value))", 4)})
@@ -49,7 +50,7 @@ def fit(described: DataFrame) -> DataFrame:
 
 def score(described: DataFrame, model: DataFrame, unseen_surprise: float = 32.0) -> DataFrame:
     """Per message, the greatest surprise of each aspect, their sum as anomaly_score, and the trait that stands out."""
-    traits = lookup(described.selectExpr(*POSITION, "inline(traits)"), model, [*_FEATURE, "bucket"])
+    traits = salted_lookup(described.selectExpr(*POSITION, "inline(traits)"), model, [*_FEATURE, "bucket"])
     scores = {f"{aspect}_score": f"round(max(IF(aspect = '{aspect}', surprise, 0D)), 4)" for aspect in _ASPECTS}
     label = "concat_ws(' of ', aspect, nullif(member, ''))"
     oddest = f"max(IF(surprise > 0, struct(surprise, {label} AS label), NULL)).label"

@@ -12,7 +12,6 @@ from millrace.schemas import Schema, as_struct
 _TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 _JSON_FORMAT = f"""map('ignoreNullFields', 'true', 'timeZone', 'UTC',
     'timestampFormat', {literal(_TIME_FORMAT + "XXX")}, 'timestampNTZFormat', {literal(_TIME_FORMAT)})"""
-_REPORT_BROKEN = "map('columnNameOfCorruptRecord', 'broken')"
 _INTEGER = r"^-?[0-9]+\z"
 
 
@@ -57,6 +56,14 @@ def decode(messages: DataFrame, schema: Schema, column: str = "msg_value") -> Da
     )
 
 
+def inner_object(rows: DataFrame, column: str, name: str) -> DataFrame:
+    """Replace a text column of JSON objects by their member of that name; null unless that is an object too."""
+    quoted = json_text.member_holds_quoted_object("outer.m0", column, name)
+    inner = f"IF(startswith(outer.m0, '{{') AND NOT {quoted}, {json_text.member_text('outer.m0', column, name)}, NULL)"
+    opened = rows.selectExpr("*", f"{json_text.object_members(column, [name])} AS outer")
+    return opened.selectExpr(f"* EXCEPT ({column}, outer)", f"{inner} AS {column}")
+
+
 def rejection_reason(column: str) -> str:
     """SQL for why a value cannot be loaded, or null, given its parsed `members` and the first unfit `field_name`."""
     text = json_text.utf8_text(column)
@@ -86,7 +93,8 @@ def typed_member(member: str, text: str, field: T.StructField) -> str:
             return f"try_cast({exact} AS {type_sql})"
         case T.ArrayType() | T.MapType() | T.StructType():
             wrapped = f"""concat('{{"value":', {exact}, '}}')"""
-            parsed = f"from_json({wrapped}, {literal(f'value {type_sql}, broken STRING')}, {_REPORT_BROKEN})"
+            schema = f"value {type_sql}, broken STRING"
+            parsed = json_text.parse(wrapped, schema, member, columnNameOfCorruptRecord="broken")
             whole = f"transform(array({parsed}), parsed -> IF(parsed.broken IS NULL, parsed.value, NULL))[0]"
             return f"IF({json_text.is_json(member)}, {whole}, NULL)"
         case _:

@@ -1,6 +1,7 @@
 """What producers actually send, set against the columns that are configured for it."""
 
 import json
+import re
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -65,14 +66,34 @@ def _check(column: SinkColumn, member: str, value: str) -> str:
         unfit = "false" if column.max_chars is None else f"{chars} > {column.max_chars}"
     else:
         unfit = f"{value} IS NULL"
-    state = f"""CASE WHEN {member} IS NULL THEN IF(array_contains(json_object_keys({_TEXT}), {name}), 'null', 'absent')
+    state = f"""CASE WHEN {member} IS NULL THEN IF({json_text.is_null_member(_TEXT, column.name)}, 'null', 'absent')
                      WHEN {unfit} THEN 'unfit' END"""
     return f"named_struct('field_name', {name}, 'state', {state}, 'chars', {chars})"
 
 
 def _paths_of(shapes: pa.Array) -> pa.Array:
     path_type = pa.struct([("json_path", pa.string()), ("json_type", pa.string())])
-    return pa.array([list(_paths(json.loads(shape))) for shape in shapes.to_pylist()], pa.list_(path_type))
+    return pa.array([list(_paths(_tree(shape))) for shape in shapes.to_pylist()], pa.list_(path_type))
+
+
+def _tree(shape: str) -> dict:
+    """A skeleton as nested containers. `json.loads` would recurse, and so limit the depth."""
+    root: list = []
+    containers, name = [root], None
+    for token in re.findall(r'"(?:[^"\\]|\\.)*":?|\w+|[^,]', shape):
+        if token.endswith(":"):
+            name = json.loads(token[:-1])
+        elif token in "]}":
+            containers.pop()
+        else:
+            value = {} if token == "{" else [] if token == "[" else json.loads(token)
+            if isinstance(containers[-1], dict):
+                containers[-1][name] = value
+            else:
+                containers[-1].append(value)
+            if token in "[{":
+                containers.append(value)
+    return root[0]
 
 
 def _paths(root: dict) -> set[tuple[bytes, str]]:

@@ -13,7 +13,9 @@ from hypothesis import strategies as st
 from millrace.functions import json_text
 from millrace.operators.codec import decode, encode
 from millrace.operators.envelopes import unwrap, wrap
+from millrace.reports.payloads import column_fit, schema_drift
 from millrace.schemas import EMPLOYEE, EMPLOYEE_FIELDS, MESSAGE
+from millrace.sources.tables import SCHEMAS
 from tests.awkward_tables import BAD_VALUES, UNUSUAL_VALUES
 from tests.support import at, bag, decode_by_hand, frame, message, strict_json
 
@@ -105,13 +107,37 @@ def test_long_values_are_read_whole(spark):
     assert json.loads(shape) == {"note": [0] * 50_000, "name": "", "password": 0}
 
 
-def test_values_beyond_the_limits_of_the_parser_are_rejected_without_an_error(spark):
-    def nested(depth):
-        return b'{"name":' * depth + b"1.5" + b"}" * depth
-
-    values = [nested(900), nested(5000), b"[" * 100_000, b'{"id":' + b"9" * 5000 + b"}"]
-    decoded = decode(frame(spark, [(value,) for value in values], "msg_value BINARY"), EMPLOYEE)
-    assert [row.reason for row in decoded.collect()] == [None, "bad_json", "bad_json", "bad_json"]
+def test_no_size_makes_a_valid_message_invalid(spark):
+    deep, long_name, long_text = '{"a\\"":[' * 1001 + "1.50" + "]}" * 1001, "n" * 50_001, "t" * 21_000_000
+    cases = [
+        (f'{{"x":{"9" * 1001},"id":1}}', None, (1, None)),
+        (f'{{"x":{deep},"id":1}}', None, (1, None)),
+        (f'{{"name": {deep}, "id": 1, "x": [ ]}}', None, (1, deep)),
+        (f'{{"x":"{long_name}","{long_name}" :[],"id":1}}', None, (1, None)),
+        (f'{{"name":{{"{long_name}":0.10}}}}', None, (None, f'{{"{long_name}":0.10}}')),
+        (f'{{"name":{"9" * 1001}}}', None, (None, "9" * 1001)),
+        (f'{{"name":"{long_text}"}}', None, (None, long_text)),
+        (f'{{"id":{"9" * 5000}}}', "bad_field", None),
+        (f'{{"id":{deep}}}', "bad_field", None),
+        (f"[{deep}]", "not_object", None),
+        (f'[{{"{long_name}":1}}]', "not_object", None),
+        (f'["{long_name}":1]', "bad_json", None),
+        (f'{{"{long_name}\\q":1}}', "bad_json", None),
+        (f'{{"name":{deep[:-1]}}}', "bad_json", None),
+        ("[" * 100_000, "bad_json", None),
+    ]
+    messages = frame(spark, [message(offset, case[0].encode()) for offset, case in enumerate(cases)], MESSAGE)
+    decoded = decode(messages, "id BIGINT, name STRING").selectExpr("log_offset", "reason", "IF(valid, record, NULL)")
+    assert [offset for offset, *found in decoded.collect() if tuple(found) != cases[offset][1:]] == []
+
+
+def test_payload_reports_read_oversized_messages(spark):
+    value = f'{{"id":null,"{"n" * 50_001}":{"9" * 1001},"deep":{"[" * 1200}{"]" * 1200}}}'
+    messages = frame(spark, [message(0, value.encode())], MESSAGE)
+    columns = frame(spark, [("employees", name, 1, "BIGINT", None) for name in ("id", "age")], SCHEMAS["sink_columns"])
+    fit = column_fit(messages, columns).select("field_name", "absent_count", "null_count")
+    assert bag(fit) == bag([("id", 0, 1), ("age", 1, 0)])
+    assert bag(schema_drift(messages, columns).select("json_type")) == {("null",): 1, ("number",): 1, ("array",): 1200}
 
 
 def test_encoding_is_compact_sorted_and_leaves_out_nulls(spark):
