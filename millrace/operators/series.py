@@ -1,7 +1,8 @@
 """Python functions over whole, sorted groups."""
 
-from collections.abc import Callable, Iterator, Sequence
-from itertools import pairwise
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import groupby, pairwise
+from operator import attrgetter, itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +11,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from millrace.schemas import Schema, as_struct
 
+SeriesFunction = Callable[[Iterator[pa.RecordBatch]], Iterable[pa.RecordBatch]]
+
+_RESULT_ROWS = 10_000
+
 
 def in_sequence(rows: DataFrame, keys: Sequence[str], by: Sequence[str]) -> DataFrame:
     """Bring each key's rows together, sorted, for a task to read through; `is_first` marks where a key begins."""
@@ -17,38 +22,47 @@ def in_sequence(rows: DataFrame, keys: Sequence[str], by: Sequence[str]) -> Data
     return rows.selectExpr("*", is_first).sortWithinPartitions(*keys, *by)
 
 
-def map_series(
-    rows: DataFrame, keys: Sequence[str], by: Sequence[str], function: Callable[[pa.Table], pa.Table], schema: Schema
+def stream_series(
+    rows: DataFrame, keys: Sequence[str], by: Sequence[str], function: SeriesFunction, schema: Schema
 ) -> DataFrame:
-    """Call a function with each key's rows, sorted, and return the rows that it gives.
+    """Call a function once per key, with an iterator over its sorted rows, and return the rows that it yields.
 
-    Like `applyInArrow`, but Spark does the sorting, small groups cross to Python many at a time, and results are cast
-    to the schema, so that a time passed through is accepted in any session time zone.
+    Only a batch at a time is in memory. Unlike with `applyInArrow`, Spark does the sorting, small groups cross to
+    Python many at a time, and results are cast to the schema, so a time passed through suits any session time zone.
     """
     struct = as_struct(schema).toNullable()
     fields = to_arrow_schema(struct)
 
+    def combined(results: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, alike in groupby(results, attrgetter("schema")):
+            yield from pa.Table.from_batches(alike).combine_chunks().select(fields.names).cast(fields).to_batches()
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in _whole_series(batches):
-            results = [function(series).select(fields.names) for series in group]
-            together = pa.concat_tables(results, promote_options="permissive").combine_chunks()
-            yield from together.cast(fields).to_batches()
+        waiting, waiting_rows = [], 0
+        for _, parts in groupby(_numbered_parts(batches), itemgetter(0)):
+            for result in function(part for _, part in parts):
+                waiting.append(result)
+                waiting_rows += len(result) + 1
+                if waiting_rows >= _RESULT_ROWS:
+                    yield from combined(waiting)
+                    waiting, waiting_rows = [], 0
+        yield from combined(waiting)
 
     return in_sequence(rows, keys, by).mapInArrow(run, struct)
 
 
-def _whole_series(batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.Table]]:
-    """For each batch, the series that end in it."""
-    unfinished: list[pa.RecordBatch] = []
+def map_series(
+    rows: DataFrame, keys: Sequence[str], by: Sequence[str], function: Callable[[pa.Table], pa.Table], schema: Schema
+) -> DataFrame:
+    """`stream_series` for series of bounded length, each as one table."""
+    return stream_series(rows, keys, by, lambda parts: function(pa.Table.from_batches(parts)).to_batches(), schema)
+
+
+def _numbered_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """The batches, cut where a series begins, each part with the number of its series."""
+    number = 0
     for marked in batches:
         is_first, batch = marked["is_first"].to_numpy(zero_copy_only=False), marked.drop_columns("is_first")
-        finished = []
         for start, end in pairwise(sorted({0, *np.flatnonzero(is_first).tolist(), len(batch)})):
-            if is_first[start] and unfinished:
-                finished.append(pa.Table.from_batches(unfinished))
-                unfinished = []
-            unfinished.append(batch.slice(start, end - start))
-        if finished:
-            yield finished
-    if unfinished:
-        yield [pa.Table.from_batches(unfinished)]
+            number += bool(is_first[start])
+            yield number, batch.slice(start, end - start)

@@ -1,16 +1,13 @@
 """Tumbling windows over the messages of a log: assigning, listing and processing them whole."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from millrace.functions.sql import struct_of
 from millrace.functions.time import WINDOW_SECONDS, floor_time
 from millrace.operators.grouping import summarize
-from millrace.operators.hot_keys import in_order
-from millrace.operators.ordered import Order
-from millrace.operators.series import map_series
+from millrace.operators.series import SeriesFunction, stream_series
 from millrace.schemas import LOG_ORDER, Schema
 
 _PAGE_BITS = 12
@@ -35,23 +32,13 @@ def join_pages(pages: DataFrame) -> DataFrame:
 
 
 def apply_to_windows(
-    rows: DataFrame,
-    function: Callable[[pa.Table], pa.Table],
-    schema: Schema,
-    seconds: float = WINDOW_SECONDS,
-    when_hot: Callable[[DataFrame, Order], DataFrame] | None = None,
+    rows: DataFrame, function: SeriesFunction, schema: Schema, seconds: float = WINDOW_SECONDS, **totals: str
 ) -> DataFrame:
-    """Call a function with each non-empty window, whole and in log order. It returns any number of rows of `schema`.
+    """Call a function once for each non-empty window, whatever its size. It yields any number of rows of `schema`.
 
-    The function holds a window in one task's memory. Where bursts can outgrow that, pass the same computation on
-    DataFrames as `when_hot`; windows that prove too large go there instead, in slices.
+    The function reads the window as an iterator of Arrow batches in log order, so a burst need not fit into memory.
+    `totals` are SQL aggregates over the whole window, added as columns, for what it must know before the last row.
     """
-
-    def whole(windowed: DataFrame) -> DataFrame:
-        return map_series(windowed, ["window_start"], LOG_ORDER, function, schema)
-
-    def by_size(windowed: DataFrame, order: Order) -> DataFrame:
-        return when_hot(windowed, order) if order.slice else whole(windowed)
-
-    windowed = assign_windows(rows, seconds)
-    return in_order(windowed, ["window_start"], LOG_ORDER, by_size) if when_hot else whole(windowed)
+    whole = (f"{total} OVER (PARTITION BY window_start) AS {name}" for name, total in totals.items())
+    windowed = assign_windows(rows, seconds).selectExpr("*", *whole)
+    return stream_series(windowed, ["window_start"], LOG_ORDER, function, schema)

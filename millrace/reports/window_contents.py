@@ -1,19 +1,20 @@
 """Reports that go through each window in log order."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from millrace.functions.sql import struct_of
-from millrace.functions.time import WINDOW_SECONDS, micros_between
+from millrace.functions.time import WINDOW_SECONDS
 from millrace.operators.chunks import number_chunks
 from millrace.operators.envelopes import wrap
 from millrace.operators.grouping import summarize
 from millrace.operators.hot_keys import in_order
-from millrace.operators.joins import lookup
 from millrace.operators.messages import distinct_messages, valid_records
 from millrace.operators.ordered import Order, running
-from millrace.operators.ranks import values_at_ranks
 from millrace.operators.windows import apply_to_windows, assign_windows
 from millrace.schemas import LOG_ORDER, Schema
 
@@ -23,7 +24,6 @@ _PROFILE = (
     "log_partition INT, log_offset BIGINT, window_start TIMESTAMP, item_no BIGINT, gap_micros BIGINT, "
     "salary_deviation DOUBLE"
 )
-_SALARY_BUCKET_BITS = 10
 
 
 def insert_chunks(
@@ -67,31 +67,19 @@ def envelope_lists(messages: DataFrame, page_size: int, window_seconds: float =
 def profile_windows(records: DataFrame, window_seconds: float = WINDOW_SECONDS) -> DataFrame:
     """Per record: its place in its window, the time since the one before, and its salary less the window's median."""
     salaries = records.select(*LOG_ORDER, "salary")
-    return apply_to_windows(salaries, _profile, _PROFILE, window_seconds, when_hot=_profile_in_slices)
-
-
-def _profile(window: pa.Table) -> pa.Table:
-    item_no = np.arange(len(window))
-    times = window["log_time"].to_numpy().view(np.int64)
-    salaries = window["salary"].to_numpy().astype(float)
-    unpaid = np.isnan(salaries)
-    median = 0.0 if unpaid.all() else np.median(salaries[~unpaid])
-    return pa.table(
-        {
-            **{name: window[name] for name in _PLACE},
-            "item_no": item_no,
-            "gap_micros": pa.array(np.diff(times, prepend=times[0]), mask=item_no == 0),
-            "salary_deviation": pa.array(salaries - median, mask=unpaid),
-        }
-    )
-
-
-def _profile_in_slices(windows: DataFrame, order: Order) -> DataFrame:
-    middle = values_at_ranks(windows, _WINDOW, "salary", _SALARY_BUCKET_BITS, low="(n + 1) DIV 2", high="n DIV 2 + 1")
-    placed = running(windows, order, earlier=("sum", "1"), time_before=("max", "log_time"))
-    return lookup(placed, middle, _WINDOW).selectExpr(
-        *_PLACE,
-        "coalesce(earlier, 0) AS item_no",
-        f"{micros_between('time_before', 'log_time')} AS gap_micros",
-        "salary - (low / 2 + high / 2) AS salary_deviation",
-    )
+    return apply_to_windows(salaries, _profile, _PROFILE, window_seconds, median_salary="median(salary)")
+
+
+def _profile(window: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    earlier = time_before = 0
+    for batch in window:
+        item_no, times = earlier + np.arange(len(batch)), batch["log_time"].to_numpy().view(np.int64)
+        yield pa.record_batch(
+            {
+                **{name: batch[name] for name in _PLACE},
+                "item_no": item_no,
+                "gap_micros": pa.array(np.diff(times, prepend=time_before), mask=item_no == 0),
+                "salary_deviation": pc.subtract(batch["salary"], batch["median_salary"]),
+            }
+        )
+        earlier, time_before = earlier + len(batch), times[-1]

@@ -170,9 +170,20 @@ def test_a_boundary_belongs_to_the_later_window_also_before_the_epoch(spark):
 
 def test_a_window_function_sees_whole_windows_in_log_order_and_may_return_nothing(spark):
     def offsets_of_busy_windows(window):
-        listed = [window["log_offset"].to_pylist()] if len(window) > 1 else []
-        return pa.table({"offsets": pa.array(listed, pa.list_(pa.int64()))})
+        offsets = pa.Table.from_batches(window)["log_offset"].to_pylist()
+        if len(offsets) > 1:
+            yield pa.record_batch({"offsets": [offsets]})
 
     rows = [message(1, {}, 1, 3), message(2, {}, 0, 59), message(3, {}, 0, 3), message(4, {}, 0, 60)]
     found = apply_to_windows(frame(spark, rows, MESSAGE), offsets_of_busy_windows, "offsets ARRAY<BIGINT>", seconds=60)
     assert bag(found) == bag([([3, 1, 2],)])
+
+
+def test_a_window_function_gets_a_burst_whole_in_one_call_and_in_bounded_batches(spark):
+    def recorded(window):
+        batches = [batch["log_offset"].to_pylist() for batch in window]
+        yield pa.record_batch({"offsets": [sum(batches, [])], "largest_batch": [max(map(len, batches))]})
+
+    rows = frame(spark, [message(offset, {}) for offset in random.Random(1).sample(range(25_000), 25_000)], MESSAGE)
+    ((offsets, largest_batch),) = apply_to_windows(rows, recorded, "offsets ARRAY<BIGINT>, largest_batch INT").collect()
+    assert offsets == list(range(25_000)) and largest_batch <= 10_000
