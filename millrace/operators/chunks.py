@@ -8,8 +8,8 @@ pass per series chains these outcomes, and every slice then knows the state to s
 from bisect import bisect_right
 from collections.abc import Iterator
 from functools import partial
-from itertools import accumulate
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -35,17 +35,27 @@ def number_chunks(rows: DataFrame, order: Order, size: str, limit: int) -> DataF
 def _pack(batches: Iterator[pa.RecordBatch], columns: list[str], size: str, limit: int) -> Iterator[pa.RecordBatch]:
     chunk = filled = 0
     for batch in batches:
-        numbers = []
-        inputs = batch.select(["is_first", "open_chunk", "open_size", size]).columns
-        values = [column.to_numpy(zero_copy_only=False).tolist() for column in inputs]
-        for is_first, open_chunk, open_size, row_size in zip(*values):
-            if is_first:
-                chunk, filled = open_chunk, open_size
-            if filled + row_size > limit:
-                chunk, filled = chunk + 1, 0
-            filled += row_size
-            numbers.append(chunk)
-        yield batch.select(columns).append_column("chunk_no", pa.array(numbers, pa.int64()))
+        is_first, before = batch["is_first"].to_numpy(zero_copy_only=False), _sizes_before(batch[size].to_numpy())
+        heads = np.union1d(0, np.flatnonzero(is_first))
+        ends = np.append(heads[1:], len(batch))
+        open_chunks, open_sizes = (batch[name].to_numpy()[heads] for name in ("open_chunk", "open_size"))
+        if not is_first[0]:
+            open_chunks[0], open_sizes[0] = chunk, filled
+
+        # A chunk opens at the first row of a series that does not fit, and at every row that jumps lead to from there.
+        overflows = np.maximum(np.searchsorted(before, before[heads] + limit - open_sizes, "right") - 1, heads)
+        opens, jumps = np.zeros(len(batch) + 1, bool), _next_chunks(before, limit)
+        opens[overflows[overflows < ends]] = True
+        jumps[:-1][jumps[:-1] >= np.repeat(ends, ends - heads)] = len(batch)
+        while jumps.min() < len(batch):
+            opens[jumps[opens]] = True
+            jumps = jumps[jumps]
+
+        opened = _sizes_before(opens[:-1])
+        numbers = opened[1:] + np.repeat(open_chunks - opened[heads], ends - heads)
+        last = np.flatnonzero(opens[:-1]).max(initial=heads[-1])
+        chunk, filled = numbers[-1], before[-1] - before[last] + (0 if opens[last] else open_sizes[-1])
+        yield batch.select(columns).append_column("chunk_no", pa.array(numbers))
 
 
 def _entry_states(rows: DataFrame, order: Order, size: str, limit: int) -> DataFrame:
@@ -53,7 +63,7 @@ def _entry_states(rows: DataFrame, order: Order, size: str, limit: int) -> DataF
     group = order.group
 
     def describe(piece: pa.Table) -> pa.Table:
-        outcomes = _outcomes(piece[size].to_numpy().tolist(), limit)
+        outcomes = _outcomes(piece[size].to_numpy(), limit)
         return pa.table({name: piece[name][:1] for name in group} | {name: [row] for name, row in outcomes.items()})
 
     def chain(slices: pa.Table) -> pa.Table:
@@ -74,14 +84,29 @@ def _entry_states(rows: DataFrame, order: Order, size: str, limit: int) -> DataF
     return map_series(described, order.keys, [order.slice], chain, as_struct(named, _ENTRY_STATE))
 
 
-def _outcomes(sizes: list[int], limit: int) -> dict[str, list[int]]:
+def _outcomes(sizes: np.ndarray, limit: int) -> dict[str, np.ndarray]:
     """What packing leaves behind if the first k rows join the open chunk, for every k that can fit into one."""
-    before = [0, *accumulate(sizes)]
-    end = len(sizes)
-    opened, left_open = [0] * (end + 1), [0] * (end + 1)
-    for start in reversed(range(end)):
-        following = max(start + 1, bisect_right(before, before[start] + limit) - 1)
-        opened[start] = opened[following] + 1
-        left_open[start] = left_open[following] if following < end else before[end] - before[start]
-    entries = bisect_right(before, limit)
-    return {"head_sizes": before[1:entries], "chunks_opened": opened[:entries], "left_open": left_open[:entries]}
+    before, rows = _sizes_before(sizes), np.arange(len(sizes) + 1)
+    following = _next_chunks(before, limit)
+    # Doubling the jumps takes every row to where the last chunk opens, and counts the chunks on the way.
+    jumps = np.where(following < len(sizes), following, rows)
+    passed = (jumps != rows).astype(np.int64)
+    while passed[jumps].any():
+        passed, jumps = passed + passed[jumps], jumps[jumps]
+    entries = np.searchsorted(before, limit, "right")
+    return {
+        "head_sizes": before[1:entries],
+        "chunks_opened": (passed + (rows < len(sizes)))[:entries],
+        "left_open": before[-1] - before[jumps[:entries]],
+    }
+
+
+def _sizes_before(sizes: np.ndarray) -> np.ndarray:
+    """The total before each row, and at the end."""
+    return np.append(0, np.cumsum(sizes, dtype=np.int64))
+
+
+def _next_chunks(before: np.ndarray, limit: int) -> np.ndarray:
+    """For each row, where the next chunk opens if one opens there. The end leads to itself."""
+    rows = np.arange(len(before))
+    return np.minimum(np.maximum(np.searchsorted(before, before + limit, "right") - 1, rows + 1), rows[-1])

@@ -1,7 +1,6 @@
 """When a series first reaches a level, without pairing each question with every later row."""
 
-import heapq
-
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -17,17 +16,14 @@ def first_reaching(rows: DataFrame, order: Order, value: str, goal: str) -> Data
     (point,) = order.by
 
     def scan(series: pa.Table) -> pa.Table:
-        reached: list[int | None] = [None] * len(series)
-        waiting: list[tuple[int, int]] = []
-        for row, (level, wanted) in enumerate(zip(series[value].to_pylist(), series[goal].to_pylist())):
-            while waiting and waiting[0][0] <= level:
-                reached[heapq.heappop(waiting)[1]] = row
-            if wanted is not None:
-                heapq.heappush(waiting, (wanted, row))
-        answered = series.append_column("reached_at", series[point].take(pa.array(reached, pa.int64())))
-        return answered.filter(series[goal].is_valid())
-
-    scanned = map_series(rows, order.group, order.by, scan, rows.selectExpr("*", f"{point} AS reached_at").schema)
+        asking = np.flatnonzero(series[goal].is_valid().to_numpy())
+        asked = series.take(asking)
+        reached = _first_at_least(series[value].to_numpy(), asking + 1, asked[goal].to_numpy())
+        return asked.append_column("reached_at", series[point].take(pa.array(reached, mask=reached == len(series))))
+
+    counted = rows.selectExpr("*", f"count({goal}) OVER (PARTITION BY {', '.join(order.group)}) AS goals")
+    answers = rows.selectExpr("*", f"{point} AS reached_at").schema
+    scanned = map_series(counted.where("goals > 0").drop("goals"), order.group, order.by, scan, answers)
     if not order.slice:
         return scanned
     scanned = materialize(scanned)
@@ -35,6 +31,26 @@ def first_reaching(rows: DataFrame, order: Order, value: str, goal: str) -> Data
     return scanned.where("reached_at IS NOT NULL").unionByName(later)
 
 
+def _first_at_least(values: np.ndarray, starts: np.ndarray, goals: np.ndarray) -> np.ndarray:
+    """For each start, the first place from there on whose value reaches its goal, or else the number of values.
+
+    All searches go up and then down a pyramid of block maxima together, skipping each block that is too low.
+    """
+    pyramid = [values]
+    while len(pyramid[-1]) > 1:
+        pyramid.append(np.maximum.reduceat(pyramid[-1], np.arange(0, len(pyramid[-1]), 2)))
+
+    def too_low(places: np.ndarray, level: int) -> np.ndarray:
+        return (pyramid[level].take(places >> level, mode="clip") < goals).astype(np.int64)
+
+    places = starts
+    for level in range(len(pyramid)):
+        places = places + ((places >> level & too_low(places, level)) << level)
+    for level in reversed(range(len(pyramid))):
+        places = places + ((places % (1 << level) == 0) * too_low(places, level) << level)
+    return np.minimum(places, len(values))
+
+
 def _in_later_slices(goals: DataFrame, rows: DataFrame, order: Order, value: str, goal: str) -> DataFrame:
     """Send each open goal to the first later slice that is high enough; any point there is late enough."""
     slices = summarize(rows, order.group, peak=f"max({value})")
