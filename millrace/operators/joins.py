@@ -1,15 +1,19 @@
 """Joins that stay parallel when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
+from itertools import chain, pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampType
 
-from millrace.runtime import shuffle_tasks
+from millrace.runtime import materialize, shuffle_tasks
 
 BROADCAST_ROWS = 500_000
 
 _SALTED_KEYS = 200
+_KEY_RANGES = 32
+_KEY_BUCKETS = 1024
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
@@ -58,6 +62,27 @@ def broadcast_if_small(table: DataFrame, row_count: int | None = None) -> DataFr
     return F.broadcast(table) if (table.count() if row_count is None else row_count) <= BROADCAST_ROWS else table
 
 
+def matching(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """The rows of a large table whose integer or time key occurs in the given rows. A null key matches nothing.
+
+    The keys become a few ranges, parted at their widest gaps, by which sorted files or an index skip the rest of the
+    table. What is left is checked against the keys themselves, as it is scanned if they are few enough to broadcast.
+    """
+    is_time = isinstance(rows.schema[key].dataType, TimestampType)
+    number, value = (f"unix_micros({key})", "timestamp_micros({}L)") if is_time else (f"bigint({key})", "{}L")
+    keys = materialize(rows.where(f"{key} IS NOT NULL").select(key).distinct())
+    low, high, count = keys.selectExpr(f"min({number})", f"max({number})", "count(*)").first()
+    if not count:
+        return table.limit(0)
+    shift = ((high - low) // _KEY_BUCKETS).bit_length()
+    buckets = keys.groupBy(F.expr(f"shiftright({number}, {shift})")).agg(F.min(F.expr(number)), F.max(F.expr(number)))
+    spans = sorted(buckets.collect())
+    gaps = sorted(((one[2], other[1]) for one, other in pairwise(spans)), key=lambda gap: gap[0] - gap[1])
+    ends = [value.format(end) for end in sorted([low, *chain(*gaps[: _KEY_RANGES - 1]), high])]
+    in_ranges = " OR ".join(f"{key} BETWEEN {start} AND {end}" for start, end in zip(ends[::2], ends[1::2]))
+    return lookup(table.where(in_ranges), broadcast_if_small(keys, count), [key], "left_semi")
+
+
 def _key_hash(on: Sequence[str]) -> str:
     """Keys are hashed as text, so that an INT on one side and a BIGINT on the other agree."""
     return f"xxhash64({', '.join(f'string({key})' for key in on)})"

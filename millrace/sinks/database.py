@@ -22,6 +22,9 @@ PASSWORD_VARIABLE = "MILLRACE_JDBC_PASSWORD"
 # Writers to one embedded table mostly wait for each other, so more of them gain nothing.
 _EMBEDDED_CONNECTIONS = 4
 
+# BIGINT, INTEGER and SMALLINT in java.sql.Types.
+_JDBC_INTEGER_TYPES = (-5, 4, 5)
+
 # Column types that hold a Spark type without loss: in standard SQL, and where a database differs from it.
 _STANDARD_TYPES = {
     "tinyint": "SMALLINT",
@@ -63,7 +66,7 @@ class Database:
     timeout_seconds: int = 0
 
     @classmethod
-    def from_settings(cls, spark: SparkSession, url: str | None = None) -> Database:
+    def from_settings(cls, spark: SparkSession, url: str | None = None, embedded_name: str = "database") -> Database:
         """The database that the `spark.millrace.jdbc.*` settings describe; without an address, an embedded one."""
 
         def setting(name: str, default: str | int | None = None) -> str | int | None:
@@ -71,7 +74,7 @@ class Database:
 
         url = url or setting("url")
         return cls(
-            url=url or _embedded_url(spark),
+            url=url or _embedded_url(spark, embedded_name),
             user=setting("user", os.environ.get(USER_VARIABLE)),
             password=setting("password", os.environ.get(PASSWORD_VARIABLE)),
             driver_class=setting("driverClass"),
@@ -136,35 +139,58 @@ class Transaction:
         with self._prepared(sql, parameters) as statement:
             return statement.executeLargeUpdate()
 
+    def numbers(self, sql: str, *parameters: str | int) -> list[tuple[int, ...]]:
+        """The few rows of integers that a query returns, with 0 for null."""
+        with self._prepared(sql, parameters) as statement:
+            result, rows = statement.executeQuery(), []
+            width = result.getMetaData().getColumnCount()
+            while result.next():
+                rows.append(tuple(result.getLong(column + 1) for column in range(width)))
+            return rows
+
     def number(self, sql: str, *parameters: str | int) -> int:
         """The one number that a query returns."""
-        with self._prepared(sql, parameters) as statement:
-            result = statement.executeQuery()
-            result.next()
-            return result.getLong(1)
+        return self.numbers(sql, *parameters)[0][0]
 
     def quote(self, column: str) -> str:
         mark = self._connection.getMetaData().getIdentifierQuoteString()
         return mark + column.replace(mark, mark * 2) + mark
 
-    def columns(self, table: str) -> list[str]:
-        """A table's column names as the database spells them."""
+    def columns(self, table: str) -> dict[str, int]:
+        """A table's column names as the database spells them, and their JDBC types."""
         with self._prepared(f"SELECT * FROM {table} WHERE 1 = 0", ()) as statement:
             description = statement.executeQuery().getMetaData()
-            return [description.getColumnName(number + 1) for number in range(description.getColumnCount())]
+            numbers = range(1, description.getColumnCount() + 1)
+            return {description.getColumnName(number): description.getColumnType(number) for number in numbers}
+
+    def indexed_integers(self, table: str) -> list[str]:
+        """The integer columns of a table that lead an index, those of unique indexes first."""
+        types, leading = self.columns(table), []
+        with closing(self._connection.getMetaData().getIndexInfo(*self._place(table), False, True)) as result:
+            while result.next():
+                if result.getInt("ORDINAL_POSITION") == 1:
+                    leading.append(result.getString("COLUMN_NAME"))
+        return [column for column in leading if types.get(column) in _JDBC_INTEGER_TYPES]
 
     def tables(self, prefix: str) -> list[str]:
-        """The lower-cased names of the current schema's tables that start with a prefix."""
-        catalog = self._connection.getMetaData()
-        pattern = prefix.upper() if catalog.storesUpperCaseIdentifiers() else prefix
-        pattern = pattern.lower() if catalog.storesLowerCaseIdentifiers() else pattern
-        place = self._connection.getCatalog(), self._connection.getSchema()
-        names = []
-        with closing(catalog.getTables(*place, pattern + "%", None)) as result:
+        """The lower-cased names of the tables that start with a prefix, in its schema or else in the current one."""
+        *place, start = self._place(prefix)
+        schema, names = prefix[: prefix.rfind(".") + 1], []
+        with closing(self._connection.getMetaData().getTables(*place, start + "%", None)) as result:
             while result.next():
-                names.append(result.getString("TABLE_NAME").lower())
+                names.append((schema + result.getString("TABLE_NAME")).lower())
         return [name for name in names if name.startswith(prefix.lower())]
 
+    def _place(self, table: str) -> tuple[str | None, str | None, str]:
+        """A table's catalog, schema and name as the database stores them. MySQL calls its schemas catalogs."""
+        description = self._connection.getMetaData()
+        table = table.upper() if description.storesUpperCaseIdentifiers() else table
+        table = table.lower() if description.storesLowerCaseIdentifiers() else table
+        schema, _, name = table.rpartition(".")
+        if schema and not description.supportsSchemasInTableDefinitions():
+            return schema, None, name
+        return self._connection.getCatalog(), schema or self._connection.getSchema(), name
+
     @contextmanager
     def _prepared(self, sql: str, parameters: tuple[str | int, ...]) -> Iterator[JavaObject]:
         with closing(self._connection.prepareStatement(sql)) as statement:
@@ -174,7 +200,7 @@ class Transaction:
             yield statement
 
 
-def _embedded_url(spark: SparkSession) -> str:
+def _embedded_url(spark: SparkSession, name: str) -> str:
     """Apache Derby inside the session's own process, for trying things out. It opens no port."""
     if not re.fullmatch(r"local(\[.*])?", spark.sparkContext.master):
         raise RuntimeError(
@@ -184,4 +210,4 @@ def _embedded_url(spark: SparkSession) -> str:
     shared = urlparse(shared_folder(spark))
     folder = shared.path if shared.scheme in ("", "file") else local_scratch()
     spark._jvm.java.lang.System.getProperties().putIfAbsent("derby.stream.error.file", f"{local_scratch()}/derby.log")
-    return f"jdbc:derby:{folder}/database-{spark.sparkContext.applicationId};create=true"
+    return f"jdbc:derby:{folder}/{name}-{spark.sparkContext.applicationId};create=true"

@@ -30,8 +30,8 @@ class FolderStore(Store):
         self.refresh()
 
     def refresh(self) -> None:
-        self._next_commit = self._files.count(f"{self.root}/commit=*")
-        self._state = self._read_state(self._next_commit - 1) if self._next_commit else {"batches": {}, "tables": {}}
+        self.next_commit = self._files.count(f"{self.root}/commit=*")
+        self._state = self._read_state(self.next_commit - 1) if self.next_commit else {"batches": {}, "tables": {}}
 
     def has(self, batch: Batch) -> bool:
         return batch.batch_id <= self._state["batches"].get(batch.query_id, -1)
@@ -54,7 +54,7 @@ class FolderStore(Store):
 
     def superseded(self, table: Table) -> list[str]:
         """The table's folders that later commits have replaced or folded in. Only older readers still use them."""
-        current, first_unknown = set(self.folders(table)), self._commit_folder(self._next_commit)
+        current, first_unknown = set(self.folders(table)), self._commit_folder(self.next_commit)
         written = self._files.glob(self.pattern(table) + _replaced_levels(table))
         return [folder for folder in written if folder < first_unknown and folder not in current]
 
@@ -74,6 +74,8 @@ class FolderStore(Store):
             rows = table.fold(rows, self._scan_folders(table, self.folders(table)[-folded:]))
         if table.partition_by:
             rows = rows.hint("rebalance", *table.partition_by)
+        elif key := table.index or table.merge_key:
+            rows = rows.sortWithinPartitions(key)
         rows.write.partitionBy(*table.partition_by).parquet(f"{self._staging_folder(attempt)}/table={table.name}")
 
     def _publish(self, attempt: str, tables: list[Table], batch: Batch | None) -> None:
@@ -82,15 +84,15 @@ class FolderStore(Store):
             "batches": self._state["batches"] | ({batch.query_id: batch.batch_id} if batch else {}),
             "tables": self._state["tables"] | {table.name: self._entry_after_write(table) for table in tables},
         }
-        staging, published = self._staging_folder(attempt), self._commit_folder(self._next_commit)
+        staging, published = self._staging_folder(attempt), self._commit_folder(self.next_commit)
         self._files.create_text(f"{staging}/_commit.json", json.dumps(state))
         if not self._files.exists(published):
             self._files.rename(staging, published)
         # The loser of a race ends up as a hidden folder inside the winner's, so the name alone proves nothing.
-        if self._read_state(self._next_commit)["attempt"] != attempt:
+        if self._read_state(self.next_commit)["attempt"] != attempt:
             raise ConcurrentCommit(f"Another writer has made {published}.")
         self._state = state
-        self._next_commit += 1
+        self.next_commit += 1
 
     def _discard(self, attempt: str) -> None:
         self._files.remove(self._staging_folder(attempt))
@@ -113,10 +115,10 @@ class FolderStore(Store):
 
     def _entry_after_write(self, table: Table) -> dict:
         if table.mode is Mode.REPLACE:
-            return {"writes": 1, "spans": _spans([self._next_commit])}
+            return {"writes": 1, "spans": _spans([self.next_commit])}
         commits = self._commits_of(table)
         kept = commits[: len(commits) - self._commits_to_fold(table)]
-        return {"writes": self._entry(table)["writes"] + 1, "spans": _spans([*kept, self._next_commit])}
+        return {"writes": self._entry(table)["writes"] + 1, "spans": _spans([*kept, self.next_commit])}
 
     def _commits_of(self, table: Table) -> list[int]:
         return [number for first, last in self._entry(table)["spans"] for number in range(first, last + 1)]

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType, VarcharType
 
-from millrace.operators.joins import broadcast_if_small, lookup
+from millrace.operators.joins import matching
 from millrace.schemas import Schema, as_struct
 
 MAIN_TABLE = "records"
@@ -41,7 +41,7 @@ class Table:
                   or in how many steps rows are folded. Each write has to be folded already.
     merge_key     a non-null integer or time column in which all rows that belong together agree. With it, a database
                   updates them in place.
-    index         an integer or time column that reads filter on, for a database to index.
+    index         an integer or time column that reads filter on. A database indexes it, and files are sorted on it.
     partition_by  columns that become folder levels, where the store has folders.
     """
 
@@ -86,6 +86,9 @@ class Store(ABC):
     A store has one writer at a time. A second one is not merged but fenced off with `ConcurrentCommit`.
     """
 
+    next_commit: int
+    """The number of commits so far, and so the number that the next one gets."""
+
     def __init__(self, spark: SparkSession) -> None:
         self.spark = spark
 
@@ -111,16 +114,11 @@ class Store(ABC):
         """The table's committed rows; none if it was never written."""
         return self._merged(table, self._scan(table))
 
-    def read_matching(self, table: Table, rows: DataFrame) -> DataFrame:
-        """The committed rows that share a merge key with the given ones. The others are dropped as they are scanned."""
+    def read_matching(self, table: Table, rows: DataFrame, key: str | None = None) -> DataFrame:
+        """The committed rows that share their merge key, or their indexed column, with one of the given rows."""
         if not self.holds(table):
             return self._empty(table)
-        key = table.merge_key
-        keys = rows.select(key).distinct()
-        # Through Arrow, because `first` would return a time in the local zone, where it can be ambiguous.
-        low, high, count = keys.agg(F.min(key), F.max(key), F.count(key)).toArrow().to_pylist()[0].values()
-        in_range = self._scan(table).where(F.col(key).between(low, high))
-        return self._merged(table, lookup(in_range, broadcast_if_small(keys, count), [key], "left_semi"))
+        return self._merged(table, matching(self._scan(table), rows, key or table.merge_key))
 
     @abstractmethod
     def holds(self, table: Table) -> bool:

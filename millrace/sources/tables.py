@@ -6,6 +6,8 @@ from millrace.files import Files
 from millrace.schemas import EMPLOYEE, GROUP_OFFSET, LEDGER_ENTRY, MESSAGE, POSITION_SCHEMA, Schema
 
 BATCH_BYTES = 128 << 30
+DATABASE_BATCH_BYTES = 256 << 20
+"""A batch for a database is one transaction there, so it is far smaller than one for a folder."""
 
 SCHEMAS = {
     "message_log": MESSAGE,
