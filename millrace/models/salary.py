@@ -8,7 +8,7 @@ with one row per department, so their number is not limited.
 from pyspark.sql import DataFrame
 
 from millrace.operators.grouping import summarize
-from millrace.operators.joins import lookup
+from millrace.operators.joins import salted_lookup
 from millrace.runtime import materialize
 from millrace.sinks.store import Mode, Table
 from millrace.sources.generator import SALARIES
@@ -56,7 +56,7 @@ def impute(rows: DataFrame, model: DataFrame) -> DataFrame:
     line = f"coalesce(intercept + slope * {_AGE}, {intercept}D + {slope}D * {_AGE})"
     filled = f"coalesce(salary, CAST(floor(predicted_salary / {step} + 0.5D) * {step} AS INT))"
     return (
-        lookup(rows, model.where("NOT is_default"), ["department"])
+        salted_lookup(rows, model.where("NOT is_default"), ["department"])
         .selectExpr(*rows.columns, f"round(least(greatest({line}, {low}), {high}), 2) AS predicted_salary")
         .selectExpr("*", f"{filled} AS filled_salary")
     )

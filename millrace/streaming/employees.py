@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 
 from millrace.operators.codec import decode
 from millrace.operators.grouping import add_up, latest, summarize
-from millrace.operators.joins import salted_lookup
+from millrace.operators.joins import matching, salted_lookup
 from millrace.operators.messages import valid_records
-from millrace.runtime import materialize
+from millrace.runtime import new_folder
 from millrace.schemas import EMPLOYEE, EMPLOYEE_FIELDS, LOG_ORDER, POSITION, POSITION_SCHEMA
 from millrace.sinks.quarantine import QUARANTINE, rejected
 from millrace.sinks.store import MAIN_TABLE, Mode, Store, Table, Writes
@@ -116,16 +116,19 @@ class ClassifyIncoming(StreamJob):
     """Judge each valid record against a fixed table: no_id, new, same or changed."""
 
     def __init__(self, existing: DataFrame) -> None:
-        # The table is reduced once, to one row per record and one per id, so a frequent id multiplies nothing.
-        self._records = materialize(summarize(existing.where("id IS NOT NULL"), EMPLOYEE_FIELDS, copies="count(*)"))
-        self._ids = materialize(summarize(self._records, ["id"], id_rows="sum(copies)"))
+        # The table is reduced once to a row per record and sorted by id, so that a batch reads only around its own ids.
+        records = summarize(existing.where("id IS NOT NULL"), EMPLOYEE_FIELDS, copies="count(*)")
+        folder = new_folder(existing.sparkSession, "records-by-id")
+        records.orderBy(*EMPLOYEE_FIELDS).write.parquet(folder)
+        self._records = existing.sparkSession.read.schema(records.schema).parquet(folder)
 
     def expand(self, rows: DataFrame) -> DataFrame:
         return valid_records(rows, EMPLOYEE)
 
     def writes(self, batch: MicroBatch) -> Writes:
-        compared = salted_lookup(batch.rows, self._records, EMPLOYEE_FIELDS).select(*POSITION, "id", "copies")
+        records = batch.keep(matching(self._records, batch.rows, "id"))
+        compared = salted_lookup(batch.rows, records, EMPLOYEE_FIELDS).select(*POSITION, "id", "copies")
         verdict = """CASE WHEN id IS NULL THEN 'no_id' WHEN id_rows IS NULL THEN 'new'
                           WHEN copies IS NULL THEN 'changed' ELSE 'same' END"""
-        counted = salted_lookup(batch.keep(compared), self._ids, ["id"])
+        counted = salted_lookup(batch.keep(compared), summarize(records, ["id"], id_rows="sum(copies)"), ["id"])
         return {VERDICTS: counted.selectExpr("*", "coalesce(id_rows, 0) AS target_rows", f"{verdict} AS verdict")}

@@ -16,10 +16,11 @@ from millrace.functions.time import (
 )
 from millrace.operators.codec import decode
 from millrace.operators.grouping import add_up, summarize
+from millrace.operators.joins import broadcast_if_small, lookup
 from millrace.operators.offsets import MAX_OFFSET, within
 from millrace.operators.ordered import Order, running
 from millrace.schemas import EMPLOYEE, PARTITION, POSITION, POSITION_SCHEMA, Schema
-from millrace.sinks.store import Mode, Store, Table, Writes
+from millrace.sinks.store import Store, Table, Writes
 from millrace.streaming.job import MicroBatch, StreamJob
 
 VALUE_BYTES = "CAST(coalesce(octet_length(msg_value), 0) AS BIGINT) AS value_bytes"
@@ -42,7 +43,12 @@ ACKNOWLEDGEMENTS = Table(
     merge=lambda rows: summarize(rows, POSITION, committed_at="min(committed_at)"),
     index="log_offset",
 )
-UNACKNOWLEDGED = Table("unacknowledged", f"{POSITION_SCHEMA}, log_time TIMESTAMP", Mode.REPLACE)
+ACKNOWLEDGED_UP_TO = Table(
+    "acknowledged_up_to",
+    "topic STRING, log_partition INT, last_offset BIGINT",
+    merge=lambda rows: summarize(rows, PARTITION, last_offset="max(last_offset)"),
+)
+WAITED = Table("waited", f"{POSITION_SCHEMA}, log_time TIMESTAMP", index="log_offset")
 OVERDUE = Table("overdue", f"{POSITION_SCHEMA}, log_time TIMESTAMP")
 
 
@@ -108,9 +114,9 @@ class RejectRateAlerts(StreamJob):
 class DeadlineMisses(StreamJob):
     """Find the messages that a reader group has not acknowledged, or acknowledged only after the deadline.
 
-    More commits can only make an acknowledgement earlier, so a message that is in time once is forgotten. A batch looks
-    again at just the unacknowledged messages, and `misses` checks the overdue ones against every commit received.
-    The two streams may therefore interleave in any way.
+    More commits can only make an acknowledgement earlier, so a message that is in time once is forgotten. One that has
+    to wait is written once, and read again only by the batch whose commits reach it. `misses` checks the overdue ones
+    against every commit received. The two streams may therefore interleave in any way.
     """
 
     group_id: str
@@ -128,24 +134,39 @@ class DeadlineMisses(StreamJob):
         return messages.select(*POSITION, "log_time", "committed_at")
 
     def writes(self, batch: MicroBatch) -> Writes:
-        store, known = batch.store, batch.rows
+        store, commits = batch.store, batch.rows.where("committed_at IS NOT NULL")
+        reached = summarize(commits, PARTITION, last_offset="max(log_offset)")
+        known = batch.rows
         if store.holds(ACKNOWLEDGEMENTS):
-            known = known.unionByName(store.read(UNACKNOWLEDGED), allowMissingColumns=True)
-            spans = summarize(known, ["log_partition"], low="min(log_offset)", high=f"{MAX_OFFSET}L").collect()
+            known = known.unionByName(batch.keep(self._newly_acknowledged(store, reached)), allowMissingColumns=True)
+            messages = known.where("log_time IS NOT NULL")
+            spans = summarize(messages, ["log_partition"], low="min(log_offset)", high=f"{MAX_OFFSET}L").collect()
             recent = store.read(ACKNOWLEDGEMENTS).where(within(spans, "log_offset"))
             known = known.unionByName(recent, allowMissingColumns=True)
         missed = batch.keep(self._missed(known))
         return {
-            ACKNOWLEDGEMENTS: ACKNOWLEDGEMENTS.merge(batch.rows.where("committed_at IS NOT NULL")),
-            UNACKNOWLEDGED: missed.where("acknowledged_at IS NULL"),
+            ACKNOWLEDGEMENTS: ACKNOWLEDGEMENTS.merge(commits),
+            ACKNOWLEDGED_UP_TO: reached,
+            WAITED: missed.where("acknowledged_at IS NULL"),
             OVERDUE: missed.where("acknowledged_at IS NOT NULL"),
         }
 
     def misses(self, store: Store) -> DataFrame:
         """Each missed message's position and log_time, and acknowledged_at, which is null if it never was."""
-        suspects = store.read(UNACKNOWLEDGED).union(store.read(OVERDUE))
+        waited = lookup(store.read(WAITED), broadcast_if_small(store.read(ACKNOWLEDGED_UP_TO)), PARTITION)
+        waiting = waited.where("last_offset IS NULL OR log_offset > last_offset").drop("last_offset")
+        suspects = waiting.union(store.read(OVERDUE))
         return self._missed(suspects.unionByName(store.read(ACKNOWLEDGEMENTS), allowMissingColumns=True))
 
+    def _newly_acknowledged(self, store: Store, reached: DataFrame) -> DataFrame:
+        """The stored messages between how far each partition was acknowledged and how far it is now."""
+        steps = lookup(reached.withColumnRenamed("last_offset", "high"), store.read(ACKNOWLEDGED_UP_TO), PARTITION)
+        steps = steps.selectExpr("log_partition", "topic", "coalesce(last_offset + 1, 0) AS low", "high")
+        spans = steps.collect()
+        nearby = store.read(WAITED).where(within(spans, "log_offset"))
+        stepped = lookup(nearby, broadcast_if_small(steps, len(spans)), PARTITION, "inner")
+        return stepped.where("log_offset BETWEEN low AND high").drop("low", "high")
+
     def _missed(self, events: DataFrame) -> DataFrame:
         offsets = summarize(events, POSITION, log_time="min(log_time)", committed_at="min(committed_at)")
         from_the_end = Order.by_number(PARTITION, "log_offset").reversed()

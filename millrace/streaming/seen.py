@@ -11,6 +11,8 @@ from millrace.operators.grouping import summarize
 from millrace.operators.joins import broadcast_if_small, lookup
 from millrace.operators.messages import distinct_messages
 from millrace.operators.offsets import BLOCK, bit_of, bitmaps, with_block, within
+from millrace.runtime import materialize
+from millrace.schemas import POSITION
 from millrace.sinks.store import Store, Table
 
 SEEN = Table(
@@ -22,20 +24,24 @@ SEEN = Table(
 
 
 def unseen(rows: DataFrame, store: Store) -> DataFrame:
-    """One row for each message that the store has not taken in yet. The rows are read twice.
+    """One row for each message that the store has not taken in yet. The rows are read more than once.
 
-    A batch from a broker repeats nothing within itself and touches few seen blocks. It passes without a shuffle.
+    Repeats are found from the positions alone. Only the payloads of messages that the rows hold twice are shuffled, and
+    a batch that repeats nothing, as a broker delivers it, passes as it is.
     """
-    partitions = summarize(
-        bitmaps(rows, deliveries="count(*)"),
-        ["log_partition"],
-        low="min(offset_block)",
-        high="max(offset_block)",
-        has_repeats="bool_or(deliveries > bit_count(offset_bits))",
-    )
+    deliveries = summarize(rows, POSITION[::-1], deliveries="count(*)")
+    blocks = materialize(bitmaps(deliveries, repeated_bits=f"bit_or(IF(deliveries > 1, {bit_of('log_offset')}, 0))"))
     # One row per partition number: as much as a broker source keeps about every batch.
-    spans = partitions.collect()
-    nearby = store.read(SEEN).where(within(spans, "offset_block"))
-    marked = lookup(with_block(rows), broadcast_if_small(nearby), BLOCK)
-    new = marked.where(f"coalesce(offset_bits, 0) & {bit_of('log_offset')} = 0").drop("offset_block", "offset_bits")
-    return distinct_messages(new) if any(span.has_repeats for span in spans) else new
+    spans = summarize(blocks, ["log_partition"], low="min(offset_block)", high="max(offset_block)").collect()
+    nearby = store.read(SEEN).where(within(spans, "offset_block")).withColumnRenamed("offset_bits", "stored_bits")
+    compared = lookup(blocks, nearby, BLOCK).selectExpr(
+        *BLOCK, "repeated_bits", "offset_bits & coalesce(stored_bits, 0) AS seen_bits"
+    )
+    suspects = materialize(compared.where("repeated_bits != 0 OR seen_bits != 0"))
+    suspect_count, has_repeats = suspects.selectExpr("count(*)", "bool_or(repeated_bits & ~seen_bits != 0)").first()
+    if not suspect_count:
+        return rows
+    is_seen, is_repeated = (f"coalesce({name}_bits, 0) & {bit_of('log_offset')} != 0" for name in ("seen", "repeated"))
+    new = lookup(with_block(rows), broadcast_if_small(suspects, suspect_count), BLOCK).where(f"NOT {is_seen}")
+    single = new.where(f"NOT {is_repeated}").select(*rows.columns)
+    return single.union(distinct_messages(new.where(is_repeated).select(*rows.columns))) if has_repeats else single
