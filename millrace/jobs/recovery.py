@@ -11,15 +11,16 @@ from millrace.operators.messages import distinct_messages, valid_records
 from millrace.operators.offsets import BLOCK, with_block
 from millrace.runtime import materialize
 from millrace.schemas import ATTEMPT, BATCH, EMPLOYEE, EMPLOYEE_FIELDS, LEDGER_ENTRY, POSITION, POSITION_SCHEMA
-from millrace.sinks.store import MAIN_TABLE, Batch, Mode, Store, Table
+from millrace.sinks.store import MAIN_TABLE, Batch, Store, Table
 
 _BATCH = "query_id STRING, batch_id BIGINT"
 
 LEDGER = Table("ledger", LEDGER_ENTRY)
 REPLAYED = Table(MAIN_TABLE, f"{POSITION_SCHEMA}, {_BATCH}, {EMPLOYEE}")
-EXPIRED_BATCHES = Table("expired_batches", f"{_BATCH}, expired_ranges BIGINT", Mode.REPLACE)
+EXPIRED_BATCHES = Table("expired_batches", f"{_BATCH}, expired_ranges BIGINT")
 RECOVERED = Table(MAIN_TABLE, f"{POSITION_SCHEMA}, {_BATCH}, attempt INT, {EMPLOYEE}")
-DISCARDED = Table("discarded_attempts", f"{_BATCH}, attempt INT, staged_count BIGINT, reason STRING", Mode.REPLACE)
+DISCARDED = Table("discarded_attempts", f"{_BATCH}, attempt INT, staged_count BIGINT, reason STRING")
+PUBLISHED = Table("published_attempts", f"{_BATCH}, attempt INT")
 
 
 def adopt_ledger(store: Store, ledger: DataFrame) -> None:
@@ -30,8 +31,8 @@ def adopt_ledger(store: Store, ledger: DataFrame) -> None:
 def replay_uncommitted(store: Store, messages: DataFrame, ranges: DataFrame) -> None:
     """Load the valid messages that only uncommitted batches cover, each under the batch that planned it first.
 
-    Uncommitted batches that start below what the log still holds cannot be completed; they are listed in
-    `expired_batches`.
+    Every uncommitted batch then enters the ledger, even with no rows. Those that start below what the log still holds
+    cannot be completed, and stay listed in `expired_batches` as the record of that loss.
     """
     ranges = with_commit_time(ranges, store.read(LEDGER))
     # A committed batch sorts before any other, so one lookup tells both whether a message is loaded and whose it is.
@@ -41,12 +42,12 @@ def replay_uncommitted(store: Store, messages: DataFrame, ranges: DataFrame) ->
     nearby = lookup(with_block(messages), broadcast_if_small(covers.select(*BLOCK)), BLOCK, "left_semi")
     missed = least_covering(distinct_messages(nearby.drop("offset_block")), covers, "claim").where("claim.uncommitted")
     rows = materialize(valid_records(missed, EMPLOYEE, "claim.query_id", "claim.batch_id"))
-    expired = expired_ranges(ranges.where("committed_at IS NULL"), messages)
+    uncommitted = ranges.where("committed_at IS NULL")
     store.commit(
         {
             REPLAYED: rows,
-            LEDGER: summarize(rows, BATCH, row_count="count(*)", committed_at="current_timestamp()"),
-            EXPIRED_BATCHES: summarize(expired, BATCH, expired_ranges="count(*)"),
+            LEDGER: _ledger_entries(uncommitted, rows),
+            EXPIRED_BATCHES: summarize(expired_ranges(uncommitted, messages), BATCH, expired_ranges="count(*)"),
         }
     )
 
@@ -56,12 +57,13 @@ def recover_prepared(store: Store, staged_rows: DataFrame, txn_events: DataFrame
 
     A message that several batches staged is published by the first of them. The others still enter the ledger, even
     with no rows, so that a second recovery finds nothing to do. Every other staged attempt is listed, with the reason,
-    in `discarded_attempts`.
+    in `discarded_attempts`. An attempt is judged once, so a second recovery leaves that list as it is.
     """
     ledger = store.read(LEDGER)
     known = materialize(attempts(txn_events).select(*ATTEMPT, "prepared", "aborted"))
     chosen = summarize(known.where("prepared AND NOT aborted"), BATCH, chosen="max(attempt)")
     staged = summarize(staged_rows, ATTEMPT, staged_count=f"count(DISTINCT {', '.join(POSITION)})")
+    staged = lookup(staged, store.read(DISCARDED).select(*ATTEMPT).union(store.read(PUBLISHED)), ATTEMPT, "left_anti")
     reason = """CASE WHEN committed_at IS NOT NULL THEN 'batch_committed' WHEN aborted THEN 'aborted'
                      WHEN prepared IS NOT TRUE THEN 'not_prepared' WHEN attempt < chosen THEN 'superseded' END"""
     judged = lookup(lookup(with_commit_time(staged, ledger), chosen, BATCH), known, ATTEMPT)
@@ -72,10 +74,17 @@ def recover_prepared(store: Store, staged_rows: DataFrame, txn_events: DataFrame
     prepared_rows = salted_lookup(staged_rows, recoverable, ATTEMPT, "left_semi")
     claimed = summarize(prepared_rows, POSITION[::-1], claim=first_claim)
     rows = materialize(claimed.selectExpr(*POSITION, "claim.*"))
-    entries = summarize(
-        rows.unionByName(recoverable, allowMissingColumns=True),
-        BATCH,
-        row_count="count(log_offset)",
-        committed_at="current_timestamp()",
+    store.commit(
+        {
+            RECOVERED: rows,
+            LEDGER: _ledger_entries(recoverable, rows),
+            PUBLISHED: recoverable,
+            DISCARDED: judged.where("reason IS NOT NULL"),
+        }
     )
-    store.commit({RECOVERED: rows, LEDGER: entries, DISCARDED: judged.where("reason IS NOT NULL")})
+
+
+def _ledger_entries(batches: DataFrame, rows: DataFrame) -> DataFrame:
+    """An entry for each of the batches, with the number of its rows, which may be none."""
+    both = rows.unionByName(batches.select(*BATCH), allowMissingColumns=True)
+    return summarize(both, BATCH, row_count="count(log_offset)", committed_at="current_timestamp()")
