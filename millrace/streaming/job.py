@@ -1,7 +1,9 @@
 """The loop that all stream jobs share: take a micro-batch, drop what was seen before, commit the rest at once."""
 
+import logging
 from abc import ABC, abstractmethod
-from contextlib import ExitStack
+from collections.abc import Callable, Sequence
+from contextlib import ExitStack, nullcontext
 from dataclasses import dataclass
 from typing import ClassVar
 
@@ -15,6 +17,13 @@ from millrace.runtime import cached
 from millrace.schemas import POSITION
 from millrace.sinks.store import Batch, Store, Writes
 from millrace.streaming.seen import SEEN, unseen
+from millrace.streaming.sorting import sorted_parts
+
+COMMIT_ROWS = 20_000_000
+
+Listener = Callable[[Writes], None]
+
+_logger = logging.getLogger(__name__)
 
 # For the query's private session: size a cached batch's partitions by its bytes, so that a small batch makes few
 # files, but not so coarsely that decoding it leaves cores idle.
@@ -24,6 +33,19 @@ _BATCH_SETTINGS = {
 }
 
 
+@dataclass(frozen=True)
+class Commits:
+    """How a trigger becomes commits.
+
+    sorted_rows  sort the trigger by offset and commit at most this many rows at a time. This gives offset order to a
+                 log of files, if each trigger takes all that wait. After a crash, the parts already stored are skipped.
+    then         called after each commit with what it wrote
+    """
+
+    sorted_rows: int | None = None
+    then: Sequence[Listener] = ()
+
+
 @dataclass(frozen=True)
 class MicroBatch:
     """The new rows of one trigger, and the store as it was before them."""
@@ -66,42 +88,57 @@ class StreamJob(ABC):
         """Raise if what the job has stored needs an operator. Most jobs never do."""
 
     def start(
-        self, messages: DataFrame, store: Store, checkpoint: str, every_seconds: float = COMMIT_SECONDS
+        self,
+        messages: DataFrame,
+        store: Store,
+        checkpoint: str,
+        every_seconds: float = COMMIT_SECONDS,
+        commits: Commits = Commits(),
     ) -> StreamingQuery:
-        """Run until stopped, with one commit per interval."""
+        """Run until stopped, with one trigger per interval."""
         trigger = f"{round(every_seconds * 1000)} milliseconds"
-        return self._writer(messages, store, checkpoint).trigger(processingTime=trigger).start()
+        return self._writer(messages, store, checkpoint, commits).trigger(processingTime=trigger).start()
 
-    def catch_up(self, messages: DataFrame, store: Store, checkpoint: str) -> StreamingQuery:
+    def catch_up(
+        self, messages: DataFrame, store: Store, checkpoint: str, commits: Commits = Commits()
+    ) -> StreamingQuery:
         """Take in what has arrived since the checkpoint, then stop."""
-        query = self._writer(messages, store, checkpoint).trigger(availableNow=True).start()
+        query = self._writer(messages, store, checkpoint, commits).trigger(availableNow=True).start()
         try:
             query.awaitTermination()
         finally:
             query.stop()
         return query
 
-    def apply(self, rows: DataFrame, store: Store, name: Batch) -> None:
+    def apply(self, rows: DataFrame, store: Store, name: Batch, then: Sequence[Listener] = ()) -> None:
         """Commit what is new in one batch of prepared rows; if nothing is, there is no commit."""
         with ExitStack() as scope:
-            if not self.repeats_are_harmless:
-                is_first = not store.holds(SEEN)
-                rows = distinct_messages(rows) if is_first else unseen(scope.enter_context(cached(rows)), store)
-            rows = scope.enter_context(cached(self.expand(rows)))
-            if not rows.count():
-                return
+            with ExitStack() as delivered:
+                if not self.repeats_are_harmless:
+                    is_first = not store.holds(SEEN)
+                    rows = distinct_messages(rows) if is_first else unseen(delivered.enter_context(cached(rows)), store)
+                rows = scope.enter_context(cached(self.expand(rows)))
+                if not rows.count():
+                    return
             writes = dict(self.writes(MicroBatch(name, rows, store, scope)))
             if not self.repeats_are_harmless:
                 writes[SEEN] = bitmaps(rows)
             # Positions decide what is new, not names: a checkpoint from a backup reuses names for other messages.
             store.commit(writes, None if store.has(name) else name)
+            for listener in then:
+                listener(writes)
 
-    def _writer(self, messages: DataFrame, store: Store, checkpoint: str) -> DataStreamWriter:
+    def _writer(self, messages: DataFrame, store: Store, checkpoint: str, commits: Commits) -> DataStreamWriter:
         def on_batch(rows: DataFrame, batch_id: int) -> None:
             session = rows.sparkSession
             for setting, value in _BATCH_SETTINGS.items():
                 session.conf.set(setting, value)
-            self.apply(rows, store, Batch(session.sparkContext.getLocalProperty("sql.streaming.queryId"), batch_id))
+            name = Batch(session.sparkContext.getLocalProperty("sql.streaming.queryId"), batch_id)
+            with sorted_parts(rows, commits.sorted_rows) if commits.sorted_rows else nullcontext([rows]) as parts:
+                for part in parts:
+                    self.apply(part, store, name, commits.then)
 
         store.refresh()
+        for place in store.abandoned():
+            _logger.warning("%s holds rows that an earlier writer staged and never published.", place)
         return self.prepare(messages).writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint)

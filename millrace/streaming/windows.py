@@ -11,7 +11,7 @@ from millrace.functions.sql import identifier, struct_of
 from millrace.functions.time import COMMIT_SECONDS, WINDOW_SECONDS, add_seconds
 from millrace.operators.codec import decode
 from millrace.operators.grouping import add_up, summarize
-from millrace.operators.joins import lookup
+from millrace.operators.joins import broadcast_if_small, lookup
 from millrace.operators.offsets import bitmaps
 from millrace.operators.ordered import Order, running
 from millrace.operators.windows import assign_windows, collect_pages, join_pages
@@ -19,6 +19,8 @@ from millrace.schemas import EMPLOYEE, PARTITION, POSITION, POSITION_SCHEMA, Sch
 from millrace.sinks.store import Mode, Store, Table, Writes
 from millrace.streaming.job import MicroBatch, StreamJob
 
+_STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _PER_WINDOW = {"merge": partial(add_up, keys=["window_start"]), "merge_key": "window_start"}
 
 WINDOW_COUNTS = Table("window_counts", "window_start TIMESTAMP, message_count BIGINT", **_PER_WINDOW)
@@ -89,7 +91,7 @@ class CountWindowsWithCutoff(StreamJob):
     needs_offset_order = True
 
     def prepare(self, messages: DataFrame) -> DataFrame:
-        return messages.drop("time_type")
+        return messages.select(*POSITION, "log_time", "msg_key", "msg_value")
 
     def writes(self, batch: MicroBatch) -> Writes:
         progress = batch.store.read(PROGRESS)
@@ -101,12 +103,12 @@ class CountWindowsWithCutoff(StreamJob):
             coalesce(greatest(newest, newest_in_batch) >= {closes_at}, false))"""
         judged = assign_windows(lookup(clocked, progress, PARTITION), self.window_seconds)
         judged = batch.keep(judged.selectExpr(*POSITION, "window_start", f"{is_late} AS is_late"))
-        reached = progress.union(times)
+        late, reached = broadcast_if_small(judged.where("is_late").select(*POSITION)), progress.union(times)
         return {
             CUTOFF_COUNTS: summarize(
                 judged, ["window_start"], on_time_count="count_if(NOT is_late)", late_count="count_if(is_late)"
             ),
-            LATE_MESSAGES: batch.rows.join(judged.where("is_late"), list(POSITION), "left_semi"),
+            LATE_MESSAGES: lookup(batch.rows, late, POSITION, "left_semi"),
             PROGRESS: summarize(reached, PARTITION, last_offset="max(last_offset)", newest="max(newest)"),
         }
 
@@ -128,3 +130,36 @@ def count_until_closed(
     blocks = bitmaps(timed.withColumn("window", F.window("log_time", f"{window_seconds} seconds")), "window")
     counts = summarize(blocks, ["window"], message_count="sum(bit_count(offset_bits))")
     return counts.selectExpr("window.start AS window_start", "window.end AS window_end", "message_count")
+
+
+def catch_up_closed(counts: DataFrame, output: str, checkpoint: str) -> DataFrame:
+    """Run `count_until_closed` to the log's end, with its state off the heap, and read all that it has emitted."""
+    spark = counts.sparkSession
+    provider = spark.conf.get(_STATE_PROVIDER)
+    spark.conf.set(_STATE_PROVIDER, _ROCKSDB)
+    try:
+        query = counts.writeStream.trigger(availableNow=True).start(output, "parquet", checkpointLocation=checkpoint)
+    finally:
+        spark.conf.set(_STATE_PROVIDER, provider)
+    query.awaitTermination()
+    return spark.read.schema(counts.schema).parquet(output)
+
+
+def with_dropped(
+    closed: DataFrame, messages: DataFrame, window_seconds: float = WINDOW_SECONDS, wait_seconds: float = COMMIT_SECONDS
+) -> DataFrame:
+    """Add to closed windows the dropped_count of messages that came behind the watermark, from the log that was read.
+
+    A window that lost all of its messages was never emitted, and gets a row with a message_count of 0.
+    """
+    (newest,) = messages.selectExpr("unix_millis(max(log_time))").first()
+    window_end = add_seconds("window_start", window_seconds)
+    is_closed = f"{add_seconds(window_end, wait_seconds)} <= timestamp_millis({newest or 0}L)"
+    blocks = bitmaps(assign_windows(messages, window_seconds).where(is_closed), "window_start")
+    logged = summarize(blocks, ["window_start"], logged_count="sum(bit_count(offset_bits))")
+    return lookup(logged, closed.drop("window_end"), ["window_start"]).selectExpr(
+        "window_start",
+        f"{window_end} AS window_end",
+        "coalesce(message_count, 0) AS message_count",
+        "logged_count - coalesce(message_count, 0) AS dropped_count",
+    )
