@@ -4,8 +4,11 @@ Dropping repeats takes a shuffle. A job that needs only a field or two decodes f
 that needs whole records drops repeats first, since records are no smaller than payloads.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
+from millrace.operators.added_columns import AddedColumn, extend_records
 from millrace.operators.codec import decode
 from millrace.schemas import POSITION, Schema
 
@@ -21,8 +24,8 @@ def valid_records(messages: DataFrame, schema: Schema, *extra: str) -> DataFrame
     return decode(messages, schema).where("valid").selectExpr(*POSITION, "log_time", "record.*", *extra)
 
 
-def triage(messages: DataFrame, schema: Schema) -> DataFrame:
+def triage(messages: DataFrame, schema: Schema, added: Sequence[AddedColumn] = ()) -> DataFrame:
     """Decode messages for loading: a valid one keeps only its record, an invalid one only its bytes."""
-    return decode(messages, schema).selectExpr(
+    return extend_records(decode(messages, schema), added).selectExpr(
         "* EXCEPT (record, msg_value)", "IF(valid, record, NULL) AS record", "IF(valid, NULL, msg_value) AS msg_value"
     )

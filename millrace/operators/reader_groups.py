@@ -28,10 +28,15 @@ def start_positions(messages: DataFrame, group_offsets: DataFrame, group_id: str
     Covers the named group in every partition, or else each group in the topics that it has ever committed to.
     start_rule tells which case applies: saved, missing, expired or ahead.
     """
+    return starts_within(extents(messages), group_offsets, group_id)
+
+
+def starts_within(partitions: DataFrame, group_offsets: DataFrame, group_id: str | None = None) -> DataFrame:
+    """`start_positions`, given only each partition's first_offset and end_offset."""
     if group_id is None:
-        subscribed = extents(messages).join(group_offsets.select("group_id", "topic").distinct(), "topic")
+        subscribed = partitions.join(group_offsets.select("group_id", "topic").distinct(), "topic")
     else:
-        subscribed = extents(messages).withColumn("group_id", F.lit(group_id))
+        subscribed = partitions.withColumn("group_id", F.lit(group_id))
     saved = last_commits(group_offsets).selectExpr(*GROUP_PARTITION, "next_offset AS saved_offset")
     rule = """CASE WHEN saved_offset IS NULL THEN 'missing' WHEN saved_offset < first_offset THEN 'expired'
                    WHEN saved_offset > end_offset THEN 'ahead' ELSE 'saved' END"""

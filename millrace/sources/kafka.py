@@ -2,12 +2,19 @@
 
 import json
 from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
+from datetime import datetime, timezone
+from typing import ClassVar
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
-from millrace.schemas import PARTITION
+from millrace.schemas import GROUP_OFFSET, PARTITION
+
+BATCH_MESSAGES = 10_000_000
+"""The most that one trigger takes. The rest waits for the next."""
 
 
 @dataclass(frozen=True)
@@ -18,11 +25,35 @@ class KafkaLog:
     servers: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
+    is_broker: ClassVar[bool] = True
+
     def read(self, topic: str | None = None) -> DataFrame:
         return as_messages(self.spark.read.format("kafka").options(**self.source_options(topic)).load())
 
     def stream(self, topic: str | None = None, start: DataFrame | None = None) -> DataFrame:
-        return as_messages(self.spark.readStream.format("kafka").options(**self.source_options(topic, start)).load())
+        """arrived_at is the broker's time on a topic with `LogAppendTime`; otherwise only the producer's is known."""
+        records = self.spark.readStream.format("kafka").options(**self.source_options(topic, start)).load()
+        return as_messages(records).selectExpr("*", "log_time AS arrived_at")
+
+    def extents(self, topic: str) -> DataFrame:
+        """Asked of the brokers. An empty partition starts where it ends."""
+        with self._consumer() as consumer:
+            partitions = self._partitions(consumer, topic)
+            firsts, ends = consumer.beginningOffsets(partitions), consumer.endOffsets(partitions)
+            rows = [(topic, partition.partition(), firsts[partition], ends[partition]) for partition in partitions]
+        return self.spark.createDataFrame(rows, "topic STRING, log_partition INT, first_offset LONG, end_offset LONG")
+
+    def saved_offsets(self, topic: str, group_id: str) -> DataFrame:
+        with self._consumer(group_id) as consumer:
+            saved, now = consumer.committed(set(self._partitions(consumer, topic))), datetime.now(timezone.utc)
+            rows = [(group_id, topic, key.partition(), at.offset(), now) for key, at in saved.items() if at is not None]
+        return self.spark.createDataFrame(rows, GROUP_OFFSET)
+
+    def save_offsets(self, group_id: str, offsets: DataFrame) -> None:
+        partition, offset = self._class("common.TopicPartition"), self._class("clients.consumer.OffsetAndMetadata")
+        reached = {partition(row.topic, row.log_partition): offset(row.next_offset) for row in offsets.collect()}
+        with self._consumer(group_id) as consumer:
+            consumer.commitSync(reached)
 
     def publish(self, messages: DataFrame, topic: str) -> None:
         """Send messages (msg_key, msg_value) and wait until the brokers have them. A retried task sends again."""
@@ -39,11 +70,29 @@ class KafkaLog:
             "kafka.isolation.level": "read_committed",
             # Lets several tasks share a partition that is much busier than the rest.
             "minPartitions": str(self.spark.sparkContext.defaultParallelism),
+            "maxOffsetsPerTrigger": str(BATCH_MESSAGES),
             **({"subscribePattern": "(?!__).*"} if topic is None else {"subscribe": topic}),
             "startingOffsets": "earliest" if start is None else _starting_offsets(start),
             **self.options,
         }
 
+    @contextmanager
+    def _consumer(self, group_id: str | None = None) -> Iterator[JavaObject]:
+        """A client that only asks for and saves offsets. It never joins the group or fetches a message."""
+        options = self.source_options(None)
+        settings = {name.removeprefix("kafka."): value for name, value in options.items() if name.startswith("kafka.")}
+        as_bytes = "org.apache.kafka.common.serialization.ByteArrayDeserializer"
+        settings |= {"key.deserializer": as_bytes, "value.deserializer": as_bytes, "enable.auto.commit": "false"}
+        settings |= {"group.id": group_id} if group_id else {}
+        with closing(self._class("clients.consumer.KafkaConsumer")(settings)) as consumer:
+            yield consumer
+
+    def _partitions(self, consumer: JavaObject, topic: str) -> list[JavaObject]:
+        return [self._class("common.TopicPartition")(topic, info.partition()) for info in consumer.partitionsFor(topic)]
+
+    def _class(self, name: str) -> type:
+        return getattr(self.spark._jvm, f"org.apache.kafka.{name}")
+
 
 def as_messages(records: DataFrame) -> DataFrame:
     """Rows of Spark's Kafka source under the names of `schemas.MESSAGE`."""

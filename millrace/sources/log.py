@@ -2,7 +2,9 @@
 
 from dataclasses import dataclass
 from functools import partial
-from typing import Protocol
+from itertools import groupby, pairwise
+from operator import attrgetter
+from typing import ClassVar, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,25 +12,48 @@ from pyspark.sql import functions as F
 from millrace.functions.sql import literal
 from millrace.operators.grouping import add_up, summarize
 from millrace.operators.joins import broadcast_if_small, lookup
+from millrace.operators.offsets import MAX_OFFSET, extents, within
 from millrace.operators.ordered import Order, running
+from millrace.operators.reader_groups import last_commits
 from millrace.runtime import materialize
-from millrace.schemas import MESSAGE, PARTITION
+from millrace.schemas import GROUP_OFFSET, MESSAGE, PARTITION
 from millrace.sinks.folder import FolderStore
 from millrace.sinks.store import Table
 from millrace.sources.tables import BATCH_BYTES, stream_parquet
 
 _MESSAGES = Table("messages", MESSAGE)
 _LENGTHS = Table("lengths", "topic STRING, log_partition INT, length BIGINT", merge=partial(add_up, keys=PARTITION))
+_FLOORS = Table(
+    "floors",
+    "topic STRING, log_partition INT, start_offset BIGINT",
+    merge=lambda rows: summarize(rows, PARTITION, start_offset="max(start_offset)"),
+)
+_SAVED_OFFSETS = Table("offsets", GROUP_OFFSET, merge=last_commits)
 
 
 class Log(Protocol):
     """A partitioned log of messages, read for one topic or for all."""
 
+    is_broker: ClassVar[bool]
+    """Whether a stream delivers each partition in offset order, from offsets that its checkpoint holds."""
+
     def read(self, topic: str | None = None) -> DataFrame:
         """The messages that the log holds now."""
 
     def stream(self, topic: str | None = None, start: DataFrame | None = None) -> DataFrame:
-        """The messages as a stream. `start` gives partitions a start_offset; others begin with their earliest."""
+        """The messages as a stream, each with arrived_at, when it reached the log.
+
+        `start` gives partitions a start_offset; others begin with their earliest.
+        """
+
+    def extents(self, topic: str) -> DataFrame:
+        """Each partition's first_offset and end_offset, found without reading a message's value."""
+
+    def saved_offsets(self, topic: str, group_id: str) -> DataFrame:
+        """The offsets that the log keeps for a reader group, as rows of `schemas.GROUP_OFFSET`."""
+
+    def save_offsets(self, group_id: str, offsets: DataFrame) -> None:
+        """Keep a reader group's offsets."""
 
 
 @dataclass(frozen=True)
@@ -39,15 +64,23 @@ class ParquetLog:
     path: str
     batch_bytes: int | None = BATCH_BYTES
 
+    is_broker: ClassVar[bool] = False
+
     def read(self, topic: str | None = None) -> DataFrame:
         return _of_topic(self.spark.read.schema(MESSAGE).parquet(self.path), topic)
 
     def stream(self, topic: str | None = None, start: DataFrame | None = None) -> DataFrame:
-        messages = _of_topic(stream_parquet(self.spark, self.path, MESSAGE, self.batch_bytes), topic)
-        if start is None:
-            return messages
-        started = lookup(messages, start.select(*PARTITION, "start_offset"), PARTITION)
-        return started.where("start_offset IS NULL OR log_offset >= start_offset").drop("start_offset")
+        files = stream_parquet(self.spark, self.path, MESSAGE, self.batch_bytes)
+        return _from(_of_topic(files.selectExpr("*", "_metadata.file_modification_time AS arrived_at"), topic), start)
+
+    def extents(self, topic: str) -> DataFrame:
+        return extents(self.read(topic))
+
+    def saved_offsets(self, topic: str, group_id: str) -> DataFrame:
+        return self.spark.createDataFrame([], GROUP_OFFSET).limit(0)
+
+    def save_offsets(self, group_id: str, offsets: DataFrame) -> None:
+        """The files belong to their writer, so a group's offsets stay in its store alone."""
 
 
 @dataclass(frozen=True)
@@ -59,12 +92,40 @@ class FolderLog:
     partitions: int = 8
     batch_bytes: int | None = BATCH_BYTES
 
+    is_broker: ClassVar[bool] = False
+
     def read(self, topic: str | None = None) -> DataFrame:
-        return _of_topic(FolderStore(self.spark, self.root).read(_MESSAGES), topic)
+        store = FolderStore(self.spark, self.root)
+        return _from(_of_topic(store.read(_MESSAGES), topic), store.read(_FLOORS) if store.holds(_FLOORS) else None)
 
     def stream(self, topic: str | None = None, start: DataFrame | None = None) -> DataFrame:
-        files = FolderStore(self.spark, self.root).pattern(_MESSAGES)
-        return ParquetLog(self.spark, files, self.batch_bytes).stream(topic, start)
+        store = FolderStore(self.spark, self.root)
+        messages = ParquetLog(self.spark, store.pattern(_MESSAGES), self.batch_bytes).stream(topic, start)
+        return _from(messages, store.read(_FLOORS) if store.holds(_FLOORS) else None)
+
+    def extents(self, topic: str) -> DataFrame:
+        store = FolderStore(self.spark, self.root)
+        return lookup(_of_topic(store.read(_LENGTHS), topic), store.read(_FLOORS), PARTITION).selectExpr(
+            *PARTITION, "coalesce(start_offset, 0) AS first_offset", "length AS end_offset"
+        )
+
+    def saved_offsets(self, topic: str, group_id: str) -> DataFrame:
+        return _of_topic(self._group_store(group_id).read(_SAVED_OFFSETS), topic)
+
+    def save_offsets(self, group_id: str, offsets: DataFrame) -> None:
+        self._group_store(group_id).commit({_SAVED_OFFSETS: offsets})
+
+    def mirror(self, messages: DataFrame) -> None:
+        """Append messages of another log, all or none, at the positions that they have there."""
+        store = FolderStore(self.spark, self.root)
+        growth = lookup(extents(messages), store.read(_LENGTHS), PARTITION).selectExpr(
+            *PARTITION, "greatest(end_offset - coalesce(length, 0), 0) AS length"
+        )
+        store.commit({_MESSAGES: messages, _LENGTHS: growth})
+
+    def expire(self, floors: DataFrame) -> None:
+        """Let the messages below each given partition's start_offset expire. Streams notice when they next start."""
+        FolderStore(self.spark, self.root).commit({_FLOORS: floors})
 
     def publish(self, messages: DataFrame, topic: str) -> None:
         """Append messages (msg_key, msg_value), all or none, continuing each partition's offsets without a gap.
@@ -91,6 +152,24 @@ class FolderLog:
         )
         store.commit({_MESSAGES: appended, _LENGTHS: summarize(runs, PARTITION, length="sum(size)")})
 
+    def _group_store(self, group_id: str) -> FolderStore:
+        """Each group writes to a store of its own, so it never races the publisher or another group."""
+        return FolderStore(self.spark, f"{self.root}/groups/{group_id.encode().hex()}")
+
+
+def _from(messages: DataFrame, start: DataFrame | None) -> DataFrame:
+    """The messages from each given partition's start_offset on. A coarser filter lets the scan skip what is before."""
+    if start is None:
+        return messages
+    spans = start.selectExpr(*PARTITION, "start_offset AS low", f"{MAX_OFFSET}L AS high").collect()
+    for topic, listed in groupby(sorted(spans), attrgetter("topic")):
+        listed = list(listed)
+        numbers = [-(2**31) - 1, *(span.log_partition for span in listed), 2**31]
+        unlisted = [f"log_partition BETWEEN {a + 1} AND {b - 1}" for a, b in pairwise(numbers) if b > a + 1]
+        messages = messages.where(" OR ".join([f"topic != {literal(topic)}", *unlisted, within(listed, "log_offset")]))
+    started = lookup(messages, broadcast_if_small(start.select(*PARTITION, "start_offset"), len(spans)), PARTITION)
+    return started.where("start_offset IS NULL OR log_offset >= start_offset").drop("start_offset")
+
 
 def _of_topic(messages: DataFrame, topic: str | None) -> DataFrame:
     return messages if topic is None else messages.where(F.col("topic") == topic)

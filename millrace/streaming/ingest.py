@@ -1,18 +1,20 @@
 """The main job: JSON messages from a log, through tumbling windows, into a table, each exactly once."""
 
+import logging
 import uuid
 from dataclasses import dataclass, replace
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from millrace.functions.sql import identifier, struct_of
 from millrace.functions.time import WINDOW_SECONDS
-from millrace.operators.grouping import add_up, summarize
+from millrace.operators.added_columns import AddedColumn, schema_of
+from millrace.operators.grouping import add_up, latest, summarize
 from millrace.operators.joins import broadcast_if_small, lookup
 from millrace.operators.messages import triage
-from millrace.operators.reader_groups import last_commits, start_positions
+from millrace.operators.reader_groups import GROUP_PARTITION
 from millrace.operators.windows import assign_windows
 from millrace.schemas import EMPLOYEE, GROUP_OFFSET, PARTITION, POSITION, POSITION_SCHEMA, Schema, as_struct
 from millrace.sinks.quarantine import QUARANTINE, rejected
@@ -20,10 +22,21 @@ from millrace.sinks.store import MAIN_TABLE, Batch, Mode, Store, Table, Writes
 from millrace.streaming.job import MicroBatch, StreamJob
 
 _PLACE = f"{POSITION_SCHEMA}, log_time TIMESTAMP, window_start TIMESTAMP"
-
-WINDOWS = Table("windows", "window_start TIMESTAMP, row_count BIGINT", merge=partial(add_up, keys=["window_start"]))
-OFFSETS = Table("offsets", GROUP_OFFSET, merge=last_commits)
-START_OFFSETS = Table("start_offsets", "topic STRING, log_partition INT, start_offset BIGINT")
+_RELEASE = "release-"
+_LOGGED_WINDOWS = 20
+
+_logger = logging.getLogger(__name__)
+
+WINDOWS = Table(
+    "window_reports", "commit_no BIGINT, window_start TIMESTAMP, loaded_count BIGINT, rejected_count BIGINT"
+)
+# The highest offset wins, not the latest: a batch may bring only messages that an earlier one had passed over.
+OFFSETS = Table("offsets", GROUP_OFFSET, merge=lambda rows: latest(rows, GROUP_PARTITION, ["next_offset"]))
+LOADED_UP_TO = Table(
+    "loaded_up_to",
+    "topic STRING, log_partition INT, last_offset BIGINT",
+    merge=lambda rows: summarize(rows, PARTITION, last_offset="max(last_offset)"),
+)
 HALTS = Table("halts", "topic STRING, log_partition INT, halt_offset BIGINT", Mode.REPLACE)
 
 
@@ -31,12 +44,13 @@ HALTS = Table("halts", "topic STRING, log_partition INT, halt_offset BIGINT", Mo
 class Ingest(StreamJob):
     """Insert each valid message's record into the target, and set the others aside in the quarantine.
 
-    The same commit adds the number of rows per window to the `windows` table. Rows are only tagged with their window,
+    The same commit adds its counts per window to the `window_reports` table. Rows are only tagged with their window,
     not held until it closes, so none is late, none waits, and no window has to fit into one task.
 
     lineage     also store each row's log position, window and batch
-    wall_clock  take windows from the time at which a batch starts, not from the messages' own time
+    wall_clock  take windows from the time at which each message reached the log, not from its own time
     group_id    save the offsets reached in the `offsets` table under this name
+    added       further columns, which never make a message invalid
     """
 
     schema: Schema = EMPLOYEE
@@ -44,29 +58,34 @@ class Ingest(StreamJob):
     window_seconds: float = WINDOW_SECONDS
     wall_clock: bool = False
     group_id: str | None = None
+    added: tuple[AddedColumn, ...] = ()
+
+    @property
+    def record(self) -> StructType:
+        return as_struct(self.schema, schema_of(self.added))
 
     @property
     def target(self) -> Table:
         lineage = [f"{_PLACE}, query_id STRING, batch_id BIGINT"] if self.lineage else []
-        return Table(MAIN_TABLE, as_struct(self.schema, *lineage))
+        return Table(MAIN_TABLE, as_struct(self.record, *lineage))
 
     def prepare(self, messages: DataFrame) -> DataFrame:
-        time = "current_timestamp()" if self.wall_clock else "log_time"
-        return assign_windows(super().prepare(messages), self.window_seconds, time)
+        windowed = assign_windows(messages, self.window_seconds, "arrived_at" if self.wall_clock else "log_time")
+        return windowed.select(*POSITION, "log_time", "msg_value", "window_start")
 
     def expand(self, rows: DataFrame) -> DataFrame:
-        return triage(rows, self.schema)
+        return triage(rows, self.schema, self.added)
 
     def writes(self, batch: MicroBatch) -> Writes:
-        return self._load(batch.rows, batch.name)
+        return self._load(batch.rows, batch.name, batch.store)
 
-    def _load(self, rows: DataFrame, name: Batch) -> Writes:
-        valid = rows.where("valid")
+    def _load(self, rows: DataFrame, name: Batch, store: Store) -> Writes:
+        counts = summarize(rows, ["window_start"], loaded_count="count_if(valid)", rejected_count="count_if(NOT valid)")
         lineage = [*POSITION, "log_time", "window_start", *(F.lit(v).alias(k) for k, v in name._asdict().items())]
         writes = {
-            self.target: valid.select("record.*", *(lineage if self.lineage else [])),
+            self.target: rows.where("valid").select("record.*", *(lineage if self.lineage else [])),
             QUARANTINE: rejected(rows),
-            WINDOWS: summarize(valid, ["window_start"], row_count="count(*)"),
+            WINDOWS: counts.withColumn("commit_no", F.lit(store.next_commit)),
         }
         if self.group_id is not None:
             reached = summarize(rows, PARTITION, next_offset="max(log_offset) + 1", committed_at="current_timestamp()")
@@ -74,14 +93,25 @@ class Ingest(StreamJob):
         return writes
 
 
-def pin_start_offsets(store: Store, messages: DataFrame, group_offsets: DataFrame, group_id: str) -> DataFrame:
-    """Where the group starts in each partition: at its saved offset, else at the end of the log.
+def progress_report(store: Store) -> DataFrame:
+    """Per window, the messages loaded and rejected so far and the first and last commit that had any."""
+    return summarize(
+        store.read(WINDOWS),
+        ["window_start"],
+        loaded_count="sum(loaded_count)",
+        rejected_count="sum(rejected_count)",
+        first_commit="min(commit_no)",
+        last_commit="max(commit_no)",
+    )
 
-    The answer is worked out once and kept in the store. "The end" moves on, and a job that asked again after losing
-    its checkpoint would skip everything that had arrived meanwhile.
-    """
-    store.commit({START_OFFSETS: start_positions(messages, group_offsets, group_id)}, Batch("start_offsets", 0))
-    return store.read(START_OFFSETS)
+
+def log_commit(writes: Writes) -> None:
+    """A commit listener that logs the totals, and each window's counts; after a long backlog, only the newest ones'."""
+    reports = writes[WINDOWS]
+    totals = reports.selectExpr("max(commit_no)", "sum(loaded_count)", "sum(rejected_count)", "count(*)").first()
+    _logger.info("Commit %d loaded %d and rejected %d messages in %d windows.", *totals)
+    for report in reports.orderBy(F.desc("window_start")).limit(_LOGGED_WINDOWS).toArrow().to_pylist()[::-1]:
+        _logger.info("Window %(window_start)s: %(loaded_count)d loaded, %(rejected_count)d rejected.", report)
 
 
 class PartitionHalted(RuntimeError):
@@ -97,23 +127,30 @@ class StrictIngest(Ingest):
     """Halt each partition at its first invalid message, while the other partitions go on loading.
 
     The message and all after it wait in the `blocked` table, so they do not expire from the log while someone looks
-    into it.
+    into it. If an invalid message turns up below rows that are loaded already, the job fails rather than misreport.
     """
 
     needs_offset_order = True
 
     @property
     def blocked(self) -> Table:
-        return Table("blocked", as_struct(f"{_PLACE}, reason STRING, field_name STRING, msg_value BINARY", self.schema))
+        return Table("blocked", as_struct(f"{_PLACE}, reason STRING, field_name STRING, msg_value BINARY", self.record))
 
     def writes(self, batch: MicroBatch) -> Writes:
         invalid = batch.rows.where("NOT valid").selectExpr(*PARTITION, "log_offset AS halt_offset")
         halts = batch.keep(
             summarize(invalid.unionByName(batch.store.read(HALTS)), PARTITION, halt_offset="min(halt_offset)")
         )
+        reached = lookup(halts, batch.store.read(LOADED_UP_TO), PARTITION)
+        if passed := reached.where("halt_offset < last_offset").first():
+            raise ValueError(
+                f"Partition {passed.log_partition} delivered offset {passed.halt_offset} after {passed.last_offset}."
+            )
         rows = lookup(batch.rows, broadcast_if_small(halts), PARTITION)
+        loaded = rows.where("halt_offset IS NULL OR log_offset < halt_offset")
         return {
-            **self._load(rows.where("halt_offset IS NULL OR log_offset < halt_offset"), batch.name),
+            **self._load(loaded, batch.name, batch.store),
+            LOADED_UP_TO: summarize(loaded, PARTITION, last_offset="max(log_offset)"),
             self.blocked: rows.where("log_offset >= halt_offset").selectExpr("* EXCEPT (record, valid)", "record.*"),
             HALTS: halts,
         }
@@ -125,12 +162,21 @@ class StrictIngest(Ingest):
 
     def release(self, store: Store) -> None:
         """Lift all halts while the job is stopped: load the valid blocked messages and quarantine the others."""
-        record = struct_of(*map(identifier, as_struct(self.schema).names))
-        blocked, name = store.read(self.blocked), Batch(f"release-{uuid.uuid4()}", 0)
-        writes = self._load(blocked.selectExpr("*", "reason IS NULL AS valid", f"{record} AS record"), name)
+        if store.read(HALTS).isEmpty():
+            return
+        record = struct_of(*map(identifier, self.record.names))
+        blocked, name = store.read(self.blocked), Batch(f"{_RELEASE}{uuid.uuid4()}", 0)
+        writes = self._load(blocked.selectExpr("*", "reason IS NULL AS valid", f"{record} AS record"), name, store)
         cleared = {replace(self.blocked, mode=Mode.REPLACE): blocked.limit(0), HALTS: store.read(HALTS).limit(0)}
         store.commit({**writes, **cleared}, name)
 
+    def outcomes(self, store: Store) -> DataFrame:
+        """Each stored message's position, outcome (loaded, released or quarantined) and record. Needs `lineage`."""
+        outcome = f"IF(startswith(query_id, '{_RELEASE}'), 'released', 'loaded') AS outcome"
+        loaded = store.read(self.target).selectExpr(*POSITION, outcome, *map(identifier, self.record.names))
+        set_aside = store.read(QUARANTINE).selectExpr(*POSITION, "'quarantined' AS outcome")
+        return loaded.unionByName(set_aside, allowMissingColumns=True)
+
     def report(self, store: Store) -> DataFrame:
         """Per partition: where it halted, the rows in the target and the messages held up. Needs `lineage`."""
         loaded = summarize(store.read(self.target), PARTITION, rows_loaded="count(*)")
