@@ -5,8 +5,10 @@ variables MILLRACE_JDBC_USER and MILLRACE_JDBC_PASSWORD, or from the spark.millr
 """
 
 import inspect
+import logging
 from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from millrace.functions.time import COMMIT_SECONDS, WINDOW_SECONDS
 from millrace.jobs.backfill import HourlyBackfill
 from millrace.jobs.insert import insert_rows
+from millrace.jobs.rebuild import rebuild_target
 from millrace.jobs.redrive import redrive
+from millrace.jobs.upgrade import fill_added_columns
+from millrace.operators.added_columns import AddedColumn
 from millrace.operators.codec import encode
 from millrace.operators.mapping import TopicMapping
 from millrace.plans.catalog import PLANS
@@ -26,13 +31,16 @@ from millrace.sinks.jdbc import JdbcStore
 from millrace.sinks.store import Batch, Store
 from millrace.sources.generator import DEFAULT_COUNT, DEFAULT_SEED, generate_employees
 from millrace.sources.kafka import KafkaLog
-from millrace.sources.log import FolderLog, ParquetLog
-from millrace.sources.tables import BATCH_BYTES
+from millrace.sources.log import FolderLog, Log, ParquetLog
+from millrace.sources.tables import BATCH_BYTES, DATABASE_BATCH_BYTES
 from millrace.streaming.archive import Archive
+from millrace.streaming.changes import ApplyChanges
 from millrace.streaming.employees import IngestWithTotals, LiveDepartmentTotals, UpsertLatest
-from millrace.streaming.ingest import OFFSETS, Ingest, PartitionHalted, StrictIngest, pin_start_offsets
-from millrace.streaming.job import StreamJob
+from millrace.streaming.groups import OffsetsExpired, ReaderGroup
+from millrace.streaming.ingest import Ingest, PartitionHalted, StrictIngest, log_commit, progress_report
+from millrace.streaming.job import COMMIT_ROWS, Commits, Listener, StreamJob
 from millrace.streaming.monitors import RejectRateAlerts, SlidingThroughput
+from millrace.streaming.pay_slips import EnrichPaySlips
 from millrace.streaming.routing import RouteTopics
 from millrace.streaming.sessions import DropRetries, KeySessions
 from millrace.streaming.windows import CollectWindows, CountWindows, CountWindowsWithCutoff
@@ -40,6 +48,8 @@ from millrace.streaming.windows import CollectWindows, CountWindows, CountWindow
 _STREAM_JOBS = {
     "archive": Archive,
     "upsert": UpsertLatest,
+    "changes": ApplyChanges,
+    "pay-slips": EnrichPaySlips,
     "department-totals": LiveDepartmentTotals,
     "window-totals": IngestWithTotals,
     "window-counts": CountWindows,
@@ -55,9 +65,11 @@ _STREAM_JOBS = {
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command, in the active session if there is one."""
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("millrace").setLevel(logging.INFO)
     try:
         options.command(SparkSession.getActiveSession() or build_session(), options)
-    except PartitionHalted as halt:
+    except (OffsetsExpired, PartitionHalted) as halt:
         raise SystemExit(str(halt)) from halt
 
 
@@ -73,27 +85,43 @@ def _publish(spark: SparkSession, options: Namespace) -> None:
 
 def _ingest(spark: SparkSession, options: Namespace) -> None:
     """Insert a topic's records into a table, each exactly once."""
-    job = (StrictIngest if options.strict else Ingest)(
-        options.schema, options.lineage, options.window_seconds, options.wall_clock, options.group
-    )
-    log, store, start = _log(spark, options, job.needs_offset_order), _store(spark, options), None
-    if options.group:
-        path = options.group_offsets
-        saved = spark.read.schema(GROUP_OFFSET).parquet(path) if path else store.read(OFFSETS)
-        start = pin_start_offsets(store, log.read(options.topic), saved, options.group)
-    _follow(job, log.stream(options.topic, start), store, options)
+    job, store = _ingest_job(options, StrictIngest if options.strict else Ingest), _store(spark, options)
+    job = replace(job, window_seconds=options.window_seconds, wall_clock=options.wall_clock)
+    log = _log_for(job, store, options)
+    if not options.group:
+        return _follow(job, log.stream(options.topic), store, options, log_commit)
+    group, path = ReaderGroup(log, options.topic, options.group, store), options.group_offsets
+    exported = spark.read.schema(GROUP_OFFSET).parquet(path) if path else None
+    messages, options.checkpoint = group.resume(options.checkpoint, exported, reset=not options.no_reset)
+    return _follow(job, messages, store, options, log_commit, lambda writes: group.save())
+
+
+def _progress(spark: SparkSession, options: Namespace) -> None:
+    """Show what an ingest job, running or not, has loaded and rejected in its newest windows."""
+    progress_report(_store(spark, options)).orderBy("window_start", ascending=False).show(options.windows)
 
 
 def _route(spark: SparkSession, options: Namespace) -> None:
     """Load every mapped topic into a table of its own."""
-    job = RouteTopics(TopicMapping.from_table(spark.read.parquet(options.mapping)))
-    _follow(job, _log(spark, options).stream(), _store(spark, options), options)
+    job, store = RouteTopics(TopicMapping.from_table(spark.read.parquet(options.mapping))), _store(spark, options)
+    _follow(job, _log_for(job, store, options).stream(), store, options)
 
 
 def _stream(spark: SparkSession, options: Namespace) -> None:
     """Run one of the other stream jobs."""
-    job = _STREAM_JOBS[options.job]()
-    _follow(job, _log(spark, options, job.needs_offset_order).stream(options.topic), _store(spark, options), options)
+    job, store = _STREAM_JOBS[options.job](), _store(spark, options)
+    _follow(job, _log_for(job, store, options).stream(options.topic), store, options)
+
+
+def _fill(spark: SparkSession, options: Namespace) -> None:
+    """Fill added columns, from the log, in the rows that a stopped ingest has loaded."""
+    fill_added_columns(_ingest_job(options), _store(spark, options), _log(spark, options).read(options.topic))
+
+
+def _rebuild(spark: SparkSession, options: Namespace) -> None:
+    """Rebuild a lost table from the log, spooled windows and staged rows. Ingest can go on into it with --lineage."""
+    spooled, staged = spark.read.parquet(options.spooled), spark.read.parquet(options.staged)
+    rebuild_target(_store(spark, options), options.topic, _log(spark, options).read(options.topic), spooled, staged)
 
 
 def _insert(spark: SparkSession, options: Namespace) -> None:
@@ -110,7 +138,7 @@ def _backfill(spark: SparkSession, options: Namespace) -> None:
 
 def _release(spark: SparkSession, options: Namespace) -> None:
     """Lift the halts of a stopped strict ingest: load what was held up and quarantine the rest."""
-    StrictIngest(options.schema, options.lineage).release(_store(spark, options))
+    _ingest_job(options, StrictIngest).release(_store(spark, options))
 
 
 def _redrive(spark: SparkSession, options: Namespace) -> None:
@@ -127,11 +155,16 @@ def _run(spark: SparkSession, options: Namespace) -> None:
         result.show()
 
 
-def _follow(job: StreamJob, messages: DataFrame, store: Store, options: Namespace) -> None:
+def _ingest_job(options: Namespace, kind: type[Ingest] = Ingest) -> Ingest:
+    return kind(options.schema, options.lineage, group_id=options.group, added=tuple(options.add))
+
+
+def _follow(job: StreamJob, messages: DataFrame, store: Store, options: Namespace, *listeners: Listener) -> None:
+    commits = Commits(COMMIT_ROWS if job.needs_offset_order and not options.kafka else None, listeners)
     if options.catch_up:
-        job.catch_up(messages, store, options.checkpoint)
+        job.catch_up(messages, store, options.checkpoint, commits)
     else:
-        query = job.start(messages, store, options.checkpoint, options.commit_seconds)
+        query = job.start(messages, store, options.checkpoint, options.commit_seconds, commits)
         try:
             while not query.awaitTermination(options.commit_seconds):
                 job.check(store)
@@ -140,22 +173,32 @@ def _follow(job: StreamJob, messages: DataFrame, store: Store, options: Namespac
     job.check(store)
 
 
-def _log(spark: SparkSession, options: Namespace, in_offset_order: bool = False) -> KafkaLog | FolderLog | ParquetLog:
+def _log(
+    spark: SparkSession, options: Namespace, batch_bytes: int | None = BATCH_BYTES
+) -> KafkaLog | FolderLog | ParquetLog:
     if options.kafka:
-        return KafkaLog(spark, options.kafka, dict(option.split("=", 1) for option in options.kafka_option))
-    # Files that wait at the same time have no order among them, so offset order means taking them in one batch.
-    batch_bytes = None if in_offset_order else BATCH_BYTES
+        return KafkaLog(spark, options.kafka, _pairs(options.kafka_option))
     if options.log:
         return FolderLog(spark, options.log, batch_bytes=batch_bytes)
     return ParquetLog(spark, options.parquet_log, batch_bytes)
 
 
+def _log_for(job: StreamJob, store: Store, options: Namespace) -> Log:
+    """The log in batches that suit the store. To be put in offset order, all files that wait must come together."""
+    batch_bytes = DATABASE_BATCH_BYTES if isinstance(store, JdbcStore) else BATCH_BYTES
+    return _log(store.spark, options, None if job.needs_offset_order else batch_bytes)
+
+
 def _store(spark: SparkSession, options: Namespace) -> Store:
     if options.target.startswith("jdbc:"):
-        return JdbcStore(spark, Database.from_settings(spark, options.target), options.table)
+        return JdbcStore(spark, Database.from_settings(spark, options.target), options.table, _pairs(options.column))
     return FolderStore(spark, options.target)
 
 
+def _pairs(assignments: Sequence[str]) -> dict[str, str]:
+    return dict(assignment.split("=", 1) for assignment in assignments)
+
+
 def _utc_time(text: str) -> datetime:
     time = datetime.fromisoformat(text)
     return time if time.tzinfo else time.replace(tzinfo=timezone.utc)
@@ -180,15 +223,26 @@ def _topic_option(parser: ArgumentParser) -> None:
 
 def _target_options(parser: ArgumentParser) -> None:
     parser.add_argument("--target", required=True, help="a JDBC address, or a shared folder")
-    parser.add_argument("--table", default="employees", help="the table in a database (default: %(default)s)")
+    parser.add_argument("--table", default="employees", help="[schema.]table in a database (default: %(default)s)")
+    parser.add_argument("--column", metavar="MEMBER=COLUMN", action="append", default=[], help="its name for a member")
 
 
 def _schema_option(parser: ArgumentParser) -> None:
     parser.add_argument("--schema", default=EMPLOYEE, help="the record's fields (default: %(default)s)")
 
 
-def _lineage_option(parser: ArgumentParser) -> None:
+def _record_options(parser: ArgumentParser) -> None:
+    _schema_option(parser)
     parser.add_argument("--lineage", action="store_true", help="rows also hold their log position, window and batch")
+    parser.add_argument("--group", help="read as this group: from its saved offsets, else from the end")
+    parser.add_argument(
+        "--add",
+        metavar="NAME:TYPE:PATH",
+        type=AddedColumn.parse,
+        action="append",
+        default=[],
+        help="a further column that may be missing or unfit, such as site_floor:INT:site/floor",
+    )
 
 
 def _stream_options(parser: ArgumentParser) -> None:
@@ -216,14 +270,19 @@ def _parser() -> ArgumentParser:
     publish.add_argument("--input", required=True)
     publish.add_argument("--key", nargs="+", default=[], help="the columns that make up the key (default: no key)")
 
-    ingest = command(
-        _ingest, _log_options, _topic_option, _target_options, _stream_options, _schema_option, _lineage_option
-    )
+    ingest = command(_ingest, _log_options, _topic_option, _target_options, _stream_options, _record_options)
     ingest.add_argument("--strict", action="store_true", help="halt a partition at an invalid message, and fail")
-    ingest.add_argument("--group", help="start at this group's saved offsets, else at the end (default: the earliest)")
-    ingest.add_argument("--group-offsets", metavar="PATH", help="a Parquet table of the offsets saved so far")
+    ingest.add_argument("--no-reset", action="store_true", help="fail if the group's offsets have expired")
+    ingest.add_argument("--group-offsets", metavar="PATH", help="a Parquet table to take the first offsets from")
     ingest.add_argument("--window-seconds", type=float, default=WINDOW_SECONDS, help="default: %(default)s")
-    ingest.add_argument("--wall-clock", action="store_true", help="window by the clock, not by the messages' time")
+    ingest.add_argument("--wall-clock", action="store_true", help="window by arrival, not by the messages' time")
+
+    command(_progress, _target_options).add_argument("--windows", type=int, default=20, help="default: %(default)s")
+    command(_fill, _log_options, _topic_option, _target_options, _record_options)
+
+    rebuild = command(_rebuild, _log_options, _topic_option, _target_options)
+    rebuild.add_argument("--spooled", required=True, help="a Parquet table of spooled windows")
+    rebuild.add_argument("--staged", required=True, help="a Parquet table of staged rows")
 
     route = command(_route, _log_options, _target_options, _stream_options)
     route.add_argument("--mapping", required=True, help="a Parquet table of each topic's columns")
@@ -241,7 +300,7 @@ def _parser() -> ArgumentParser:
     backfill.add_argument("--start", type=_utc_time, help="the first hour, such as 2024-03-01T07:00")
     backfill.add_argument("--end", type=_utc_time, help="the hour after the last")
 
-    command(_release, _target_options, _schema_option, _lineage_option)
+    command(_release, _target_options, _record_options)
     command(_redrive, _target_options, _schema_option).add_argument("--charset", default="gbk")
 
     listing = "\n".join(f"{name}\n    {inspect.getdoc(plan)}" for name, plan in PLANS.items())

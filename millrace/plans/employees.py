@@ -6,8 +6,11 @@ from millrace.jobs.history import HISTORY, versions
 from millrace.jobs.table_upkeep import DEDUPLICATED, MERGED, deduplicate, link_accounts, merge_feed
 from millrace.operators.messages import distinct_messages, valid_records
 from millrace.plans.wiring import TOPIC, message_log, new_store, run_stream, stored
+from millrace.runtime import new_folder
 from millrace.schemas import EMPLOYEE
+from millrace.sources.log import FolderLog
 from millrace.sources.tables import read_table
+from millrace.streaming.changes import ApplyChanges, replacement_messages
 from millrace.streaming.employees import (
     DEPARTMENT_TOTALS,
     LATEST_RECORDS,
@@ -23,6 +26,18 @@ def upsert_latest_employees(spark: SparkSession, data: str) -> DataFrame:
     return run_stream(UpsertLatest(), message_log(spark, data).stream(TOPIC)).read(LATEST_RECORDS)
 
 
+def upsert_with_deletes(spark: SparkSession, data: str) -> DataFrame:
+    """Publish how the feed differs from the target, deletions first, and apply each publish to a copy of the target."""
+    target, log = read_table(spark, data, "employee_target"), FolderLog(spark, new_folder(spark, "log"))
+    job, store, checkpoint = ApplyChanges(), new_store(spark), new_folder(spark, "checkpoint")
+    job.adopt(store, target)
+    changes = replacement_messages(target, read_table(spark, data, "employee_feed"))
+    for kind in ("msg_value IS NULL", "msg_value IS NOT NULL"):
+        log.publish(changes.where(kind), TOPIC)
+        job.catch_up(log.stream(TOPIC), store, checkpoint)
+    return job.table(store)
+
+
 def live_department_totals(spark: SparkSession, data: str) -> DataFrame:
     """Current headcount and payroll per department, kept up as later records replace earlier ones."""
     return run_stream(LiveDepartmentTotals(), message_log(spark, data).stream(TOPIC)).read(DEPARTMENT_TOTALS)

@@ -8,6 +8,17 @@ SELECT {SIX_FIELDS}, log_partition, log_offset, log_time FROM records WHERE id I
 QUALIFY row_number() OVER (PARTITION BY id ORDER BY {NEWEST_FIRST}) = 1
 """
 
+UPSERT_WITH_DELETES_SQL = f"""
+WITH feed AS (SELECT DISTINCT {SIX_FIELDS} FROM employee_feed),
+stored AS (SELECT {SIX_FIELDS} FROM employee_target WHERE id IS NOT NULL),
+differing AS ((FROM feed EXCEPT ALL FROM stored) UNION ALL (FROM stored EXCEPT ALL FROM feed))
+SELECT *, CASE WHEN id NOT IN (SELECT id FROM differing) THEN 'kept'
+               WHEN id IN (SELECT id FROM stored) THEN 'replaced' ELSE 'inserted' END AS merge_action
+FROM feed
+UNION ALL
+SELECT {SIX_FIELDS}, 'kept' FROM employee_target WHERE id IS NULL
+"""
+
 LIVE_DEPARTMENT_TOTALS_SQL = f"""
 SELECT department, count(*) AS headcount, count(salary) AS paid_count, coalesce(sum(salary), 0)::BIGINT AS salary_sum
 FROM ({UPSERT_LATEST_EMPLOYEES_SQL}) GROUP BY ALL

@@ -1,12 +1,10 @@
 """What the plans in `loading` return, in DuckDB SQL."""
 
-from millrace.plans.common_sql import COMMITS, EMPLOYEES, MESSAGES, SIX_FIELDS, floor_time
+from millrace.plans.common_sql import COMMITS, EMPLOYEES, MESSAGES, SIX_FIELDS, floor_time, integer, member
 from millrace.plans.payloads_sql import CELLS
 
 INGEST_EMPLOYEES_SQL = f"WITH {EMPLOYEES} SELECT {SIX_FIELDS} FROM records"
 
-INGEST_LIVE_WALL_CLOCK_SQL = INGEST_EMPLOYEES_SQL
-
 INGEST_FROM_SAVED_OFFSETS_SQL = f"""
 WITH {EMPLOYEES}, {COMMITS},
 earliest AS (SELECT log_partition, min(log_offset) AS first_offset FROM employees GROUP BY ALL)
@@ -24,6 +22,19 @@ SELECT log_partition, halt_offset, count(*) FILTER (halt_offset IS NULL OR log_o
 FROM halted GROUP BY ALL
 """
 
+ENRICH_PAY_SLIPS_SQL = f"""
+WITH {EMPLOYEES},
+slips AS (
+    SELECT log_partition, log_offset, log_time, id, {member("'period'")} AS period, {member("'cents'")} AS cents_text,
+           {integer("cents_text", "BIGINT")} AS cents
+    FROM decoded WHERE topic = 'pay_slips' AND kind = 'object' AND (id_text IS NULL) = (id IS NULL))
+SELECT s.* EXCLUDE (cents_text), r.name, r.department, r.salary, r.log_time AS record_time
+FROM slips s LEFT JOIN records r ON r.id = s.id AND r.log_time <= s.log_time
+WHERE (cents_text IS NULL) = (cents IS NULL)
+QUALIFY row_number() OVER (
+    PARTITION BY s.log_partition, s.log_offset ORDER BY r.log_time DESC, r.log_partition DESC, r.log_offset DESC) = 1
+"""
+
 QUARANTINE_BAD_MESSAGES_SQL = f"""
 WITH {EMPLOYEES}
 SELECT log_partition, log_offset, log_time,

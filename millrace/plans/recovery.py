@@ -4,14 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.jobs.insert import load_in_units
+from millrace.jobs.rebuild import rebuild_target, rebuilt_rows
 from millrace.jobs.recovery import RECOVERED, REPLAYED, adopt_ledger, recover_prepared, replay_uncommitted
 from millrace.jobs.redrive import redrive
 from millrace.operators.codec import decode
 from millrace.operators.messages import distinct_messages
-from millrace.plans.wiring import TOPIC, message_log, new_store
+from millrace.plans.wiring import TOPIC, message_log, new_store, run_in_offset_order
 from millrace.schemas import EMPLOYEE
 from millrace.sinks.quarantine import QUARANTINE, rejected
 from millrace.sources.tables import read_table
+from millrace.streaming.ingest import StrictIngest
 
 
 def load_rollback(spark: SparkSession, data: str) -> DataFrame:
@@ -41,3 +43,18 @@ def redrive_quarantined(spark: SparkSession, data: str) -> DataFrame:
     store = new_store(spark)
     store.commit({QUARANTINE: distinct_messages(rejected(decode(message_log(spark, data).read(TOPIC), EMPLOYEE)))})
     return store.read(redrive(store)).drop("topic")
+
+
+def release_halted_partitions(spark: SparkSession, data: str) -> DataFrame:
+    """Run a strict load, then lift its halts, and return whether each message was loaded, released or quarantined."""
+    job = StrictIngest(lineage=True)
+    store = run_in_offset_order(job, spark, data)
+    job.release(store)
+    return job.outcomes(store).drop("topic")
+
+
+def rebuild_lost_target(spark: SparkSession, data: str) -> DataFrame:
+    """Rebuild the employee table from the log, spooled windows and staged rows, each message once."""
+    store, spooled = new_store(spark), read_table(spark, data, "spooled_windows")
+    rebuild_target(store, TOPIC, message_log(spark, data).read(), spooled, read_table(spark, data, "staged_rows"))
+    return rebuilt_rows(store).drop("topic")

@@ -1,6 +1,16 @@
 """What the plans in `recovery` return, in DuckDB SQL, which cannot read GBK and so cannot state a redrive."""
 
-from millrace.plans.common_sql import ATTEMPTS, COVERS, EMPLOYEES, SIX_FIELDS, floor_time
+from millrace.plans.common_sql import (
+    ATTEMPTS,
+    COVERS,
+    EMPLOYEES,
+    SIX_FIELDS,
+    decoded,
+    floor_time,
+    integer,
+    member,
+    parsed,
+)
 
 LOAD_ROLLBACK_SQL = f"""
 WITH {EMPLOYEES}
@@ -27,3 +37,35 @@ SELECT topic, log_partition, log_offset, query_id, batch_id, attempt, {SIX_FIELD
 FROM staged_rows JOIN chosen USING (query_id, batch_id, attempt)
 QUALIFY row_number() OVER (PARTITION BY topic, log_partition, log_offset ORDER BY query_id, batch_id) = 1
 """
+
+RELEASE_HALTED_PARTITIONS_SQL = f"""
+WITH {EMPLOYEES},
+halted AS (SELECT *, min(log_offset) FILTER (NOT valid) OVER (PARTITION BY log_partition) AS halt_offset FROM employees)
+SELECT log_partition, log_offset, if(log_offset > halt_offset, 'released', 'loaded') AS outcome, {SIX_FIELDS}
+FROM halted WHERE valid
+UNION ALL BY NAME
+SELECT log_partition, log_offset, 'quarantined' AS outcome FROM employees WHERE NOT valid
+"""
+
+REBUILD_LOST_TARGET_SQL = f"""
+WITH {EMPLOYEES},
+items AS (
+    SELECT spool_id, generate_subscripts(envelopes, 1) AS item_no, unnest(envelopes) AS text FROM spooled_windows),
+opened AS (
+    SELECT spool_id, item_no, contents[list_position(names, 'value')]::VARCHAR AS enclosed,
+           contents[list_position(names, 'metadata')]::VARCHAR AS text
+    FROM {parsed("items")}),
+placed AS (
+    SELECT spool_id, item_no, enclosed AS text, {member("'topic'")} AS topic,
+           {integer("contents[list_position(names, 'partition')]::VARCHAR", "INTEGER")} AS log_partition,
+           {integer("contents[list_position(names, 'offset')]::VARCHAR", "BIGINT")} AS log_offset
+    FROM {parsed("opened")}),
+claims AS (
+    SELECT 'log' AS source, * FROM records
+    UNION ALL BY NAME SELECT 'spool' AS source, * FROM {decoded("placed")} WHERE valid
+    UNION ALL BY NAME SELECT 'staged' AS source, * FROM staged_rows)
+SELECT log_partition, log_offset, source, {SIX_FIELDS} FROM claims
+WHERE topic = 'employees' AND log_partition IS NOT NULL AND log_offset IS NOT NULL
+QUALIFY row_number() OVER (
+    PARTITION BY log_partition, log_offset ORDER BY source, spool_id, item_no, query_id, batch_id, attempt) = 1
+"""

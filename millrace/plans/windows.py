@@ -4,13 +4,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from millrace.operators.envelopes import unwrap
 from millrace.operators.messages import distinct_messages, valid_records
-from millrace.plans.wiring import TOPIC, message_log, run_stream
+from millrace.plans.wiring import TOPIC, message_log, run_in_offset_order, run_stream
 from millrace.reports.window_contents import envelope_lists, insert_chunks, profile_windows
 from millrace.runtime import new_folder
 from millrace.schemas import EMPLOYEE
 from millrace.sources.tables import read_table
 from millrace.streaming.employees import IngestWithTotals
-from millrace.streaming.windows import CollectWindows, CountWindows, CountWindowsWithCutoff, count_until_closed
+from millrace.streaming.windows import (
+    CollectWindows,
+    CountWindows,
+    CountWindowsWithCutoff,
+    catch_up_closed,
+    count_until_closed,
+    with_dropped,
+)
 
 
 def window_counts(spark: SparkSession, data: str) -> DataFrame:
@@ -22,16 +29,13 @@ def window_counts(spark: SparkSession, data: str) -> DataFrame:
 def window_counts_with_cutoff(spark: SparkSession, data: str) -> DataFrame:
     """Each window's messages as on time or late, when windows close ten seconds after their end."""
     job = CountWindowsWithCutoff()
-    return job.counts(run_stream(job, message_log(spark, data, in_offset_order=True).stream(TOPIC)))
+    return job.counts(run_in_offset_order(job, spark, data))
 
 
 def closed_window_counts(spark: SparkSession, data: str) -> DataFrame:
-    """One final count for each window that the watermark has closed; the newest windows stay in the checkpoint."""
-    counts = count_until_closed(message_log(spark, data, in_offset_order=True).stream(TOPIC))
-    output = new_folder(spark, "closed-windows")
-    writer = counts.writeStream.option("checkpointLocation", new_folder(spark, "checkpoint"))
-    writer.trigger(availableNow=True).start(output, "parquet").awaitTermination()
-    return spark.read.schema(counts.schema).parquet(output)
+    """One final count for each window that the watermark has closed, and how many messages came too late for it."""
+    log, output, checkpoint = message_log(spark, data), new_folder(spark, "closed"), new_folder(spark, "checkpoint")
+    return with_dropped(catch_up_closed(count_until_closed(log.stream(TOPIC)), output, checkpoint), log.read(TOPIC))
 
 
 def window_collect(spark: SparkSession, data: str) -> DataFrame:

@@ -9,8 +9,9 @@ SELECT window_start, window_start + INTERVAL 5 SECOND AS window_end, count(*) AS
 FROM messages WHERE topic = 'employees' GROUP BY ALL
 """
 
+# For a log that arrives in one batch, where nothing can be behind the watermark.
 CLOSED_WINDOW_COUNTS_SQL = f"""
-SELECT * FROM ({WINDOW_COUNTS_SQL})
+SELECT *, 0::BIGINT AS dropped_count FROM ({WINDOW_COUNTS_SQL})
 WHERE window_end + INTERVAL 10 SECOND <= (SELECT max(log_time) FROM message_log WHERE topic = 'employees')
 """
 

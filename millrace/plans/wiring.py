@@ -1,6 +1,7 @@
 """What the plans have in common: where their input is and where their output goes."""
 
 import uuid
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,15 +12,17 @@ from millrace.sinks.jdbc import JdbcStore
 from millrace.sinks.store import Store, Table
 from millrace.sources.log import ParquetLog
 from millrace.sources.tables import BATCH_BYTES, table_path
-from millrace.streaming.job import StreamJob
+from millrace.streaming.job import COMMIT_ROWS, Commits, Listener, StreamJob
 
 TOPIC = "employees"
 LOADER_GROUP = "employee_loader"
 
+_FEWEST_COMMITS = 2
 
-def message_log(spark: SparkSession, data: str, in_offset_order: bool = False) -> ParquetLog:
-    """The data folder's log. Its files come in no particular order, so offset order means taking them in one batch."""
-    return ParquetLog(spark, table_path(data, "message_log"), None if in_offset_order else BATCH_BYTES)
+
+def message_log(spark: SparkSession, data: str, batch_bytes: int | None = BATCH_BYTES) -> ParquetLog:
+    """The data folder's log."""
+    return ParquetLog(spark, table_path(data, "message_log"), batch_bytes)
 
 
 def new_store(spark: SparkSession) -> FolderStore:
@@ -39,6 +42,14 @@ def run_stream(job: StreamJob, messages: DataFrame, store: Store | None = None)
     return store
 
 
+def run_in_offset_order(job: StreamJob, spark: SparkSession, data: str, *listeners: Listener) -> Store:
+    """Run a job over the employee messages into a new store, in offset order and always in several bounded commits."""
+    log, store = message_log(spark, data, batch_bytes=None), new_store(spark)
+    commit_rows = min(COMMIT_ROWS, ceil(log.read(TOPIC).count() / _FEWEST_COMMITS))
+    job.catch_up(log.stream(TOPIC), store, new_folder(spark, "checkpoint"), Commits(commit_rows, listeners))
+    return store
+
+
 def stored(table: Table, rows: DataFrame) -> DataFrame:
     """Commit rows to a new store and read them back."""
     store = new_store(rows.sparkSession)
