@@ -80,7 +80,7 @@ SINK_COLUMNS = [
 
 def build(seed=1):
     """The rows of every table, by its name."""
-    draw = random.Random(seed)
+    draw, places = random.Random(seed), random.Random(seed + 1)
 
     def seconds():
         return draw.choice([draw.randrange(-150, 150, 5), draw.randrange(-150_000, 150_000) / 1000, 2.5, 2.5, 4])
@@ -124,7 +124,10 @@ def build(seed=1):
     def envelope():
         content = value()
         text = content.decode(errors="replace") if isinstance(content, bytes) else json.dumps(content)
-        return draw.choice([None, '{"key":1}', "[]", '{"value":{},"value":"{}"}', *[f'{{"value":{text}}}'] * 12])
+        place = {"topic": places.choice(["employees"] * 5 + ["debug"]), "partition": places.choice([0, 0, 1, 1, "1"])}
+        place["offset"] = places.choice([*range(20), "7", 7.0, None])
+        whole = f'{{"value":{text},"metadata":{json.dumps(places.choice([place] * 6 + [json.dumps(place), None]))}}}'
+        return draw.choice([None, '{"key":1}', "[]", '{"value":{},"value":"{}"}', *[whole] * 12])
 
     def event(number):
         time = draw.choice([None, datetime(2024, 3, 10, 2, 30, 0, 1), datetime(1969, 12, 31, 23, 59, 59, 999_999)])

@@ -5,6 +5,7 @@ import pytest
 from millrace.jobs.backfill import HourlyBackfill
 from millrace.jobs.compaction import compact
 from millrace.jobs.insert import load_in_units
+from millrace.jobs.rebuild import RESUMING_JOB, UNUSABLE_ENVELOPES, rebuild_target, rebuilt_rows
 from millrace.jobs.recovery import (
     DISCARDED,
     EXPIRED_BATCHES,
@@ -37,16 +38,24 @@ def test_a_failed_unit_is_retried_and_a_committed_one_left_alone(spark, folder_s
     assert bag(second) == bag([(at(start), 1, 0, "committed", 1) for start in (0, 10, 20)])
 
 
+def test_a_message_that_is_late_for_a_committed_unit_is_loaded_once_or_set_aside(spark, folder_store):
+    load_in_units(folder_store, frame(spark, [message(0, {})], MESSAGE))
+    with_late = frame(spark, [message(0, {}), message(7, {}, seconds=1), message(8, b"{", seconds=2)], MESSAGE)
+    for _ in range(2):
+        assert bag(load_in_units(folder_store, with_late)) == bag([(at(0), 3, 1, "committed", 2)])
+        assert bag(folder_store.read(QUARANTINE).select("log_offset")) == bag([(8,)])
+
+
 def test_a_replay_updates_the_ledger_and_reports_what_has_expired(spark, folder_store):
     messages = frame(spark, [message(offset, {"id": offset}) for offset in range(10, 16)], MESSAGE)
-    planned = {0: (2, 8), 1: (10, 12), 2: (11, 14), 3: (13, 15)}
+    planned = {0: (2, 8), 1: (10, 12), 2: (9, 14), 3: (13, 15), 4: (40, 50)}
     rows = [("q", batch, "employees", 0, *bounds, at(batch)) for batch, bounds in planned.items()]
     for _ in range(2):
         adopt_ledger(folder_store, frame(spark, [("q", 1, 2, at(9))], LEDGER_ENTRY))
         replay_uncommitted(folder_store, messages, frame(spark, rows, SCHEMAS["batch_ranges"]))
         assert bag(folder_store.read(REPLAYED).select("id", "batch_id")) == bag([(12, 2), (13, 2), (14, 3)])
-        assert bag(folder_store.read(LEDGER).select("batch_id", "row_count")) == bag([(1, 2), (2, 2), (3, 1)])
-        assert bag(folder_store.read(EXPIRED_BATCHES)) == bag([("q", 0, 1)])
+        assert bag(folder_store.read(LEDGER).select("batch_id", "row_count")) == bag(enumerate([0, 2, 2, 1, 0]))
+        assert bag(folder_store.read(EXPIRED_BATCHES)) == bag([("q", 0, 1), ("q", 2, 1)])
 
 
 def test_a_second_recovery_publishes_nothing(spark, folder_store):
@@ -57,14 +66,28 @@ def test_a_second_recovery_publishes_nothing(spark, folder_store):
     inputs = frame(spark, staged * 2, SCHEMAS["staged_rows"]), frame(spark, events, SCHEMAS["txn_events"])
     adopt_ledger(folder_store, frame(spark, [("q", 0, 1, at(0))], LEDGER_ENTRY))
 
-    recover_prepared(folder_store, *inputs)
     discarded = [(0, 1, "batch_committed"), (1, 1, "superseded"), (1, 3, "aborted"), (3, 1, "not_prepared")]
-    assert bag(folder_store.read(DISCARDED).select("batch_id", "attempt", "reason")) == bag(discarded)
-    recover_prepared(folder_store, *inputs)
+    for _ in range(2):
+        recover_prepared(folder_store, *inputs)
+        assert bag(folder_store.read(DISCARDED).select("batch_id", "attempt", "reason")) == bag(discarded)
     assert bag(folder_store.read(RECOVERED).select("name")) == bag([("(1, 2)",)])
     assert bag(folder_store.read(LEDGER).select("batch_id", "row_count")) == bag([(0, 1), (1, 1), (2, 0)])
 
 
+def test_ingest_goes_on_into_a_rebuilt_table_without_loading_anything_twice(spark, log, folder_store, checkpoint):
+    envelope = '{"value":{"name":"spooled"},"metadata":{"topic":"employees","partition":0,"offset":%d}}'
+    spooled = frame(spark, [(1, at(0), [envelope % 1, envelope % 2, "{"])], SCHEMAS["spooled_windows"])
+    staged = [("q", 0, 1, "employees", 0, offset, *person(1, "staged")) for offset in (0, 1)]
+    messages = log.deliver(message(2, {"name": "logged"}), message(3, b"{")).read()
+    for _ in range(2):
+        rebuild_target(folder_store, "employees", messages, spooled, frame(spark, staged, SCHEMAS["staged_rows"]))
+    RESUMING_JOB.catch_up(log.deliver(message(0, {}), message(4, {"name": "new"})).stream(), folder_store, checkpoint)
+    expected = [(0, "staged", "staged"), (1, "spool", "spooled"), (2, "log", "logged"), (4, "log", "new")]
+    assert bag(rebuilt_rows(folder_store).select("log_offset", "source", "name")) == bag(expected)
+    assert bag(folder_store.read(QUARANTINE).select("log_offset")) == bag([(3,)])
+    assert bag(folder_store.read(UNUSABLE_ENVELOPES)) == bag([(1, 2, "bad_envelope", "{")])
+
+
 def test_redoing_an_hour_replaces_that_hour_only(spark, folder_store):
     backfill = HourlyBackfill(folder_store, "id BIGINT")
     broken = message(9, b"{", seconds=3600)

@@ -46,6 +46,18 @@ def test_a_group_without_saved_offsets_starts_at_the_end(log, jdbc_store, checkp
     assert bag(jdbc_store.read(OFFSETS).select("group_id", "next_offset")) == bag([("loader", 2)])
 
 
+def test_progress_is_logged_and_shown_and_columns_can_be_added(spark, log, folder_store, checkpoint, caplog, capsys):
+    log.deliver(message(0, {"site": {"floor": 3}}), message(1, None))
+    options = f"--parquet-log {log.folder} --topic employees --target {folder_store.root} --lineage"
+    run(f"ingest {options} --checkpoint {checkpoint} --catch-up")
+    run(f"progress --target {folder_store.root}")
+    assert "Commit 0 loaded 1 and rejected 1 messages in 1 windows." in caplog.text
+    assert "|1|1|0|0|" in capsys.readouterr().out.replace(" ", "")
+    run(f"fill {options} --add level:INT:site/floor")
+    folder_store.refresh()
+    assert bag(spark.read.parquet(*folder_store.folders(Ingest().target)).select("level")) == bag([(3,)])
+
+
 def test_routed_messages_can_be_redriven(spark, awkward_data, log, folder_store, checkpoint):
     log.deliver(message(0, {"id": 1}), message(1, [{"id": 2}]))
     target, mapping = f"--target {folder_store.root}", f"--mapping {awkward_data}/sink_columns.parquet"

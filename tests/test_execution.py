@@ -5,14 +5,19 @@ from types import SimpleNamespace
 import pytest
 
 from millrace.operators.grouping import summarize
-from millrace.operators.joins import lookup, salted_lookup
+from millrace.operators.joins import lookup, matching, salted_lookup
 from millrace.plans.log_reports import offset_gaps
 from millrace.plans.payloads import decode_records
 from millrace.runtime import SHARED_FOLDER_SETTING, shared_folder
 from millrace.sinks.database import Database
+from millrace.sinks.folder import FolderStore
+from millrace.sources.generator import generate_employees
+from millrace.streaming.employees import ClassifyIncoming, LiveDepartmentTotals
+from millrace.streaming.monitors import DeadlineMisses
 from millrace.streaming.seen import unseen
 from millrace.streaming.windows import CountWindows
-from tests.support import bag, message, settings
+from tests.event_log import recorded
+from tests.support import GrowingLog, bag, message, settings
 
 
 def executed_plan(rows):
@@ -24,7 +29,9 @@ def executed_plan(rows):
 def test_decoding_pushes_the_topic_down_parses_once_and_shuffles_once(spark, sample_data):
     plan = executed_plan(decode_records(spark, sample_data))
     assert "EqualTo(topic,employees)" in plan
-    assert (plan.count("allowSingleQuotes"), plan.count("Exchange ")) == (1, 1)
+    (parsing,) = [step for step in plan.splitlines() if "allowSingleQuotes" in step]
+    always, _, _after_a_failure = parsing.partition("isnull(lambda found")
+    assert (always.count("allowSingleQuotes"), plan.count("Exchange ")) == (1, 1)
     assert "Python" not in plan
 
 
@@ -55,11 +62,41 @@ def test_salting_spreads_hot_keys_and_changes_no_result(spark, how):
         assert max(bag(joined.selectExpr("key", "spark_partition_id()")).values()) < 1600
 
 
-def test_a_batch_without_repeats_is_checked_against_nearby_positions_unshuffled(log, folder_store, checkpoint):
+def test_a_batch_without_repeats_is_checked_against_nearby_positions_unshuffled(spark, log, folder_store, checkpoint):
     CountWindows().catch_up(log.deliver(message(0, {}), message(640, {})).stream(), folder_store, checkpoint)
     batch = log.deliver(message(641, {})).read().where("log_offset > 0")
-    plan = executed_plan(unseen(batch, folder_store))
-    assert "GreaterThanOrEqual(offset_block,10)" in plan and "hashpartitioning" not in plan
+    with recorded(spark) as work:
+        assert "hashpartitioning" not in executed_plan(unseen(batch, folder_store))
+    assert any("GreaterThanOrEqual(offset_block,10)" in str(node["metadata"]) for node in work.nodes())
+
+
+def test_only_repeated_messages_are_shuffled(spark, log, folder_store):
+    new = unseen(log.deliver(*(message(offset, {}) for offset in [*range(500), 7, 300])).read(), folder_store)
+    with recorded(spark) as work:
+        assert sorted(row.log_offset for row in new.collect()) == list(range(500))
+    assert 0 < work.shuffled_rows <= 4
+
+
+@pytest.mark.parametrize("name", ["classify", "totals", "deadlines"])
+def test_the_work_of_a_batch_does_not_grow_with_the_history(spark, tmp_path, name):
+    def work_after(history):
+        log, store = GrowingLog(spark, tmp_path / str(history)), FolderStore(spark, f"{tmp_path}/store-{history}")
+        jobs = {"totals": LiveDepartmentTotals(), "deadlines": DeadlineMisses("stalled")}
+        job = jobs.get(name) or ClassifyIncoming(generate_employees(spark, history))
+        for offsets in (range(history), range(history, history + 50)):
+            messages = log.deliver(*(message(offset, {"id": offset % history}) for offset in offsets)).stream()
+            with recorded(spark) as work:
+                job.catch_up(messages.selectExpr("*", "timestamp(NULL) AS committed_at"), store, f"{log.folder}-done")
+        return work.shuffled_rows + work.written_rows
+
+    assert 0 < work_after(20_000) < 1.2 * work_after(2000)
+
+
+@pytest.mark.parametrize("key", ["id * 1000 - 500000", "timestamp_seconds(id)", f"IF(id = 1, {-(2**63)}L, id)"])
+def test_matching_keeps_exactly_the_rows_of_the_given_keys(spark, key):
+    table = spark.range(1000).selectExpr("id", f"{key} AS key")
+    wanted = table.where("id % 17 = 1 OR id > 990")
+    assert bag(matching(table, wanted, "key")) == bag(wanted)
 
 
 def test_a_cluster_gets_no_machine_local_defaults():

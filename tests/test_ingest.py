@@ -2,14 +2,18 @@
 
 import shutil
 import time
+from collections import Counter
+from dataclasses import replace
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from millrace.schemas import GROUP_OFFSET
+from millrace.jobs.upgrade import fill_added_columns
+from millrace.operators.added_columns import AddedColumn
 from millrace.sinks.quarantine import QUARANTINE
-from millrace.streaming.ingest import OFFSETS, WINDOWS, Ingest, PartitionHalted, StrictIngest, pin_start_offsets
-from tests.support import at, bag, frame, message
+from millrace.streaming.ingest import Ingest, PartitionHalted, StrictIngest, log_commit, progress_report
+from millrace.streaming.job import Commits
+from tests.support import at, bag, message
 
 JOB = Ingest("id BIGINT")
 BROKEN = b'{"id":'
@@ -31,7 +35,7 @@ def test_each_message_is_loaded_once_however_it_is_delivered(log, store, checkpo
 
     JOB.catch_up(log.deliver(message(72, {"id": 3})).stream(), store, str(tmp_path / "new-checkpoint"))
     assert (ids(store), quarantined(store)) == ([1, 1, 2, 3], [71])
-    assert bag(store.read(WINDOWS)) == bag([(at(0), 3), (at(10), 1)])
+    assert bag(progress_report(store)) == bag([(at(0), 3, 1, 0, 2), (at(10), 1, 0, 0, 0)])
 
 
 def test_repeats_are_found_in_every_one_of_many_partitions(log, folder_store, checkpoint):
@@ -79,6 +83,7 @@ def test_a_crash_during_a_commit_loses_and_doubles_nothing(log, store, checkpoin
 
     JOB.catch_up(messages, store, checkpoint)
     assert (ids(store), quarantined(store), store.abandoned()) == ([1, 1], [2], [])
+    assert bag(progress_report(store)) == bag([(at(0), 2, 1, 0, 0)])
 
 
 def test_a_batch_survives_the_loss_of_its_cached_rows(spark, log, folder_store, checkpoint):
@@ -103,19 +108,6 @@ def test_what_an_existing_table_would_refuse_is_quarantined(spark, log, jdbc_sto
     assert bag(jdbc_store.read(QUARANTINE).select("log_offset", "field_name")) == bag([(1, "name"), (2, "id")])
 
 
-def test_a_group_starts_at_its_saved_offsets_or_else_at_the_end(spark, log, folder_store, checkpoint):
-    job = Ingest("id BIGINT", group_id="g")
-    saved = frame(spark, [("g", "employees", 0, 11, at(0)), ("g", "employees", 1, 3, at(0))], GROUP_OFFSET)
-    log.deliver(*(message(offset, {"id": 100 * part + offset}, part) for part in range(3) for offset in (10, 11)))
-    pin_start_offsets(folder_store, log.source.read(), saved, "g")
-
-    log.deliver(message(12, {"id": 212}, 2), message(0, {"id": 300}, 3), message(12, BROKEN, 0))
-    start = pin_start_offsets(folder_store, log.source.read(), saved, "g")
-    job.catch_up(log.source.stream("employees", start), folder_store, checkpoint)
-    assert ids(folder_store) == [11, 212, 300]
-    assert bag(folder_store.read(OFFSETS).select("log_partition", "next_offset")) == bag([(0, 13), (2, 13), (3, 1)])
-
-
 def test_a_strict_load_halts_one_partition_until_it_is_released(log, store, checkpoint):
     job = StrictIngest("id BIGINT", lineage=True)
     first = [message(0, {"id": 0}), message(1, None), message(2, {"id": 2}), message(0, {"id": 10}, 1)]
@@ -126,21 +118,61 @@ def test_a_strict_load_halts_one_partition_until_it_is_released(log, store, chec
     with pytest.raises(PartitionHalted, match="topic employees, partition 0, at offset 1"):
         job.check(store)
 
-    job.release(store)
+    for _ in range(2):
+        job.release(store)
     job.check(store)
     assert (ids(store, job), quarantined(store)) == ([0, 2, 3, 10, 11], [1, 4])
 
 
-def test_a_running_job_picks_up_arrivals_and_windows_them_by_the_clock(log, folder_store, checkpoint):
-    job, started = Ingest("id BIGINT", wall_clock=True), time.time()
-    query = job.start(log.source.stream(), folder_store, checkpoint, every_seconds=0.2)
+def test_a_strict_load_refuses_a_halt_below_what_it_has_loaded(log, folder_store, checkpoint):
+    job = StrictIngest("id BIGINT")
+    job.catch_up(log.deliver(*(message(offset, {}) for offset in (0, 2, 3))).stream(), folder_store, checkpoint)
+    with pytest.raises(StreamingQueryException, match="delivered offset 1 after 3"):
+        job.catch_up(log.deliver(message(1, BROKEN)).stream(), folder_store, checkpoint)
+
+
+def test_a_crash_between_sorted_commits_keeps_the_earlier_ones(log, folder_store, checkpoint):
+    def crash(writes):
+        raise RuntimeError("planned crash")
+
+    for offsets in ([5, 0, 3], [2, 4, 1]):
+        log.deliver(*(message(offset, {"id": offset}) for offset in offsets))
+    with pytest.raises(StreamingQueryException, match="planned crash"):
+        JOB.catch_up(log.source.stream(), folder_store, checkpoint, Commits(3, [crash]))
+    assert ids(folder_store) == [0, 1, 2]
+    JOB.catch_up(log.source.stream(), folder_store, checkpoint, Commits(3))
+    assert (ids(folder_store), folder_store.next_commit) == (list(range(6)), 2)
+
+
+def test_added_columns_are_filled_once_and_never_reject_a_message(log, folder_store, checkpoint):
+    sites = [{"code": 7, "floor": "02"}, {"code": "a", "floor": 1.5}, '{"code":"quoted"}', [1], None]
+    values = [*({"id": number, "site": site} for number, site in enumerate(sites)), {"id": 5, "site.code": "flat"}]
+    expected = [(0, "7", 2), (1, "a", None), *((number, None, None) for number in range(2, 6))]
+    before = Ingest("id BIGINT", lineage=True)
+    after = replace(before, added=tuple(map(AddedColumn.parse, ["code:STRING:site/code", "floor:INT:site/floor"])))
+    before.catch_up(log.deliver(*map(message, range(6), values)).stream(), folder_store, checkpoint)
+    after.catch_up(log.deliver(*map(message, range(6, 12), values)).stream(), folder_store, checkpoint)
+    for _ in range(2):
+        fill_added_columns(after, folder_store, log.source.read().where("log_offset < 6"))
+    assert bag(folder_store.read(after.target).select("id", "code", "floor")) == bag(expected * 2)
+    assert folder_store.next_commit == 3
+
+
+def test_steady_arrivals_fill_neighbouring_windows_within_one_commit(log, folder_store, checkpoint, caplog):
+    caplog.set_level("INFO", "millrace")
+    job = Ingest("id BIGINT", window_seconds=1, wall_clock=True)
+    query = job.start(log.source.stream(), folder_store, checkpoint, 2, Commits(then=[log_commit]))
     try:
-        for offset in range(2):
+        for offset in range(20):
             log.deliver(message(offset, {"id": offset}))
-            deadline = time.time() + 120
-            while len(folder_store.folders(job.target)) <= offset and time.time() < deadline:
-                query.processAllAvailable()
+            time.sleep(0.2)
+        deadline = time.time() + 120
+        while len(ids(folder_store)) < 20 and time.time() < deadline:
+            query.processAllAvailable()
     finally:
         query.stop()
-    assert ids(folder_store) == [0, 1]
-    assert all(start.timestamp() > started - 5 for start, _ in bag(folder_store.read(WINDOWS)))
+    arrivals = Counter(int(file.stat().st_mtime) for file in log.folder.iterdir())
+    counts = progress_report(folder_store).selectExpr("unix_seconds(window_start)", "loaded_count")
+    assert dict(counts.collect()) == arrivals
+    assert len(arrivals) > folder_store.next_commit
+    assert "Commit 0 loaded" in caplog.text and caplog.text.count("0 rejected.") >= len(arrivals)

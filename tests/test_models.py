@@ -3,6 +3,7 @@
 import math
 from collections import Counter, defaultdict
 from datetime import timedelta
+from pathlib import Path
 from statistics import mean, median
 
 import pytest
@@ -101,6 +102,13 @@ def test_the_forecast_holds_up_on_later_windows(spark, data):
         assert mean(abs(row[4] - row[2]) for row in held_out) < mean(abs(row[1] - row[2]) for row in held_out)
 
 
+def test_on_a_long_log_the_forecast_clearly_beats_the_median(spark, sample_data):
+    rows = estimates.volume_forecast(spark, str(Path(sample_data).with_name("sf0.1"))).collect()
+    held_out, usual = [row for row in rows if row.is_test], median(row.next_count for row in rows if not row.is_test)
+    error = mean(abs(row.predicted_count - row.next_count) for row in held_out)
+    assert len(held_out) >= 1000 and error <= 0.8 * mean(abs(usual - row.next_count) for row in held_out)
+
+
 def test_imputed_salaries_beat_the_median_on_held_out_rows(spark, data):
     rows = estimates.salary_imputation(spark, data).collect()
     assert bag([row[:4] for row in rows]) == bag(run_sql(data, "SELECT id, age, department, salary FROM employee_feed"))

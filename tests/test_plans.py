@@ -1,12 +1,16 @@
 """Every plan that has a statement in SQL returns what that statement does."""
 
 import importlib
+import os
 import re
 
 import pytest
 
 from millrace.plans.catalog import PLANS
-from tests.support import assert_matches_sql
+from millrace.plans.common_sql import EMPLOYEES
+from millrace.runtime import materialize
+from tests.event_log import recorded
+from tests.support import assert_matches_sql, bag, settings
 
 STATEMENTS = {
     name: sql
@@ -15,12 +19,42 @@ STATEMENTS = {
 }
 
 
+def cannot_scale(node):
+    """Whether a step pairs all rows, calls Python for each, or gives one task more than a row from each other task."""
+    if "Exchange SinglePartition" in node["simpleString"]:
+        (source,) = node["children"]
+        while source["nodeName"].startswith("WholeStageCodegen"):
+            (source,) = source["children"]
+        return not re.match(r"\w*Aggregate\(keys?=\[]|LocalLimit", source["simpleString"])
+    return re.match("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython|Coalesce 1$", node["simpleString"])
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_on_awkward_tables(spark, awkward_data, name):
-    result = PLANS[name](spark, awkward_data)
-    assert_matches_sql(result, awkward_data, STATEMENTS[name])
-    physical_plan = result._jdf.queryExecution().executedPlan().toString()
-    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython|SinglePartition", physical_plan)
+    with recorded(spark) as work:
+        assert_matches_sql(PLANS[name](spark, awkward_data), awkward_data, STATEMENTS[name])
+    assert work.plans and [node["simpleString"] for node in work.nodes() if cannot_scale(node)] == []
+
+
+def test_a_step_behind_a_checkpoint_is_inspected_too(spark):
+    with recorded(spark) as work:
+        materialize(spark.range(9).selectExpr("row_number() OVER (ORDER BY id)")).count()
+    assert any(map(cannot_scale, work.nodes()))
+
+
+def test_progress_reports_add_up_to_the_log(spark, awkward_data):
+    report = PLANS["ingest_progress_report"](spark, awkward_data)
+    counts = "count(*) FILTER (valid) AS loaded_count, count(*) FILTER (NOT valid) AS rejected_count"
+    sql = f"WITH {EMPLOYEES} SELECT window_start, {counts} FROM employees GROUP BY ALL"
+    assert_matches_sql(report.drop("first_commit", "last_commit"), awkward_data, sql)
+    assert set(bag(report.select("first_commit", "last_commit"))) == {(0, 0), (0, 1), (1, 1)}
+
+
+def test_the_live_job_loads_every_record_into_the_window_of_its_arrival(spark, awkward_data):
+    rows = PLANS["ingest_live_wall_clock"](spark, awkward_data, commit_seconds=1)
+    assert_matches_sql(rows.drop("window_start", "batch_id"), awkward_data, STATEMENTS["ingest_employees"])
+    arrival = os.path.getmtime(f"{awkward_data}/message_log.parquet")
+    assert set(bag(rows.selectExpr("unix_seconds(window_start)"))) == {(arrival // 5 * 5,)}
 
 
 @pytest.mark.parametrize(
@@ -37,10 +71,14 @@ def test_on_sample_tables(spark, sample_data, name):
         "employee_history",
         "loader_outages",
         "offset_rewinds",
-        "window_apply",
         "window_envelope_pages",
         "window_insert_chunks",
     ],
 )
 def test_with_hot_keys_in_slices(spark, awkward_data, name):
     assert_matches_sql(PLANS[name](spark, awkward_data), awkward_data, STATEMENTS[name])
+
+
+def test_a_window_function_carries_on_from_batch_to_batch(spark, awkward_data):
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 7}):
+        assert_matches_sql(PLANS["window_apply"](spark, awkward_data), awkward_data, STATEMENTS["window_apply"])

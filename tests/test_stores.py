@@ -11,10 +11,11 @@ from pyspark import TaskContext
 from millrace.jobs.insert import insert_rows
 from millrace.operators.grouping import add_up
 from millrace.schemas import EMPLOYEE
-from millrace.sinks.database import PASSWORD_VARIABLE, SETTING_PREFIX, Database
+from millrace.sinks.database import PASSWORD_VARIABLE, SETTING_PREFIX, Database, Transaction
 from millrace.sinks.jdbc import JdbcStore
 from millrace.sinks.store import MAIN_TABLE, Batch, ConcurrentCommit, Mode, Table
-from tests.support import bag, frame, settings
+from millrace.streaming.ingest import Ingest
+from tests.support import bag, frame, message, settings
 
 PAIR = "id BIGINT, amount BIGINT"
 ROWS = Table(MAIN_TABLE, PAIR)
@@ -72,10 +73,12 @@ def test_a_task_that_dies_halfway_and_runs_again_writes_its_rows_once(spark, sto
     assert bag(store.read(ROWS)) == bag(rows)
 
 
-def test_what_a_killed_writer_staged_is_reported_and_never_read(store, pairs):
+def test_what_a_killed_writer_staged_is_reported_and_never_read(store, pairs, log, checkpoint, caplog):
     store._stage("0123456789ab", ROWS, pairs((9, 9)))
-    store.commit({ROWS: pairs((1, 1))})
-    assert len(store.abandoned()) == 1
+    (place,) = store.abandoned()
+    Ingest(PAIR).catch_up(log.deliver(message(0, {"id": 1, "amount": 1})).stream(), store, checkpoint)
+    assert place in caplog.text
+    assert store.abandoned() == ([] if isinstance(store, JdbcStore) else [place])
     assert bag(store.read(ROWS)) == bag([(1, 1)])
 
 
@@ -135,17 +138,46 @@ def test_a_row_that_the_database_refuses_rolls_back_the_whole_commit(jdbc_store,
     assert not bag(jdbc_store.read(ROWS)) and not bag(jdbc_store.read(SIDE))
 
 
-def test_rows_that_a_retried_task_staged_twice_are_published_once(jdbc_store, pairs, monkeypatch):
-    insert, repeats = jdbc_store._insert, [pairs((1, 1))]
+def test_only_the_task_that_staged_twice_is_staged_again(jdbc_store, pairs, monkeypatch):
+    insert, tasks, rows = jdbc_store._insert, [], [(number // 2, 1) for number in range(40)]
 
-    def insert_with_one_retry(rows, *arguments):
-        if repeats:
-            insert(repeats.pop(), *arguments)
-        return insert(rows, *arguments)
+    def insert_with_one_retry(staged, name):
+        if not tasks:
+            insert(staged.where("millrace_task = 1"), name)
+        tasks.append({row.millrace_task for row in staged.collect()})
+        insert(staged, name)
 
     monkeypatch.setattr(jdbc_store, "_insert", insert_with_one_retry)
-    jdbc_store.commit({ROWS: pairs((1, 1), (1, 1), (2, 2))})
-    assert bag(jdbc_store.read(ROWS)) == bag([(1, 1), (1, 1), (2, 2)])
+    jdbc_store.commit({ROWS: pairs(*rows)})
+    assert bag(jdbc_store.read(ROWS)) == bag(rows)
+    assert tasks == [{0, 1, 2, 3}, {1}]
+
+
+def test_later_commits_define_nothing_and_equal_rows_are_read_in_even_ranges(jdbc_store, pairs, monkeypatch):
+    execute, verbs = Transaction.execute, set()
+
+    def recording(transaction, sql, *parameters):
+        verbs.add(sql.split()[0])
+        return execute(transaction, sql, *parameters)
+
+    for _ in range(2):
+        jdbc_store.commit({ROWS: pairs(*[(77, 1)] * 200), SUMS: pairs((1, 1))})
+        monkeypatch.setattr(Transaction, "execute", recording)
+        jdbc_store.refresh()
+    assert verbs == {"INSERT", "DELETE"}
+    shares = bag(jdbc_store.read(ROWS).selectExpr("spark_partition_id()"))
+    assert shares.total() == 400 and max(shares.values()) < 120
+
+
+def test_fields_go_to_columns_of_other_names_in_another_schema(spark, jdbc_store, pairs):
+    name = f"{jdbc_store.name}.accounts"
+    execute(jdbc_store, f"CREATE TABLE {name} (id INT DEFAULT 7, balance BIGINT, account_no BIGINT PRIMARY KEY)")
+    for _ in range(2):
+        store = JdbcStore(spark, jdbc_store.database, name, {"id": "account_no", "amount": "balance"})
+        store.commit({ROWS: pairs((1, 10), (90, None))}, Batch("q", 0))
+    assert bag(store.read(ROWS)) == bag([(1, 10), (90, None)])
+    as_defined = JdbcStore(spark, store.database, name).read(Table(MAIN_TABLE, "id INT, account_no BIGINT"))
+    assert bag(as_defined.selectExpr("*", "spark_partition_id()")) == bag([(7, 1, 0), (7, 90, 3)])
 
 
 def test_address_and_credentials_come_from_configuration(spark, tmp_path, monkeypatch, pairs):

@@ -1,5 +1,6 @@
 """A stream job that is stopped and resumed between deliveries ends with the result for the whole log."""
 
+import random
 from dataclasses import replace
 
 import pyarrow.parquet as pq
@@ -8,10 +9,11 @@ from pyspark.errors import StreamingQueryException
 
 from millrace.operators.mapping import TopicMapping
 from millrace.plans import employees_sql, loading_sql, monitors_sql, windows_sql
-from millrace.schemas import GROUP_OFFSET
+from millrace.schemas import EMPLOYEE, GROUP_OFFSET
 from millrace.sinks.quarantine import QUARANTINE
 from millrace.sources.tables import read_table, stream_parquet
 from millrace.streaming.archive import ARCHIVE, Archive
+from millrace.streaming.changes import ApplyChanges
 from millrace.streaming.employees import (
     DEPARTMENT_TOTALS,
     LATEST_RECORDS,
@@ -21,7 +23,10 @@ from millrace.streaming.employees import (
     LiveDepartmentTotals,
     UpsertLatest,
 )
+from millrace.streaming.ingest import StrictIngest
+from millrace.streaming.job import Commits
 from millrace.streaming.monitors import DeadlineMisses, RejectRateAlerts, SlidingThroughput
+from millrace.streaming.pay_slips import EnrichPaySlips
 from millrace.streaming.routing import RouteTopics
 from millrace.streaming.sessions import DropRetries, KeySessions
 from millrace.streaming.windows import (
@@ -29,10 +34,12 @@ from millrace.streaming.windows import (
     CollectWindows,
     CountWindows,
     CountWindowsWithCutoff,
+    catch_up_closed,
     count_until_closed,
+    with_dropped,
 )
 from tests import awkward_tables
-from tests.support import arrow_table, at, bag, message, run_sql
+from tests.support import arrow_table, assert_matches_sql, at, bag, frame, message, run_sql
 
 TABLES = awkward_tables.build()
 SHUFFLED = [TABLES["message_log"][start::3] for start in range(3)]
@@ -130,6 +137,51 @@ def test_each_partition_keeps_its_clock_across_restarts(resume, assert_whole):
     assert store.read(LATE_MESSAGES).count() == sum(row.late_count for row in job.counts(store).collect())
 
 
+@pytest.mark.parametrize(
+    "job, result, sql",
+    [
+        (CountWindowsWithCutoff(), CountWindowsWithCutoff.counts, windows_sql.WINDOW_COUNTS_WITH_CUTOFF_SQL),
+        (StrictIngest(lineage=True), StrictIngest.report, loading_sql.INGEST_FAIL_FAST_SQL),
+    ],
+    ids=["cutoff", "strict"],
+)
+def test_a_shuffled_log_of_many_files_is_taken_in_offset_order(log, folder_store, assert_whole, job, result, sql):
+    for start in range(20):
+        log.deliver(*TABLES["message_log"][start::20])
+    job.catch_up(log.source.stream("employees"), folder_store, f"{log.folder}-checkpoint", Commits(sorted_rows=170))
+    assert folder_store.next_commit == 3
+    assert_whole(result(job, folder_store), sql)
+
+
+def test_a_late_record_corrects_the_slips_that_are_loaded(resume, store, tmp_path):
+    draw, job = random.Random(3), EnrichPaySlips()
+
+    def drawn(offset):
+        value = {"id": draw.choice([1, 2, 3, None, "x"]), "name": draw.choice([None, f"n{offset}"]), "cents": offset}
+        topic = draw.choice(["employees", "pay_slips"])
+        return message(offset // 2, value, offset % 2, 40 * draw.randrange(9), topic=topic)
+
+    rows = [drawn(offset) for offset in draw.sample(range(120), 120)]
+    resume(job, deliveries=[rows[:50], rows[40:90], rows[80:]], store=store)
+    data = awkward_tables.write(tmp_path, {"message_log": rows})
+    assert_matches_sql(job.slips(store), data, loading_sql.ENRICH_PAY_SLIPS_SQL)
+    assert store.read(QUARANTINE).count() == sum(b'"x"' in row[1] for row in rows)
+
+
+def test_changes_give_the_same_table_in_any_batches(spark, resume, folder_store):
+    def change(offset, seconds, number, name):
+        return message(offset, name and {"id": number, "name": name}, seconds=seconds, key=b'{"id":%d}' % number)
+
+    job, stored = ApplyChanges(), [(1, "a"), (1, "b"), (2, "a"), (3, "a"), (None, "a"), (None, "a")]
+    job.adopt(folder_store, frame(spark, [(*row, *[None] * 4) for row in stored], EMPLOYEE))
+    first = [change(0, 1, 1, "x"), change(3, 2, 2, None), change(4, 1, 4, "new"), message(9, {"id": 3})]
+    resume(job, deliveries=[first, [change(1, 1, 1, "y"), change(2, 1, 2, "outdated"), *first]])
+    expected = [(1, "x", "replaced"), (1, "y", "replaced"), (3, "a", "kept"), (4, "new", "inserted")]
+    expected += [(None, "a", "kept")] * 2
+    assert bag(job.table(folder_store).select("id", "name", "merge_action")) == bag(expected)
+    assert bag(folder_store.read(QUARANTINE).select("log_offset", "reason")) == bag([(9, "no_id")])
+
+
 def test_the_cutoff_refuses_a_partition_that_is_out_of_order(resume):
     with pytest.raises(StreamingQueryException, match="delivered offset 1 after 2"):
         resume(CountWindowsWithCutoff(), deliveries=[[message(2, {})], [message(1, {})]])
@@ -146,12 +198,12 @@ def test_messages_and_commits_may_interleave(spark, log, folder_store, checkpoin
     assert_whole(job.misses(folder_store), monitors_sql.COMMIT_DEADLINE_MISSES_SQL)
 
 
-def test_open_windows_come_back_from_the_checkpoint(spark, log, checkpoint, tmp_path):
+def test_open_windows_come_back_from_the_checkpoint_and_drops_are_reported(log, checkpoint, tmp_path):
     def closed_after(*times):
-        counts = count_until_closed(log.deliver(*(message(time, {}, seconds=time) for time in times)).stream())
-        writer = counts.writeStream.option("checkpointLocation", checkpoint).trigger(availableNow=True)
-        writer.start(str(tmp_path / "closed"), "parquet").awaitTermination()
-        return bag(spark.read.parquet(str(tmp_path / "closed")).drop("window_end"))
+        counts = count_until_closed(log.deliver(*(message(time + 9, {}, seconds=time) for time in times)).stream())
+        closed = catch_up_closed(counts, str(tmp_path / "closed"), checkpoint)
+        return bag(with_dropped(closed, log.source.read()).drop("window_end"))
 
-    assert closed_after(0, 1, 1, 16) == bag([(at(0), 2)])
-    assert closed_after(2, 16, 17, 30) == bag([(at(0), 2), (at(15), 2)])
+    assert closed_after(0, 1, 1, 16) == bag([(at(0), 2, 0)])
+    assert closed_after(-1, 2, 16, 17, 30) == bag([(at(-5), 0, 1), (at(0), 2, 1), (at(15), 2, 0)])
+    assert "RocksDB" in (tmp_path / "checkpoint" / "offsets" / "0").read_text()
