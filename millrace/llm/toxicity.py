@@ -3,13 +3,13 @@
     P(w | v, class) = max(count(v w) - D, 0) / count(v .) + backoff(v) * P(w | class)
     P(w | class)    = max(continuation(w) - D, 0) / continuation(.) + backoff * P(w | either class)
 
-A pair counts once for each distinct token before it, so copies and spam teach no more than the original. An expression
-too rare, or too evenly spread, to tell the classes apart passes its whole count down instead of only the discount
-(Siivola, Hirsimäki and Virpioja, 2007), and so ends in the counts that both classes share. It is then as likely in one
-class as in the other, which keeps the noise of a small toxic class out of the scores, and keeps the model small: its
-shared count cancels, and need not be stored.
+A pair counts once for each distinct token before it, divided between the classes as its uses are, so copies and spam
+teach no more than the original. An expression too rare, or too evenly spread, to tell the classes apart passes its
+whole count down instead of only the discount (Siivola, Hirsimäki and Virpioja, 2007), and so ends in the counts that
+both classes share. That keeps the noise of a small toxic class out of the scores, and keeps the model small: a shared
+count cancels between the classes, and need not be stored.
 
-Tokens are lower-cased words, the longer ones in two parts, so that inflected forms share the counts of their stem.
+Tokens are lower-cased words. A long one is preceded by its stem, whose counts all of its inflected forms share.
 """
 
 from __future__ import annotations
@@ -32,6 +32,7 @@ from millrace.runtime import materialize
 
 _CLASSES = ("ordinary", "toxic")
 _STEM_CHARACTERS = 5
+_BYTES_PER_WORD = 6
 _TOKEN_BITS = 31
 _TOKEN_MASK = (1 << _TOKEN_BITS) - 1
 _TEXT_START = 0
@@ -61,21 +62,22 @@ class ToxicityModel:
         docs: DataFrame,
         labels: DataFrame,
         discount: float = 0.75,
-        min_evidence: float = 15,
         min_ratio: float = 4,
         max_expressions: int = 200_000,
     ) -> ToxicityModel:
         """Count every whole text whose doc_id has a label (doc_id, toxic). Null labels are ignored; toxic wins a tie.
 
-        An expression keeps counts of its own if it is `min_ratio` times as frequent in one class and the G statistic
-        of that reaches `min_evidence`. `max_expressions`, the strongest first, bounds what is collected and broadcast.
+        An expression keeps counts of its own if it is `min_ratio` times as frequent in one class, with a G statistic
+        that chance would not reach among this many words. `max_expressions`, the strongest first, bounds what is
+        collected and broadcast.
         """
-        rates = "ordinary / (1 - share), toxic / share"
-        is_telling = f"greatest({rates}) >= {min_ratio} * least({rates}) AND {_EVIDENCE} >= {min_evidence}"
         labels = summarize(labels.where("toxic IS NOT NULL"), ["doc_id"], is_toxic="max(int(toxic)) > 0")
         labelled, toxic = labels.selectExpr("count(*)", "count_if(is_toxic)").first()
-        texts = docs.selectExpr("doc_id", "string(text) AS text")
-        counts = materialize(_counts(texts.join(broadcast_if_small(labels, labelled), "doc_id"), is_telling))
+        texts = docs.selectExpr("doc_id", "string(text) AS text").join(broadcast_if_small(labels, labelled), "doc_id")
+        sizes = dict(summarize(texts, ["is_toxic"], size="coalesce(sum(octet_length(text)), 0)").collect())
+        rates, by_chance = "ordinary / (1 - share), toxic / share", 2 * np.log1p(sum(sizes.values()) / _BYTES_PER_WORD)
+        is_telling = f"greatest({rates}) >= {min_ratio} * least({rates}) AND {_EVIDENCE} > {by_chance}"
+        counts = materialize(_counts(texts, _share(sizes.get(False, 0), sizes.get(True, 0)), is_telling))
         sums = (f"coalesce(sum({name}), 0)" for name in _CLASSES)
         *totals, vocabulary = counts.where(f"kind = {_FOLLOWS}").selectExpr(*sums, "count(*)").first()
 
@@ -151,19 +153,14 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return scored.selectExpr("doc_id", "prediction.*", "int(prediction.score >= 0.5) AS predicted")
 
 
-def _counts(examples: DataFrame, is_telling: str) -> DataFrame:
+def _counts(examples: DataFrame, share: str, is_telling: str) -> DataFrame:
     """(kind, key, ordinary, toxic) for every token, and for the pairs that are telling against all text."""
-    sizes = dict(summarize(examples, ["is_toxic"], size="coalesce(sum(octet_length(text)), 0)").collect())
-    fields = ", ".join(f"{name}_uses BIGINT, {name}_contexts BIGINT" for name in _CLASSES)
-    seen = examples.select("text", "is_toxic").mapInArrow(_pair_uses, f"pair BIGINT, {fields}")
-
-    def distinct_contexts(name: str) -> str:
-        """Linear counting on a 64-bit set. A pair whose contexts fill it is no mere copy, and counts in full."""
-        unset = f"(64 - bit_count(bit_or({name}_contexts)))"
-        return f"least(sum({name}_uses), bigint(round(-64 * ln(nullif({unset}, 0) / 64))))"
-
-    pairs = summarize(seen, ["pair"], **{name: distinct_contexts(name) for name in _CLASSES})
-    pairs = pairs.selectExpr("*", _share(sizes.get(False, 0), sizes.get(True, 0)))
+    schema = "pair BIGINT, uses BIGINT, toxic BIGINT, contexts BIGINT"
+    seen = examples.select("text", "is_toxic").mapInArrow(_pair_uses, schema)
+    merged = summarize(seen, ["pair"], uses="sum(uses)", toxic="sum(toxic)", unset="64 - bit_count(bit_or(contexts))")
+    # Linear counting of the contexts. A pair whose contexts fill the set is no mere copy, and counts in full.
+    weight = "least(1, round(-64 * ln(nullif(unset, 0) / 64)) / uses)"
+    pairs = merged.selectExpr("pair", f"(uses - toxic) * {weight} AS ordinary", f"toxic * {weight} AS toxic", share)
     roles = f"{_PAIR}, IF({is_telling}, pair, NULL), {_FOLLOWS}, pair & {_TOKEN_MASK}, {_LEADS}, pair >> {_TOKEN_BITS}"
     entries = pairs.selectExpr(f"stack(3, {roles}) AS (kind, key)", *_CLASSES)
     return add_up(entries.where("key IS NOT NULL"), ["kind", "key"])
@@ -187,8 +184,7 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     words = Words.of_letters(texts, r"\pL\pN")
     spelled = words.vocabulary.cast(pa.string())
     stems = hashes_of(pc.utf8_slice_codeunits(spelled, 0, _STEM_CHARACTERS), seed=1)
-    endings = hashes_of(pc.utf8_slice_codeunits(spelled, _STEM_CHARACTERS), seed=2)
-    parts = (np.column_stack([stems, endings]) % np.uint64(_TOKEN_MASK)).astype(np.int64) + 1
+    parts = (np.column_stack([stems, hashes_of(spelled, seed=2)]) % np.uint64(_TOKEN_MASK)).astype(np.int64) + 1
     is_long = pc.utf8_length(spelled).to_numpy() > _STEM_CHARACTERS
     present = np.column_stack([np.ones_like(is_long), is_long]).take(words.codes, axis=0)
     tokens = parts.take(words.codes, axis=0).ravel().compress(present.ravel())
@@ -202,17 +198,23 @@ def _preceding(tokens: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 
 def _pair_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each pair of tokens and each class, its uses and the tokens before it as a set of 64 hashed bits."""
+    """For each pair of tokens: its uses, the toxic ones, and the tokens before it as a set of 64 hashed bits.
+
+    A text uses a pair once per context, however often it repeats both.
+    """
     for batch in in_slices(batches):
         tokens, counts = _tokens(batch["text"])
-        before = _preceding(tokens, counts)
-        pairs = before << _TOKEN_BITS | tokens
-        order = np.argsort(pairs)
-        contexts = (1 << (_preceding(before, counts) & 63))[order]
-        is_toxic = np.repeat(batch["is_toxic"].to_numpy(zero_copy_only=False), counts)[order]
-        firsts = np.flatnonzero(starts_run(pairs[order]))
-        columns = {"pair": pairs[order[firsts]]}
-        for name, belongs in zip(_CLASSES, (~is_toxic, is_toxic)):
-            columns[f"{name}_uses"] = np.add.reduceat(belongs, firsts, dtype=np.int64)
-            columns[f"{name}_contexts"] = np.bitwise_or.reduceat(contexts * belongs, firsts)
-        yield pa.record_batch(columns)
+        before, owners = _preceding(tokens, counts), owners_of(counts)
+        pairs, numbers = np.unique(before << _TOKEN_BITS | tokens, return_inverse=True)
+        uses = np.sort((numbers * len(batch) + owners) << 6 | _preceding(before, counts) & 63)
+        uses = uses[starts_run(uses)]
+        numbers, owners = np.divmod(uses >> 6, len(batch))
+        firsts, is_toxic = np.flatnonzero(starts_run(numbers)), batch["is_toxic"].to_numpy(zero_copy_only=False)
+        yield pa.record_batch(
+            {
+                "pair": pairs,
+                "uses": np.diff(firsts, append=len(uses)),
+                "toxic": np.add.reduceat(is_toxic[owners], firsts, dtype=np.int64),
+                "contexts": np.bitwise_or.reduceat(1 << (uses & 63), firsts),
+            }
+        )
