@@ -4,7 +4,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
@@ -82,18 +81,6 @@ def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     return hashes
 
 
-def pack(values: np.ndarray) -> bytes:
-    """Compress integers for a shuffle. Bytes of equal significance go together, so unused high bytes cost nothing."""
-    planes = np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T
-    return zstandard.compress(np.ascontiguousarray(planes).tobytes(), 1)
-
-
-def unpack(packed: bytes, dtype: type) -> np.ndarray:
-    """The integers that `pack` was given."""
-    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(np.dtype(dtype).itemsize, -1)
-    return np.stack(list(planes), axis=1).view(dtype).ravel()
-
-
 def binary_column(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """One binary value for each run of an array, sharing its memory."""
     buffers = [None, pa.py_buffer(offsets.astype(np.int64) * values.itemsize), pa.py_buffer(values)]

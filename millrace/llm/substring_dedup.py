@@ -3,8 +3,8 @@
 Documents are dealt into blocks of a few megabytes by one shuffle, which three passes then share:
 
 1. Each block sketches its distinct windows. The sketch must grow with the corpus, so it is never whole in one place:
-   it is cut into shards, and a task per shard merges the blocks' parts and tells each which of its cells reached two.
-2. A block sends on only the windows whose cells all did. A count-min estimate is never too low, so these include every
+   it is cut into shards, and a task per shard merges the blocks' parts and estimates each of their windows.
+2. A block sends on only the windows estimated at two or more. An estimate is never too low, so these include every
    window that another block has. They are grouped by 128-bit fingerprint to find the first document of each.
 3. Each block removes the windows that it lost, and those that an earlier document of its own has.
 
@@ -14,25 +14,24 @@ A window leaves a block once however often it occurs there, so a passage in a th
 from __future__ import annotations
 
 from dataclasses import dataclass
-from math import ceil
+from math import ceil, prod
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import from_arrow_schema
 
-from millrace.llm.arrays import bucket_of, mix, offsets_of, owners_of, pack, runs, starts_run, unpack, window_hashes
+from millrace.llm import varbyte
+from millrace.llm.arrays import binary_column, bytes_of, offsets_of, ranges, starts_run, window_hashes
 from millrace.llm.frames import identified
 from millrace.llm.words import Words
 from millrace.runtime import shuffle_tasks
 
 _SMALLEST_BLOCK_BYTES = 128 << 10
 _BYTES_PER_WINDOW = 6
+_LINE_CELLS = 256
 
-_ADDRESS = [("block", pa.int64()), ("shard", pa.int64())]
-_MESSAGE = pa.schema([*_ADDRESS, ("content", pa.binary())])
-_CANDIDATES = pa.schema([*_ADDRESS, *((name, pa.binary()) for name in ("high", "low", "first_docs", "numbers"))])
+_MESSAGE = "block BIGINT, shard BIGINT, entries BIGINT, control BINARY, data BINARY"
 _RANGES = "ARRAY<STRUCT<start BIGINT, end BIGINT>>"
 _RESULT = f"doc_id BIGINT, n_words BIGINT, n_removed BIGINT, removed {_RANGES}, text STRING"
 
@@ -49,22 +48,21 @@ def remove_repeated_passages(
 
     The sketch has `depth` rows of `cells_per_window` counters per window; its size changes the cost, never the result.
     """
-    if width < 1 or depth < 1:
-        raise ValueError("A window needs at least one word, and a sketch at least one row.")
+    if width < 1 or not 1 <= depth <= 8:
+        raise ValueError("A window needs at least one word, and a sketch from one to eight rows.")
     docs, tasks = identified(docs), shuffle_tasks(docs.sparkSession)
     size = docs.selectExpr("sum(octet_length(text) + 1)").first()[0] or 1
     block_count = max(ceil(size / block_bytes), min(tasks, ceil(size / _SMALLEST_BLOCK_BYTES)))
     job = _Job(width, depth, block_count, ceil(cells_per_window * size / _BYTES_PER_WINDOW / block_count))
     dealt = docs.selectExpr("*", f"pmod(xxhash64(doc_id), {block_count}) AS block").repartition(tasks, "block")
-    message, candidate = from_arrow_schema(_MESSAGE), from_arrow_schema(_CANDIDATES)
 
     blocks = dealt.groupBy("block")
-    sketches = blocks.applyInArrow(lambda block: job.sketch(block), message)
-    estimates = sketches.groupBy("shard").applyInArrow(lambda parts: job.merge(parts), message)
+    sketches = blocks.applyInArrow(lambda block: job.sketch(block), f"{_MESSAGE}, places BINARY")
+    estimates = sketches.groupBy("shard").applyInArrow(lambda parts: job.merge(parts), _MESSAGE)
     candidates = blocks.cogroup(estimates.groupBy("block")).applyInArrow(
-        lambda block, answers: job.candidates(block, answers), candidate
+        lambda block, answers: job.candidates(block, answers), f"{_MESSAGE}, high BINARY, low BINARY, docs BINARY"
     )
-    losses = candidates.groupBy("shard").applyInArrow(lambda parts: _losses(parts), message)
+    losses = candidates.groupBy("shard").applyInArrow(lambda parts: _losses(parts), _MESSAGE)
     return blocks.cogroup(losses.groupBy("block")).applyInArrow(lambda block, lost: job.cut(block, lost), _RESULT)
 
 
@@ -87,7 +85,10 @@ class _Block:
 
 @dataclass(frozen=True)
 class _Job:
-    """What each pass does. All cells of a window lie in one shard, which has `depth` rows of `row_cells` counters."""
+    """What each pass does. A shard of the sketch has `depth` rows of `row_cells` counters.
+
+    The sketch is blocked: a window's cells lie in the same short line of every row, each at a place hashed on its own.
+    """
 
     width: int
     depth: int
@@ -95,44 +96,38 @@ class _Job:
     row_cells: int
 
     def sketch(self, rows: pa.Table) -> pa.Table:
-        """A block's sketch in sparse form: for each shard, the gaps between the cells that it raises."""
+        """A block's sketch in sparse form: each window's cell in the first row, and its place in the others."""
         block = _Block(rows, self.width)
-        shards, cells = np.divmod(np.sort(self._cells(block)), self.depth * self.row_cells)
-        return _table(_MESSAGE, [(block.number, shard, _pack_rising(cells[part])) for shard, part in runs(shards)])
+        shards, cells = self._first_cells(block)
+        places = block.low.view(np.uint8).reshape(-1, 8)[:, : self.depth - 1]
+        return _messages(np.full(len(cells), block.number), shards, cells, places=places)
 
     def merge(self, sketches: pa.Table) -> pa.Table:
-        """Add up one shard of all sketches, and answer each block with a bit per cell that it sent."""
-        counters = np.zeros(self.depth * self.row_cells, np.uint8)
-        raised = [_unpack_rising(content) for content in sketches["content"].to_pylist()]
-        for cells in raised:
-            counters[cells] = np.minimum(counters.take(cells), 1) + 1
-        answers = [np.packbits(counters.take(cells) > 1).tobytes() for cells in raised]
-        return pa.table([sketches["block"], sketches["shard"], answers], schema=_MESSAGE)
+        """Add up one shard of all sketches, and tell each block which of its windows there seem to repeat."""
+        blocks, shards, cells = _entries(sketches)
+        places = _attached(sketches["places"], np.uint8).reshape(len(cells), -1)
+        estimates = np.full(len(cells), len(cells))
+        for row in (cells, *(cells - cells % _LINE_CELLS + place for place in places.T)):
+            counters = np.zeros(self.row_cells + _LINE_CELLS, np.uint32)
+            np.add.at(counters, row, np.uint32(1))
+            estimates = np.minimum(estimates, counters.take(row))
+        repeated, ranks = estimates > 1, ranges(0, sketches["entries"].to_numpy())
+        return _messages(blocks[repeated], shards[repeated], ranks[repeated])
 
     def candidates(self, rows: pa.Table, answers: pa.Table) -> pa.Table:
-        """A block's windows that are estimated to occur in another block too, by shard."""
-        block = _Block(rows, self.width)
-        shards = bucket_of(block.high, self.shards)
-        order = np.argsort(self._cells(block))
-        reached_two = np.zeros(len(order), bool)
-        for (_, part), bits in zip(runs(shards), answers.sort_by("shard")["content"].to_pylist(), strict=True):
-            sent = order[part.start * self.depth : part.stop * self.depth]
-            reached_two[sent] = np.unpackbits(np.frombuffer(bits, np.uint8), count=len(sent))
-        repeated = np.flatnonzero(reached_two.reshape(self.depth, -1).all(axis=0))
-        messages = []
-        for shard, part in runs(shards[repeated]):
-            numbers = repeated[part]
-            high, low = block.high[numbers].tobytes(), block.low[numbers].tobytes()
-            messages.append((block.number, shard, high, low, pack(block.first_docs[numbers]), _pack_rising(numbers)))
-        return _table(_CANDIDATES, messages)
+        """The fingerprint and first document of those of a block's windows that another block may have too."""
+        block, (blocks, shards, ranks) = _Block(rows, self.width), _entries(answers)
+        windows = np.searchsorted(self._first_cells(block)[0], shards) + ranks
+        return _messages(
+            blocks, shards, windows, high=block.high[windows], low=block.low[windows], docs=block.first_docs[windows]
+        )
 
     def cut(self, rows: pa.Table, losses: pa.Table) -> pa.Table:
         """A block's documents without the windows that an earlier document has."""
         block = _Block(rows, self.width)
         words = block.words
         lost = np.zeros(len(block.high), bool)
-        for content in losses["content"].to_pylist():
-            lost[_unpack_rising(content)] = True
+        lost[_entries(losses)[2]] = True
         starts = block.starts[lost.take(block.windows) | (block.docs > block.first_docs.take(block.windows))]
         kept = np.ones(len(words.codes), bool)
         for step in range(self.width):
@@ -149,24 +144,19 @@ class _Job:
             }
         )
 
-    def _cells(self, block: _Block) -> np.ndarray:
-        """The cell of every window in the first row of the sketch, then in the second, and so on."""
-        first_row = bucket_of(block.high, self.shards) * self.depth
-        columns = (bucket_of(mix(block.low, row), self.row_cells) for row in range(self.depth))
-        return np.concatenate([(first_row + row) * self.row_cells + column for row, column in enumerate(columns)])
+    def _first_cells(self, block: _Block) -> tuple[np.ndarray, np.ndarray]:
+        """Each window's shard and its cell in the first row. They rise with the fingerprint, and so need no sorting."""
+        hashes_per_cell = np.uint64(2**64 // (self.shards * self.row_cells) + 1)
+        return np.divmod((block.high // hashes_per_cell).view(np.int64), self.row_cells)
 
 
 def _losses(candidates: pa.Table) -> pa.Table:
     """Group one shard's candidates exactly, and tell each block which of its windows have an earlier document."""
-    high, low = (np.frombuffer(b"".join(candidates[half].to_pylist()), np.uint64) for half in ("high", "low"))
-    docs = np.concatenate([unpack(content, np.int64) for content in candidates["first_docs"].to_pylist()])
+    high, low, docs = (_attached(candidates[name], np.int64) for name in ("high", "low", "docs"))
     order, is_first = _grouped(high, low)
     lost = np.empty(len(docs), bool)
     lost[order] = docs[order] > np.minimum.reduceat(docs[order], np.flatnonzero(is_first))[np.cumsum(is_first) - 1]
-    numbers = [_unpack_rising(content) for content in candidates["numbers"].to_pylist()]
-    senders = owners_of(np.array([len(sent) for sent in numbers]))[lost]
-    lost_numbers, blocks, shard = np.concatenate(numbers)[lost], candidates["block"].to_pylist(), candidates["shard"][0]
-    return _table(_MESSAGE, [(blocks[row], shard, _pack_rising(lost_numbers[part])) for row, part in runs(senders)])
+    return _messages(*(column[lost] for column in _entries(candidates)))
 
 
 def _grouped(high: np.ndarray, low: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -189,13 +179,26 @@ def _word_ranges(words: Words, places: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets.astype(np.int32), extents)
 
 
-def _pack_rising(values: np.ndarray) -> bytes:
-    return pack(np.diff(values, prepend=0).astype(np.uint32))
+def _messages(blocks: np.ndarray, shards: np.ndarray, numbers: np.ndarray, **attached: np.ndarray) -> pa.Table:
+    """Entries as one row for each run of one block and shard. A run's numbers rise, and travel as coded gaps."""
+    firsts = np.flatnonzero(starts_run(blocks, shards))
+    offsets, gaps = np.append(firsts, len(numbers)), np.diff(numbers, prepend=0)
+    gaps[firsts] = numbers[firsts]
+    control, data = varbyte.encode(gaps, np.diff(offsets))
+    columns = {"block": blocks[firsts], "shard": shards[firsts], "entries": np.diff(offsets)}
+    columns |= {"control": control, "data": data}
+    for name, values in attached.items():
+        columns[name] = binary_column(values.flatten(), offsets * prod(values.shape[1:]))
+    return pa.table(columns)
 
 
-def _unpack_rising(packed: bytes) -> np.ndarray:
-    return np.cumsum(unpack(packed, np.uint32), dtype=np.int64)
+def _entries(messages: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The block, shard and number of every entry of some messages."""
+    counts = messages["entries"].to_numpy()
+    sums = offsets_of(varbyte.decode(messages["control"], messages["data"], counts).astype(np.int64))
+    blocks, shards = (np.repeat(messages[name].to_numpy(), counts) for name in ("block", "shard"))
+    return blocks, shards, sums[1:] - np.repeat(sums[offsets_of(counts)[:-1]], counts)
 
 
-def _table(schema: pa.Schema, rows: list[tuple]) -> pa.Table:
-    return pa.table([list(column) for column in zip(*rows)], schema=schema) if rows else schema.empty_table()
+def _attached(column: pa.ChunkedArray, dtype: type) -> np.ndarray:
+    return bytes_of(column)[0].view(dtype)

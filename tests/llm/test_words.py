@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer, pre_tokenizers
 
 from millrace.llm import tokens
-from millrace.llm.arrays import mix, pack, unpack, window_hashes
+from millrace.llm.arrays import mix, window_hashes
 from millrace.llm.frames import SLICE_BYTES, in_slices
 from millrace.llm.tokens import Encoder, Tokenization, tokenizer_path
 from millrace.llm.words import Words
@@ -49,11 +49,6 @@ def test_windows_have_equal_hashes_exactly_if_they_are_equal(width):
     assert len(set(windows)) == len(set(hashes)) == len(set(zip(windows, hashes, strict=True)))
 
 
-def test_packed_integers_come_back():
-    values = np.array([0, -1, 2**63 - 1, 300])
-    assert unpack(pack(values), np.int64).tolist() == values.tolist()
-
-
 def test_slices_keep_every_text_whole():
     texts = ["a" * (2 * SLICE_BYTES), None, *["b" * 5000] * 1000]
     slices = list(in_slices([pa.record_batch({"text": texts})]))
