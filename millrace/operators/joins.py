@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
-from millrace.runtime import materialize, shuffle_tasks
+from millrace.operators.grouping import summarize
+from millrace.runtime import shuffle_tasks
 
 BROADCAST_ROWS = 500_000
 
@@ -70,17 +71,17 @@ def matching(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
     """
     is_time = isinstance(rows.schema[key].dataType, TimestampType)
     number, value = (f"unix_micros({key})", "timestamp_micros({}L)") if is_time else (f"bigint({key})", "{}L")
-    keys = materialize(rows.where(f"{key} IS NOT NULL").select(key).distinct())
-    low, high, count = keys.selectExpr(f"min({number})", f"max({number})", "count(*)").first()
-    if not count:
+    low, high = rows.selectExpr(f"min({number})", f"max({number})").first()
+    if low is None:
         return table.limit(0)
-    shift = ((high - low) // _KEY_BUCKETS).bit_length()
-    buckets = keys.groupBy(F.expr(f"shiftright({number}, {shift})")).agg(F.min(F.expr(number)), F.max(F.expr(number)))
-    spans = sorted(buckets.collect())
-    gaps = sorted(((one[2], other[1]) for one, other in pairwise(spans)), key=lambda gap: gap[0] - gap[1])
+    keys = rows.where(f"{key} IS NOT NULL").select(key).distinct()
+    bucket = f"shiftright({number}, {((high - low) // _KEY_BUCKETS).bit_length()})"
+    spans = sorted(summarize(keys, [bucket], low=f"min({number})", high=f"max({number})", size="count(*)").collect())
+    gaps = sorted(((one.high, other.low) for one, other in pairwise(spans)), key=lambda gap: gap[0] - gap[1])
     ends = [value.format(end) for end in sorted([low, *chain(*gaps[: _KEY_RANGES - 1]), high])]
     in_ranges = " OR ".join(f"{key} BETWEEN {start} AND {end}" for start, end in zip(ends[::2], ends[1::2]))
-    return lookup(table.where(in_ranges), broadcast_if_small(keys, count), [key], "left_semi")
+    keys = broadcast_if_small(keys, sum(span.size for span in spans))
+    return lookup(table.where(in_ranges), keys, [key], "left_semi")
 
 
 def _key_hash(on: Sequence[str]) -> str:

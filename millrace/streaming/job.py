@@ -114,9 +114,9 @@ class StreamJob(ABC):
         """Commit what is new in one batch of prepared rows; if nothing is, there is no commit."""
         with ExitStack() as scope:
             with ExitStack() as delivered:
+                keep = MicroBatch(name, rows, store, delivered).keep
                 if not self.repeats_are_harmless:
-                    is_first = not store.holds(SEEN)
-                    rows = distinct_messages(rows) if is_first else unseen(delivered.enter_context(cached(rows)), store)
+                    rows = unseen(keep(rows), store, keep) if store.holds(SEEN) else distinct_messages(rows)
                 rows = scope.enter_context(cached(self.expand(rows)))
                 if not rows.count():
                     return

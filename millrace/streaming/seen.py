@@ -5,6 +5,8 @@ after a crash or a restart without a checkpoint, finds it here. Unlike the state
 needs no watermark, outlives the checkpoint, takes one bit per offset and occupies no executor memory.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
 from millrace.operators.grouping import summarize
@@ -23,21 +25,21 @@ SEEN = Table(
 )
 
 
-def unseen(rows: DataFrame, store: Store) -> DataFrame:
+def unseen(rows: DataFrame, store: Store, keep: Callable[[DataFrame], DataFrame] = materialize) -> DataFrame:
     """One row for each message that the store has not taken in yet. The rows are read more than once.
 
     Repeats are found from the positions alone. Only the payloads of messages that the rows hold twice are shuffled, and
-    a batch that repeats nothing, as a broker delivers it, passes as it is.
+    a batch that repeats nothing, as a broker delivers it, passes as it is. `keep` holds the positions meanwhile.
     """
     deliveries = summarize(rows, POSITION[::-1], deliveries="count(*)")
-    blocks = materialize(bitmaps(deliveries, repeated_bits=f"bit_or(IF(deliveries > 1, {bit_of('log_offset')}, 0))"))
+    blocks = keep(bitmaps(deliveries, repeated_bits=f"bit_or(IF(deliveries > 1, {bit_of('log_offset')}, 0))"))
     # One row per partition number: as much as a broker source keeps about every batch.
     spans = summarize(blocks, ["log_partition"], low="min(offset_block)", high="max(offset_block)").collect()
     nearby = store.read(SEEN).where(within(spans, "offset_block")).withColumnRenamed("offset_bits", "stored_bits")
     compared = lookup(blocks, nearby, BLOCK).selectExpr(
         *BLOCK, "repeated_bits", "offset_bits & coalesce(stored_bits, 0) AS seen_bits"
     )
-    suspects = materialize(compared.where("repeated_bits != 0 OR seen_bits != 0"))
+    suspects = keep(compared.where("repeated_bits != 0 OR seen_bits != 0"))
     suspect_count, has_repeats = suspects.selectExpr("count(*)", "bool_or(repeated_bits & ~seen_bits != 0)").first()
     if not suspect_count:
         return rows

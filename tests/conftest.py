@@ -32,10 +32,6 @@ def spark(tmp_path_factory):
             "spark.driver.extraJavaOptions": " ".join(JVM_OPTIONS),
             "spark.sql.leafNodeDefaultParallelism": "3",
             "spark.sql.ui.explainMode": "simple",
-            "spark.eventLog.enabled": "true",
-            "spark.eventLog.dir": str(tmp_path_factory.mktemp("events")),
-            "spark.eventLog.compress": "false",
-            "spark.eventLog.rolling.enabled": "false",
             # A zone that is not a whole hour off UTC shows up any result that depends on the session's zone.
             "spark.sql.session.timeZone": "Asia/Kathmandu",
             SHARED_FOLDER_SETTING: str(tmp_path_factory.mktemp("shared")),

@@ -1,9 +1,10 @@
-"""What Spark ran during a block of a test, from the session's event log."""
+"""What Spark ran during a block of a test, from an event log."""
 
 import json
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from pathlib import Path
+from tempfile import TemporaryDirectory
 
 
 @dataclass
@@ -22,16 +23,23 @@ class Work:
 
 @contextmanager
 def recorded(spark):
-    """Gives a `Work`, which is filled in when the block ends."""
-    context, work = spark.sparkContext, Work()
-    (path,) = Path(context.getConf().get("spark.eventLog.dir")).glob(f"{context.applicationId}*")
-    context._jsc.sc().listenerBus().waitUntilEmpty()
-    start = path.stat().st_size
-    yield work
-    context._jsc.sc().listenerBus().waitUntilEmpty()
-    with path.open("rb") as file:
-        file.seek(start)
-        for event in (json.loads(line) for line in file if line.startswith(b'{"Event"') and line.endswith(b"\n")):
+    """Gives a `Work`, which is filled in when the block ends. Plans are long, so only the block's events are logged."""
+    context, java, work = spark.sparkContext._jsc.sc(), spark._jvm, Work()
+    plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    with TemporaryDirectory() as folder:
+        listener = java.org.apache.spark.scheduler.EventLoggingListener(
+            "events", java.scala.Option.empty(), java.java.net.URI(Path(folder).as_uri()), plain
+        )
+        listener.start()
+        context.listenerBus().waitUntilEmpty()
+        context.addSparkListener(listener)
+        try:
+            yield work
+            context.listenerBus().waitUntilEmpty()
+        finally:
+            context.removeSparkListener(listener)
+            listener.stop()
+        for event in map(json.loads, Path(folder, "events").read_bytes().splitlines()):
             if "sparkPlanInfo" in event:
                 work.plans.append(event["sparkPlanInfo"])
             if metrics := event.get("Task Metrics"):
