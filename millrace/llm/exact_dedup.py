@@ -10,7 +10,7 @@ Equal texts meet in three steps, and each groups by the digest and the full text
 from pyspark.sql import DataFrame
 
 from millrace.functions.sql import identifier
-from millrace.llm.frames import identified
+from millrace.llm.frames import texts_of
 from millrace.operators.grouping import summarize
 
 DIGEST = "sha2(text, 256)"
@@ -20,45 +20,44 @@ PARTITIONS_PER_SALT = 8
 def exact_copies(docs: DataFrame, partitions_per_salt: int = PARTITIONS_PER_SALT) -> DataFrame:
     """For every row: doc_id, keep_id (the largest doc_id with the same text), group_size, kept and text_sha256.
 
-    Texts are compared unchanged, and null equals empty. Repeated rows each count and each get the same answer. Rows
-    without a doc_id are left out, and other columns are ignored.
+    Texts are compared unchanged, and null equals empty. A null doc_id counts as the smallest. Repeated rows each count
+    and each get the same answer. Other columns are ignored.
     """
-    salted = _salted(identified(docs), partitions_per_salt)
-    groups = summarize(salted, ["digest", "salt", "text"], members="collect_list(doc_id)")
-    # Only a group's text and size go to the task that combines its digest. Its members travel apart, under the
-    # winner's id, so the ids of a hot text are never together.
+    salted = _salted(texts_of(docs), partitions_per_salt)
+    groups = summarize(salted, ["digest", "salt", "text"], members="collect_list(struct(doc_id))")
+    # Only a group's text and size go to the task that combines its digest. Its members travel apart, under their salt,
+    # so the ids of a hot text are never together.
     parted = groups.selectExpr(
         "digest",
-        "array_max(members) AS winner",
-        "stack(2, text, size(members), NULL, NULL, 0, members) AS (text, size, members)",
-    )
-    equal_texts = "OVER (PARTITION BY digest, IF(text IS NULL, winner, NULL), text)"
-    combined = parted.selectExpr(
-        "digest", "winner", "members", f"max(winner) {equal_texts} AS keep_id", f"sum(size) {equal_texts} AS group_size"
+        "salt",
+        "array_max(members.doc_id) AS winner",
+        "stack(2, text, size(members), NULL, NULL, 0, members.doc_id) AS (text, size, members)",
     )
+    equal_texts = "OVER (PARTITION BY digest, IF(text IS NULL, struct(salt, winner), NULL), text)"
+    combined = parted.selectExpr("*", f"max(winner) {equal_texts} AS keep_id", f"sum(size) {equal_texts} AS group_size")
     reunited = summarize(
         combined,
-        ["winner", "digest"],
+        ["digest", "salt", "winner"],
         members="flatten(collect_list(members))",
         keep_id="max(keep_id)",
         group_size="max(group_size)",
     )
     return reunited.selectExpr("explode(members) AS doc_id", "keep_id", "group_size", "digest").selectExpr(
-        "doc_id", "keep_id", "group_size", "doc_id = keep_id AS kept", "digest AS text_sha256"
+        "doc_id", "keep_id", "group_size", "doc_id <=> keep_id AS kept", "digest AS text_sha256"
     )
 
 
 def drop_exact_copies(docs: DataFrame, partitions_per_salt: int = PARTITIONS_PER_SALT) -> DataFrame:
     """Of each set of equal texts the row with the largest doc_id, once, with all its columns unchanged.
 
-    Null equals empty. Rows without a doc_id are left out.
+    A null text equals an empty one, and a null doc_id counts as the smallest.
     """
-    rows = docs.where("doc_id IS NOT NULL").selectExpr(
+    rows = docs.selectExpr(
         "doc_id",
         "coalesce(text, '') AS text",
         "struct(text IS NULL AS no_text, struct(* EXCEPT (text)) AS rest) AS row",
     )
-    best = {"doc_id": "max(doc_id)", "row": "max_by(row, doc_id)"}
+    best = {"doc_id": "max(doc_id)", "row": "max_by(row, struct(doc_id))"}
     salt_winners = summarize(_salted(rows, partitions_per_salt), ["digest", "salt", "text"], **best)
     return summarize(salt_winners, ["digest", "text"], **best).selectExpr(
         *(

@@ -17,9 +17,9 @@ SLICE_BYTES = 2 << 20
 _ROW_BYTES = 512
 
 
-def identified(docs: DataFrame) -> DataFrame:
-    """doc_id and text of the rows that have a doc_id. A null text becomes empty."""
-    return docs.where("doc_id IS NOT NULL").selectExpr("bigint(doc_id) AS doc_id", "coalesce(text, '') AS text")
+def texts_of(docs: DataFrame) -> DataFrame:
+    """Only doc_id and text, so that no other column's name can clash. A null text becomes empty."""
+    return docs.selectExpr("bigint(doc_id) AS doc_id", "coalesce(text, '') AS text")
 
 
 def in_fold(folds: int, fold: int) -> Column:

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.llm.arrays import mix, offsets_of
-from millrace.llm.frames import identified, per_text
+from millrace.llm.frames import per_text, texts_of
 from millrace.llm.shingles import ShingleSets
 from millrace.operators.components import connected_components
 from millrace.operators.grouping import summarize
@@ -64,30 +64,24 @@ def near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataF
     """For every row: doc_id, n_shingles, component_id (the smallest doc_id that links lead to) and kept.
 
     A text that is null or has no words is linked with nothing. Rows that share a doc_id are one document, and each
-    gets its answer. Rows without a doc_id are left out, and other columns are ignored.
+    gets its answer. A row without a doc_id is linked with nothing, and kept. Other columns are ignored.
     """
-    docs = identified(docs)
+    docs = texts_of(docs)
     signature = per_text(
         lambda texts: _signatures(texts, similarity), "n_shingles BIGINT, digest BINARY, bands ARRAY<BIGINT>"
     )
     signed = materialize(docs.select("doc_id", signature.alias("signature")).select("doc_id", "signature.*"))
-    worded = signed.where("n_shingles > 0")
-    sets = materialize(
-        summarize(worded, ["digest"], original="min(doc_id)", copies="count(*)", bands="any_value(bands)")
-    )
+    worded = signed.where("n_shingles > 0 AND doc_id IS NOT NULL")
+    sets = materialize(summarize(worded, ["digest"], original="min(doc_id)", copies="count(*)", bands="any_value(bands)"))
     copied = sets.where("copies > 1").select("digest", "original")
-    originals = salted_lookup(signed.drop("bands"), copied, ["digest"]).selectExpr(
-        "doc_id", "n_shingles", "coalesce(original, doc_id) AS node"
-    )
-
-    labels = _components(docs, _neighbourhoods(sets.selectExpr("original AS doc_id", "bands")), similarity)
-    lowest = summarize(labels, ["component"], component_id="min(node)")
-    named = salted_lookup(labels, lowest, ["component"]).drop("component")
-    return salted_lookup(materialize(originals), named, ["node"]).selectExpr(
-        "doc_id",
-        "n_shingles",
-        "coalesce(component_id, node) AS component_id",
-        "doc_id = coalesce(component_id, node) AS kept",
+    copies = salted_lookup(worded.select("digest", "doc_id"), copied, ["digest"], "inner").select("original", "doc_id")
+
+    members = _neighbourhoods(sets.selectExpr("original AS doc_id", "bands"))
+    labels = _components(docs.join(broadcast_if_small(members), "doc_id"), copies, similarity)
+    lowest = summarize(labels, ["component"], lowest="min(node)")
+    named = salted_lookup(labels, lowest, ["component"]).selectExpr("node AS doc_id", "lowest")
+    return lookup(signed, named, ["doc_id"]).selectExpr(
+        "doc_id", "n_shingles", "coalesce(lowest, doc_id) AS component_id", "coalesce(doc_id = lowest, true) AS kept"
     )
 
 
@@ -119,15 +113,14 @@ def _neighbourhoods(sets: DataFrame) -> DataFrame:
     return materialize(salted_lookup(led, merged, ["leader"]).select("neighbourhood", "doc_id").distinct())
 
 
-def _components(docs: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
-    """(node, component) for all documents that have a link within a neighbourhood."""
-    with_texts = docs.join(broadcast_if_small(members), "doc_id")
-    members = materialize(with_texts.selectExpr("*", f"octet_length(text) + {_DOCUMENT_BYTES} AS size"))
+def _components(members: DataFrame, known_links: DataFrame, similarity: Similarity) -> DataFrame:
+    """(node, component) for all documents that have a known link, or one within a neighbourhood."""
+    members = materialize(members.selectExpr("*", f"octet_length(text) + {_DOCUMENT_BYTES} AS size"))
     sliced = _sliced(members, ["neighbourhood"], similarity)
     children = f"sequence(slice * {_CHILD_SLICES} + 1, (slice + 1) * {_CHILD_SLICES})"
     tiles = f"filter(array_append({children}, slice), tile -> tile < slices AND (tile > 0 OR slices = 1))"
     links = _links(sliced.selectExpr("neighbourhood", f"explode({tiles}) AS tile", "doc_id", "text"), similarity)
-    labels = connected_components(links)
+    labels = connected_components(links.union(known_links))
 
     labelled = lookup(sliced.where("slices > 2"), labels.toDF("doc_id", "component"), ["doc_id"])
     large = materialize(labelled.selectExpr(*members.columns, "coalesce(component, doc_id) AS component"))

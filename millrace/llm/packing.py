@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.llm.arrays import binary_column, offsets_of, owners_of, ranges, ranks_among_equals
-from millrace.llm.frames import in_slices, written
+from millrace.llm.frames import in_slices, texts_of, written
 from millrace.llm.pack_plan import Pattern, plan_sequences
 from millrace.llm.tokens import TOKEN, Encoder, Tokenization
 from millrace.operators.grouping import summarize
@@ -37,7 +37,7 @@ def pack_documents(docs: DataFrame, tokenization: Tokenization, window: int = 10
         raise ValueError("A sequence must have room for a token, and a combination for a length.")
     spark = docs.sparkSession
     encoder = tokenization.per_worker(spark)
-    texts = docs.selectExpr("bigint(doc_id) AS doc_id", "string(text) AS text", "spark_partition_id() AS part")
+    texts = texts_of(docs).selectExpr("*", "spark_partition_id() AS part")
     pieces = written(texts.mapInArrow(lambda batches: _pieces(batches, encoder(), window), _PIECE), "pieces")
 
     counts = summarize(pieces, ["length", "part"], pieces="count(*)")

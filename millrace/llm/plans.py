@@ -33,14 +33,14 @@ def substring_dedup(spark: SparkSession, data: str) -> DataFrame:
 
 def packing(spark: SparkSession, data: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 1,024 byte-level BPE tokens."""
-    return packing_layout(read_table(spark, data, "documents"))
+    return packed_pieces(read_table(spark, data, "documents")).drop("ids")
 
 
-def packing_layout(docs: DataFrame) -> DataFrame:
-    """Pack documents, each ended by id 0, and return every piece's place with a checksum of its ids."""
+def packed_pieces(docs: DataFrame) -> DataFrame:
+    """Pack documents, each ended by id 0, and return every piece's place, a checksum of its ids, and the ids."""
     pieces = pack_documents(docs, Tokenization.from_file(tokenizer_path("byte_bpe_50k.json"), end_id=0), window=1024)
     return pieces.selectExpr(
-        "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset"
+        "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset", "ids"
     )
 
 
@@ -84,3 +84,20 @@ def licence_scan(spark: SparkSession, data: str) -> DataFrame:
 def near_dedup(spark: SparkSession, data: str) -> DataFrame:
     """The groups of documents that are linked by sharing four fifths of their word pairs."""
     return near_copies(read_table(spark, data, "documents"), Similarity(shingle_words=2, threshold=0.8))
+
+
+PLANS = {
+    plan.__name__: plan
+    for plan in (
+        language_id,
+        substring_dedup,
+        packing,
+        source_mixing,
+        toxicity,
+        exact_dedup,
+        neighbour_search,
+        token_output,
+        licence_scan,
+        near_dedup,
+    )
+}

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 
 from millrace.llm import varbyte
 from millrace.llm.arrays import binary_column, bytes_of, offsets_of, ranges, starts_run, window_hashes
-from millrace.llm.frames import identified
+from millrace.llm.frames import texts_of
 from millrace.llm.words import Words
 from millrace.runtime import shuffle_tasks
 
@@ -44,17 +44,17 @@ def remove_repeated_passages(
     Words are runs of anything but ASCII white space, compared unchanged, and windows are judged on the input. Returns
     for every row doc_id, n_words, n_removed, removed (ranges of word numbers, end excluded) and text, the kept words
     joined by spaces. A null text has no words. Repeats within a document stay, also among rows that share a doc_id.
-    Rows without a doc_id are left out, and other columns are ignored.
+    A null doc_id counts as the largest, and other columns are ignored.
 
     The sketch has `depth` rows of `cells_per_window` counters per window; its size changes the cost, never the result.
     """
     if width < 1 or not 1 <= depth <= 8:
         raise ValueError("A window needs at least one word, and a sketch from one to eight rows.")
-    docs, tasks = identified(docs), shuffle_tasks(docs.sparkSession)
+    docs, tasks = texts_of(docs), shuffle_tasks(docs.sparkSession)
     size = docs.selectExpr("sum(octet_length(text) + 1)").first()[0] or 1
     block_count = max(ceil(size / block_bytes), min(tasks, ceil(size / _SMALLEST_BLOCK_BYTES)))
     job = _Job(width, depth, block_count, ceil(cells_per_window * size / _BYTES_PER_WINDOW / block_count))
-    dealt = docs.selectExpr("*", f"pmod(xxhash64(doc_id), {block_count}) AS block").repartition(tasks, "block")
+    dealt = docs.selectExpr("*", f"pmod(xxhash64(doc_id, text), {block_count}) AS block").repartition(tasks, "block")
 
     blocks = dealt.groupBy("block")
     sketches = blocks.applyInArrow(lambda block: job.sketch(block), f"{_MESSAGE}, places BINARY")
@@ -79,7 +79,7 @@ class _Block:
         self.high, self.low = high.take(firsts), low.take(firsts)
         # One entry per occurrence of a window.
         self.starts, self.windows = starts.take(order), np.cumsum(is_first, dtype=np.int32) - 1
-        self.docs = rows["doc_id"].to_numpy().take(owners.take(order))
+        self.docs = rows["doc_id"].fill_null(2**63 - 1).to_numpy().take(owners.take(order))
         self.first_docs = np.minimum.reduceat(self.docs, np.flatnonzero(is_first))
 
 

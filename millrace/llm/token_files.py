@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from millrace.llm import varbyte
 from millrace.llm.arrays import binary_column, bytes_of, offsets_of
-from millrace.llm.frames import in_slices, write_compact, written
+from millrace.llm.frames import in_slices, texts_of, write_compact, written
 from millrace.llm.tokens import TOKEN, Encoder, Tokenization
 from millrace.operators.grouping import add_up
 from millrace.runtime import shuffle_tasks
@@ -35,7 +35,7 @@ def write_tokens(docs: DataFrame, tokenization: Tokenization, folder: str, shard
     """
     spark, id_count = docs.sparkSession, tokenization.id_count
     encoder, id_type = tokenization.per_worker(spark), np.min_scalar_type(id_count - 1)
-    tokenized = docs.selectExpr("bigint(doc_id) AS doc_id", "string(text) AS text").mapInArrow(
+    tokenized = texts_of(docs).mapInArrow(
         lambda batches: _tokenized(batches, encoder(), id_type), "doc_id BIGINT, ids BINARY"
     )
     staged = written(tokenized.selectExpr("*", "monotonically_increasing_id() AS row_no"), "tokens")

@@ -9,20 +9,20 @@ from tests.llm.corpus import CLASHING, ODD_TEXTS, documents, with_odd_rows
 from tests.support import bag
 
 ROWS = with_odd_rows(["once", *["hot", "hot ", "Hot", "hot"] * 40, "é", "é", *ODD_TEXTS[::-1]])
+ROWS.append((None, "known only without an id"))
 
 
 def groups():
     by_text = defaultdict(list)
     for doc_id, text in ROWS:
-        if doc_id is not None:
-            by_text[text or ""].append(doc_id)
-    return by_text
+        by_text[text or ""].append(doc_id)
+    return {text: sorted(ids, key=lambda doc_id: (doc_id is not None, doc_id)) for text, ids in by_text.items()}
 
 
 @pytest.mark.parametrize("partitions_per_salt", [1, 2, 8])
 def test_every_row_names_the_last_of_its_copies(spark, partitions_per_salt):
     assert bag(exact_copies(documents(spark, ROWS), partitions_per_salt)) == bag(
-        (doc_id, max(ids), len(ids), doc_id == max(ids), sha256(text.encode()).hexdigest())
+        (doc_id, ids[-1], len(ids), doc_id == ids[-1], sha256(text.encode()).hexdigest())
         for text, ids in groups().items()
         for doc_id in ids
     )
@@ -30,7 +30,7 @@ def test_every_row_names_the_last_of_its_copies(spark, partitions_per_salt):
 
 def test_the_rows_that_stay_keep_all_their_columns(spark):
     docs = documents(spark, [*ROWS, (10**12, None)])
-    stay = {max(ids): text for text, ids in groups().items() if text} | {10**12: None}
+    stay = {ids[-1]: text for text, ids in groups().items() if text} | {10**12: None}
     kept = drop_exact_copies(docs, partitions_per_salt=1)
     assert kept.columns == docs.columns
     assert bag(kept) == bag((*row, *["extra"] * len(CLASHING)) for row in stay.items())
@@ -38,7 +38,7 @@ def test_the_rows_that_stay_keep_all_their_columns(spark):
 
 def test_colliding_digests_merge_nothing(spark, monkeypatch):
     monkeypatch.setattr(exact_dedup, "DIGEST", "string(length(text) % 2)")
-    docs, expected = documents(spark, ROWS), bag([(max(ids),) for ids in groups().values()])
+    docs, expected = documents(spark, ROWS), bag([(ids[-1],) for ids in groups().values()])
     assert bag(exact_copies(docs, 1).select("keep_id").distinct()) == expected
     assert bag(drop_exact_copies(docs, 1).select("doc_id")) == expected
 

@@ -19,11 +19,10 @@ def shingles_of(text, width):
 
 
 def by_hand(rows, width):
-    rows = [row for row in rows if row[0] is not None]
     sets = {doc_id: shingles_of(text, width) for doc_id, text in rows}
     groups = {doc_id: {doc_id} for doc_id in sets}
     for (a, one), (b, other) in combinations(sets.items(), 2):
-        common = len(one & other)
+        common = 0 if None in (a, b) else len(one & other)
         if common and b not in groups[a] and 100 * common >= 80 * (len(one) + len(other) - common):
             groups.update(dict.fromkeys(merged := groups[a] | groups[b], merged))
     return [(doc_id, len(sets[doc_id]), min(groups[doc_id]), doc_id == min(groups[doc_id])) for doc_id, _ in rows]

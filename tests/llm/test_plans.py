@@ -8,6 +8,7 @@ import pytest
 
 import corpus_pipeline
 from millrace.llm import plans, plans_sql
+from millrace.llm.__main__ import main
 from tests.llm.corpus import ODD_TEXTS, plain_ids, prose, with_odd_rows
 from tests.support import arrow_table, assert_matches_sql, bag
 
@@ -33,7 +34,7 @@ COLUMNS = {
         "labels string, score double"
     ),
     plans.near_dedup: "doc_id bigint, n_shingles bigint, component_id bigint, kept boolean",
-    corpus_pipeline.run: PIECES,
+    corpus_pipeline.run: f"{PIECES}, ids binary",
 }
 
 
@@ -61,6 +62,11 @@ def test_plans_match_their_sql(spark, sample_data, name):
     assert_matches_sql(getattr(plans, name)(spark, sample_data), sample_data, sql)
 
 
+def test_the_command_line_writes_a_result(spark, sample_data, tmp_path):
+    main(["licence_scan", "--data", sample_data, "--output", f"{tmp_path}/licences.parquet"])
+    assert column(tmp_path, "licences", "labels").keys() == column(sample_data, "documents", "lang").keys()
+
+
 def test_held_out_languages(spark, sample_data):
     langs, found = column(sample_data, "documents", "lang"), plans.language_id(spark, sample_data).collect()
     assert bag([row[:2] for row in found]) == bag([(n, zlib.crc32(str(n).encode()) % 4 == 2) for n in langs])

@@ -10,11 +10,11 @@ from tests.support import bag
 
 
 def by_hand(rows, width):
-    rows, first = [(doc_id, words_of(text)) for doc_id, text in rows if doc_id is not None], {}
-    for doc_id, words in sorted(rows):
+    rows, first = [(doc_id, words_of(text)) for doc_id, text in rows], {}
+    for doc_id, words in sorted(rows, key=lambda row: (row[0] is None, row[0])):
         gone = set()
         for start in range(len(words) - width + 1):
-            if first.setdefault(tuple(words[start : start + width]), doc_id) < doc_id:
+            if first.setdefault(tuple(words[start : start + width]), doc_id) != doc_id:
                 gone.update(range(start, start + width))
         edges = [place for place in range(len(words) + 1) if (place in gone) != (place - 1 in gone)]
         kept = " ".join(word for place, word in enumerate(words) if place not in gone)
