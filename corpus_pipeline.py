@@ -5,6 +5,8 @@ of the documents. Every result is written as Parquet to the shared folder, so a
 part of one stage. The operators' docstrings say what becomes of nulls, ties and repeated rows.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.llm.exact_dedup import drop_exact_copies
@@ -12,7 +14,8 @@ from millrace.llm.frames import written
 from millrace.llm.language import LanguageModel, keep_identified
 from millrace.llm.mixing import mix_sources, source_rates
 from millrace.llm.near_dedup import Similarity, drop_near_copies
-from millrace.llm.plans import packing_layout
+from millrace.llm.plans import packed_pieces
+from millrace.runtime import build_session
 from millrace.sources.tables import read_table
 
 
@@ -38,7 +41,7 @@ def source_mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place every token of every row, copies included, in sequences of 1,024 tokens."""
-    return packing_layout(docs)
+    return packed_pieces(docs)
 
 
 STAGES = [
@@ -56,3 +59,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = written(stage(spark, docs, sf_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__)
+    parser.add_argument("--data", required=True, help="the folder that holds documents.parquet")
+    parser.add_argument("--output", required=True, help="a new folder for the packed pieces")
+    options = parser.parse_args()
+    run(build_session(), options.data).write.parquet(options.output)
