@@ -27,9 +27,6 @@ class Files:
     def glob(self, pattern: str) -> list[str]:
         return [status.getPath().toString() for status in self._system.globStatus(self._path(pattern)) or ()]
 
-    def count(self, pattern: str) -> int:
-        return len(self._system.globStatus(self._path(pattern)) or ())
-
     def read_text(self, path: str) -> str:
         stream = self._system.open(self._path(path))
         try:

@@ -9,8 +9,9 @@ changed or deleted, so a reader keeps a consistent view for as long as it likes.
 """
 
 import json
+from bisect import bisect_left
 from dataclasses import replace
-from itertools import groupby
+from itertools import count, groupby
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,7 +31,12 @@ class FolderStore(Store):
         self.refresh()
 
     def refresh(self) -> None:
-        self.next_commit = self._files.count(f"{self.root}/commit=*")
+        def is_unused(number: int) -> bool:
+            return not self._files.exists(self._commit_folder(number))
+
+        # Commits are numbered without gaps, so a search finds the last one without listing them all.
+        beyond = next(2**power for power in count() if is_unused(2**power))
+        self.next_commit = bisect_left(range(beyond), True, key=is_unused)
         self._state = self._read_state(self.next_commit - 1) if self.next_commit else {"batches": {}, "tables": {}}
 
     def has(self, batch: Batch) -> bool:

@@ -29,9 +29,8 @@ def executed_plan(rows):
 def test_decoding_pushes_the_topic_down_parses_once_and_shuffles_once(spark, sample_data):
     plan = executed_plan(decode_records(spark, sample_data))
     assert "EqualTo(topic,employees)" in plan
-    (parsing,) = [step for step in plan.splitlines() if "allowSingleQuotes" in step]
-    always, _, _after_a_failure = parsing.partition("isnull(lambda found")
-    assert (always.count("allowSingleQuotes"), plan.count("Exchange ")) == (1, 1)
+    always, after_a_failure = (part.count("allowSingleQuotes") for part in plan.split("isnull(lambda found"))
+    assert (always, after_a_failure, plan.count("Exchange ")) == (1, 2, 1)
     assert "Python" not in plan
 
 
