@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from millrace.operators.grouping import summarize
 from millrace.operators.joins import hot_hashes, salted_lookup
-from millrace.runtime import materialize
+from millrace.runtime import settle
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -20,7 +20,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         hubs = hot_hashes(edges.selectExpr("explode(array(a, b)) AS node"), ["node"])
         neighbours = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, neighbour)")
         lowest = f"min_by(neighbour, xxhash64({len(passes)}, neighbour))" if passes else "min(neighbour)"
-        leaders = materialize(summarize(neighbours, ["node"], leader=lowest))
+        leaders = settle(summarize(neighbours, ["node"], leader=lowest))
         for end in ("a", "b"):
             led = salted_lookup(edges, leaders.toDF(end, "leader"), [end], hot=hubs)
             edges = led.drop(end).withColumnRenamed("leader", end)
@@ -30,9 +30,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     labels = (passes.pop()[0] if passes else edges).toDF("node", "component")
     for leaders, hubs in reversed(passes):
         known = salted_lookup(leaders, labels.toDF("leader", "component"), ["leader"], hot=hubs)
-        labels = materialize(known.selectExpr("node", "coalesce(component, leader) AS component"))
-    return labels
+        labels = known.selectExpr("node", "coalesce(component, leader) AS component")
+    return settle(labels) if passes else labels
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
-    return materialize(edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
+    return settle(edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())

@@ -7,12 +7,16 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from math import ceil
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from millrace.files import Files
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_SETTLED_TASK_BYTES = 4 << 20
 _STARTUP_SETTINGS = {
     # Every micro-batch runs the same plans, so their compiled code is kept, and shared between streams.
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -82,6 +86,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def settle(rows: DataFrame) -> DataFrame:
+    """`materialize` for a side table that is read often. Its small files are read together, as a file scan would."""
+    spark, stored = rows.sparkSession, materialize(rows)
+    folder = stored._jdf.logicalPlan().rdd().getCheckpointFile().get()
+    tasks = ceil(Files(spark, folder).size(folder) / _SETTLED_TASK_BYTES)
+    return stored.coalesce(max(tasks, spark.sparkContext.defaultParallelism, 2))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows for the length of a block. Their lineage is kept, so a lost executor costs only a recomputation."""
