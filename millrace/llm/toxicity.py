@@ -9,7 +9,8 @@ whole count down instead of only the discount (Siivola, Hirsimäki and Virpioja,
 both classes share. That keeps the noise of a small toxic class out of the scores, and keeps the model small: a shared
 count cancels between the classes, and need not be stored.
 
-Tokens are lower-cased words. A long one is preceded by its stem, whose counts all of its inflected forms share.
+Tokens are lower-cased words. A long one is preceded by its stem, and what follows it is conditioned on that stem too,
+so the inflected forms of a word share their counts.
 """
 
 from __future__ import annotations
@@ -33,7 +34,7 @@ from millrace.runtime import materialize
 _CLASSES = ("ordinary", "toxic")
 _STEM_CHARACTERS = 5
 _BYTES_PER_WORD = 6
-_TOKEN_BITS = 31
+_TOKEN_BITS = 32
 _TOKEN_MASK = (1 << _TOKEN_BITS) - 1
 _TEXT_START = 0
 _PAIR, _FOLLOWS, _LEADS = range(3)
@@ -137,8 +138,8 @@ class ToxicityModel:
         return per_text(self._predict, "log_ratio DOUBLE, score DOUBLE")
 
     def _predict(self, texts: pa.Array) -> dict[str, object]:
-        tokens, counts = _tokens(texts)
-        distinct, numbers = np.unique(_preceding(tokens, counts) << _TOKEN_BITS | tokens, return_inverse=True)
+        pairs, counts = _pairs(texts)
+        distinct, numbers = np.unique(pairs, return_inverse=True)
         backoffs = self.backoffs[find(self.tokens, distinct >> _TOKEN_BITS)]
         lower_order = self.token_probabilities[find(self.tokens, distinct & _TOKEN_MASK)]
         ordinary, toxic = np.log(self.pair_shares[find(self.pairs, distinct)] + backoffs * lower_order).T
@@ -179,16 +180,21 @@ def _matrix(counts: pa.Table, kind: int, keys: np.ndarray) -> np.ndarray:
     return matrix
 
 
-def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The hashed tokens of all texts in one array, and the number in each text."""
+def _pairs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Every hashed token of all texts with the one before it in the high bits, and the number in each text."""
     words = Words.of_letters(texts, r"\pL\pN")
     spelled = words.vocabulary.cast(pa.string())
-    stems = hashes_of(pc.utf8_slice_codeunits(spelled, 0, _STEM_CHARACTERS), seed=1)
-    parts = (np.column_stack([stems, hashes_of(spelled, seed=2)]) % np.uint64(_TOKEN_MASK)).astype(np.int64) + 1
+    stems = pc.utf8_slice_codeunits(spelled, 0, _STEM_CHARACTERS)
     is_long = pc.utf8_length(spelled).to_numpy() > _STEM_CHARACTERS
     present = np.column_stack([np.ones_like(is_long), is_long]).take(words.codes, axis=0)
-    tokens = parts.take(words.codes, axis=0).ravel().compress(present.ravel())
-    return tokens, words.counts + np.diff(offsets_of(present[:, 1])[words.offsets])
+    counts = words.counts + np.diff(offsets_of(present[:, 1])[words.offsets])
+
+    def in_order(of_stems: np.ndarray, of_long_words: np.ndarray) -> np.ndarray:
+        tokens = (np.column_stack([of_stems, of_long_words]) % np.uint64(_TOKEN_MASK >> 1)).astype(np.int64) + 1
+        return tokens.take(words.codes, axis=0).ravel().compress(present.ravel())
+
+    opening, whole, closing = hashes_of(stems, seed=1), hashes_of(spelled, seed=2), hashes_of(stems, seed=3)
+    return _preceding(in_order(opening, closing), counts) << _TOKEN_BITS | in_order(opening, whole), counts
 
 
 def _preceding(tokens: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -203,10 +209,10 @@ def _pair_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     A text uses a pair once per context, however often it repeats both.
     """
     for batch in in_slices(batches):
-        tokens, counts = _tokens(batch["text"])
-        before, owners = _preceding(tokens, counts), owners_of(counts)
-        pairs, numbers = np.unique(before << _TOKEN_BITS | tokens, return_inverse=True)
-        uses = np.sort((numbers * len(batch) + owners) << 6 | _preceding(before, counts) & 63)
+        pairs, counts = _pairs(batch["text"])
+        contexts = _preceding(pairs >> _TOKEN_BITS, counts) & 63
+        pairs, numbers = np.unique(pairs, return_inverse=True)
+        uses = np.sort((numbers * len(batch) + owners_of(counts)) << 6 | contexts)
         uses = uses[starts_run(uses)]
         numbers, owners = np.divmod(uses >> 6, len(batch))
         firsts, is_toxic = np.flatnonzero(starts_run(numbers)), batch["is_toxic"].to_numpy(zero_copy_only=False)
