@@ -25,7 +25,7 @@ from millrace.llm.shingles import ShingleSets
 from millrace.operators.components import connected_components
 from millrace.operators.grouping import summarize
 from millrace.operators.joins import broadcast_if_small, lookup, salted_lookup
-from millrace.runtime import materialize, shuffle_tasks
+from millrace.runtime import settle, shuffle_tasks
 
 _DOCUMENT_BYTES = 4096
 """What a document adds to a slice beyond its text. This bounds the side of a tile's matrix."""
@@ -70,9 +70,9 @@ def near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataF
     signature = per_text(
         lambda texts: _signatures(texts, similarity), "n_shingles BIGINT, digest BINARY, bands ARRAY<BIGINT>"
     )
-    signed = materialize(docs.select("doc_id", signature.alias("signature")).select("doc_id", "signature.*"))
+    signed = settle(docs.select("doc_id", signature.alias("signature")).select("doc_id", "signature.*"))
     worded = signed.where("n_shingles > 0 AND doc_id IS NOT NULL")
-    sets = materialize(summarize(worded, ["digest"], original="min(doc_id)", copies="count(*)", bands="any_value(bands)"))
+    sets = settle(summarize(worded, ["digest"], original="min(doc_id)", copies="count(*)", bands="any_value(bands)"))
     copied = sets.where("copies > 1").select("digest", "original")
     copies = salted_lookup(worded.select("digest", "doc_id"), copied, ["digest"], "inner").select("original", "doc_id")
 
@@ -87,7 +87,7 @@ def near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataF
 
 def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The rows, unchanged, of the document with the smallest doc_id in each component. Rows without one stay."""
-    dropped = broadcast_if_small(materialize(near_copies(docs, similarity).where("NOT kept").select("doc_id")))
+    dropped = broadcast_if_small(settle(near_copies(docs, similarity).where("NOT kept").select("doc_id")))
     return docs.alias("docs").join(dropped.alias("dropped"), F.expr("docs.doc_id = dropped.doc_id"), "left_anti")
 
 
@@ -108,14 +108,14 @@ def _neighbourhoods(sets: DataFrame) -> DataFrame:
     """
     banded = sets.selectExpr("doc_id", "explode(bands) AS band")
     buckets = summarize(banded, ["band"], leader="min(doc_id)", size="count(*)").where("size > 1").drop("size")
-    led = materialize(salted_lookup(banded, buckets, ["band"], "inner").select("leader", "doc_id").distinct())
+    led = settle(salted_lookup(banded, buckets, ["band"], "inner").select("leader", "doc_id").distinct())
     merged = summarize(led, ["doc_id"], neighbourhood="min(leader)").withColumnRenamed("doc_id", "leader")
-    return materialize(salted_lookup(led, merged, ["leader"]).select("neighbourhood", "doc_id").distinct())
+    return settle(salted_lookup(led, merged, ["leader"]).select("neighbourhood", "doc_id").distinct())
 
 
 def _components(members: DataFrame, known_links: DataFrame, similarity: Similarity) -> DataFrame:
     """(node, component) for all documents that have a known link, or one within a neighbourhood."""
-    members = materialize(members.selectExpr("*", f"octet_length(text) + {_DOCUMENT_BYTES} AS size"))
+    members = settle(members.selectExpr("*", f"octet_length(text) + {_DOCUMENT_BYTES} AS size"))
     sliced = _sliced(members, ["neighbourhood"], similarity)
     children = f"sequence(slice * {_CHILD_SLICES} + 1, (slice + 1) * {_CHILD_SLICES})"
     tiles = f"filter(array_append({children}, slice), tile -> tile < slices AND (tile > 0 OR slices = 1))"
@@ -123,9 +123,9 @@ def _components(members: DataFrame, known_links: DataFrame, similarity: Similari
     labels = connected_components(links.union(known_links))
 
     labelled = lookup(sliced.where("slices > 2"), labels.toDF("doc_id", "component"), ["doc_id"])
-    large = materialize(labelled.selectExpr(*members.columns, "coalesce(component, doc_id) AS component"))
+    large = settle(labelled.selectExpr(*members.columns, "coalesce(component, doc_id) AS component"))
     spans = summarize(large, ["neighbourhood"], lowest="min(component)", highest="max(component)")
-    unsettled = materialize(spans.where("lowest != highest").select("neighbourhood"))
+    unsettled = settle(spans.where("lowest != highest").select("neighbourhood"))
     if unsettled.isEmpty():
         return labels
     undecided = salted_lookup(large, unsettled, ["neighbourhood"], "left_semi")
@@ -144,7 +144,7 @@ def _open_tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
     Two members of a component that fills slices of its own need not meet. Nor need two that are not `typical`, which
     spares pages that only share a template from being compared with each other.
     """
-    members = materialize(_with_typicality(members, similarity))
+    members = settle(_with_typicality(members, similarity))
     sizes = summarize(members, ["neighbourhood", "component"], component_size="sum(size)")
     kinds = salted_lookup(members, sizes, ["neighbourhood", "component"]).selectExpr(
         "neighbourhood",
@@ -153,7 +153,7 @@ def _open_tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
         "text",
         "size",
     )
-    sliced = materialize(_sliced(kinds, ["neighbourhood", "kind"], similarity))
+    sliced = settle(_sliced(kinds, ["neighbourhood", "kind"], similarity))
     parts = sliced.select("neighbourhood", "kind", "slices").distinct()
     partners = parts.join(parts.toDF("neighbourhood", "other", "other_slices"), "neighbourhood").where(
         "(kind.typical OR other.typical) AND (kind.component = other.component) IS NOT TRUE"
