@@ -1,7 +1,6 @@
 """The Spark session, and the shared folder where jobs keep what must outlive an executor."""
 
 import atexit
-import functools
 import shutil
 import tempfile
 import uuid
@@ -17,6 +16,8 @@ from millrace.files import Files
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _SETTLED_TASK_BYTES = 4 << 20
+# Not `functools.cache`, whose functions are pickled by name: executors would then need a copy of this package.
+_scratch: list[str] = []
 _STARTUP_SETTINGS = {
     # Every micro-batch runs the same plans, so their compiled code is kept, and shared between streams.
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -54,12 +55,12 @@ def shuffle_tasks(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-@functools.cache
 def local_scratch() -> Path:
     """A temporary folder for a session that runs on one machine, removed when the process ends."""
-    folder = tempfile.mkdtemp(prefix="millrace-")
-    atexit.register(shutil.rmtree, folder, ignore_errors=True)
-    return Path(folder)
+    if not _scratch:
+        _scratch.append(tempfile.mkdtemp(prefix="millrace-"))
+        atexit.register(shutil.rmtree, _scratch[0], ignore_errors=True)
+    return Path(_scratch[0])
 
 
 def shared_folder(spark: SparkSession) -> str:
