@@ -1,10 +1,13 @@
 """The ready-made plans and the pipeline, on whole tables."""
 
+import subprocess
+import sys
 import zlib
 from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark import cloudpickle
 
 import corpus_pipeline
 from millrace.llm import plans, plans_sql
@@ -67,6 +70,11 @@ def test_the_command_line_writes_a_result(spark, sample_data, tmp_path):
     assert column(tmp_path, "licences", "labels").keys() == column(sample_data, "documents", "lang").keys()
 
 
+def test_executors_need_no_copy_of_the_package(tmp_path):
+    load = [sys.executable, "-I", "-c", "import pickle, sys; pickle.load(sys.stdin.buffer)"]
+    subprocess.run(load, input=cloudpickle.dumps(plans.PLANS), cwd=tmp_path, check=True)
+
+
 def test_held_out_languages(spark, sample_data):
     langs, found = column(sample_data, "documents", "lang"), plans.language_id(spark, sample_data).collect()
     assert bag([row[:2] for row in found]) == bag([(n, zlib.crc32(str(n).encode()) % 4 == 2) for n in langs])
