@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from millrace.llm.arrays import mix, offsets_of
 from millrace.llm.frames import per_text, texts_of
+from millrace.llm.id_sets import id_bitmaps, join_ids
 from millrace.llm.shingles import ShingleSets
 from millrace.operators.components import connected_components
 from millrace.operators.grouping import summarize
@@ -77,7 +78,8 @@ def near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataF
     copies = salted_lookup(worded.select("digest", "doc_id"), copied, ["digest"], "inner").select("original", "doc_id")
 
     members = _neighbourhoods(sets.selectExpr("original AS doc_id", "bands"))
-    labels = _components(docs.join(broadcast_if_small(members), "doc_id"), copies, similarity)
+    candidates = join_ids(docs, id_bitmaps(members), "left_semi")
+    labels = _components(candidates.join(broadcast_if_small(members), "doc_id"), copies, similarity)
     lowest = summarize(labels, ["component"], lowest="min(node)")
     named = salted_lookup(labels, lowest, ["component"]).selectExpr("node AS doc_id", "lowest")
     return lookup(signed, named, ["doc_id"]).selectExpr(
@@ -87,8 +89,7 @@ def near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataF
 
 def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The rows, unchanged, of the document with the smallest doc_id in each component. Rows without one stay."""
-    dropped = broadcast_if_small(settle(near_copies(docs, similarity).where("NOT kept").select("doc_id")))
-    return docs.alias("docs").join(dropped.alias("dropped"), F.expr("docs.doc_id = dropped.doc_id"), "left_anti")
+    return join_ids(docs, id_bitmaps(near_copies(docs, similarity).where("NOT kept")), "left_anti")
 
 
 def _signatures(texts: pa.Array, similarity: Similarity) -> dict[str, object]:

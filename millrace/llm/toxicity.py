@@ -26,9 +26,10 @@ from pyspark.sql import functions as F
 
 from millrace.llm.arrays import find, offsets_of, owners_of, starts_run
 from millrace.llm.frames import in_slices, per_text
+from millrace.llm.id_sets import id_bitmaps, is_in, join_ids
 from millrace.llm.words import Words, hashes_of
 from millrace.operators.grouping import add_up, summarize
-from millrace.operators.joins import broadcast_if_small, lookup
+from millrace.operators.joins import lookup
 from millrace.runtime import materialize
 
 _CLASSES = ("ordinary", "toxic")
@@ -72,9 +73,9 @@ class ToxicityModel:
         that chance would not reach among this many words. `max_expressions`, the strongest first, bounds what is
         collected and broadcast.
         """
-        labels = summarize(labels.where("toxic IS NOT NULL"), ["doc_id"], is_toxic="max(int(toxic)) > 0")
-        labelled, toxic = labels.selectExpr("count(*)", "count_if(is_toxic)").first()
-        texts = docs.selectExpr("doc_id", "string(text) AS text").join(broadcast_if_small(labels, labelled), "doc_id")
+        labels = id_bitmaps(labels.where("toxic IS NOT NULL"), toxic="int(toxic) > 0")
+        labelled, toxic = (n or 0 for n in labels.selectExpr("sum(bit_count(ids))", "sum(bit_count(toxic))").first())
+        texts = join_ids(docs, labels).selectExpr("string(text) AS text", f"{is_in('toxic')} AS is_toxic")
         sizes = dict(summarize(texts, ["is_toxic"], size="coalesce(sum(octet_length(text)), 0)").collect())
         rates, by_chance = "ordinary / (1 - share), toxic / share", 2 * np.log1p(sum(sizes.values()) / _BYTES_PER_WORD)
         is_telling = f"greatest({rates}) >= {min_ratio} * least({rates}) AND {_EVIDENCE} > {by_chance}"
