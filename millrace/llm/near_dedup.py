@@ -143,7 +143,7 @@ def _open_tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
     """Tiles in which every two members of a neighbourhood meet, unless it is certain that they add no link.
 
     Two members of a component that fills slices of its own need not meet. Nor need two that are not `typical`, which
-    spares pages that only share a template from being compared with each other.
+    spares pages that only share a template, and large groups that only resemble each other, from being compared.
     """
     members = settle(_with_typicality(members, similarity))
     sizes = summarize(members, ["neighbourhood", "component"], component_size="sum(size)")
@@ -169,29 +169,29 @@ def _open_tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _with_typicality(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """The members that can have a link at all, and whether each is typical of its neighbourhood.
+    """The members that can have a link to another component, and whether each is typical of its neighbourhood.
 
-    Shingles that no other member has add to a union and never to an intersection. At threshold t, a link therefore
-    needs t / (1 - t) shared shingles for each unique one of both documents together. Each must have that many for its
-    own, and the one with fewer unique shingles, which is called typical, twice that many.
+    A shingle that no other component has is a member's own. Across components it adds to a union and never to an
+    intersection. At threshold t, a link therefore needs t / (1 - t) shared shingles for each own one of both documents
+    together. Each must have that many for its own, and the one with fewer, which is called typical, twice that many.
     """
 
     def shingles(texts: pa.Array) -> dict[str, object]:
         sets = ShingleSets.hashed(texts, similarity.shingle_words)
         return {"all": pa.ListArray.from_arrays(offsets_of(sets.sizes).astype(np.int32), sets.shingles.view(np.int64))}
 
-    sets = members.select("neighbourhood", "doc_id", per_text(shingles, "all ARRAY<BIGINT>")["all"].alias("shingles"))
-    uses = sets.selectExpr("neighbourhood", "doc_id", "size(shingles) AS set_size", "explode(shingles) AS shingle")
-    holders = summarize(
-        uses, ["neighbourhood", "shingle"], uses="count(*)", doc_id="min(doc_id)", set_size="min(set_size)"
-    )
-    own = summarize(holders.where("uses = 1"), ["neighbourhood", "doc_id"], own="count(*)", set_size="max(set_size)")
+    keys, hashed = ["neighbourhood", "shingle"], per_text(shingles, "all ARRAY<BIGINT>")["all"]
+    sets = members.select("neighbourhood", "component", "doc_id", hashed.alias("shingles"))
+    uses = sets.selectExpr("* EXCEPT (shingles)", "size(shingles) AS set_size", "explode(shingles) AS shingle")
+    holders = summarize(uses, keys, lowest="min(component)", highest="max(component)")
+    shared = broadcast_if_small(settle(holders.where("lowest != highest").select(*keys)))
+    shared_uses = salted_lookup(uses, shared, keys, "left_semi")
+    counts = summarize(shared_uses, ["neighbourhood", "doc_id"], shared="count(*)", own="min(set_size) - count(*)")
     above, below = similarity.ratio
-    shared = f"(set_size - own) * {below - above}"
     return (
-        lookup(members, own, ["neighbourhood", "doc_id"])
-        .where(f"own IS NULL OR {shared} >= own * {above}")
-        .selectExpr(*members.columns, f"own IS NULL OR {shared} >= 2 * own * {above} AS typical")
+        lookup(members, counts, ["neighbourhood", "doc_id"], "inner")
+        .where(f"shared * {below - above} >= own * {above}")
+        .selectExpr(*members.columns, f"shared * {below - above} >= 2 * own * {above} AS typical")
     )
 
 

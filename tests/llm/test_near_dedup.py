@@ -5,7 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from millrace.llm.near_dedup import Similarity, _open_tiles, drop_near_copies, near_copies
+from millrace.llm.near_dedup import Similarity, _links, _open_tiles, drop_near_copies, near_copies
 from millrace.llm.shingles import _EMPTY_BIN, ShingleSets
 from tests.llm.corpus import ODD_TEXTS, ascii_lower, documents, prose, with_odd_rows, words_of
 from tests.support import bag, frame
@@ -65,12 +65,32 @@ def test_one_document_of_each_group_stays_with_all_its_columns(spark):
 def test_work_is_linear_in_a_large_component_and_none_for_pages_that_only_share_a_template(spark):
     template = numbered(0, 100)
     copies = [(1, number, " ".join([*template, f"own{number}"]), 1, 0) for number in range(400)]
-    outsider = (1, 999, " ".join(template[:70]), 1, 999)
+    outsider = (1, 999, " ".join(template[:85]), 1, 999)
     pages = [(2, n, " ".join(template + numbered(200 * n, 200 * n + 16)), 1, n) for n in range(1, 400)]
     tiles = _open_tiles(frame(spark, [*copies, outsider, *pages], MEMBERS), Similarity(2, slice_bytes=20))
     assert bag(tiles.groupBy("neighbourhood").count()) == bag([(1, 400 + 20 + 1)])
 
 
+def editions(common_words, copies):
+    """(doc_id, text, edition) for the near copies of two editions that begin alike and end differently."""
+    endings = [numbered(1000 * edition + common_words, 1000 * edition + 100) for edition in (1, 2)]
+    return [(n, " ".join([*numbered(0, common_words), *endings[n % 2], f"own{n}"]), n % 2) for n in range(2 * copies)]
+
+
+def test_large_groups_that_only_resemble_each_other_are_never_compared(spark):
+    rows = [(common, n, text, 1, edition) for common in (60, 88) for n, text, edition in editions(common, 200)]
+    assert _open_tiles(frame(spark, rows, MEMBERS), Similarity(2, slice_bytes=20)).isEmpty()
+
+
+def test_the_one_pair_that_links_two_large_groups_is_found(spark):
+    rows, similarity = editions(86, 100), Similarity(2, slice_bytes=20)
+    rows += [(900 + edition, " ".join([*numbered(5000, 5035), text]), edition) for _, text, edition in rows[:2]]
+    one, other = (shingles_of(text, 2) for _, text, _ in rows[-2:])
+    assert 100 * len(one & other) == 80 * len(one | other)
+    members = frame(spark, [(1, doc_id, text, 1, edition) for doc_id, text, edition in rows], MEMBERS)
+    assert (900, 901) in bag(_links(_open_tiles(members, similarity).where("doc_id >= 900"), similarity))
+
+
 @pytest.mark.parametrize("size", [1, 10, 3000])
 def test_every_bin_fills_and_bins_agree_as_often_as_the_sets_overlap(size):
     starts = [pair * 10_000 + shift for pair in range(100) for shift in (0, size)]
