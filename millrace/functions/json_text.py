@@ -59,6 +59,13 @@ def parse(text: str, schema: str, source: str | None = None, **options: str) ->
     return f"from_json({readable}, {literal(schema)}, map({settings}))"
 
 
+def parse_top_level(text: str, schema: str, source: str | None = None) -> str:
+    """A valid array or object as an array or map of strings, however deeply its values are nested."""
+    source = source or text
+    reread = f"transform(array({_quote_containers(text)}), flat -> {parse('flat', schema)})[0]"
+    return f"coalesce({parse(text, schema, source)}, IF(octet_length({source}) > {2 * _PRINTER_DEPTH}, {reread}, NULL))"
+
+
 def is_json(text: str) -> str:
     """Whether a text is exactly one JSON value: nothing else is valid both as a member's value and in an array."""
 
@@ -123,8 +130,8 @@ def skeleton(text: str) -> str:
 
 def array_elements(text: str) -> str:
     """The JSON text of each element of a valid JSON array."""
-    return f"""zip_with(
-        {parse(_quote_fractions(text), "ARRAY<STRING>", text)}, {parse(skeleton(text), "ARRAY<STRING>", text)},
+    elements, shapes = (parse_top_level(form(text), "ARRAY<STRING>", text) for form in (_quote_fractions, skeleton))
+    return f"""zip_with({elements}, {shapes},
         (element, shape) -> CASE WHEN element IS NULL THEN 'null'
                                  WHEN shape = '' THEN trim(BOTH '[]' FROM to_json(array(element)))
                                  ELSE {_restore_names(_unquote_fractions("element"))} END)"""
@@ -158,7 +165,7 @@ def _restore_names(text: str) -> str:
 
 
 def _quote_containers(text: str) -> str:
-    """A valid object in which every member that is an object or an array has become a string of its compact text."""
+    """A valid object or array in which every value that is one itself has become a string of its compact text."""
     opens, closes = "piece IN ('[', '{')", "piece IN (']', '}')"
     quoted = rf"""CASE WHEN done.depth = 1 AND {opens} THEN concat('"', piece)
         WHEN done.depth = 2 AND {closes} THEN concat(piece, '"')

@@ -23,7 +23,7 @@ _NUMBER = "^-?[0-9]{1,40}([.][0-9]+)?(E-?[0-9]{1,2})?$"
 
 def describe(messages: DataFrame) -> DataFrame:
     """Each message's position and traits: a list of (aspect, member, bucket)."""
-    members = json_text.parse("CAST(msg_value AS STRING)", "MAP<STRING, STRING>")
+    members = json_text.parse_top_level("CAST(msg_value AS STRING)", "MAP<STRING, STRING>")
     entries = f"coalesce(IF(kind = 'object', map_entries({members}), NULL), array())"
     value = f"""CASE WHEN entry.value IS NULL THEN 'null'
         WHEN entry.value RLIKE '{_NUMBER}' THEN concat(

@@ -142,6 +142,15 @@ def test_what_a_redrive_cannot_repair_stays_in_quarantine(spark, folder_store):
         assert bag(folder_store.read(QUARANTINE).select("log_offset", "item_no", "msg_value")) == bag(left)
 
 
+def test_a_redrive_splits_an_array_however_deep_its_elements_are(spark, folder_store):
+    deep = "[" * 1100 + '1.50,"a \\" b"' + "]" * 1100
+    array = f'[{{"id":1,"name":{deep}}}, "{{}}", {deep}, {{"id":2}}]'.encode()
+    folder_store.commit({QUARANTINE: rejected(decode(frame(spark, [message(0, array)], MESSAGE), EMPLOYEE))})
+    repaired = folder_store.read(redrive(folder_store)).select("item_no", "id", "name")
+    assert bag(repaired) == bag([(0, 1, deep), (3, 2, None)])
+    assert bag(folder_store.read(QUARANTINE).select("item_no", "msg_value")) == bag([(1, b'"{}"'), (2, deep.encode())])
+
+
 def test_compacting_again_removes_nothing(spark, awkward_data):
     once = compact(read_table(spark, awkward_data, "message_log")).drop("superseded_count")
     assert bag(compact(once).select(*once.columns)) == bag(once)

@@ -148,6 +148,13 @@ def test_broken_producers_score_above_ordinary_messages_that_the_model_never_saw
     assert [row.most_unusual for row in scores[2:4]] == ["value of salary", "size"]
 
 
+def test_every_member_of_a_deeply_nested_message_is_a_trait(spark):
+    values = [b'{"id":7,"deep":' + b"[" * 1100 + b"]" * 1100 + b',"name":null}', b"[" * 3000]
+    described = anomalies.describe(frame(spark, [message(*numbered) for numbered in enumerate(values)], MESSAGE))
+    traits = described.selectExpr("inline(traits)").where("aspect = 'value'").select("member", "bucket")
+    assert bag(traits) == bag([("id", "number below 4^2"), ("deep", "length below 2^12"), ("name", "null")])
+
+
 def test_invalid_messages_rank_high_among_anomalies(spark, sample_data):
     sql = f"WITH {EMPLOYEES} SELECT topic, log_partition, log_offset, valid FROM decoded"
     validity = {row[:3]: row[3] for row in bag(run_sql(sample_data, sql))}
