@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
+from millrace.operators.bloom import screen_by_keys
 from millrace.operators.grouping import summarize
 from millrace.runtime import shuffle_tasks
 
@@ -55,12 +56,17 @@ def hot_hashes(rows: DataFrame, on: Sequence[str]) -> list[int]:
     return [key for key, count in commonest if count > max(total / tasks, tasks)]
 
 
+def fits_broadcast(row_count: int) -> bool:
+    """Whether this many narrow rows may be sent to every executor."""
+    return row_count <= BROADCAST_ROWS
+
+
 def broadcast_if_small(table: DataFrame, row_count: int | None = None) -> DataFrame:
     """Mark a table of narrow rows for broadcast if it has few enough; it is counted unless a bound is given.
 
     Left alone, adaptive execution finds out that a computed table is small only after shuffling the other side.
     """
-    return F.broadcast(table) if (table.count() if row_count is None else row_count) <= BROADCAST_ROWS else table
+    return F.broadcast(table) if fits_broadcast(table.count() if row_count is None else row_count) else table
 
 
 def matching(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
@@ -68,6 +74,7 @@ def matching(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
 
     The keys become a few ranges, parted at their widest gaps, by which sorted files or an index skip the rest of the
     table. What is left is checked against the keys themselves, as it is scanned if they are few enough to broadcast.
+    Otherwise a Bloom filter screens it first, so that little but the matching rows is shuffled.
     """
     is_time = isinstance(rows.schema[key].dataType, TimestampType)
     number, value = (f"unix_micros({key})", "timestamp_micros({}L)") if is_time else (f"bigint({key})", "{}L")
@@ -80,8 +87,10 @@ def matching(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
     gaps = sorted(((one.high, other.low) for one, other in pairwise(spans)), key=lambda gap: gap[0] - gap[1])
     ends = [value.format(end) for end in sorted([low, *chain(*gaps[: _KEY_RANGES - 1]), high])]
     in_ranges = " OR ".join(f"{key} BETWEEN {start} AND {end}" for start, end in zip(ends[::2], ends[1::2]))
-    keys = broadcast_if_small(keys, sum(span.size for span in spans))
-    return lookup(table.where(in_ranges), keys, [key], "left_semi")
+    nearby, key_count = table.where(in_ranges), sum(span.size for span in spans)
+    if not fits_broadcast(key_count):
+        nearby, _ = screen_by_keys(nearby, keys, key, key_count)
+    return lookup(nearby, broadcast_if_small(keys, key_count), [key], "left_semi")
 
 
 def _key_hash(on: Sequence[str]) -> str:

@@ -4,6 +4,8 @@ from types import SimpleNamespace
 
 import pytest
 
+from millrace.operators import joins
+from millrace.operators.bloom import screen_by_keys
 from millrace.operators.grouping import summarize
 from millrace.operators.joins import lookup, matching, salted_lookup
 from millrace.plans.log_reports import offset_gaps
@@ -92,12 +94,31 @@ def test_the_work_of_a_batch_does_not_grow_with_the_history(spark, tmp_path, nam
 
 
 @pytest.mark.parametrize("key", ["id * 1000 - 500000", "timestamp_seconds(id)", f"IF(id = 1, {-(2**63)}L, id)"])
-def test_matching_keeps_exactly_the_rows_of_the_given_keys(spark, key):
+@pytest.mark.parametrize("broadcast_rows", [0, joins.BROADCAST_ROWS])
+def test_matching_keeps_exactly_the_rows_of_the_given_keys(spark, monkeypatch, key, broadcast_rows):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", broadcast_rows)
     table = spark.range(1000).selectExpr("id", f"{key} AS key")
     wanted = table.where("id % 17 = 1 OR id > 990")
     assert bag(matching(table, wanted, "key")) == bag(wanted)
 
 
+def test_matching_more_keys_than_a_broadcast_holds_does_not_shuffle_the_table(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 100)
+    table, wanted = spark.range(200_000), spark.range(0, 200_000, 100).selectExpr("int(id) AS id")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}), recorded(spark) as work:
+        assert bag(matching(table, wanted, "id")) == bag(wanted)
+    assert work.shuffled_rows < 15_000
+
+
+@pytest.mark.parametrize("key_count, most_passing", [(0, 20_000), (1000, 1060), (10**9, 20_001)])
+def test_screening_loses_no_row_and_no_match_however_full_the_filter_is(spark, key_count, most_passing):
+    rows = spark.range(-1, 20_000).selectExpr("nullif(id, -1) AS key", "id AS block", "0 AS word_0")
+    keys = rows.where("key % 20 = 0")
+    passing, others = map(bag, screen_by_keys(rows, keys, "key", key_count))
+    assert passing + others == bag(rows)
+    assert bag(keys) <= passing and passing.total() <= most_passing
+
+
 def test_a_cluster_gets_no_machine_local_defaults():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
