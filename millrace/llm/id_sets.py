@@ -1,14 +1,16 @@
 """Sets of doc_ids as bitmaps, so that documents are picked where they are read and their texts need not move.
 
-A row holds 64 neighbouring ids. Where ids are dense, a set can thus be 64 times as large before it outgrows a broadcast
-and is joined by a shuffle. Scattered ids take a row each, as they would in a plain table.
+A row holds 64 neighbouring ids. Where ids are dense, a set can thus be 64 times as large before it outgrows a
+broadcast; scattered ids, such as hashes, take a row each. A larger set is joined by a shuffle, which only the documents
+enter that pass a Bloom filter of its ids.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from millrace.operators.bloom import screen_by_keys
 from millrace.operators.grouping import summarize
-from millrace.operators.joins import broadcast_if_small
+from millrace.operators.joins import fits_broadcast
 from millrace.runtime import settle
 
 
@@ -28,6 +30,20 @@ def is_in(bitmap: str) -> str:
 
 
 def join_ids(docs: DataFrame, bitmaps: DataFrame, how: str = "inner") -> DataFrame:
-    """Join each document to the row of `id_bitmaps` that has its id. The documents' columns may have any names."""
+    """Join each document to the row of `id_bitmaps` that has its id. The documents' columns may have any names.
+
+    `how` is inner, left_semi or left_anti.
+    """
+    if fits_broadcast(bitmaps.count()):
+        return _joined(docs, F.broadcast(bitmaps), how)
+    (id_count,) = bitmaps.selectExpr("sum(bit_count(ids))").first()
+    places = bitmaps.selectExpr("id_block", "ids", "explode(sequence(0, 63)) AS place").where("getbit(ids, place) = 1")
+    ids = places.selectExpr("shiftleft(id_block, 6) | place AS doc_id")
+    likely, others = screen_by_keys(docs, ids, "doc_id", id_count)
+    joined = _joined(likely, bitmaps, how)
+    return joined.union(others) if how == "left_anti" else joined
+
+
+def _joined(docs: DataFrame, bitmaps: DataFrame, how: str) -> DataFrame:
     matches = F.expr(f"bigint(docs.doc_id) >> 6 = bitmaps.id_block AND {is_in('ids')}")
-    return docs.alias("docs").join(broadcast_if_small(bitmaps).alias("bitmaps"), matches, how)
+    return docs.alias("docs").join(bitmaps.alias("bitmaps"), matches, how)

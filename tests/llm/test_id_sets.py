@@ -1,13 +1,21 @@
 import pytest
 
 from millrace.llm.id_sets import id_bitmaps, is_in, join_ids
+from millrace.operators import joins
 from millrace.operators.joins import BROADCAST_ROWS
+from tests.event_log import recorded
 from tests.support import bag, frame, settings
 
 IDS = [-(2**63), -65, -64, -1, 0, 1, 62, 63, 63, 64, 2**40, 2**63 - 1, None]
 MARKS = "doc_id BIGINT, marked BOOLEAN"
 
 
+@pytest.fixture(params=[BROADCAST_ROWS, 0], ids=["broadcast", "screened"])
+def either_plan(request, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", request.param)
+
+
+@pytest.mark.usefixtures("either_plan")
 @pytest.mark.parametrize("chosen", [[], IDS[::2], IDS[1::2]], ids=["none", "even places", "odd places"])
 def test_a_set_picks_exactly_its_ids_whatever_the_other_columns_are_called(spark, chosen):
     docs = frame(spark, [(doc_id, -1, 0) for doc_id in IDS], "doc_id BIGINT, ids BIGINT, id_block BIGINT")
@@ -17,6 +25,7 @@ def test_a_set_picks_exactly_its_ids_whatever_the_other_columns_are_called(spark
     assert bag(join_ids(docs, bitmaps, "left_anti")) == bag([(n, -1, 0) for n in IDS if n not in members])
 
 
+@pytest.mark.usefixtures("either_plan")
 def test_an_id_is_in_a_subset_if_any_of_its_rows_is(spark):
     bitmaps = id_bitmaps(frame(spark, [(1, True), (1, False), (2, False), (3, None)], MARKS), marked="marked")
     joined = join_ids(spark.range(5).selectExpr("int(id) AS doc_id"), bitmaps)
@@ -29,3 +38,13 @@ def test_more_ids_than_a_broadcast_has_rows_still_move_no_document(spark):
         picked = join_ids(docs, id_bitmaps(docs.where("doc_id % 3 = 0")), "left_semi")
         assert "hashpartitioning" not in picked._jdf.queryExecution().executedPlan().toString()
         assert picked.count() == 2 * BROADCAST_ROWS
+
+
+@pytest.mark.parametrize("how, row_count", [("inner", 1000), ("left_semi", 1000), ("left_anti", 99_000)])
+def test_scattered_ids_beyond_a_broadcast_move_little_but_their_own_documents(spark, monkeypatch, how, row_count):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 100)
+    docs = spark.range(100_000).selectExpr("id", "xxhash64(id) AS doc_id")
+    bitmaps = id_bitmaps(docs.where("id % 100 = 0"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}), recorded(spark) as work:
+        assert join_ids(docs, bitmaps, how).count() == row_count
+    assert work.shuffled_rows < 3000
