@@ -78,8 +78,7 @@ def near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataF
     copies = salted_lookup(worded.select("digest", "doc_id"), copied, ["digest"], "inner").select("original", "doc_id")
 
     members = _neighbourhoods(sets.selectExpr("original AS doc_id", "bands"))
-    candidates = join_ids(docs, id_bitmaps(members), "left_semi")
-    labels = _components(candidates.join(broadcast_if_small(members), "doc_id"), copies, similarity)
+    labels = _components(_with_texts(members, docs), copies, similarity)
     lowest = summarize(labels, ["component"], lowest="min(node)")
     named = salted_lookup(labels, lowest, ["component"]).selectExpr("node AS doc_id", "lowest")
     return lookup(signed, named, ["doc_id"]).selectExpr(
@@ -114,9 +113,17 @@ def _neighbourhoods(sets: DataFrame) -> DataFrame:
     return settle(salted_lookup(led, merged, ["leader"]).select("neighbourhood", "doc_id").distinct())
 
 
+def _with_texts(members: DataFrame, docs: DataFrame) -> DataFrame:
+    """Add each member's text and size. Repeated rows, which would all fall into one slice, are folded into one."""
+    member_count = members.count()
+    candidates = join_ids(docs, id_bitmaps(members), "left_semi")
+    joined = candidates.join(broadcast_if_small(members, member_count), "doc_id")
+    sized = settle(joined.selectExpr("*", f"octet_length(text) + {_DOCUMENT_BYTES} AS size"))
+    return sized if sized.count() == member_count else settle(sized.distinct())
+
+
 def _components(members: DataFrame, known_links: DataFrame, similarity: Similarity) -> DataFrame:
     """(node, component) for all documents that have a known link, or one within a neighbourhood."""
-    members = settle(members.selectExpr("*", f"octet_length(text) + {_DOCUMENT_BYTES} AS size"))
     sliced = _sliced(members, ["neighbourhood"], similarity)
     children = f"sequence(slice * {_CHILD_SLICES} + 1, (slice + 1) * {_CHILD_SLICES})"
     tiles = f"filter(array_append({children}, slice), tile -> tile < slices AND (tile > 0 OR slices = 1))"

@@ -62,6 +62,14 @@ def test_one_document_of_each_group_stays_with_all_its_columns(spark):
     assert bag(drop_near_copies(docs)) == bag(docs.where("doc_id IS NULL OR doc_id IN (2, 7, 8)"))
 
 
+def test_a_row_that_is_repeated_very_often_is_compared_once(spark):
+    text = " ".join(numbered(0, 12))
+    repeated = spark.range(200_000).selectExpr("2L AS doc_id", f"'{text}' AS text")
+    docs = repeated.union(frame(spark, [(1, f"{text} more"), (3, "apart")], "doc_id BIGINT, text STRING"))
+    found = near_copies(docs).groupBy("doc_id", "component_id").count()
+    assert bag(found) == bag([(1, 1, 1), (2, 1, 200_000), (3, 3, 1)])
+
+
 def test_work_is_linear_in_a_large_component_and_none_for_pages_that_only_share_a_template(spark):
     template = numbered(0, 100)
     copies = [(1, number, " ".join([*template, f"own{number}"]), 1, 0) for number in range(400)]
