@@ -75,8 +75,11 @@ class ToxicityModel:
         """
         labels = id_bitmaps(labels.where("toxic IS NOT NULL"), toxic="int(toxic) > 0")
         labelled, toxic = (n or 0 for n in labels.selectExpr("sum(bit_count(ids))", "sum(bit_count(toxic))").first())
-        texts = join_ids(docs, labels).selectExpr("string(text) AS text", f"{is_in('toxic')} AS is_toxic")
-        sizes = dict(summarize(texts, ["is_toxic"], size="coalesce(sum(octet_length(text)), 0)").collect())
+        is_toxic = f"{is_in('toxic')} AS is_toxic"
+        texts = join_ids(docs, labels).selectExpr("string(text) AS text", is_toxic)
+        # Texts are measured before the join, which would otherwise move them whole if it takes a shuffle.
+        measured = join_ids(docs.selectExpr("doc_id", "octet_length(string(text)) AS size"), labels)
+        sizes = dict(summarize(measured, [is_toxic], size="coalesce(sum(size), 0)").collect())
         rates, by_chance = "ordinary / (1 - share), toxic / share", 2 * np.log1p(sum(sizes.values()) / _BYTES_PER_WORD)
         is_telling = f"greatest({rates}) >= {min_ratio} * least({rates}) AND {_EVIDENCE} > {by_chance}"
         counts = materialize(_counts(texts, _share(sizes.get(False, 0), sizes.get(True, 0)), is_telling))
