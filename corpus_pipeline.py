@@ -6,6 +6,7 @@ part of one stage. The operators' docstrings say what becomes of nulls, ties and
 """
 
 from argparse import ArgumentParser
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +16,7 @@ from millrace.llm.language import LanguageModel, keep_identified
 from millrace.llm.mixing import mix_sources, source_rates
 from millrace.llm.near_dedup import Similarity, drop_near_copies
 from millrace.llm.plans import packed_pieces
+from millrace.llm.resuming import written_once
 from millrace.runtime import build_session
 from millrace.sources.tables import read_table
 
@@ -53,11 +55,18 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents."""
+def run(spark: SparkSession, sf_dir: str, work: str | None = None) -> DataFrame:
+    """Apply all stages to the folder's documents.
+
+    Given `work`, a folder that all executors reach, the results go there, and a later run on the same files skips the
+    stages that were finished. Take a new folder after changing a stage.
+    """
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = written(stage(spark, docs, sf_dir), name)
+        if work:
+            docs = written_once(partial(stage, spark, sf_dir=sf_dir), docs, f"{work}/{name}")
+        else:
+            docs = written(stage(spark, docs, sf_dir), name)
     return docs
 
 
@@ -65,5 +74,6 @@ if __name__ == "__main__":
     parser = ArgumentParser(description=__doc__)
     parser.add_argument("--data", required=True, help="the folder that holds documents.parquet")
     parser.add_argument("--output", required=True, help="a new folder for the packed pieces")
+    parser.add_argument("--work", help="a shared folder that keeps the finished stages for a restart")
     options = parser.parse_args()
-    run(build_session(), options.data).write.parquet(options.output)
+    run(build_session(), options.data, options.work).write.parquet(options.output)
