@@ -12,6 +12,7 @@ from pyspark import cloudpickle
 import corpus_pipeline
 from millrace.llm import plans, plans_sql
 from millrace.llm.__main__ import main
+from millrace.operators import joins
 from tests.llm.corpus import ODD_TEXTS, plain_ids, prose, with_odd_rows
 from tests.support import arrow_table, assert_matches_sql, bag
 
@@ -65,6 +66,21 @@ def test_plans_match_their_sql(spark, sample_data, name):
     assert_matches_sql(getattr(plans, name)(spark, sample_data), sample_data, sql)
 
 
+def without_near_copies(spark, data):
+    return corpus_pipeline.near_dedup(spark, spark.read.parquet(f"{data}/documents.parquet"), data)
+
+
+def toxic_or_not(spark, data):
+    return plans.toxicity(spark, data).selectExpr("doc_id", "predicted", "round(score, 6)")
+
+
+@pytest.mark.parametrize("plan", [without_near_copies, toxic_or_not])
+def test_results_are_the_same_when_no_side_table_fits_a_broadcast(spark, sample_data, monkeypatch, plan):
+    expected = bag(plan(spark, sample_data))
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
+    assert bag(plan(spark, sample_data)) == expected
+
+
 def test_the_command_line_writes_a_result(spark, sample_data, tmp_path):
     main(["licence_scan", "--data", sample_data, "--output", f"{tmp_path}/licences.parquet"])
     assert column(tmp_path, "licences", "labels").keys() == column(sample_data, "documents", "lang").keys()
