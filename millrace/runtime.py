@@ -88,9 +88,16 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def settle(rows: DataFrame) -> DataFrame:
-    """`materialize` for a side table that is read often. Its small files are read together, as a file scan would."""
-    spark, stored = rows.sparkSession, materialize(rows)
-    folder = stored._jdf.logicalPlan().rdd().getCheckpointFile().get()
+    """`materialize` for a side table that is read often. Its small files are read together, as a file scan would.
+
+    Unlike a plain checkpoint, it does not keep the size estimate of its plan. A join multiplies the estimates of its
+    sides, so over repeated joins and checkpoints their digits grow exponentially, until planning runs out of memory.
+    Adaptive execution still chooses joins by the real sizes.
+    """
+    spark, checkpoint = rows.sparkSession, materialize(rows)._jdf
+    saved = checkpoint.logicalPlan().rdd()
+    stored = DataFrame(spark._jsparkSession.internalCreateDataFrame(saved, checkpoint.schema(), False), spark)
+    folder = saved.getCheckpointFile().get()
     tasks = ceil(Files(spark, folder).size(folder) / _SETTLED_TASK_BYTES)
     return stored.coalesce(max(tasks, spark.sparkContext.defaultParallelism, 2))
 

@@ -8,7 +8,7 @@ import pytest
 from millrace.llm.near_dedup import Similarity, _links, _open_tiles, drop_near_copies, near_copies
 from millrace.llm.shingles import _EMPTY_BIN, ShingleSets
 from tests.llm.corpus import ODD_TEXTS, ascii_lower, documents, prose, with_odd_rows, words_of
-from tests.support import bag, frame
+from tests.support import bag, frame, size_estimate
 
 MEMBERS = "neighbourhood BIGINT, doc_id BIGINT, text STRING, size INT, component BIGINT"
 
@@ -70,6 +70,13 @@ def test_a_row_that_is_repeated_very_often_is_compared_once(spark):
     assert bag(found) == bag([(1, 1, 1), (2, 1, 200_000), (3, 3, 1)])
 
 
+def test_a_chain_of_near_copies_is_one_component_and_does_not_inflate_the_size_estimate(spark):
+    rows = [(number, " ".join(numbered(5 * number, 5 * number + 60))) for number in range(40)]
+    found = near_copies(documents(spark, rows), Similarity(2))
+    assert bag(found) == bag([(number, 59, 0, number == 0) for number in range(40)])
+    assert size_estimate(found) < 2**256
+
+
 def test_work_is_linear_in_a_large_component_and_none_for_pages_that_only_share_a_template(spark):
     template = numbered(0, 100)
     copies = [(1, number, " ".join([*template, f"own{number}"]), 1, 0) for number in range(400)]

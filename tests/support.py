@@ -71,6 +71,11 @@ def assert_matches_sql(result, data, sql):
     assert bag(result) == bag(expected)
 
 
+def size_estimate(rows):
+    """The bytes that the optimiser expects. For a join, that is the product of both sides."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 @contextmanager
 def settings(spark, changes):
     before = {name: spark.conf.get(name, None) for name in changes}

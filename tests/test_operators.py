@@ -17,7 +17,7 @@ from millrace.operators.ranks import values_at_ranks
 from millrace.operators.thresholds import first_reaching
 from millrace.operators.windows import apply_to_windows, assign_windows
 from millrace.schemas import MESSAGE, POSITION_SCHEMA
-from tests.support import START, at, bag, frame, message, settings
+from tests.support import START, at, bag, frame, message, settings, size_estimate
 
 SERIES = "key STRING, point BIGINT, value BIGINT"
 KEYS = ["hot", "hot", "hot", "cold", None]
@@ -161,6 +161,11 @@ def test_components_of_a_long_chain_a_star_and_pairs(spark):
     assert sorted(sorted(nodes) for _, nodes in found) == sorted(map(sorted, groups))
 
 
+def test_the_size_estimate_of_components_does_not_grow_with_the_passes(spark):
+    pair, chain = (spark.range(length).selectExpr("id AS a", "id + 1 AS b") for length in (1, 30))
+    assert size_estimate(connected_components(chain)) == size_estimate(connected_components(pair))
+
+
 def test_a_boundary_belongs_to_the_later_window_also_before_the_epoch(spark):
     epoch = -START.timestamp()
     times = {0: 0, 4.999999: 0, 5: 5, -0.000001: -5, epoch - 1: epoch - 5}
