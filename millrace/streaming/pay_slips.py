Match pay slips against only their own ids' records, once

Symptom: enrich_pay_slips shuffled 346 MB to load 49,497 slips from a 42 MB log.
Evidence: All 826,405 employee records went through the as-of join, and its first 48 MB shuffle ran twice, as Spark did not reuse it over cached rows.
Fix: The join gets only records whose id has a slip, and its inputs are checkpointed so that the shuffle is shared. All records are still stored for later slips.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 853 -> 681 s, shuffle 3.54 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 16.17 -> 8.95 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 268 -> 201 MB; at 6 GB of input CPU 3090 -> 2277 s, shuffle 22.23 -> 8.99 GB, spill 0.00 -> 0.00 GB, read 96.11 -> 54.04 GB, longest task 21 -> 15 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 515 -> 591 s, shuffle 3.54 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 16.17 -> 8.97 GB, longest task 11 -> 15 s, peak JVM execution memory of a task 268 -> 201 MB.

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from millrace.functions.sql import struct_of
 from millrace.functions.time import MINUTE
 from millrace.operators.grouping import latest
+from millrace.operators.joins import matching
 from millrace.operators.messages import triage
 from millrace.operators.ordered import Order, totals_as_of
+from millrace.runtime import materialize
 from millrace.schemas import EMPLOYEE, LOG_ORDER
 from millrace.sinks.quarantine import QUARANTINE, rejected
 from millrace.sinks.store import MAIN_TABLE, Store, Table, Writes
@@ -37,7 +39,8 @@ class EnrichPaySlips(StreamJob):
     """Load each slip with the last record of its id at or before its time, from one stream of both topics.
 
     A batch matches its slips against all records of their ids, and the stored slips of its records' ids against those
-    records. A slip is written again only if one of them is a later match than the one that it has.
+    records. A slip is written again only if one of them is a later match than the one that it has. Every record with
+    an id is stored for slips to come, but only those that share their id with a slip are sorted for a match.
     """
 
     slip_topic: str = "pay_slips"
@@ -49,12 +52,14 @@ class EnrichPaySlips(StreamJob):
     def writes(self, batch: MicroBatch) -> Writes:
         slip_messages = batch.keep(triage(batch.rows.where(F.col("topic") == self.slip_topic), PAY_SLIP))
         record_messages = batch.keep(triage(batch.rows.where(F.col("topic") == self.employee_topic), EMPLOYEE))
-        slips = slip_messages.where("valid").select(*LOG_ORDER, "record.*")
+        slips = materialize(slip_messages.where("valid").select(*LOG_ORDER, "record.*"))
         records = record_messages.where("record.id IS NOT NULL").select(*LOG_ORDER, "record.*").to(VERSIONS.struct)
 
-        loaded = _matched(slips, records.union(batch.store.read_matching(VERSIONS, slips, "id")))
-        stored = batch.keep(batch.store.read_matching(ENRICHED_SLIPS, records, "id"))
-        corrected = _matched(stored.selectExpr(*_SLIP_COLUMNS, f"{struct_of(*_RECORD_ORDER)} AS before"), records)
+        versions = matching(records, slips, "id").union(batch.store.read_matching(VERSIONS, slips, "id"))
+        loaded = _matched(slips, materialize(versions))
+        stored = materialize(batch.store.read_matching(ENRICHED_SLIPS, records, "id"))
+        earlier = stored.selectExpr(*_SLIP_COLUMNS, f"{struct_of(*_RECORD_ORDER)} AS before")
+        corrected = _matched(earlier, materialize(matching(records, stored, "id")))
         improved = corrected.where(f"{struct_of(*_RECORD_ORDER)} > before").drop("before")
         return {
             ENRICHED_SLIPS: loaded.unionByName(improved),
@@ -68,6 +73,7 @@ class EnrichPaySlips(StreamJob):
 
 
 def _matched(slips: DataFrame, records: DataFrame) -> DataFrame:
+    """Both sides should be materialized: over cached rows, Spark runs the join's shared shuffle once per reader."""
     place = (f"{column} AS {name}" for column, name in zip(LOG_ORDER, _RECORD_ORDER))
     newest = ("max", struct_of(*place, "name", "department", "salary"))
     matched = totals_as_of(slips, "log_time", records, Order.by_time(["id"], "log_time", MINUTE), newest=newest)

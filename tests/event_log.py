@@ -10,6 +10,7 @@ from tempfile import TemporaryDirectory
 @dataclass
 class Work:
     plans: list = field(default_factory=list)
+    read_rows: int = 0
     shuffled_rows: int = 0
     written_rows: int = 0
 
@@ -43,5 +44,6 @@ def recorded(spark):
             if "sparkPlanInfo" in event:
                 work.plans.append(event["sparkPlanInfo"])
             if metrics := event.get("Task Metrics"):
+                work.read_rows += metrics["Input Metrics"]["Records Read"]
                 work.shuffled_rows += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
                 work.written_rows += metrics["Output Metrics"]["Records Written"]

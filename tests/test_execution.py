@@ -16,6 +16,7 @@ from millrace.sinks.folder import FolderStore
 from millrace.sources.generator import generate_employees
 from millrace.streaming.employees import ClassifyIncoming, LiveDepartmentTotals
 from millrace.streaming.monitors import DeadlineMisses
+from millrace.streaming.pay_slips import VERSIONS, EnrichPaySlips
 from millrace.streaming.seen import unseen
 from millrace.streaming.windows import CountWindows
 from tests.event_log import recorded
@@ -93,6 +94,26 @@ def test_the_work_of_a_batch_does_not_grow_with_the_history(spark, tmp_path, nam
     assert 0 < work_after(20_000) < 1.2 * work_after(2000)
 
 
+def test_records_without_a_slip_are_stored_but_not_sorted_for_a_match(spark, log, folder_store, checkpoint):
+    job, records = EnrichPaySlips(), [message(offset, {"id": offset, "salary": offset}) for offset in range(5000)]
+    messages = log.deliver(*records, message(0, {"id": 7}, topic="pay_slips")).stream()
+    with recorded(spark) as work:
+        job.catch_up(messages, folder_store, checkpoint)
+    assert bag(job.slips(folder_store).select("id", "salary")) == bag([(7, 7)])
+    assert folder_store.read(VERSIONS).count() == len(records)
+    assert work.shuffled_rows < 1.5 * len(records)
+
+
+def test_the_stored_records_of_a_slip_are_read_once(spark, log, folder_store, checkpoint):
+    job, records = EnrichPaySlips(), [message(time, {"id": 7, "salary": time}, seconds=time) for time in range(5000)]
+    job.catch_up(log.deliver(*records).stream(), folder_store, checkpoint)
+    messages = log.deliver(message(0, {"id": 7}, seconds=4000, topic="pay_slips")).stream()
+    with recorded(spark) as work:
+        job.catch_up(messages, folder_store, checkpoint)
+    assert bag(job.slips(folder_store).select("id", "salary")) == bag([(7, 4000)])
+    assert work.read_rows < 1.5 * len(records)
+
+
 @pytest.mark.parametrize("key", ["id * 1000 - 500000", "timestamp_seconds(id)", f"IF(id = 1, {-(2**63)}L, id)"])
 @pytest.mark.parametrize("broadcast_rows", [0, joins.BROADCAST_ROWS])
 def test_matching_keeps_exactly_the_rows_of_the_given_keys(spark, monkeypatch, key, broadcast_rows):

@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from millrace.operators import joins
 from millrace.operators.mapping import TopicMapping
 from millrace.plans import employees_sql, loading_sql, monitors_sql, windows_sql
 from millrace.schemas import EMPLOYEE, GROUP_OFFSET
@@ -168,6 +169,18 @@ def test_a_late_record_corrects_the_slips_that_are_loaded(resume, store, tmp_pat
     assert store.read(QUARANTINE).count() == sum(b'"x"' in row[1] for row in rows)
 
 
+@pytest.mark.parametrize("broadcast_rows", [0, joins.BROADCAST_ROWS])
+def test_slips_with_null_repeated_or_unknown_ids_are_all_loaded(resume, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", broadcast_rows)
+    job, names = EnrichPaySlips(), [(None, "nobody"), (1, "old"), (1, None), (2, "kept"), (4, "unpaid")]
+    records = [message(offset, {"id": number, "name": name}) for offset, (number, name) in enumerate(names)]
+    slips = [message(offset, {"id": number}, topic="pay_slips") for offset, number in enumerate([None, 1, 2, 2, 3])]
+    store = resume(job, deliveries=[[*records, *slips, message(9, None, topic="pay_slips"), message(9, b"")] * 2])
+    expected = [(None, None, None), (1, None, at(0)), (2, "kept", at(0)), (2, "kept", at(0)), (3, None, None)]
+    assert bag(job.slips(store).select("id", "name", "record_time")) == bag(expected)
+    assert store.read(QUARANTINE).count() == 2
+
+
 def test_changes_give_the_same_table_in_any_batches(spark, resume, folder_store):
     def change(offset, seconds, number, name):
         return message(offset, name and {"id": number, "name": name}, seconds=seconds, key=b'{"id":%d}' % number)
