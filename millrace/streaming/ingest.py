@@ -16,6 +16,7 @@ from millrace.operators.joins import broadcast_if_small, lookup
 from millrace.operators.messages import triage
 from millrace.operators.reader_groups import GROUP_PARTITION
 from millrace.operators.windows import assign_windows
+from millrace.runtime import materialize
 from millrace.schemas import EMPLOYEE, GROUP_OFFSET, PARTITION, POSITION, POSITION_SCHEMA, Schema, as_struct
 from millrace.sinks.quarantine import QUARANTINE, rejected
 from millrace.sinks.store import MAIN_TABLE, Batch, Mode, Store, Table, Writes
@@ -138,20 +139,26 @@ class StrictIngest(Ingest):
 
     def writes(self, batch: MicroBatch) -> Writes:
         invalid = batch.rows.where("NOT valid").selectExpr(*PARTITION, "log_offset AS halt_offset")
-        halts = batch.keep(
+        halts = materialize(
             summarize(invalid.unionByName(batch.store.read(HALTS)), PARTITION, halt_offset="min(halt_offset)")
         )
         reached = lookup(halts, batch.store.read(LOADED_UP_TO), PARTITION)
-        if passed := reached.where("halt_offset < last_offset").first():
+        halt_count, without_offset, passed = reached.selectExpr(
+            "count(*)", "count_if(halt_offset IS NULL)", "min(struct(*)) FILTER (WHERE halt_offset < last_offset)"
+        ).first()
+        if passed:
             raise ValueError(
                 f"Partition {passed.log_partition} delivered offset {passed.halt_offset} after {passed.last_offset}."
             )
-        rows = lookup(batch.rows, broadcast_if_small(halts), PARTITION)
+        rows = lookup(batch.rows, broadcast_if_small(halts, halt_count), PARTITION)
         loaded = rows.where("halt_offset IS NULL OR log_offset < halt_offset")
+        writes = self._load(loaded, batch.name, batch.store)
         return {
-            **self._load(loaded, batch.name, batch.store),
+            **writes,
+            # An invalid message is blocked by its own halt, unless it has no offset to halt at.
+            QUARANTINE: writes[QUARANTINE] if without_offset else writes[QUARANTINE].limit(0),
             LOADED_UP_TO: summarize(loaded, PARTITION, last_offset="max(log_offset)"),
-            self.blocked: rows.where("log_offset >= halt_offset").selectExpr("* EXCEPT (record, valid)", "record.*"),
+            self.blocked: _blocked_rows(rows.where("log_offset >= halt_offset")),
             HALTS: halts,
         }
 
@@ -185,3 +192,9 @@ class StrictIngest(Ingest):
         )
         counts = add_up(loaded.unionByName(blocked, allowMissingColumns=True), PARTITION).fillna(0)
         return lookup(counts, store.read(HALTS), PARTITION)
+
+
+def _blocked_rows(rows: DataFrame) -> DataFrame:
+    """Records first and invalid messages after them, so that file statistics let a release read each kind alone."""
+    records = rows.where("valid").select(*POSITION, "log_time", "window_start", "record.*")
+    return records.unionByName(rows.where("NOT valid").drop("record", "valid"), allowMissingColumns=True)

@@ -13,14 +13,17 @@ from millrace.plans.payloads import decode_records
 from millrace.runtime import SHARED_FOLDER_SETTING, shared_folder
 from millrace.sinks.database import Database
 from millrace.sinks.folder import FolderStore
+from millrace.sinks.quarantine import QUARANTINE
 from millrace.sources.generator import generate_employees
 from millrace.streaming.employees import ClassifyIncoming, LiveDepartmentTotals
+from millrace.streaming.ingest import StrictIngest
+from millrace.streaming.job import Commits
 from millrace.streaming.monitors import DeadlineMisses
 from millrace.streaming.pay_slips import VERSIONS, EnrichPaySlips
 from millrace.streaming.seen import unseen
 from millrace.streaming.windows import CountWindows
 from tests.event_log import recorded
-from tests.support import GrowingLog, bag, message, settings
+from tests.support import GrowingLog, bag, message, settings, size_estimate
 
 
 def executed_plan(rows):
@@ -114,6 +117,24 @@ def test_the_stored_records_of_a_slip_are_read_once(spark, log, folder_store, ch
     assert work.read_rows < 1.5 * len(records)
 
 
+def test_a_release_finds_the_invalid_messages_without_reading_the_records(spark, log, folder_store, checkpoint):
+    job = StrictIngest("id BIGINT")
+    for offsets in ([0], range(1, 5000)):
+        messages = log.deliver(*(message(offset, {} if offset % 100 else None) for offset in offsets)).stream()
+        job.catch_up(messages, folder_store, checkpoint)
+    with recorded(spark) as work:
+        job.release(folder_store)
+    assert (folder_store.read(job.target).count(), folder_store.read(QUARANTINE).count()) == (4950, 50)
+    assert work.read_rows < 2.1 * 5000
+
+
+def test_a_strict_load_does_not_search_its_loaded_rows_for_invalid_ones(log, folder_store, checkpoint):
+    sizes = []
+    commits = Commits(then=[lambda writes: sizes.append(size_estimate(writes[QUARANTINE]))])
+    StrictIngest().catch_up(log.deliver(message(0, {}), message(1, None)).stream(), folder_store, checkpoint, commits)
+    assert sizes == [0]
+
+
 @pytest.mark.parametrize("key", ["id * 1000 - 500000", "timestamp_seconds(id)", f"IF(id = 1, {-(2**63)}L, id)"])
 @pytest.mark.parametrize("broadcast_rows", [0, joins.BROADCAST_ROWS])
 def test_matching_keeps_exactly_the_rows_of_the_given_keys(spark, monkeypatch, key, broadcast_rows):

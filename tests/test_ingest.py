@@ -124,6 +124,18 @@ def test_a_strict_load_halts_one_partition_until_it_is_released(log, store, chec
     assert (ids(store, job), quarantined(store)) == ([0, 2, 3, 10, 11], [1, 4])
 
 
+def test_a_release_keeps_null_empty_and_repeated_messages_apart(log, folder_store, checkpoint):
+    job, values = StrictIngest("id BIGINT", lineage=True), [{}, None, {}, b"", {"id": 1}, {"id": 1}]
+    unplaced = [message(0, None, None), message(1, {"id": 2}, None), message(None, BROKEN, 1)]
+    job.catch_up(log.deliver(*[*map(message, range(6), values), *unplaced] * 2).stream(), folder_store, checkpoint)
+    job.release(folder_store)
+    kept = [(0, "loaded", None), (2, "released", None), (4, "released", 1), (5, "released", 1), (1, "released", 2)]
+    set_aside = [(1, "null_value", None), (3, "bad_json", b""), (0, "null_value", None), (None, "bad_json", BROKEN)]
+    outcomes = job.outcomes(folder_store).select("log_offset", "outcome", "id")
+    assert bag(outcomes.where("outcome != 'quarantined'")) == bag(kept)
+    assert bag(folder_store.read(QUARANTINE).select("log_offset", "reason", "msg_value")) == bag(set_aside)
+
+
 def test_a_strict_load_refuses_a_halt_below_what_it_has_loaded(log, folder_store, checkpoint):
     job = StrictIngest("id BIGINT")
     job.catch_up(log.deliver(*(message(offset, {}) for offset in (0, 2, 3))).stream(), folder_store, checkpoint)
