@@ -116,7 +116,7 @@ class StreamJob(ABC):
             with ExitStack() as delivered:
                 keep = MicroBatch(name, rows, store, delivered).keep
                 if not self.repeats_are_harmless:
-                    rows = unseen(keep(rows), store, keep) if store.holds(SEEN) else distinct_messages(rows)
+                    rows = unseen(keep(rows), store) if store.holds(SEEN) else distinct_messages(rows)
                 rows = scope.enter_context(cached(self.expand(rows)))
                 if not rows.count():
                     return

@@ -5,8 +5,6 @@ after a crash or a restart without a checkpoint, finds it here. Unlike the state
 needs no watermark, outlives the checkpoint, takes one bit per offset and occupies no executor memory.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 
 from millrace.operators.grouping import summarize
@@ -14,7 +12,6 @@ from millrace.operators.joins import broadcast_if_small, lookup
 from millrace.operators.messages import distinct_messages
 from millrace.operators.offsets import BLOCK, bit_of, bitmaps, with_block, within
 from millrace.runtime import materialize
-from millrace.schemas import POSITION
 from millrace.sinks.store import Store, Table
 
 SEEN = Table(
@@ -25,21 +22,21 @@ SEEN = Table(
 )
 
 
-def unseen(rows: DataFrame, store: Store, keep: Callable[[DataFrame], DataFrame] = materialize) -> DataFrame:
+def unseen(rows: DataFrame, store: Store) -> DataFrame:
     """One row for each message that the store has not taken in yet. The rows are read more than once.
 
-    Repeats are found from the positions alone. Only the payloads of messages that the rows hold twice are shuffled, and
-    a batch that repeats nothing, as a broker delivers it, passes as it is. `keep` holds the positions meanwhile.
+    Repeats are found from bitmaps of the positions, which each task folds before the shuffle. Only the payloads of
+    messages that the rows hold twice are shuffled, and those in the block of one that they hold more often. A batch
+    that repeats nothing, as a broker delivers it, passes as it is.
     """
-    deliveries = summarize(rows, POSITION[::-1], deliveries="count(*)")
-    blocks = keep(bitmaps(deliveries, repeated_bits=f"bit_or(IF(deliveries > 1, {bit_of('log_offset')}, 0))"))
+    blocks = materialize(bitmaps(rows, repeated_bits=_repeated_bits()))
     # One row per partition number: as much as a broker source keeps about every batch.
     spans = summarize(blocks, ["log_partition"], low="min(offset_block)", high="max(offset_block)").collect()
     nearby = store.read(SEEN).where(within(spans, "offset_block")).withColumnRenamed("offset_bits", "stored_bits")
     compared = lookup(blocks, nearby, BLOCK).selectExpr(
         *BLOCK, "repeated_bits", "offset_bits & coalesce(stored_bits, 0) AS seen_bits"
     )
-    suspects = keep(compared.where("repeated_bits != 0 OR seen_bits != 0"))
+    suspects = materialize(compared.where("repeated_bits != 0 OR seen_bits != 0"))
     suspect_count, has_repeats = suspects.selectExpr("count(*)", "bool_or(repeated_bits & ~seen_bits != 0)").first()
     if not suspect_count:
         return rows
@@ -47,3 +44,14 @@ def unseen(rows: DataFrame, store: Store, keep: Callable[[DataFrame], DataFrame]
     new = lookup(with_block(rows), broadcast_if_small(suspects, suspect_count), BLOCK).where(f"NOT {is_seen}")
     single = new.where(f"NOT {is_repeated}").select(*rows.columns)
     return single.union(distinct_messages(new.where(is_repeated).select(*rows.columns))) if has_repeats else single
+
+
+def _repeated_bits() -> str:
+    """SQL for the offsets of a block that may have more than one row.
+
+    An offset with an even number of rows cancels out of the XOR. If a second row for each of those explains the block's
+    row count, they are exactly the repeats. Otherwise some offset has three rows or more, and it could be any.
+    """
+    bit = bit_of("log_offset")
+    present, even = f"bit_or({bit})", f"bit_or({bit}) ^ bit_xor({bit})"
+    return f"IF(count(*) = bit_count({present}) + bit_count({even}), {even}, {present})"

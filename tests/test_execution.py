@@ -1,5 +1,6 @@
 """Properties of the physical plans and of the session that matter on a cluster."""
 
+from itertools import product
 from types import SimpleNamespace
 
 import pytest
@@ -82,6 +83,28 @@ def test_only_repeated_messages_are_shuffled(spark, log, folder_store):
     assert 0 < work.shuffled_rows <= 4
 
 
+def test_finding_repeats_shuffles_blocks_and_not_positions(log, folder_store):
+    rows = log.deliver(*(message(offset, {}) for offset in [*range(6400), 7])).read()
+    with recorded(rows.sparkSession) as work:
+        assert unseen(rows, folder_store).count() == 6400
+    assert work.shuffled_rows < 640
+
+
+def test_a_message_is_new_once_however_often_the_batch_holds_it(log, folder_store, checkpoint):
+    CountWindows().catch_up(log.deliver(message(-1, {}, 1)).stream(), folder_store, checkpoint)
+    places = [
+        (partition, 64 * block + offset)
+        for partition in (0, 1)
+        for block, counts in enumerate(product(range(5), repeat=3), start=-9)
+        for offset, count in zip((0, 1, 63), counts)
+        for _ in range(count)
+    ]
+    rows = log.deliver(*(message(offset, None, partition) for partition, offset in places)).read()
+    new = unseen(rows, folder_store).select("log_partition", "log_offset")
+    assert bag(new) == bag(set(places) - {(1, -1)})
+    assert unseen(rows.limit(0), folder_store).isEmpty()
+
+
 @pytest.mark.parametrize("name", ["classify", "totals", "deadlines"])
 def test_the_work_of_a_batch_does_not_grow_with_the_history(spark, tmp_path, name):
     def work_after(history):
