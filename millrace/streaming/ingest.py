@@ -152,13 +152,14 @@ class StrictIngest(Ingest):
             )
         rows = lookup(batch.rows, broadcast_if_small(halts, halt_count), PARTITION)
         loaded = rows.where("halt_offset IS NULL OR log_offset < halt_offset")
+        halting = batch.rows.where("NOT valid AND log_offset IS NOT NULL")
         writes = self._load(loaded, batch.name, batch.store)
         return {
             **writes,
             # An invalid message is blocked by its own halt, unless it has no offset to halt at.
             QUARANTINE: writes[QUARANTINE] if without_offset else writes[QUARANTINE].limit(0),
             LOADED_UP_TO: summarize(loaded, PARTITION, last_offset="max(log_offset)"),
-            self.blocked: _blocked_rows(rows.where("log_offset >= halt_offset")),
+            self.blocked: _blocked_rows(rows.where("valid AND log_offset >= halt_offset"), halting),
             HALTS: halts,
         }
 
@@ -194,7 +195,7 @@ class StrictIngest(Ingest):
         return lookup(counts, store.read(HALTS), PARTITION)
 
 
-def _blocked_rows(rows: DataFrame) -> DataFrame:
+def _blocked_rows(valid: DataFrame, invalid: DataFrame) -> DataFrame:
     """Records first and invalid messages after them, so that file statistics let a release read each kind alone."""
-    records = rows.where("valid").select(*POSITION, "log_time", "window_start", "record.*")
-    return records.unionByName(rows.where("NOT valid").drop("record", "valid"), allowMissingColumns=True)
+    records = valid.select(*POSITION, "log_time", "window_start", "record.*")
+    return records.unionByName(invalid.drop("record", "valid"), allowMissingColumns=True)
